@@ -1,0 +1,56 @@
+"""Small-file access on any file system that the cluster's Hadoop settings can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. An existing file is an error."""
+    file_system, location = _locate(spark, path)
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = file_system.create(unfinished, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        file_system.delete(unfinished, False)
+        raise FileExistsError(path)
+
+
+class OwnFolder:
+    """A folder under a new random name, which its maker may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)

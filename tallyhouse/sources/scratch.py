@@ -1,0 +1,57 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.files import OwnFolder
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables pinned inside the block when it ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "workspace")
+    token = _workspace.set(folder.path)
+    try:
+        yield
+    finally:
+        _workspace.reset(token)
+        folder.remove()
+
+
+def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage, optionally handing them to another session.
+
+    They are written as Parquet rather than checkpointed, so later steps still prune columns and
+    choose joins from true sizes, where a checkpoint would compound estimates in every loop.
+    """
+    spark = spark or rows.sparkSession
+    path = OwnFolder(spark, _workspace.get() or shared_folder(spark), "pinned").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def pin_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Pin the rows and, in the same pass, count them or those that meet a condition."""
+    observation = Observation()
+    count = F.count("*") if where is None else F.count_if(where)
+    pinned = pin(rows.observe(observation, count.alias("rows")))
+    return pinned, observation.get["rows"]
