@@ -1,24 +1,26 @@
-"""Predicting which transactions fail, from what is known when they are created."""
+"""Predicting which transactions fail, from what is known when they are created.
+
+The model is logistic over *traits* such as ``hour=3``. It is stored as the table
+``failure_model`` of one weight per trait, which people can read and plain SQL can apply.
+"""
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, business_day, start_of
-from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.files import OwnFolder
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
 AMOUNT_BANDS_PER_DECADE = 3
-HASHED_FEATURES = 2**12
+# The model has weights for at most this many traits, the most widespread ones.
+MAX_TRAITS = 1_000
 
-_TRAITS = ("type", "currency", "amount_band", "hour", "from_state", "to_state")
+_TRAITS = ("type", "currency", "amount_band", "hour", "source", "destination")
+_BASE = "any"
 
 
 def predict_failed_transactions(
@@ -29,56 +31,65 @@ def predict_failed_transactions(
     ledger = house.read("bank_transactions")
     month_start = start_of(business_day(as_of).replace(day=1))
     model = train(house, ledger.where(F.col("created_at") < month_start))
-    return score(house, ledger.where(F.col("created_at") >= month_start), model)
+    house.publish({"failure_model": Replace(model)})
+    return score(house, ledger.where(F.col("created_at") >= month_start))
 
 
-def train(house: Warehouse, transactions: DataFrame) -> PipelineModel:
-    """Fit a logistic model to the failed and completed transactions, and publish it.
+def train(house: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Fit a ``weight`` per ``trait`` to the failed and the completed transactions.
 
-    Every trait is a category, so one scan reduces any ledger to a count per combination, and the
-    solver iterates over those counts.
+    One scan reduces a ledger of any size to a count per combination of traits, and the solver
+    iterates over those counts.
     """
     cases = (
         _with_traits(house, transactions.where("status IN ('failed', 'completed')"))
         .groupBy(*_TRAITS, (F.col("status") == "failed").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .count()
+        .select(F.array(*_TRAITS).alias("traits"), "label", "count")
     )
     # One notional case of each outcome keeps the fit defined when the history lacks one.
-    prior = house.spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
-    stages = [
-        FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(weightCol="weight", regParam=0.005, maxIter=30, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(pin(union_all([cases, prior])))
-    path = OwnFolder(house.spark, f"{house.store}/models", "failure").path
-    model.save(path)
-    folder = F.lit(path.removeprefix(house.store)).alias("folder")
-    house.publish({"failure_model": Replace(house.spark.range(1, numPartitions=1).select(folder))})
-    return model
+    prior = house.spark.range(2, numPartitions=1).select(F.lit(["notional"]), "id", F.lit(1))
+    cases = pin(cases.union(prior))
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    encoder = encoder.fit(cases)
+    solver = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
+    fit = solver.fit(encoder.transform(cases))
+    weights = F.map_from_arrays(
+        F.lit([_BASE, *encoder.vocabulary]), F.lit([fit.intercept, *fit.coefficients.toArray().tolist()])
+    )
+    return house.spark.range(1, numPartitions=1).select(F.explode(weights).alias("trait", "weight"))
 
 
-def score(
-    house: Warehouse, transactions: DataFrame, model: PipelineModel | None = None
-) -> DataFrame:
-    """Each transaction's ``failure_probability`` under the given model, or the published one."""
-    if model is None:
-        model = PipelineModel.load(house.store + house.read("failure_model").first().folder)
-    return model.transform(_with_traits(house, transactions)).select(
-        "transaction_id", vector_to_array("probability")[1].alias("failure_probability")
+def score(house: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Each transaction's ``failure_probability`` under the stored model."""
+    entries = F.collect_list(F.struct("trait", "weight"))
+    weights = house.read("failure_model").agg(F.map_from_entries(entries)).scalar()
+    log_odds = sum(
+        F.coalesce(F.try_element_at("weights", trait), F.lit(0.0))
+        for trait in (F.lit(_BASE), *_TRAITS)
+    )
+    return (
+        _with_traits(house, transactions)
+        .withColumn("weights", weights)
+        .select("transaction_id", (1 / (1 + F.exp(-log_odds))).alias("failure_probability"))
     )
 
 
 def _with_traits(house: Warehouse, transactions: DataFrame) -> DataFrame:
     accounts = house.read("bank_accounts").select("account_id", "currency")
-    magnitude = F.log10(F.greatest("amount_kzt", F.lit(1)))
-    band = F.when(F.isnotnull("amount_kzt"), F.floor(magnitude * AMOUNT_BANDS_PER_DECADE))
-    traits = {"amount_band": band.cast("string"), "hour": F.hour("created_at").cast("string")}
-    for side in ("from", "to"):
-        account, currency = f"{side}_account_id", f"{side}_currency"
-        transactions = transactions.join(accounts.toDF(account, currency), account, "left")
-        traits[f"{side}_state"] = (
-            F.when(F.isnull(currency), "none")
-            .when(F.col(currency) == F.col("currency"), "same currency")
+    values = {
+        "type": F.col("type"),
+        "currency": F.col("currency"),
+        "amount_band": F.floor(F.log10(F.abs("amount_kzt") + 1) * AMOUNT_BANDS_PER_DECADE),
+        "hour": F.hour("created_at"),
+    }
+    for side, account in (("source", "from_account_id"), ("destination", "to_account_id")):
+        transactions = transactions.join(accounts.toDF(account, side), account, "left")
+        values[side] = (
+            F.when(F.isnull(side), "none")
+            .when(F.col(side) == F.col("currency"), "same currency")
             .otherwise("converted")
         )
-    return transactions.withColumns(traits)
+    return transactions.withColumns(
+        {name: F.concat_ws("=", F.lit(name), value) for name, value in values.items()}
+    )
