@@ -21,10 +21,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MAX_MONEY, TOTAL, ends_in_half_cent, posting
+from tallyhouse.functions.money import TOTAL, ends_in_half_cent, posting
 from tallyhouse.operators.admission_block import decide_block
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import look_back
+from tallyhouse.operators.ordered import Earlier, look_back
 from tallyhouse.sources.scratch import pin_counting
 
 BLOCK_LEGS = 200_000
@@ -63,7 +63,7 @@ def _leg(
         opening.cast(TOTAL).alias("opening"),
         posting(signed_amount).alias("delta"),
         needs.cast(TOTAL).alias("needs"),
-        F.lit(MAX_MONEY if capped else None).cast(TOTAL).alias("ceiling"),
+        F.lit(capped).alias("capped"),
         half_cent.alias("half_cent"),
     )
 
@@ -82,8 +82,8 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     legs = legs.withColumns(
         {"accepted": F.when(~F.col("eligible"), False), "settled": F.col("opening")}
     ).drop("eligible")
+    legs, open_legs = pin_counting(legs, accepted.isNull())
     passes = [legs]
-    open_legs = legs.where(accepted.isNull()).count()
     while open_legs:
         # Blocks by payer settle competition for a counter; blocks by time settle chains of funding.
         layout = ["payer", "order_id"] if len(passes) % 2 else ["order_id"]
@@ -100,7 +100,7 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
         *_TURN, "counter", "opening", accepted, F.when(accepted, delta).otherwise(0).alias("delta")
     )
     level = (F.col("opening") + F.col("moved")).alias("level")
-    return look_back(final, ["counter"], _TURN, sums={"moved": delta}).select(
+    return look_back(final, ["counter"], _TURN, Earlier(sums={"moved": delta})).select(
         *_TURN, "counter", accepted, level, delta
     )
 
@@ -115,7 +115,7 @@ def _bound_open_legs(legs: DataFrame) -> DataFrame:
     }
     settled = F.col("settled") + F.col("newly")
     return (
-        look_back(legs.where(~accepted.eqNullSafe(False)), ["counter"], _TURN, sums)
+        look_back(legs.where(~accepted.eqNullSafe(False)), ["counter"], _TURN, Earlier(sums))
         .where(accepted.isNull())
         .withColumns(
             {"settled": settled, "low": settled + F.col("low"), "high": settled + F.col("high")}

@@ -9,9 +9,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from tallyhouse.functions.money import MAX_MONEY
+
 CENT = Decimal("0.01")
 
-_FIELDS = ["order_id", "counter", "delta", "low", "high", "needs", "ceiling", "half_cent"]
+_FIELDS = ["order_id", "counter", "delta", "low", "high", "needs", "capped", "half_cent"]
 _UNMOVED = (0, 0)
 
 
@@ -42,15 +44,15 @@ def _decide_order(legs: list[tuple], shifts: dict) -> tuple[bool | None, list[De
     """
     asked = [delta for _, _, delta, *_ in legs]
     certain, posted, if_accepted = True, [], {}
-    for _, counter, delta, low, high, needs, ceiling, half_cent in legs:
+    for _, counter, delta, low, high, needs, capped, half_cent in legs:
         low_shift, high_shift = if_accepted.get(counter) or shifts.get(counter, _UNMOVED)
         low, high = low + low_shift, high + high_shift
         least = delta - CENT if half_cent and low + delta <= 0 else delta
         most = delta - CENT if half_cent and high + delta <= 0 else delta
-        if _fails(high, low + least, needs, ceiling):
+        if _fails(high, low + least, needs, capped):
             _release(legs, shifts)
             return False, asked
-        certain = certain and least == most and not _fails(low, high + most, needs, ceiling)
+        certain = certain and least == most and not _fails(low, high + most, needs, capped)
         posted.append(least)
         if_accepted[counter] = (low_shift + least - min(delta, 0), high_shift + most - max(delta, 0))
     if not certain:
@@ -59,8 +61,8 @@ def _decide_order(legs: list[tuple], shifts: dict) -> tuple[bool | None, list[De
     return True, posted
 
 
-def _fails(before: Decimal, after: Decimal, needs: Decimal | None, ceiling: Decimal | None) -> bool:
-    return (needs is not None and before < needs) or (ceiling is not None and after > ceiling)
+def _fails(before: Decimal, after: Decimal, needs: Decimal | None, capped: bool) -> bool:
+    return (needs is not None and before < needs) or (capped and after > MAX_MONEY)
 
 
 def _release(legs: list[tuple], shifts: dict) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions import documents
 from tallyhouse.operators.mutations import Mutation, update_from
-from tallyhouse.operators.ordered import look_back
+from tallyhouse.operators.ordered import Earlier, last_known, look_back
 from tallyhouse.sources.scratch import pin
 
 MALFORMED, WRONG_TYPE, OUT_OF_RANGE = "malformed", "wrong_type", "out_of_range"
@@ -73,10 +73,7 @@ def with_target(changes: DataFrame, records: DataFrame, key: str) -> DataFrame:
 
 def last_named(updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Reduce updates to one row per record: each column's last cell and the count of updates."""
-    cells = [
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("change_id"))).alias(name)
-        for name in columns
-    ]
+    cells = [last_known(name, F.col("change_id")) for name in columns]
     return updates.groupBy(key).agg(*cells, F.count("*").alias("updates"))
 
 
@@ -165,30 +162,39 @@ def replay(
     history = pin(changes.unionByName(origins, allowMissingColumns=True))
 
     leaves_present = F.when(action != "UPDATE", action == "INSERT")
-    history = look_back(history, keys, ["change_id"], latest={"_present": leaves_present})
     applied = (action == "INSERT") != F.col("_present").eqNullSafe(True)
-    history = pin(history.withColumn("applied", applied))
-
-    applied = F.col("applied")
     written = {f"_{name}": F.when(applied, F.col(name)) for name in columns}
+    steps = Earlier(latest={"_present": leaves_present}), Earlier(latest=written)
     old = F.struct(*[F.col(f"_{name}.value").alias(name) for name in columns])
     new = F.struct(*[F.coalesce(name, f"_{name}")["value"].alias(name) for name in columns])
     return (
-        look_back(history, keys, ["change_id"], latest=written)
+        look_back(history, keys, ["change_id"], *steps)
         .where("change_id IS NOT NULL")
         .select(
             *[name for name in changes.columns if name not in columns],
-            applied,
+            applied.alias("applied"),
             F.when(applied & (action != "INSERT"), old).alias("old"),
             F.when(applied & (action != "DELETE"), new).alias("new"),
         )
     )
 
 
-def after_replay(table: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """The table once the applied changes of a replay are in it."""
-    last = applied.groupBy(key).agg(F.max_by("new", "change_id").alias("new"))
-    rewritten = last.where("new IS NOT NULL").select(
-        *[name if name == key else f"new.{name}" for name in table.columns]
+def net_effect(table: DataFrame, applied: DataFrame, key: str) -> Mutation:
+    """What the applied changes of a replay do to the table, from first image to last."""
+
+    def image(side: str) -> Column:
+        record = F.struct(*[name if name == key else f"{side}.{name}" for name in table.columns])
+        return F.when(F.isnotnull(side), record)
+
+    action = F.when(F.isnull("new"), "DELETE").when(F.isnull("old"), "INSERT").otherwise("UPDATE")
+    changes = (
+        applied.groupBy(key)
+        .agg(
+            F.min_by(image("old"), "change_id").alias("old"),
+            F.max_by(image("new"), "change_id").alias("new"),
+        )
+        .select(action.alias("action"), "old", "new")
     )
-    return table.join(applied.select(key).distinct(), key, "left_anti").unionByName(rewritten)
+    untouched = table.join(applied.select(key).distinct(), key, "left_anti")
+    rewritten = changes.where("new IS NOT NULL").select("new.*")
+    return Mutation(untouched.unionByName(rewritten), changes.dropna("all", subset=["old", "new"]))

@@ -117,6 +117,13 @@ def add_column(table: DataFrame, name: str, data_type: str, default: object = No
     return table.withColumn(name, F.lit(default).cast(data_type))
 
 
+def narrow_if_possible(rows: DataFrame, column: str, data_type: DataType) -> DataFrame:
+    """Return a recomputed column to its stored type, unless a value has outgrown that type."""
+    narrowed = F.col(column).try_cast(data_type)
+    fits = rows.where(F.isnotnull(column) & narrowed.isNull()).isEmpty()
+    return rows.withColumn(column, narrowed) if fits else rows
+
+
 def _update(
     rows: DataFrame, schema: StructType, sets: Mapping[str, Column], where: Column
 ) -> Mutation:

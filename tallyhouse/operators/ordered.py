@@ -1,19 +1,21 @@
 """Numbering, ranks and running figures over sequences too long for one task.
 
 A window puts each of its partitions in a single task, which fails for a global order and for a
-hot key. Here sampled cut points divide the sorted rows into even slices, windows run within
-each slice, and a small table carries the totals across the cuts.
+hot key. Here a sample finds such long sequences and cuts them into even slices. Windows run within
+each slice, and a small table carries the totals across the cuts. The rows are shuffled once.
 
 Orders are ascending with nulls first. Negate a number to reverse it, and lead with
 ``isNull()`` to put nulls last. The input is read more than once, so pin it if it is costly.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.functions.documents import to_document
 from tallyhouse.operators.joins import lookup, shuffle_partitions
 
 # In an input of at most this many rows, no key needs to be sliced.
@@ -23,83 +25,51 @@ MAX_SLICES = 2**15
 SAMPLES_PER_SLICE = 10
 
 
-def look_back(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add figures over the rows of the same key that come strictly before each row.
+@dataclass(frozen=True)
+class Earlier:
+    """Columns to add, each from the rows of the same key that come strictly before a row.
 
-    ``sums`` become totals, 0 for the first row. ``latest`` become the last value that was not
-    null. The order must leave no ties within a key; null keys form a group of their own.
+    ``sums`` become totals, 0 for the first row. ``latest`` become the last value that was not null.
     """
-    sums, latest = sums or {}, latest or {}
-    place = F.struct(*[_column(part).alias(f"p{i}") for i, part in enumerate([*keys, *order])])
-    placed = rows.withColumns({"_place": place, **sums, **latest})
 
-    def over_earlier(frame: DataFrame, groups: Sequence[str], position: str) -> DataFrame:
-        earlier = (
-            Window.partitionBy(*groups).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return frame.withColumns(
-            {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
-            | {name: F.last(name, ignorenulls=True).over(earlier) for name in latest}
-        )
+    sums: Mapping[str, Column] = field(default_factory=dict)
+    latest: Mapping[str, Column] = field(default_factory=dict)
 
-    size = rows.count()
-    if keys and size <= SMALL_INPUT_ROWS:
-        return over_earlier(placed, keys, "_place").drop("_place")
-
-    cuts, cut_count = _cut_points(placed, size)
-    sliced = placed.withColumn("_slice", _cuts_passed(cuts, cut_count))
-    slice_totals = (
-        sliced.where(_key_is_cut(cuts, keys))
-        .groupBy(*keys, "_slice")
-        .agg(
-            *[F.sum(name).alias(name) for name in sums],
-            *[_last_known(name, "_place").alias(name) for name in latest],
-        )
-    )
-    part = F.struct(*keys, "_slice")
-    carried = over_earlier(slice_totals, keys, "_slice").select(
-        part.alias("_part"), F.struct(*sums, *latest).alias("_carried")
-    )
-    before = F.col("_carried")
-    return (
-        over_earlier(sliced, [*keys, "_slice"], "_place")
-        # At most two rows per slice, so MAX_SLICES bounds this broadcast.
-        .join(F.broadcast(carried), part == F.col("_part"), "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums}
-            | {name: F.coalesce(name, before[name]) for name in latest}
-        )
-        .drop("_place", "_slice", "_part", "_carried")
-    )
+
+def look_back(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *steps: Earlier
+) -> DataFrame:
+    """Add running figures. A step may use the columns that the steps before it have added.
+
+    The order must leave no ties within a key. Null keys form a group of their own, and without
+    keys all rows are one sequence.
+    """
+    parts = [F.col(part) if isinstance(part, str) else part for part in order]
+    turn = {f"_turn_{i}": part for i, part in enumerate(parts)}
+    rows, is_sliced = _slice(rows.withColumns(turn), keys, list(turn))
+    for step in steps:
+        inputs = rows.withColumns({**step.sums, **step.latest})
+        rows = _within(inputs, [*keys, "_slice"], list(turn), step)
+        if is_sliced is not None:
+            rows = _carry_across_cuts(rows, inputs.where(is_sliced), keys, list(turn), step)
+    return rows.drop("_slice", *turn)
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1
 ) -> DataFrame:
     """Number all rows without gaps. The order must leave no ties."""
-    counted = look_back(rows, [], order, sums={name: F.lit(1)})
+    counted = look_back(rows, [], order, Earlier(sums={name: F.lit(1)}))
     return counted.withColumn(name, F.col(name) + first)
 
 
 def rank_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    name: str,
-    weight: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, weight: Column | int = 1
 ) -> DataFrame:
     """Add 1 plus the number, or total weight, of the key's rows with a lower value."""
     valued = rows.withColumn("_value", value)
-    ties = valued.groupBy(*keys, "_value").agg(
-        F.sum(F.lit(1) if weight is None else weight).alias("_weight")
-    )
-    ranks = look_back(ties, keys, ["_value"], sums={name: F.col("_weight")}).select(
+    ties = valued.groupBy(*keys, "_value").agg(F.sum(F.lit(weight)).alias("_weight"))
+    ranks = look_back(ties, keys, ["_value"], Earlier(sums={name: F.col("_weight")})).select(
         *keys, "_value", (F.col(name) + 1).alias(name)
     )
     return lookup(valued, ranks, [*keys, "_value"], match_nulls=True).drop("_value")
@@ -116,50 +86,87 @@ def top_per_key(
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
-def _column(part: Column | str) -> Column:
-    return F.col(part) if isinstance(part, str) else part
-
+def last_known(name: str, order: Column) -> Column:
+    """Aggregate a column to its last value that is not null."""
+    return F.max_by(name, F.when(F.isnotnull(name), order)).alias(name)
 
-def _last_known(name: str, position: str) -> Column:
-    return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(position)))
 
+def _within(rows: DataFrame, groups: Sequence[str], order: list[str], step: Earlier) -> DataFrame:
+    before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in step.sums}
+        | {name: F.last(name, ignorenulls=True).over(before) for name in step.latest}
+    )
 
-def _cut_points(placed: DataFrame, size: int) -> tuple[Column, int]:
-    """Evenly spaced places as one sorted constant array, and their number.
 
-    Any cut points give the same result. Being constants, they are also the same in every stage
-    and retry, which the bounds of a range shuffle are not.
-    """
-    slices = min(max(4 * shuffle_partitions(placed), size // SLICE_ROWS), MAX_SLICES)
-    sample = placed.select("_place").sample(min(1.0, slices * SAMPLES_PER_SLICE / (size + 1)), 0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("_place")), lambda _, i: (i + 1) % SAMPLES_PER_SLICE == 0
+def _carry_across_cuts(
+    rows: DataFrame, sliced: DataFrame, keys: Sequence[str], turn: list[str], step: Earlier
+) -> DataFrame:
+    totals = sliced.groupBy(*keys, "_slice").agg(
+        *[F.sum(name).alias(name) for name in step.sums],
+        *[last_known(name, F.struct(turn)) for name in step.latest],
     )
-    chosen = sample.agg(F.slice(spaced, 1, MAX_SLICES - 1).alias("cuts"))
-    text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-    cuts = F.from_json(F.lit(text), ArrayType(placed.schema["_place"].dataType))
-    return F.sort_array(cuts), count
+    part = F.struct(*keys, "_slice")
+    carried = _within(totals, keys, ["_slice"], step).select(
+        part.alias("_part"), F.struct(*step.sums, *step.latest).alias("_carried")
+    )
+    before = F.col("_carried")
+    # A sliced key has one row more than it has cuts, so MAX_SLICES bounds this broadcast.
+    return (
+        rows.join(F.broadcast(carried), part == F.col("_part"), "left")
+        .withColumns(
+            {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in step.sums}
+            | {name: F.coalesce(name, before[name]) for name in step.latest}
+        )
+        .drop("_part", "_carried")
+    )
+
+
+def _slice(
+    rows: DataFrame, keys: Sequence[str], turn: list[str]
+) -> tuple[DataFrame, Column | None]:
+    """Add ``_slice``, and give the condition for a key having several, or None if none has."""
+    whole = rows.withColumn("_slice", F.lit(0))
+    size = rows.count()
+    if keys and size <= SMALL_INPUT_ROWS:
+        return whole, None
+    place = F.struct(*keys, *turn)
+    slices = min(max(2 * shuffle_partitions(rows), size // SLICE_ROWS), MAX_SLICES)
+    share = min(1.0, slices * SAMPLES_PER_SLICE / (size + 1))
+    cuts, key_hashes = _cut_points(rows.select(place.alias("place")).sample(share, seed=0), keys)
+    if not key_hashes:
+        return whole, None
 
+    # A binary search for the number of cuts at or before the row, unrolled so that it compiles.
+    sliced, passed = whole, F.col("_slice")
+    for power in reversed(range(len(key_hashes).bit_length())):
+        reached = F.get(cuts, passed + (2**power - 1)) <= place
+        sliced = sliced.withColumn("_slice", passed + F.when(reached, 2**power).otherwise(0))
+    return sliced, _hash_of([F.col(key) for key in keys]).isin(set(key_hashes))
 
-def _cuts_passed(cuts: Column, cut_count: int) -> Column:
-    """How many cut points lie at or before the row, by binary search."""
-    strides = [2**power for power in range(max(cut_count, 1).bit_length())][::-1]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= F.col("_place")
-        return F.when(reached, passed + stride).otherwise(passed)
+def _cut_points(sample: DataFrame, keys: Sequence[str]) -> tuple[Column, list[int]]:
+    """Evenly spaced places within long sequences, as a sorted constant, and each one's key hash.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    Any cut points give the same result. Being constants, they are also the same in every stage
+    and retry, which the bounds of a range shuffle are not.
+    """
 
+    def key_hash(place: Column) -> Column:
+        return _hash_of([place[key] for key in keys])
 
-def _key_is_cut(cuts: Column, keys: Sequence[str]) -> Column:
-    """Whether the row's key may go on beyond either end of its slice."""
+    def ends_full_slice(place: Column, index: Column) -> Column:
+        start = F.get("places", index - SAMPLES_PER_SLICE)
+        return (index % SAMPLES_PER_SLICE == 0) & (index > 0) & (key_hash(start) == key_hash(place))
+
+    text, key_hashes = (
+        sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .select(F.slice(F.filter("places", ends_full_slice), 1, MAX_SLICES).alias("cuts"))
+        .select(to_document("cuts"), F.transform("cuts", key_hash))
+        .first()
+    )
+    return F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType)), key_hashes
 
-    def shares_key(cut: Column) -> Column:
-        shared = F.lit(True)
-        for i, key in enumerate(keys):
-            shared &= cut[f"p{i}"].eqNullSafe(F.col(key))
-        return shared
 
-    position = F.col("_slice")
-    return shares_key(F.get(cuts, position - 1)) | shares_key(F.get(cuts, position))
+def _hash_of(key: list[Column]) -> Column:
+    return F.xxhash64(F.lit(0), *key)

@@ -17,9 +17,10 @@ from tallyhouse.plans.bank.audit import audit_changes
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY
 from tallyhouse.plans.feeds import requested
+from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import key_of, schema_of
 from tallyhouse.sources.scratch import pin, pin_counting
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 # The currencies that new accounts take in turn.
 OPENING_CURRENCIES = ["KZT", "EUR", "RUB", "USD"]
@@ -131,7 +132,7 @@ def apply_deletes(house: Warehouse, table: str, as_of: datetime) -> dict[str, Wr
         for name, deletion in deletions.items()
     )
     return {
-        **{name: Replace(deletion.table) for name, deletion in deletions.items()},
+        **{name: rewrite(house, name, deletion) for name, deletion in deletions.items()},
         "audit_log": Append(audit),
         log: Append(fresh.join(verdicts, key)),
     }

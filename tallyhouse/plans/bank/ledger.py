@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, business_day, on_day
 from tallyhouse.functions.money import MONEY, TOTAL, or_zero, total
-from tallyhouse.operators.ordered import look_back, top_per_key
+from tallyhouse.operators.ordered import Earlier, look_back, top_per_key
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -108,7 +108,7 @@ def account_statements(spark: SparkSession, source: str, store: str | None = Non
     )
     order = [F.isnull("created_at"), "created_at", "transaction_id", F.col("side") == "credit"]
     sums = {"lines_before": F.lit(1), "flow_before": F.col("signed_kzt")}
-    return look_back(lines, ["account_id"], order, sums).select(
+    return look_back(lines, ["account_id"], order, Earlier(sums)).select(
         "account_id",
         (F.col("lines_before") + 1).alias("line_no"),
         "transaction_id",

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import change_feed
 from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS
-from tallyhouse.plans.bank.postings import rewrite_ledger
 from tallyhouse.plans.bank.row_writes import decode_writes, outcomes_of, skip_reason
 from tallyhouse.plans.bank.tables import TRANSACTION_STATUSES
 from tallyhouse.plans.feeds import RAW_CHANGE, requested
+from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse
@@ -28,12 +28,11 @@ def merge_customer_changes(spark: SparkSession, source: str, store: str | None =
         sound = decoded.where(skip_reason().isNull()).withColumn("customer_id", F.col("record_id"))
         columns = columns_of("bank_customers").names
         replayed = pin(change_feed.replay(customers, sound, ["customer_id"], columns))
-        applied = replayed.where("applied")
-        merged = change_feed.after_replay(customers, applied, "customer_id")
+        merged = change_feed.net_effect(customers, replayed.where("applied"), "customer_id")
         outcomes = outcomes_of(decoded, replayed)
         house.publish(
             {
-                "bank_customers": Replace(merged),
+                "bank_customers": Replace(merged.table),
                 "skipped_customer_changes": Append(outcomes.where("reason IS NOT NULL")),
                 log: Append(outcomes.select("change_id", "record_id", "reason")),
             }
@@ -72,7 +71,7 @@ def merge_transaction_status(
     skipped = judged.where("reason IS NOT NULL").select(*RAW_CHANGE, "reason")
     house.publish(
         {
-            "bank_transactions": rewrite_ledger(house, merge, by_day=True),
+            "bank_transactions": rewrite(house, "bank_transactions", merge, day_of="created_at"),
             "merged_statuses": Replace(merged),
             "skipped_status_updates": Append(skipped),
             log: Append(outcomes),

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, instant
-from tallyhouse.functions.money import MAX_MONEY, TOTAL, or_zero, posting
+from tallyhouse.functions.money import TOTAL, or_zero, posting
 from tallyhouse.operators import mutations
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank.audit import audit_changes
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
-from tallyhouse.sources.layouts import merge_by_day
-from tallyhouse.sources.scratch import pin, pin_counting
+from tallyhouse.sources.layouts import rewrite
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 
@@ -51,14 +51,6 @@ def book(
     }
 
 
-def rewrite_ledger(house: Warehouse, update: mutations.Mutation, by_day: bool = False) -> Write:
-    """Store an update of ledger rows. Of a ledger stored by day, only their days are rewritten."""
-    if house.stores_by_day("bank_transactions"):
-        updated = pin(update.returning("new.*"))
-        return merge_by_day(house, "bank_transactions", updated, ["transaction_id"], "created_at")
-    return Replace(update.table, day_of="created_at" if by_day else None)
-
-
 def post_pending_transfers(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -77,13 +69,13 @@ def post_pending_transfers(
         .agg(F.count("*").alias("legs"), F.sum("delta").alias("delta"))
     )
     new_balance = (F.col("balance") + or_zero("delta")).cast(TOTAL)
-    moved, overflowing = pin_counting(
-        accounts.join(net, "account_id", "left").withColumn("new_balance", new_balance),
-        F.abs("new_balance") > F.lit(MAX_MONEY),
-    )
+    moved = pin(accounts.join(net, "account_id", "left").withColumn("new_balance", new_balance))
     # Nothing here may refuse a transfer, so the column widens if a balance has outgrown it.
-    stored_type = TOTAL if overflowing else accounts.schema["balance"].dataType
-    stored = moved.withColumn("balance", F.col("new_balance").cast(stored_type))
+    stored = mutations.narrow_if_possible(
+        moved.withColumn("balance", F.col("new_balance")).select(accounts.columns),
+        "balance",
+        accounts.schema["balance"].dataType,
+    )
     completion = mutations.update_from(
         ledger,
         postable.select("transaction_id"),
@@ -92,8 +84,8 @@ def post_pending_transfers(
     )
     house.publish(
         {
-            "bank_accounts": Replace(stored.select(accounts.columns)),
-            "bank_transactions": rewrite_ledger(house, completion),
+            "bank_accounts": Replace(stored),
+            "bank_transactions": rewrite(house, "bank_transactions", completion),
         }
     )
     return moved.select(

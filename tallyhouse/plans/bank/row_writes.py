@@ -12,9 +12,10 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank.audit import audit_rows
 from tallyhouse.plans.bank.tables import BANK_TABLES
 from tallyhouse.plans.feeds import RAW_CHANGE
+from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of, key_of
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 
 def audit_row_changes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -125,7 +126,7 @@ def apply_writes(house: Warehouse, decoded: Sequence[DataFrame]) -> dict[str, Wr
         applied = replayed.where(F.col("applied") & (F.col("table_name") == table))
         key = key_of(table)
         keyed = applied.withColumnRenamed("record_id", key)
-        tables[table] = Replace(change_feed.after_replay(house.read(table), keyed, key))
+        tables[table] = rewrite(house, table, change_feed.net_effect(house.read(table), keyed, key))
         entries.append(_audit_entries(applied, table))
     outcomes = outcomes_of(writes, replayed)
     return {

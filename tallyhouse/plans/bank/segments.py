@@ -2,12 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.plans.bank.ledger import completed, with_owner
-from tallyhouse.sources.scratch import pin_counting
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse
 
 _FIGURES = {
@@ -26,10 +26,11 @@ def segment_customers(
     The figures span orders of magnitude, so they are compared as standardised logarithms. K-means
     can settle on a poor solution, so it is run from several ``starts`` and the tightest is kept.
     """
-    activity, customers = pin_counting(_activity(Warehouse(spark, source, store)))
-    if not customers:
+    activity = pin(_activity(Warehouse(spark, source, store)))
+    coordinates = _coordinates(activity)
+    if not coordinates:
         return activity.withColumn("segment", F.lit(0))
-    points = _with_features(activity)
+    points = activity.withColumn("features", array_to_vector(F.array(*coordinates)))
     fits = [
         KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
         for seed in range(starts)
@@ -64,11 +65,8 @@ def _activity(house: Warehouse) -> DataFrame:
     )
 
 
-def _with_features(activity: DataFrame) -> DataFrame:
+def _coordinates(activity: DataFrame) -> list[Column]:
+    """The standardised logarithms of those figures in which customers differ at all."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _FIGURES]
     moments = activity.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    scaled = [
-        (log - centre) / spread if spread > 1e-12 else F.lit(0.0)
-        for log, (centre, spread) in zip(logs, moments)
-    ]
-    return activity.withColumn("features", array_to_vector(F.array(*scaled)))
+    return [(log - centre) / spread for log, (centre, spread) in zip(logs, moments) if spread]

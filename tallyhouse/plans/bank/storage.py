@@ -69,6 +69,11 @@ def store_for_account_joins(
     )
 
 
+def sent_from(spark: SparkSession, account_id: str) -> DataFrame:
+    """One account's outgoing transactions, read from its bucket alone."""
+    return spark.table("bucketed_transactions").where(F.col("from_account_id") == account_id)
+
+
 def store_customers_by_email(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:

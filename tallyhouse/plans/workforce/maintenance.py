@@ -48,7 +48,8 @@ def raise_and_promote(
             F.col("old.status").alias("old_status"),
             F.col("new.status").alias("new_status"),
         )
-        house.publish({"employees": Replace(raised.table), "promotions": Replace(changes)}, run)
+        employees = _as_stored(house, raised.table)
+        house.publish({"employees": Replace(employees), "promotions": Replace(changes)}, run)
     return house.read("promotions")
 
 
@@ -71,7 +72,7 @@ def raise_by_department_budget(
             F.col("new.salary").alias("new_salary"),
         )
         writes = {
-            "employees": Replace(raised.table.select(employees.columns)),
+            "employees": Replace(_as_stored(house, raised.table)),
             "budget_raises": Replace(changes),
             "repeated_department_names": Replace(duplicate_keys(departments, ["dept_name"])),
         }
@@ -175,10 +176,10 @@ def _maintenance(house: Warehouse) -> dict[str, Write]:
     closure = mutations.delete(house.read("projects"), F.col("end_date") < PROJECTS_KEPT_SINCE)
     purge = mutations.delete(dismissal.table, salary.isNull() | _is_veteran())
 
-    raised = _raise_by_budget(purge.table, departments).table.select(regraded.columns)
+    raised = _raise_by_budget(purge.table, departments).table
     in_intake = F.col("first_name").startswith("Emp")
     raised = mutations.update(raised, {"salary": scaled(salary, "1.1")}, in_intake).table
-    archiving = _archive_inactive(raised)
+    archiving = _archive_inactive(_as_stored(house, raised))
     kept = archiving["employees"].rows
     projects = _extend_staffed(closure.table, departments, kept).table.select(closure.table.columns)
 
@@ -266,6 +267,12 @@ def _with_room_for_raises(house: Warehouse) -> DataFrame:
     return house.read("employees").withColumn("salary", F.col("salary").cast(MONEY))
 
 
+def _as_stored(house: Warehouse, raised: DataFrame) -> DataFrame:
+    """Raised employees in the table's own columns. The salary stays wide only if it has to."""
+    stored = house.read("employees").schema
+    return mutations.narrow_if_possible(raised.select(stored.names), "salary", stored["salary"].dataType)
+
+
 def _old_salary(house: Warehouse) -> Column:
     stored_type = house.read("employees").schema["salary"].dataType
     return F.col("old.salary").cast(stored_type).alias("old_salary")

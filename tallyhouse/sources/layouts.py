@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.mutations import Mutation
 from tallyhouse.sources import files
-from tallyhouse.sources.warehouse import Append, Warehouse, day_name
+from tallyhouse.sources.schemas import key_of
+from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write, day_name
 
 # A bucket is crowded if it has this many rows and also twice its share.
 CROWDED_BUCKET_ROWS = 1_000_000
@@ -100,3 +103,18 @@ def merge_by_day(
         updated_keys, F.struct(*keys) == F.col("_key"), "left_anti"
     )
     return Append(untouched.unionByName(kept), replaced_days=days)
+
+
+def rewrite(house: Warehouse, name: str, mutation: Mutation, day_of: str | None = None) -> Write:
+    """Store a change to an input table. If that is stored by day, only touched days are written.
+
+    Otherwise it is written whole, and from then on stored by the day of ``day_of`` if given.
+    """
+    stored_by = house.day_column(name)
+    if stored_by is None:
+        return Replace(mutation.table, day_of)
+    changes = pin(mutation.changes)
+    old, new = (changes.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
+    days = days_of(old.union(new), stored_by)
+    untouched = house.read(name, days).join(old, key_of(name), "left_anti")
+    return Append(untouched.unionByName(new), replaced_days=days)

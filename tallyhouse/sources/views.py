@@ -19,6 +19,7 @@ def publish_live_view(house: Warehouse, name: str, query: str, tables: Sequence[
     """Create or replace a view that also sees files and versions that arrive later.
 
     The query writes each of its ``tables`` in braces, as in ``SELECT * FROM {employees}``.
+    Publish the view again if one of its columns changes type.
     """
     text = query.format(**{table: house.expose(table) for table in tables})
     house.spark.sql(f"CREATE OR REPLACE TEMP VIEW {_quoted(name)} AS {text}")

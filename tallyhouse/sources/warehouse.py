@@ -101,8 +101,9 @@ class Warehouse:
     def stores(self, name: str) -> bool:
         return name in self._state["tables"]
 
-    def stores_by_day(self, name: str) -> bool:
-        return self.stores(name) and self._state["tables"][name]["day_of"] is not None
+    def day_column(self, name: str) -> str | None:
+        """The time column by whose day a table is stored, if it is."""
+        return self._state["tables"].get(name, {}).get("day_of")
 
     def finished(self, run: str, step: int = 0) -> bool:
         """Whether that step of a named run has been published."""
@@ -110,7 +111,7 @@ class Warehouse:
 
     def read(self, name: str, days: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table; of one stored by day, optionally only some days."""
-        if days is not None and not self.stores_by_day(name):
+        if days is not None and self.day_column(name) is None:
             raise ValueError(f"{name} is not stored by day")
         if not self.stores(name):
             return self.read_source(name)
@@ -126,7 +127,7 @@ class Warehouse:
         if paths:
             rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
+            rows = self._no_rows(schema)
         return self.read_source(name).unionByName(rows) if table["extends_source"] else rows
 
     def read_source(self, name: str) -> DataFrame:
@@ -177,6 +178,9 @@ class Warehouse:
     def _view_name(self, name: str) -> str:
         return f"{name}_{hashlib.sha256(self._log.encode()).hexdigest()[:12]}"
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
     def _write(self, name: str, write: Write) -> dict:
         """Write one table's new folders and return its new description."""
         if isinstance(write, Declare):
@@ -185,6 +189,9 @@ class Warehouse:
             table = _describe(write.rows.schema, write.day_of)
         elif self.stores(name):
             table = dict(self._state["tables"][name])
+            # Wider decimals widen the table's column; Parquet reads the older files as such too.
+            stored = self._no_rows(StructType.fromJson(table["schema"]))
+            table["schema"] = stored.unionByName(write.rows).schema.jsonValue()
             table["folders"] = {
                 folder: day
                 for folder, day in table["folders"].items()
