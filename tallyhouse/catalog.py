@@ -12,7 +12,7 @@ from tallyhouse import plans, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of ``plans`` and ``streaming`` that takes ``(spark, source, ...)``, by name."""
+    """Every function of ``plans`` and ``streaming`` that takes ``(spark, source, ...)``."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -32,7 +32,9 @@ BLOCK_LEGS = 200_000
 _TURN = ["order_id", "leg"]
 
 
-def debit(leg: int, counter: Column, opening: Column, amount: Column, capped: bool = True) -> Column:
+def debit(
+    leg: int, counter: Column, opening: Column, amount: Column, capped: bool = True
+) -> Column:
     """A leg that takes an amount from a counter that holds at least that much, unrounded."""
     needs = F.ceil(amount, 2)
     return _leg(F.lit(leg), counter, opening, -amount, needs, F.lit(False), capped)

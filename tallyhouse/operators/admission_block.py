@@ -54,7 +54,7 @@ def _decide_order(legs: list[tuple], shifts: dict) -> tuple[bool | None, list[De
             return False, asked
         certain = certain and least == most and not _fails(low, high + most, needs, capped)
         posted.append(least)
-        if_accepted[counter] = (low_shift + least - min(delta, 0), high_shift + most - max(delta, 0))
+        if_accepted[counter] = low_shift + least - min(delta, 0), high_shift + most - max(delta, 0)
     if not certain:
         return None, asked
     shifts.update(if_accepted)
@@ -68,7 +68,7 @@ def _fails(before: Decimal, after: Decimal, needs: Decimal | None, capped: bool)
 def _release(legs: list[tuple], shifts: dict) -> None:
     for _, counter, delta, *_ in legs:
         low_shift, high_shift = shifts.get(counter, _UNMOVED)
-        shifts[counter] = (low_shift - min(delta, 0), high_shift - max(delta, 0))
+        shifts[counter] = low_shift - min(delta, 0), high_shift - max(delta, 0)
 
 
 # Sent along with each task, so executors need not have this package installed.

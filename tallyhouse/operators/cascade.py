@@ -49,7 +49,8 @@ def delete_with_dependants(
     for table, keys in reached:
         tally = "found" if table is root else "cascaded_rows"
         tallies.append(keys.select("_target", F.lit(1).alias(tally)))
-        tallies += [_blockers(each, keys) for each in table.dependants if isinstance(each, Restrict)]
+        restrictions = [each for each in table.dependants if isinstance(each, Restrict)]
+        tallies += [_blockers(restriction, keys) for restriction in restrictions]
 
     outcome = (
         F.when(F.col("found") == 0, "not_found")
@@ -63,12 +64,10 @@ def delete_with_dependants(
         .select("_target", outcome.alias("outcome"), "cascaded_rows", "blocking_rows")
     )
     deleted = verdicts.where("outcome = 'deleted'").select("_target")
-    mutations = {
-        table.name: delete_matching(
-            table.rows, keys.join(deleted, "_target").withColumnRenamed("_key", table.key), table.key
-        )
-        for table, keys in reached
-    }
+    mutations = {}
+    for table, keys in reached:
+        doomed = keys.join(deleted, "_target").withColumnRenamed("_key", table.key)
+        mutations[table.name] = delete_matching(table.rows, doomed, table.key)
     return verdicts.withColumnRenamed("_target", root.key), mutations
 
 

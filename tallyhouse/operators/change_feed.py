@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions import documents
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.mutations import Mutation, update_from
 from tallyhouse.operators.ordered import Earlier, last_known, look_back
 from tallyhouse.sources.scratch import pin
@@ -87,7 +88,7 @@ def last_accepted(
     """
     accepted = judged.where("reason IS NULL")
     if earlier is not None:
-        touched = earlier.join(accepted.select(key).distinct(), key, "left_semi")
+        touched = lookup(earlier, accepted.select(key).distinct(), key, "left_semi")
         accepted = accepted.unionByName(touched.where("reason IS NULL"))
     return last_named(accepted, key, columns)
 

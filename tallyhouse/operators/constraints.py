@@ -58,10 +58,10 @@ class Unique:
             held = self.existing.select(columns).join(wanted, columns, "left_semi")
             claims = claims.unionByName(held, allowMissingColumns=True)
         # An existing row has no turn, so no new row is first in line for its key.
-        nobody_holds = F.count("_turn") == F.count("*")
+        first = F.when(F.count("_turn") == F.count("*"), F.min("_turn"))
         contested = (
             claims.groupBy(columns)
-            .agg(F.count("*").alias("_claims"), F.when(nobody_holds, F.min("_turn")).alias("_first"))
+            .agg(F.count("*").alias("_claims"), first.alias("_first"))
             .where("_claims > 1")
         )
         wins = F.col("_first").eqNullSafe(F.col(self.order)) if self.order else F.lit(False)

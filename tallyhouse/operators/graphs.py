@@ -4,8 +4,10 @@ Except for ``explore``, each pass doubles the distance covered or shrinks the gr
 share, so the number of passes grows with the logarithm of the longest path. Every pass is pinned.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyhouse.sources.scratch import pin, pin_counting
 
 # A search merges its levels into one table when it has this many, to keep its plans short.
 MAX_SEPARATE_LEVELS = 16
+REMNANT_LINKS = 100_000
 
 
 def trace_to_top(nodes: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .select("source", "target", (F.col("hops") + covered).alias("hops"))
         )
         covered *= 2
-        best = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        best = paths.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         paths, longest = pin_counting(best, F.col("hops") == covered)
     return paths
 
@@ -143,7 +146,8 @@ def explore(
         if len(levels) == MAX_SEPARATE_LEVELS:
             levels = [pin(union_all(levels))]
         seen = union_all(levels).select(*keys)
-        frontier, found = pin_counting(step(frontier).distinct().join(seen, list(keys), "left_anti"))
+        unseen = step(frontier).distinct().join(seen, list(keys), "left_anti")
+        frontier, found = pin_counting(unseen)
         hops += 1
         levels.append(frontier.withColumn("hops", F.lit(hops)))
     return union_all(levels)
@@ -155,23 +159,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every pass merges each node into the first of its neighbourhood under a fresh hash order
     (randomised contraction; Bögeholz, Brand and Todor, 2020). Hubs cost only a partial minimum.
+    Once the graph has shrunk to a remnant, one task finishes it in place of many tiny passes.
     """
-    links, remaining = pin_counting(_distinct_links(edges))
-    merges = []
-    while remaining:
-        ends = F.array("a", "b")
-        neighbours = links.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        first = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
+    links, merges = pin(_distinct_links(edges)), []
+    for seed in itertools.count():
+        rank_a, rank_b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
+        first = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
         merge = pin(
-            neighbours.withColumn("other", F.explode("ends"))
+            links.withColumn("node", F.explode(F.array("a", "b")))
             .groupBy("node")
-            .agg(first.alias("component"))
+            .agg(F.min_by(first, F.least(rank_a, rank_b)).alias("component"))
         )
+        merges.append(merge)
         merged = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         links, remaining = pin_counting(_distinct_links(merged.select("new_a", "new_b")))
-        merges.append(merge)
+        if remaining <= REMNANT_LINKS:
+            break
 
-    components = links.toDF("node", "component")
+    components = _remnant_components(links)
     for merge in reversed(merges):
         components = merge.join(components.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
@@ -179,6 +184,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _remnant_components(links: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"], batch["b"]):
+                parents[root(a)] = root(b)
+        if parents:
+            yield pd.DataFrame({"a": list(parents), "b": [root(node) for node in parents]})
+
+    return links.coalesce(1).mapInPandas(union_find, links.schema)
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     return (
         edges.toDF("a", "b")

@@ -34,6 +34,22 @@ def lookup(
     return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    return parents.join(children.select(key).distinct(), key, "left_anti")
+
+
+def with_children(
+    parents: DataFrame, children: DataFrame, key: str, keep_orphans: bool = False
+) -> DataFrame:
+    """A left join of parents to their children or, with ``keep_orphans``, a full join.
+
+    Spark cannot split a hot key on the optional side of an outer join. So the children look up
+    their parents, and the childless parents are added afterwards.
+    """
+    families = lookup(children, parents, key, "left" if keep_orphans else "inner")
+    return union_all([childless(parents, children, key), families])
+
+
 def flag_matches(
     rows: DataFrame, others: DataFrame, keys: str | Sequence[str], name: str
 ) -> DataFrame:
@@ -89,10 +105,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, without building a long array."""
     count = F.col(times)
+    lot_size = F.least(count - F.col("_lot") * TILE_ROWS, F.lit(TILE_ROWS))
     return (
         rows.where(count > 0)
         .withColumn("_lot", _count_up_to(F.ceil(count / TILE_ROWS)))
-        .withColumn("_copy", _count_up_to(F.least(count - F.col("_lot") * TILE_ROWS, F.lit(TILE_ROWS))))
+        .withColumn("_copy", _count_up_to(lot_size))
         .drop("_lot", "_copy", times)
     )
 

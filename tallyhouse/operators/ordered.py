@@ -80,7 +80,8 @@ def top_per_key(
 ) -> DataFrame:
     """Keep and number each key's first rows, in an order of ordinary sort expressions.
 
-    Spark trims every key to ``count`` rows in each task before the shuffle, so hot keys are safe.
+    For a ``count`` below 1,000, Spark trims each key in every task before it shuffles, so hot keys
+    are safe.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= count)

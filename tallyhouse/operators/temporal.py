@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import microseconds
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import pin
 
 HISTORY_BUCKETS = 512
 # A counting bucket spans this many gaps, so a tenth of the moments is copied to the next one.
@@ -49,9 +50,9 @@ def join_as_of(
         F.when(F.col("bucket") == opens, start).otherwise(_EARLIEST).alias("start"),
         F.when(F.col("bucket") == closes, stop).otherwise(_LATEST).alias("stop"),
     )
-    periods = _flatten(pieces, [key, "bucket"], value).toDF(
-        "_key", "_bucket", "_since", "_until", value
-    )
+    # Once pinned, the periods have a known size, and if that is small the facts are not shuffled.
+    periods = pin(_flatten(pieces, [key, "bucket"], value))
+    periods = periods.toDF("_key", "_bucket", "_since", "_until", value)
     time = F.unix_micros(at)
     in_period = (
         (F.col(key) == F.col("_key"))
@@ -110,24 +111,31 @@ def close_pairs(
 ) -> DataFrame:
     """Pairs of rows with equal keys, nulls included, more than 0 and less than ``gap`` apart.
 
-    Returns the keys, ``earlier_id``, ``later_id`` and ``gap_micros``. Distinct moments are paired
-    before rows are, so a crowd of rows at one moment, which yields no pairs, costs none.
+    Returns the keys, ``earlier_id``, ``later_id`` and ``gap_micros``. The search runs over the
+    distinct moments of each key's hash, and only the rows at the moments found are fetched. So a
+    crowd of rows at one moment, which yields no pairs, costs none.
     """
     reach = microseconds(gap)
-    events = rows.where(F.col(at).isNotNull()).select(
-        F.struct(*keys).alias("key"), F.unix_micros(at).alias("tick"), row_id
+    events = (
+        rows.where(F.col(at).isNotNull())
+        .select(F.xxhash64(*keys), F.unix_micros(at), F.struct(*keys), row_id)
+        .toDF("hash", "tick", "key", "id")
     )
-    moments = events.select("key", "tick").distinct()
+    moments = events.select("hash", "tick").distinct()
     bucket = time_bucket(F.col("tick"), reach)
-    earlier = moments.select("key", "tick", F.explode(F.array(bucket, bucket + 1)))
-    later = moments.select("key", "tick", bucket)
-    return (
-        earlier.toDF("key", "since", "bucket")
-        .join(later.toDF("key", "until", "bucket"), ["key", "bucket"])
+    earlier = moments.select("*", F.explode(F.array(bucket, bucket + 1)))
+    later = moments.select("*", bucket)
+    spans = pin(
+        earlier.toDF("hash", "since", "bucket")
+        .join(later.toDF("hash", "until", "bucket"), ["hash", "bucket"])
         .withColumn("gap_micros", F.col("until") - F.col("since"))
         .where(F.col("gap_micros").between(1, reach - 1))
-        .join(events.toDF("key", "since", "earlier_id"), ["key", "since"])
-        .join(events.toDF("key", "until", "later_id"), ["key", "until"])
+    )
+    ends = spans.select("hash", F.explode(F.array("since", "until")).alias("tick")).distinct()
+    involved = pin(lookup(events, ends, ["hash", "tick"], "left_semi"))
+    return (
+        spans.join(involved.toDF("hash", "since", "key", "earlier_id"), ["hash", "since"])
+        .join(involved.toDF("hash", "until", "key", "later_id"), ["key", "until"])
         .select("key.*", "earlier_id", "later_id", "gap_micros")
     )
 

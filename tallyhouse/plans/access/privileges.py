@@ -16,11 +16,13 @@ def effective_privileges(spark: SparkSession, source: str, store: str | None = N
     log = Warehouse(spark, source, store).read("grant_log")
     memberships = _in_force(log.where("role_name IS NOT NULL"), "grantee", "role_name")
 
-    privilege = F.col("privilege")
+    held, privilege = ("object_name", "privilege"), F.col("privilege")
     singles = F.when(privilege == "ALL", F.lit(ALL_PRIVILEGES)).otherwise(F.array(privilege))
-    statements = log.where("role_name IS NULL AND object_name IS NOT NULL AND privilege IS NOT NULL")
-    held = ("object_name", "privilege")
-    grants = pin(_in_force(statements.withColumn("privilege", F.explode(singles)), "grantee", *held))
+    statements = (
+        log.where("role_name IS NULL AND object_name IS NOT NULL AND privilege IS NOT NULL")
+        .withColumn("privilege", F.explode(singles))
+    )
+    grants = pin(_in_force(statements, "grantee", *held))
 
     own = grants.select(F.col("grantee").alias("principal"), *held, F.lit(0).alias("hops"))
     inherited = (

@@ -26,7 +26,7 @@ _TALLIES = ("sent", "sized", "size_sum", "size_squares", *[f"in_shift_{n}" for n
 def score_unusual_transactions(
     spark: SparkSession, source: str, store: str | None = None, threshold: float = 8.0
 ) -> DataFrame:
-    """Score how far each outgoing transaction is from its account's usual amount, hour and payee."""
+    """Score how far each transaction is from its account's usual amount, hour and payee."""
     house = Warehouse(spark, source, store)
     outgoing = (
         house.read("bank_transactions")
@@ -55,9 +55,7 @@ def score_unusual_transactions(
     }
     named = {habit: F.col(f"{habit}_surprise") for habit in surprises}
     score = sum(named.values())
-    strongest = F.greatest(
-        *[F.struct(value.alias("by"), F.lit(habit).alias("habit")) for habit, value in named.items()]
-    )
+    reasons = [F.struct(by.alias("by"), F.lit(habit).alias("habit")) for habit, by in named.items()]
     return compared.withColumns(
         {f"{habit}_surprise": F.coalesce(value, F.lit(0.0)) for habit, value in surprises.items()}
     ).select(
@@ -66,7 +64,7 @@ def score_unusual_transactions(
         "customer_id",
         *named.values(),
         score.alias("score"),
-        strongest["habit"].alias("main_reason"),
+        F.greatest(*reasons)["habit"].alias("main_reason"),
         (score >= threshold).alias("is_unusual"),
     )
 

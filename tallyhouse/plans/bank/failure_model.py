@@ -54,10 +54,10 @@ def train(house: Warehouse, transactions: DataFrame) -> DataFrame:
     encoder = encoder.fit(cases)
     solver = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
     fit = solver.fit(encoder.transform(cases))
-    weights = F.map_from_arrays(
-        F.lit([_BASE, *encoder.vocabulary]), F.lit([fit.intercept, *fit.coefficients.toArray().tolist()])
-    )
-    return house.spark.range(1, numPartitions=1).select(F.explode(weights).alias("trait", "weight"))
+    traits = F.lit([_BASE, *encoder.vocabulary])
+    weights = F.lit([fit.intercept, *map(float, fit.coefficients)])
+    entries = F.explode(F.map_from_arrays(traits, weights)).alias("trait", "weight")
+    return house.spark.range(1, numPartitions=1).select(entries)
 
 
 def score(house: Warehouse, transactions: DataFrame) -> DataFrame:

@@ -30,23 +30,23 @@ _EVIDENCE = (
 )
 
 
-def is_large() -> Column:
-    return F.col("amount_kzt") > LARGE_AMOUNT_KZT
+def is_large(above: int = LARGE_AMOUNT_KZT) -> Column:
+    return F.col("amount_kzt") > above
 
 
 def hourly_counts(ledger: DataFrame, *figures: Column) -> DataFrame:
-    """``tx_count`` per source account and clock hour; works on a stream as on a table."""
+    """``tx_count`` per source account and clock hour. Nulls form an account and an hour."""
     hour = F.date_trunc("hour", "created_at").alias("hour_start")
     return ledger.groupBy("from_account_id", hour).agg(F.count("*").alias("tx_count"), *figures)
 
 
-def busy_hours(ledger: DataFrame) -> DataFrame:
-    return hourly_counts(ledger).where(F.col("tx_count") > MAX_PER_HOUR)
+def busy_hours(ledger: DataFrame, above: int = MAX_PER_HOUR) -> DataFrame:
+    return hourly_counts(ledger).where(F.col("tx_count") > above)
 
 
-def rapid_followers(ledger: DataFrame) -> DataFrame:
+def rapid_followers(ledger: DataFrame, gap: timedelta = RAPID_GAP) -> DataFrame:
     """Transactions sent soon after others of the same account, with ``earlier_count``."""
-    return with_earlier_count(ledger, "from_account_id", "created_at", RAPID_GAP)
+    return with_earlier_count(ledger, "from_account_id", "created_at", gap)
 
 
 def suspicious_activity(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -71,6 +71,32 @@ def fraud_flags(house: Warehouse) -> DataFrame:
     )
 
 
+def flag_large_amount(
+    spark: SparkSession, source: str, store: str | None = None, above: int = LARGE_AMOUNT_KZT
+) -> DataFrame:
+    """List the transactions above a KZT amount, to try another threshold for that rule."""
+    ledger = Warehouse(spark, source, store).read("bank_transactions")
+    return ledger.where(is_large(above)).select(*_EVIDENCE, "type", "status")
+
+
+def flag_hourly_velocity(
+    spark: SparkSession, source: str, store: str | None = None, above: int = MAX_PER_HOUR
+) -> DataFrame:
+    """List the hours in which an account sent more than so many transactions, with their count."""
+    return busy_hours(Warehouse(spark, source, store).read("bank_transactions"), above)
+
+
+def flag_rapid_sequence(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    seconds: float = RAPID_GAP.total_seconds(),
+) -> DataFrame:
+    """List each transaction that closely follows others once, with the number that it follows."""
+    ledger = Warehouse(spark, source, store).read("bank_transactions").select(*_EVIDENCE)
+    return rapid_followers(ledger, timedelta(seconds=seconds))
+
+
 def customer_risk_profile(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Roll the three fraud rules up to one line per flagged sender."""
     house = Warehouse(spark, source, store)

@@ -39,21 +39,25 @@ def spent_today(house: Warehouse, as_of: datetime) -> DataFrame:
     )
 
 
-def account_turnover(
-    spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Total the day's completed transactions into or out of each account, self-transfers once."""
-    house = Warehouse(spark, source, store)
+def turnover_today(house: Warehouse, as_of: datetime) -> DataFrame:
+    """``tx_count`` and ``turnover_kzt`` of each account that sent or received anything."""
     parties = F.array_distinct(F.array("from_account_id", "to_account_id"))
-    turnover = (
+    return (
         completed_today(house, as_of)
         .select(F.explode(parties).alias("account_id"), "amount_kzt")
         .groupBy("account_id")
         .agg(F.count("*").alias("tx_count"), F.sum("amount_kzt").alias("turnover_kzt"))
     )
+
+
+def account_turnover(
+    spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Total the day's completed transactions into or out of each account, self-transfers once."""
+    house = Warehouse(spark, source, store)
     return (
         house.read("bank_accounts")
-        .join(turnover, "account_id", "left")
+        .join(turnover_today(house, as_of), "account_id", "left")
         .select(
             "account_id",
             or_zero("tx_count", "bigint").alias("tx_count"),

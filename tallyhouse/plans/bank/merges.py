@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
 from tallyhouse.operators import change_feed
 from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS
 from tallyhouse.plans.bank.row_writes import decode_writes, outcomes_of, skip_reason
@@ -37,11 +36,13 @@ def merge_customer_changes(spark: SparkSession, source: str, store: str | None =
                 log: Append(outcomes.select("change_id", "record_id", "reason")),
             }
         )
-    counts = house.read(log).where("reason IS NULL").groupBy(F.col("record_id").alias("customer_id")).count()
+    applied = house.read(log).where("reason IS NULL")
+    counts = applied.groupBy("record_id").count().toDF("customer_id", "applied_changes")
     return (
         house.read("bank_customers")
         .join(counts, "customer_id", "left")
-        .select("customer_id", *CUSTOMER_FIELDS, or_zero("count", "bigint").alias("applied_changes"))
+        .select("customer_id", *CUSTOMER_FIELDS, "applied_changes")
+        .fillna(0, ["applied_changes"])
     )
 
 
@@ -66,7 +67,10 @@ def merge_transaction_status(
     latest = pin(change_feed.last_accepted(outcomes, earlier, "transaction_id", _STATUS_FIELDS))
     merge = change_feed.patch(ledger, latest, "transaction_id", _STATUS_FIELDS)
     merged = merge.returning(
-        "new.transaction_id", F.col("old.status").alias("old_status"), "new.status", "new.completed_at"
+        "new.transaction_id",
+        F.col("old.status").alias("old_status"),
+        "new.status",
+        "new.completed_at",
     ).join(latest.select("transaction_id", "updates"), "transaction_id")
     skipped = judged.where("reason IS NOT NULL").select(*RAW_CHANGE, "reason")
     house.publish(

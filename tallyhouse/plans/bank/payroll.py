@@ -168,7 +168,8 @@ def _payees(house: Warehouse) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list("account")).alias("choices"))
     )
-    return house.read("bank_customers").select("customer_id", "iin").join(choices, "customer_id", "left")
+    customers = house.read("bank_customers").select("customer_id", "iin")
+    return customers.join(choices, "customer_id", "left")
 
 
 def _route(house: Warehouse, batches: DataFrame, as_of: datetime) -> DataFrame:
@@ -177,7 +178,8 @@ def _route(house: Warehouse, batches: DataFrame, as_of: datetime) -> DataFrame:
     payments = (
         batches.where("refusal IS NULL")
         .select(*company, F.posexplode("payments").alias("position", "payment"))
-        .select(*company, "position", "payment.iin", F.col("payment.amount").try_cast(MONEY).alias("amount"))
+        .select(*company, "position", "payment.iin", "payment.amount")
+        .withColumn("amount", F.col("amount").try_cast(MONEY))
     )
     alike = F.filter("choices", lambda account: account["currency"] == F.col("currency"))
     addressed = payments.join(_payees(house), "iin", "left").withColumn(
@@ -248,13 +250,11 @@ def _legs(summaries: DataFrame, routed: DataFrame) -> DataFrame:
 
 def _results(summaries: DataFrame, legs: DataFrame) -> DataFrame:
     """Each batch's code and, if it was paid, its figures. A company may be its own payee."""
-    company_turns = (
-        legs.groupBy(F.col("order_id").alias("batch_id"), F.col("counter").alias("from_account_id"))
-        .agg(
-            F.bool_and("accepted").alias("accepted"),
-            F.min_by("level", "leg").alias("available"),
-            F.sum("delta").alias("moved"),
-        )
+    per_account = F.col("order_id").alias("batch_id"), F.col("counter").alias("from_account_id")
+    company_turns = legs.groupBy(*per_account).agg(
+        F.bool_and("accepted").alias("accepted"),
+        F.min_by("level", "leg").alias("available"),
+        F.sum("delta").alias("moved"),
     )
     figures = {
         **{name: F.col(name) for name in _DETAILS},
@@ -280,5 +280,7 @@ def _code(posts: Column) -> Column:
     short = F.isnull("required") | (F.col("available") < F.col("required"))
     return F.coalesce(
         "refusal",
-        F.when(short, "INSUFFICIENT_COMPANY_FUNDS").when(posts, "OK").otherwise("BATCH_APPLY_FAILED"),
+        F.when(short, "INSUFFICIENT_COMPANY_FUNDS")
+        .when(posts, "OK")
+        .otherwise("BATCH_APPLY_FAILED"),
     )

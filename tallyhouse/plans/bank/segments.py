@@ -58,11 +58,9 @@ def _activity(house: Warehouse) -> DataFrame:
         .groupBy("customer_id")
         .agg(*[F.sum(name).alias(name) for name in _FIGURES])
     )
-    return (
-        house.read("bank_customers")
-        .join(by_customer, "customer_id", "left")
-        .select("customer_id", *[or_zero(name, kind).alias(name) for name, kind in _FIGURES.items()])
-    )
+    figures = [or_zero(name, data_type).alias(name) for name, data_type in _FIGURES.items()]
+    everyone = house.read("bank_customers").join(by_customer, "customer_id", "left")
+    return everyone.select("customer_id", *figures)
 
 
 def _coordinates(activity: DataFrame) -> list[Column]:

@@ -12,6 +12,9 @@ from tallyhouse.sources.layouts import clustered, read_bucketed, save_bucketed
 from tallyhouse.sources.views import refresh_report
 from tallyhouse.sources.warehouse import Warehouse
 
+BUCKETED_LEDGER = "bucketed_transactions"
+BUCKETED_ACCOUNTS = "bucketed_accounts"
+
 
 def store_ledger_by_account(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
@@ -38,9 +41,9 @@ def store_ledger_by_account(
 
 def sent_between(house: Warehouse, account_id: str, start: datetime, end: datetime) -> DataFrame:
     """One account's outgoing transactions from ``start`` until just before ``end``."""
+    sent = house.read("ledger_by_account").where(F.col("from_account_id") == account_id)
     created = F.col("created_at")
-    in_range = (created >= instant(start)) & (created < instant(end))
-    return house.read("ledger_by_account").where((F.col("from_account_id") == account_id) & in_range)
+    return sent.where((created >= instant(start)) & (created < instant(end)))
 
 
 def store_for_account_joins(
@@ -54,16 +57,16 @@ def store_for_account_joins(
     house = Warehouse(spark, source, store)
     ledger, accounts = house.read("bank_transactions"), house.read("bank_accounts")
     buckets = buckets or shuffle_partitions(ledger)
-    save_bucketed(house, "bucketed_transactions", ledger, "from_account_id", "transaction_id", buckets)
-    save_bucketed(house, "bucketed_accounts", accounts, "account_id", "account_id", buckets)
+    save_bucketed(house, BUCKETED_LEDGER, ledger, "from_account_id", "transaction_id", buckets)
+    save_bucketed(house, BUCKETED_ACCOUNTS, accounts, "account_id", "account_id", buckets)
     sent = (
-        read_bucketed(spark, "bucketed_transactions", "from_account_id", buckets)
+        read_bucketed(spark, BUCKETED_LEDGER, "from_account_id", buckets)
         .where("status = 'completed'")
         .groupBy(F.col("from_account_id").alias("account_id"))
         .agg(F.count("*").alias("sent_count"), total("amount_kzt").alias("sent_kzt"))
     )
     return (
-        spark.table("bucketed_accounts")
+        spark.table(BUCKETED_ACCOUNTS)
         .join(sent, "account_id")
         .select("account_id", "account_number", "currency", "sent_count", "sent_kzt")
     )
@@ -71,7 +74,7 @@ def store_for_account_joins(
 
 def sent_from(spark: SparkSession, account_id: str) -> DataFrame:
     """One account's outgoing transactions, read from its bucket alone."""
-    return spark.table("bucketed_transactions").where(F.col("from_account_id") == account_id)
+    return spark.table(BUCKETED_LEDGER).where(F.col("from_account_id") == account_id)
 
 
 def store_customers_by_email(
@@ -80,7 +83,8 @@ def store_customers_by_email(
     """Store customers by lower-cased email, and show how many share each one's address."""
     house = Warehouse(spark, source, store)
     keyed = house.read("bank_customers").withColumn("email_key", F.lower("email"))
-    stored = refresh_report(house, "customers_by_email", clustered(keyed, "email_key", "customer_id"))
+    arranged = clustered(keyed, "email_key", "customer_id")
+    stored = refresh_report(house, "customers_by_email", arranged)
     return lookup(stored, stored.groupBy("email_key").count(), "email_key").select(
         "customer_id", "email", "email_key", or_zero("count", "bigint").alias("matches")
     )

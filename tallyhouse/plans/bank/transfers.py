@@ -127,14 +127,13 @@ def audit_refusals(
     """An ERROR audit row per screened request, with its ``code`` and context as JSON."""
     context = document(
         "request_id",
-        "code",
         "from_account_number",
         "to_account_number",
         "amount",
         "currency",
         "customer_id",
         "customer_status",
-        reason=F.lower("code"),
+        reason=F.col("code"),
         **figures,
     )
     entries = refused.select(

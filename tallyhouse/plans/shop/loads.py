@@ -40,7 +40,8 @@ def load_shop_orders(spark: SparkSession, source: str, store: str | None = None)
         return ForeignKey(f"{parent}_accepted", column, keys)
 
     judged["customer"] = judge("customer", required("c_name"))
-    judged["part"] = judge("part", [*required("p_name", "p_retailprice"), positive("p_retailprice")])
+    product_rules = [*required("p_name", "p_retailprice"), positive("p_retailprice")]
+    judged["part"] = judge("part", product_rules)
     order_rules = [
         *required("o_custkey", "o_totalprice"),
         one_of("o_orderstatus", ORDER_STATUSES),

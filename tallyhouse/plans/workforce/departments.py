@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import MONEY, TOTAL, divide, or_zero, total
-from tallyhouse.operators.joins import tiled_join
+from tallyhouse.operators.joins import tiled_join, with_children
 from tallyhouse.sources.views import publish_view, refresh_report
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,6 +34,27 @@ def with_staff_totals(house: Warehouse) -> DataFrame:
     return staffed.fillna(0, ["headcount", "salaried"])
 
 
+def department_headcounts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """List departments from the largest to the empty ones."""
+    return (
+        with_staff_totals(Warehouse(spark, source, store))
+        .select("dept_id", "dept_name", F.col("headcount").alias("employee_count"))
+        .orderBy(F.desc("employee_count"), "dept_id")
+    )
+
+
+def well_paid_departments(
+    spark: SparkSession, source: str, store: str | None = None, above: int = 50_000
+) -> DataFrame:
+    """List the departments whose mean salary is above a level."""
+    salaries, salaried = F.col("salaries"), F.col("salaried")
+    return (
+        with_staff_totals(Warehouse(spark, source, store))
+        .where(salaries > salaried * above)
+        .select("dept_id", "dept_name", (salaries.cast("double") / salaried).alias("avg_salary"))
+    )
+
+
 def dept_statistics(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Report headcount and mean, highest and lowest salary per department name."""
     statistics = (
@@ -118,8 +139,8 @@ def department_roster(spark: SparkSession, source: str, store: str | None = None
     employees = house.read("employees").select("dept_id", "emp_id", "salary")
     projects = house.read("projects").select("dept_id", "project_id", "budget")
     return tiled_join(
-        departments.join(employees, "dept_id", "left"),
-        departments.select("dept_id").join(projects, "dept_id", "left"),
+        with_children(departments, employees, "dept_id"),
+        with_children(departments.select("dept_id"), projects, "dept_id"),
         "dept_id",
     )
 

@@ -1,4 +1,4 @@
-"""Lists of employees: who they are, where they sit, and which groups they fall into."""
+"""Lists of employees: who they are and which groups they fall into."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import DEFAULT_AS_OF, business_day, in_year, whole_years
 from tallyhouse.functions.money import MONEY, to_cents
 from tallyhouse.functions.text import full_name, labels_that_hold
-from tallyhouse.operators.joins import flag_matches, lookup, union_all
+from tallyhouse.operators.joins import flag_matches
 from tallyhouse.plans.workforce.tables import IT_DEPT_ID
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -90,34 +90,5 @@ def employee_managers(spark: SparkSession, source: str, store: str | None = None
     """Show each employee beside their direct manager, keeping those who have none."""
     employees = Warehouse(spark, source, store).read("employees")
     staff = employees.select("emp_id", full_name().alias("employee"), "manager_id")
-    managers = employees.select(F.col("emp_id").alias("manager_emp_id"), full_name().alias("manager"))
+    managers = employees.select("emp_id", full_name()).toDF("manager_emp_id", "manager")
     return staff.join(managers, F.expr("manager_id = manager_emp_id"), "left").drop("manager_id")
-
-
-def staff_in_building(
-    spark: SparkSession, source: str, store: str | None = None, building: str = "Building A"
-) -> DataFrame:
-    """List all employees, showing the department only of those located in one building."""
-    house = Warehouse(spark, source, store)
-    housed = house.read("departments").where(F.col("location") == building)
-    return (
-        house.read("employees")
-        .join(housed, "dept_id", "left")
-        .select("emp_id", "salary", "dept_name", F.isnotnull("location").alias("in_building"))
-    )
-
-
-def staffing_orphans(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Reconcile employees with departments and label the unmatched rows of both sides."""
-    house = Warehouse(spark, source, store)
-    employees, departments = house.read("employees"), house.read("departments")
-    # Two anti joins, because Spark cannot split a hot key in a full outer join.
-    homeless = lookup(employees, departments.select("dept_id"), "dept_id", "left_anti").select(
-        F.lit("Employee without department").alias("record_status"),
-        "emp_id",
-        full_name().alias("emp_name"),
-    )
-    unstaffed = departments.join(employees.select("dept_id").distinct(), "dept_id", "left_anti").select(
-        F.lit("Department without employees").alias("record_status"), "dept_id", "dept_name"
-    )
-    return union_all([homeless, unstaffed])

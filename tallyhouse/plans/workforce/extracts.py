@@ -27,7 +27,8 @@ def employee_details(
 
 def audience_extracts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Publish one department's full records for personnel staff, and only pay for finance."""
-    employees = Warehouse(spark, source, store).read("employees").withColumn("emp_name", full_name())
+    house = Warehouse(spark, source, store)
+    employees = house.read("employees").withColumn("emp_name", full_name())
     extracts = {
         "hr": employees.where(F.col("dept_id") == HR_DEPT_ID),
         "finance": employees.select("emp_id", "emp_name", "salary"),

@@ -54,7 +54,7 @@ def hire_if_absent(spark: SparkSession, source: str, store: str | None = None) -
     if inserts is not None:
         decoded = change_feed.decode(inserts, columns_of("employees", *_NAMES))
         names = [F.col(f"{name}.value").alias(name) for name in _NAMES]
-        offered = pin(decoded.select("change_id", *names, "flaw")).where("flaw IS NULL").drop("flaw")
+        offered = pin(decoded).where("flaw IS NULL").select("change_id", *names)
         judged = pin(mutations.presence(house.read("employees"), offered, _NAMES, "change_id"))
         hired, sequence = with_new_ids(house, judged.where("outcome = 'inserted'"))
         house.publish(

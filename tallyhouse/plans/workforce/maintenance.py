@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import flag_not_in, lookup, union_all
 from tallyhouse.operators.mutations import Mutation
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Append, Declare, Replace, Warehouse, Write
 
 PROJECTS_KEPT_SINCE = date(2023, 1, 1)
 VETERANS_HIRED_BEFORE = date(2020, 1, 1)
@@ -27,7 +27,7 @@ EXTENSION_DAYS = 30
 def raise_and_promote(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Promote sales staff with 15 percent more, give IT staff 5,000 more, and return the changes."""
+    """Promote sales staff with 15 percent more, give IT staff 5,000 more, and list the changes."""
     house = Warehouse(spark, source, store)
     run = daily_run("raise_and_promote", as_of)
     if not house.finished(run):
@@ -113,6 +113,25 @@ def extend_staffed_projects(
     return house.read("project_extensions")
 
 
+def clean_incomplete_employees(
+    spark: SparkSession, source: str, store: str | None = None
+) -> DataFrame:
+    """Repair or delete employees who lack a department or salary, and return what was done.
+
+    Low-paid recent hires without a department are taken for entry errors and deleted, as is
+    everyone without a salary. The others without a department become 'Unassigned'.
+    """
+    house = Warehouse(spark, source, store)
+    salary, unplaced = F.col("salary"), F.isnull("department")
+    stray = unplaced & (salary < 40_000) & (F.col("hire_date") > date(2023, 1, 1))
+    deletion = mutations.delete(house.read("employees"), stray | salary.isNull())
+    repair = mutations.update(deletion.table, {"department": F.lit("Unassigned")}, unplaced)
+    house.publish({"employees": Replace(repair.table)})
+    return deletion.changes.union(repair.changes).select(
+        "old.emp_id", "action", "old.salary", F.col("new.department").alias("new_department")
+    )
+
+
 def delete_unstaffed_departments(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
@@ -145,7 +164,10 @@ def archive_inactive_employees(
 ) -> DataFrame:
     """Move inactive employees to an archive of the same shape, and return both tables."""
     house = Warehouse(spark, source, store)
-    house.publish(_archive_inactive(house.read("employees")))
+    employees = house.read("employees")
+    if not house.stores("employee_archive"):
+        house.publish({"employee_archive": Declare(employees.schema)})
+    house.publish(_archive_inactive(employees))
     places = {"employees": "employees", "archive": "employee_archive"}
     shown = ("first_name", "last_name", "department", "salary", "hire_date", "status")
     return union_all(
@@ -206,11 +228,11 @@ def _maintenance(house: Warehouse) -> dict[str, Write]:
 def _regrade(employees: DataFrame) -> DataFrame:
     """Give everyone ten percent more, then set status and department by the new salary."""
     salary = F.col("salary")
-    band = F.when(salary > 80_000, "Management").when(salary >= 50_000, "Senior").otherwise("Junior")
+    band = F.when(salary > 80_000, "Management").when(salary >= 50_000, "Senior")
     steps = [
         ({"salary": scaled(salary, "1.1")}, None),
         ({"status": F.lit("Senior")}, (salary > 60_000) & _is_veteran()),
-        ({"department": band}, None),
+        ({"department": band.otherwise("Junior")}, None),
         ({"department": F.lit(EMPLOYEE_DEFAULTS["department"])}, _is_inactive()),
     ]
     for sets, where in steps:
@@ -222,8 +244,8 @@ def _rebudget(departments: DataFrame, employees: DataFrame) -> Mutation:
     pay = employees.groupBy(F.col("department").alias("dept_name")).agg(
         F.sum("salary").alias("salaries"), F.count("salary").alias("salaried")
     )
-    budget = divide(F.expr("salaries * 1.2"), F.col("salaried"), places=0)
-    return mutations.update_from(departments, pay, "dept_name", {"budget": budget}, unmatched_too=True)
+    sets = {"budget": divide(F.expr("salaries * 1.2"), F.col("salaried"), places=0)}
+    return mutations.update_from(departments, pay, "dept_name", sets, unmatched_too=True)
 
 
 def _raise_by_budget(employees: DataFrame, departments: DataFrame) -> Mutation:
@@ -270,7 +292,8 @@ def _with_room_for_raises(house: Warehouse) -> DataFrame:
 def _as_stored(house: Warehouse, raised: DataFrame) -> DataFrame:
     """Raised employees in the table's own columns. The salary stays wide only if it has to."""
     stored = house.read("employees").schema
-    return mutations.narrow_if_possible(raised.select(stored.names), "salary", stored["salary"].dataType)
+    employees = raised.select(stored.names)
+    return mutations.narrow_if_possible(employees, "salary", stored["salary"].dataType)
 
 
 def _old_salary(house: Warehouse) -> Column:

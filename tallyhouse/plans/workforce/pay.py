@@ -21,7 +21,7 @@ def salary_totals(spark: SparkSession, source: str, store: str | None = None) ->
 
 
 def department_profile(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Profile each department that employees name: headcount, pay, last name and top earner.
+    """Profile each department that employees name: its headcount, pay and top earner.
 
     ``max_name`` is the name that sorts last, which says nothing about pay.
     """
@@ -37,6 +37,13 @@ def department_profile(spark: SparkSession, source: str, store: str | None = Non
     )
 
 
+def salary_ladder(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Number all employees from the highest salary down, with unknown salaries at the top."""
+    employees = Warehouse(spark, source, store).read("employees")
+    named = employees.select("emp_id", full_name().alias("emp_name"), "salary")
+    return number_rows(named, [-F.col("salary"), "emp_id"], "position")
+
+
 def high_earners(
     spark: SparkSession, source: str, store: str | None = None, above: int = 55_000
 ) -> DataFrame:

@@ -14,13 +14,16 @@ from tallyhouse.plans.workforce.departments import HOURS, with_staff_totals
 from tallyhouse.sources.views import define_report, publish_view, refresh_report
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
+# Filled with a project's name, budget and status.
+LABEL_TEMPLATE = "Project: %s - Budget: $%s - Status: %s"
+
 
 def project_labels(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Give every project a size class, a one-line description and its position by budget."""
     projects = Warehouse(spark, source, store).read("projects")
     budget = F.col("budget")
     size = F.when(budget > 150_000, "Large").when(budget >= 100_000, "Medium").otherwise("Small")
-    line = fill_template("Project: %s - Budget: $%s - Status: %s", "project_name", "budget", "status")
+    line = fill_template(LABEL_TEMPLATE, "project_name", "budget", "status")
     return number_rows(projects, ["budget", "project_id"], "position").select(
         "project_id", size.alias("budget_category"), line.alias("project_info"), "position"
     )

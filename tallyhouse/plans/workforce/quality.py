@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import constraints
-from tallyhouse.operators.constraints import Check, ForeignKey, Unique
+from tallyhouse.operators.constraints import Check, ForeignKey, Rule, Unique
+from tallyhouse.plans.workforce.tables import PROJECT_STATUSES
+from tallyhouse.sources.schemas import key_of
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
@@ -26,10 +28,27 @@ def employee_constraint_violations(
         Unique("unique_phone", ["phone"], order="emp_id"),
         ForeignKey("department_exists", "dept_id", house.read("departments").select("dept_id")),
     ]
-    found = constraints.violations(house.read("employees"), rules)
-    found = pin(found.select("emp_id", "rule", "sqlstate"))
-    house.publish({"employee_rule_readiness": Replace(constraints.readiness(found, rules))})
-    return found
+    return _try_rules(house, "employees", rules, "employee_rule_readiness")
+
+
+def project_constraint_violations(
+    spark: SparkSession, source: str, store: str | None = None
+) -> DataFrame:
+    """List every project row that would break a proposed rule, such as ending before it starts.
+
+    Also stores ``project_rule_readiness``, which says per rule whether it could be added now.
+    """
+    house = Warehouse(spark, source, store)
+    rules = [
+        *constraints.required("project_name"),
+        *constraints.max_lengths(project_name=100, status=20),
+        constraints.positive("budget"),
+        constraints.one_of("status", PROJECT_STATUSES),
+        Check("ends_after_start", F.col("end_date") > F.col("start_date")),
+        Unique("unique_name_in_department", ["dept_id", "project_name"], order="project_id"),
+        ForeignKey("department_exists", "dept_id", house.read("departments").select("dept_id")),
+    ]
+    return _try_rules(house, "projects", rules, "project_rule_readiness")
 
 
 def duplicate_assignment_keys(
@@ -42,3 +61,10 @@ def duplicate_assignment_keys(
         F.min("assignment_id").alias("first_assignment_id"),
         F.max("assignment_id").alias("last_assignment_id"),
     )
+
+
+def _try_rules(house: Warehouse, table: str, rules: list[Rule], report: str) -> DataFrame:
+    found = constraints.violations(house.read(table), rules)
+    found = pin(found.select(key_of(table), "rule", "sqlstate"))
+    house.publish({report: Replace(constraints.readiness(found, rules))})
+    return found

@@ -14,7 +14,8 @@ WITH updates AS (
     GROUP BY record_id
 ), corrected AS (
     SELECT emp_id,
-           if(for_manager IS NULL, manager_id, (for_manager ->> 'manager_id')::BIGINT) AS manager_id,
+           if(for_manager IS NULL, manager_id, (for_manager ->> 'manager_id')::BIGINT)
+               AS manager_id,
            if(for_email IS NULL, email, for_email ->> 'email') AS email,
            if(for_date IS NULL, hire_date, (for_date ->> 'hire_date')::DATE) AS hire_date
     FROM employees LEFT JOIN latest ON record_id = emp_id::VARCHAR

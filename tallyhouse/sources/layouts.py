@@ -118,3 +118,9 @@ def rewrite(house: Warehouse, name: str, mutation: Mutation, day_of: str | None
     days = days_of(old.union(new), stored_by)
     untouched = house.read(name, days).join(old, key_of(name), "left_anti")
     return Append(untouched.unionByName(new), replaced_days=days)
+
+
+def compact(house: Warehouse, name: str) -> None:
+    """Gather a table that many appends have scattered into one folder of well-sized files."""
+    rows, day_of = house.read(name), house.day_column(name)
+    house.publish({name: Replace(rows if day_of else rows.hint("rebalance"), day_of)})

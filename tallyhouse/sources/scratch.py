@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables pinned inside the block when it ends."""
+    """Remove the scratch tables written inside the block when it ends."""
     folder = OwnFolder(spark, shared_folder(spark), "workspace")
     token = _workspace.set(folder.path)
     try:
@@ -37,6 +37,11 @@ def workspace(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the current workspace or, outside any, in the shared folder."""
+    return OwnFolder(spark, _workspace.get() or shared_folder(spark), label).path
+
+
 def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage, optionally handing them to another session.
 
@@ -44,7 +49,7 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     choose joins from true sizes, where a checkpoint would compound estimates in every loop.
     """
     spark = spark or rows.sparkSession
-    path = OwnFolder(spark, _workspace.get() or shared_folder(spark), "pinned").path
+    path = scratch_path(spark, "pinned")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import prepare
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import DECLARED, schema_of
-from tallyhouse.sources.scratch import shared_folder
+from tallyhouse.sources.scratch import scratch_path
 
 UNDATED = "undated"
 
@@ -49,7 +49,6 @@ class Declare:
     """Create a table without rows. Unless it is ``readable``, reads fail until it is replaced."""
 
     schema: StructType
-    day_of: str | None = None
     readable: bool = True
 
 
@@ -79,7 +78,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: str, store: str | None = None):
         self.spark = prepare(spark)
         self.source = str(source).rstrip("/")
-        self.store = str(store or files.OwnFolder(spark, shared_folder(spark), "store").path)
+        self.store = str(store or scratch_path(spark, "store"))
         self._log = f"{self.store}/_versions"
         self._state = {"version": 0, "tables": {}, "runs": {}}
         if store:
@@ -98,6 +97,12 @@ class Warehouse:
     def stored_tables(self) -> list[str]:
         return sorted(self._state["tables"])
 
+    def readable_tables(self) -> list[str]:
+        """The inputs that the source folder holds, and the stored tables that are populated."""
+        inputs = {name for name in DECLARED if files.exists(self.spark, self._source_path(name))}
+        stored = {name for name, table in self._state["tables"].items() if table["readable"]}
+        return sorted(inputs | stored)
+
     def stores(self, name: str) -> bool:
         return name in self._state["tables"]
 
@@ -132,7 +137,7 @@ class Warehouse:
 
     def read_source(self, name: str) -> DataFrame:
         """An input table as it was delivered, whatever has been published since."""
-        return self.spark.read.schema(schema_of(name)).parquet(f"{self.source}/{name}.parquet")
+        return self.spark.read.schema(schema_of(name)).parquet(self._source_path(name))
 
     def unseen(self, feed: DataFrame, key: str, log: str) -> DataFrame | None:
         """The feed's rows whose key the table ``log`` lacks, or None if it has them all."""
@@ -171,10 +176,13 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(view)
         else:
             # Unlike a view of a DataFrame, a view of SQL text lists its files at every read.
-            path = f"{self.source}/{name}.parquet".replace("`", "``")
+            path = self._source_path(name).replace("`", "``")
             self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM parquet.`{path}`")
         return view
 
+    def _source_path(self, name: str) -> str:
+        return f"{self.source}/{name}.parquet"
+
     def _view_name(self, name: str) -> str:
         return f"{name}_{hashlib.sha256(self._log.encode()).hexdigest()[:12]}"
 
@@ -184,7 +192,7 @@ class Warehouse:
     def _write(self, name: str, write: Write) -> dict:
         """Write one table's new folders and return its new description."""
         if isinstance(write, Declare):
-            return _describe(write.schema, write.day_of, readable=write.readable)
+            return _describe(write.schema, None, readable=write.readable)
         if isinstance(write, Replace):
             table = _describe(write.rows.schema, write.day_of)
         elif self.stores(name):

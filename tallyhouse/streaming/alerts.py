@@ -44,7 +44,8 @@ def stream_hourly_velocity(
 
     def keep_current(alerts: DataFrame) -> dict[str, Write]:
         keys = ["from_account_id", "hour_start"]
-        return {"velocity_alerts": merge_by_day(house, "velocity_alerts", alerts, keys, "hour_start")}
+        merged = merge_by_day(house, "velocity_alerts", alerts, keys, "hour_start")
+        return {"velocity_alerts": merged}
 
     follow(house, "hourly_velocity", changed_alerts, keep_current, every)
     return house.read("velocity_alerts")
@@ -57,28 +58,13 @@ def stream_rapid_sequence(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Alert when a transaction follows another from the same account within a minute.
-
-    An arrival can change alerts in its own minute and the next. Those minutes are counted again
-    from the stored send times, with the minute before them as context.
-    """
+    """Alert when a transaction follows another from the same account within a minute."""
     house = Warehouse(spark, source, store)
-    created = F.col("created_at")
-    minute = time_bucket(F.unix_micros(created), microseconds(RAPID_GAP))
 
     def keep_current(sends: DataFrame) -> dict[str, Write]:
-        touched = (
-            sends.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("from_account_id", (minute + F.col("offset")).alias("minute"))
-            .agg(F.bool_or(F.col("offset") >= 0).alias("recount"))
-        )
-        known = with_stored_days(house, "send_times", sends, created - 2 * RAPID_GAP, created + 2 * RAPID_GAP)
-        nearby = lookup(known.withColumn("minute", minute), touched, ["from_account_id", "minute"], "inner")
-        alerts = pin(rapid_followers(nearby).where("recount").select(*sends.columns, "earlier_count"))
-        return {
-            "send_times": Append(sends, day_of="created_at"),
-            "rapid_alerts": merge_by_day(house, "rapid_alerts", alerts, ["transaction_id"], "created_at"),
-        }
+        alerts = pin(_recount_around(house, sends))
+        merged = merge_by_day(house, "rapid_alerts", alerts, ["transaction_id"], "created_at")
+        return {"send_times": Append(sends, day_of="created_at"), "rapid_alerts": merged}
 
     stream = arrivals(house, "bank_transactions", files_per_batch)
     sends = stream.select("transaction_id", "from_account_id", "created_at").dropna()
@@ -86,6 +72,24 @@ def stream_rapid_sequence(
     return house.read("rapid_alerts")
 
 
+def _recount_around(house: Warehouse, sends: DataFrame) -> DataFrame:
+    """The alerts that arrivals can have changed: those of their own minute and of the next.
+
+    They are counted again from the stored send times, with the minute before as context.
+    """
+    created, place = F.col("created_at"), ["from_account_id", "minute"]
+    minute = time_bucket(F.unix_micros(created), microseconds(RAPID_GAP))
+    touched = (
+        sends.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("from_account_id", (minute + F.col("offset")).alias("minute"))
+        .agg(F.bool_or(F.col("offset") >= 0).alias("recount"))
+    )
+    margin = 2 * RAPID_GAP
+    known = with_stored_days(house, "send_times", sends, created - margin, created + margin)
+    nearby = lookup(known.withColumn("minute", minute), touched, place, "inner")
+    return rapid_followers(nearby).where("recount").select(*sends.columns, "earlier_count")
+
+
 def stream_daily_limit_watch(
     spark: SparkSession,
     source: str,

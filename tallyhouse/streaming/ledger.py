@@ -26,7 +26,8 @@ def stream_ledger_ingest(
             "large_amount_alerts": Append(rows.where(is_large())),
         }
 
-    follow(house, "ledger_ingest", arrivals(house, "bank_transactions", files_per_batch), land, every)
+    ledger = arrivals(house, "bank_transactions", files_per_batch)
+    follow(house, "ledger_ingest", ledger, land, every)
 
     day = F.to_date("created_at").alias("tx_date")
     landed = (

@@ -29,10 +29,10 @@ def stream_transfer_intake(
             return {}
         code = F.coalesce("refusal", F.lit("QUEUED"))
         screened = pin(screen_parties(house, fresh).withColumn("code", code))
-        queued = F.col("code") == "QUEUED"
+        queued, refused = screened.where("refusal IS NULL"), screened.where("refusal IS NOT NULL")
         return {
-            "transfer_queue": Append(screened.where(queued).select(*requests.columns, "customer_id")),
-            "audit_log": Append(audit_refusals(screened.where(~queued), "transfer intake", as_of)),
+            "transfer_queue": Append(queued.select(*requests.columns, "customer_id")),
+            "audit_log": Append(audit_refusals(refused, "transfer intake", as_of)),
             "intake_outcomes": Append(screened.select("request_id", "code", "customer_id")),
         }
 

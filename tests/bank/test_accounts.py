@@ -48,9 +48,16 @@ def test_generated_transfers_are_valid_and_repeatable(spark, awkward_source):
 def test_a_deleted_customer_takes_their_accounts_and_leaves_an_audit_trail(world):
     world.add(
         bank_customers=[customer("idle"), customer("busy")],
-        bank_accounts=[account("IDLE", "idle", 7), account("USED", "busy"), account("SPARE", "busy")],
+        bank_accounts=[
+            account("IDLE", "idle", 7),
+            account("USED", "busy"),
+            account("SPARE", "busy"),
+        ],
         bank_transactions=[transaction("t", "used", "used")],
-        row_changes=[change(1, "bank_customers", "DELETE", "idle"), change(2, "bank_customers", "DELETE", "busy")],
+        row_changes=[
+            change(1, "bank_customers", "DELETE", "idle"),
+            change(2, "bank_customers", "DELETE", "busy"),
+        ],
     ).run(accounts.delete_customers_cascade)
 
     assert by_key(world.read("bank_customers"), "customer_id").keys() == {"busy"}

@@ -37,7 +37,9 @@ def test_a_stopped_day_shows_nothing_and_resumes_to_the_whole_result(day, monkey
     assert day.open().stored_tables == []
 
     monkeypatch.setattr(transfers, "settlement", stop)
-    summary = {(step, outcome): count for step, outcome, count in day.run(close_banking_day).collect()}
+    summary = {
+        (step, outcome): count for step, outcome, count in day.run(close_banking_day).collect()
+    }
 
     assert {key: count for key, count in summary.items() if key[0] != "audit"} == {
         ("writes", "applied"): 3,
@@ -54,7 +56,10 @@ def test_a_stopped_day_shows_nothing_and_resumes_to_the_whole_result(day, monkey
         "ANN": (200, 2),
         "CY": (50, 3),
     }
-    assert by_key(day.read("bank_transactions"), "type", "amount") == {"transfer": 300, "salary": 250}
+    assert by_key(day.read("bank_transactions"), "type", "amount") == {
+        "transfer": 300,
+        "salary": 250,
+    }
     assert len(by_key(day.read("audit_log"), "log_id")) == 13
 
     day.run(close_banking_day)

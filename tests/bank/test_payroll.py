@@ -53,7 +53,9 @@ def test_a_payment_that_cannot_be_delivered(bank, debit_paid_only, left, undistr
     (result,) = records(bank.read("payroll_results"))
     assert result["undistributed_amount"] == undistributed
     assert result["failed_details"] == [{"iin": "iin-cy", "reason": "no_rate"}]
-    booked = by_key(bank.read("bank_transactions"), "to_account_id", "type", "amount_kzt", "description")
+    booked = by_key(
+        bank.read("bank_transactions"), "to_account_id", "type", "amount_kzt", "description"
+    )
     assert booked == {"bo-2": ("salary", 10_000, "Salary payment")}
     assert bank.read("audit_log").count() == 3
 

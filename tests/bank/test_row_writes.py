@@ -85,7 +85,10 @@ def test_a_statement_is_loaded_whole_or_not_at_all(world):
     world.add(row_changes=[insert(5, 2, 8)])
 
     verdicts = world.run(load_transactions_atomic)
-    assert by_key(verdicts, "statement_id", "row_count", "sqlstate") == {1: (2, None), 2: (3, "23514")}
+    assert by_key(verdicts, "statement_id", "row_count", "sqlstate") == {
+        1: (2, None),
+        2: (3, "23514"),
+    }
     ledger = by_key(world.read("bank_transactions"), "transaction_id", "status")
     assert ledger == {"1": "pending", "2": "pending"}
     assert by_key(world.read("bank_transactions_quarantine"), "change_id").keys() == {3, 4, 5}
@@ -97,7 +100,9 @@ def test_status_merges_rewrite_only_touched_days_and_ignore_arrival_order(world)
 
     days = {"old": at(days=-3), "new": NOON, "undated": None}
     world.add(
-        bank_transactions=[transaction(name, "a", "b", created_at=day) for name, day in days.items()],
+        bank_transactions=[
+            transaction(name, "a", "b", created_at=day) for name, day in days.items()
+        ],
         row_changes=[update(5, "new", status="reversed"), update(6, "gone", status="failed")],
     )
     world.run(merge_transaction_status)
@@ -113,4 +118,6 @@ def test_status_merges_rewrite_only_touched_days_and_ignore_arrival_order(world)
         "undated": ("pending", None),
     }
     assert world.open().read("bank_transactions", {"2024-06-27"}).inputFiles() == quiet_day
-    assert by_key(world.read("skipped_status_updates"), "change_id", "reason") == {6: "record_not_found"}
+    assert by_key(world.read("skipped_status_updates"), "change_id", "reason") == {
+        6: "record_not_found"
+    }

@@ -25,7 +25,9 @@ def test_ledger_files_hold_separate_ranges_that_a_lookup_can_skip(spark, awkward
     assert all(end <= start for (_, end), (start, _) in pairwise(ranges))
 
     found = storage.sent_between(house, "a0", at(), at(minutes=1))
-    assert "EqualTo(from_account_id,a0), GreaterThanOrEqual(created_at" in plan_of(found, "formatted")
+    assert "EqualTo(from_account_id,a0), GreaterThanOrEqual(created_at" in plan_of(
+        found, "formatted"
+    )
     assert not found.isEmpty()
 
 
@@ -47,7 +49,9 @@ def test_bucketed_tables_are_matched_without_a_shuffle(spark, awkward_source):
     assert "SelectedBucketsCount: 1 out of 4" in plan_of(total, "formatted")
 
 
-def test_a_crowded_bucket_is_read_in_splits_with_the_same_result(spark, awkward_source, monkeypatch):
+def test_a_crowded_bucket_is_read_in_splits_with_the_same_result(
+    spark, awkward_source, monkeypatch
+):
     expected = bag(storage.store_for_account_joins(spark, awkward_source, buckets=16))
     monkeypatch.setattr(layouts, "CROWDED_BUCKET_ROWS", 10)
     report = storage.store_for_account_joins(spark, awkward_source, buckets=16)

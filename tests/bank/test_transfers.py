@@ -76,7 +76,10 @@ def test_half_cents_round_the_new_balance_away_from_zero(bank):
 
 def test_settlement_writes_balances_ledger_receipts_and_audit(bank):
     bank.add(
-        transfer_requests=[request(1, "ANN-USD", "BO-EUR", 10, "USD"), request(2, "BO", "ANN", 2e5)],
+        transfer_requests=[
+            request(1, "ANN-USD", "BO-EUR", 10, "USD"),
+            request(2, "BO", "ANN", 2e5),
+        ],
         bank_transactions=[transaction("earlier", "bo", None, 7)],
     )
     bank.run(settle_transfers)
@@ -91,11 +94,15 @@ def test_settlement_writes_balances_ledger_receipts_and_audit(bank):
     }
 
     audit = {row["record_id"]: row for row in records(bank.read("audit_log"))}
-    assert Counter(row["action"] for row in audit.values()) == {"UPDATE": 2, "INSERT": 1, "ERROR": 1}
+    assert Counter(row["action"] for row in audit.values()) == {
+        "UPDATE": 2,
+        "INSERT": 1,
+        "ERROR": 1,
+    }
     assert json.loads(audit["ann-usd"]["old_values"])["balance"] == 2_000
     assert json.loads(audit["ann-usd"]["new_values"])["balance"] == 1_990
     context = json.loads(audit[None]["new_values"])
-    assert (context["reason"], context["available"]) == ("insufficient_funds", 150_000)
+    assert (context["reason"], context["available"]) == ("INSUFFICIENT_FUNDS", 150_000)
 
 
 def test_a_later_run_settles_only_new_requests_against_the_carried_limit(bank):

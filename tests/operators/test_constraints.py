@@ -9,7 +9,14 @@ from tests.support.world import by_key
 @pytest.fixture
 def stays(spark):
     return spark.createDataFrame(
-        [(1, "a", 1, 11), (2, "a", 1, 2), (3, "a", 1, 3), (4, "a", None, None), (5, "a", None, 1), (6, "b", 9, 1)],
+        [
+            (1, "a", 1, 11),
+            (2, "a", 1, 2),
+            (3, "a", 1, 3),
+            (4, "a", None, None),
+            (5, "a", None, 1),
+            (6, "b", 9, 1),
+        ],
         "id int, guest string, room int, nights int",
     )
 

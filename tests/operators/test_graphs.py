@@ -31,7 +31,9 @@ def nodes(spark):
 def test_lines_are_followed_to_their_end(nodes):
     def traced(node):
         *below, top = line_of(node)
-        return (None,) * 3 if PARENTS[top] in PARENTS else (top, len(below), PARENTS[top] is not None)
+        return (None,) * 3 if PARENTS[top] in PARENTS else (
+            top, len(below), PARENTS[top] is not None
+        )
 
     found = by_key(graphs.trace_to_top(nodes), "node", "top", "depth", "dangling")
     assert found == {node: traced(node) for node in PARENTS}
@@ -55,11 +57,15 @@ def test_shortest_paths_take_shortcuts_and_survive_loops(spark):
 
 def test_a_search_goes_on_after_merging_its_levels(spark, monkeypatch):
     monkeypatch.setattr(graphs, "MAX_SEPARATE_LEVELS", 2)
-    reached = graphs.explore(spark.range(1), lambda rows: rows.selectExpr("(id + 1) % 5 AS id"), ["id"])
+    reached = graphs.explore(
+        spark.range(1), lambda rows: rows.selectExpr("(id + 1) % 5 AS id"), ["id"]
+    )
     assert by_key(reached, "id", "hops") == {n: n for n in range(5)}
 
 
-def test_components_of_a_chain_and_a_star(spark):
+@pytest.mark.parametrize("remnant", [0, 20])
+def test_components_of_a_chain_and_a_star(spark, monkeypatch, remnant):
+    monkeypatch.setattr(graphs, "REMNANT_LINKS", remnant)
     chain, star = [(n, n + 1) for n in range(40)], [(n, 100) for n in range(101, 160)]
     edges = spark.createDataFrame([*chain, *star, *star, (999, 999)], "a int, b int")
     groups = graphs.connected_components(edges).groupBy("component").agg(F.collect_list("node"))

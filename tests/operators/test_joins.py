@@ -39,12 +39,16 @@ def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
     ],
 )
 def test_not_in_is_three_valued(spark, values, expected):
-    flagged = flag_not_in(column(spark, "key", [1, 2, None]), "key", column(spark, "v", values), "out")
+    flagged = flag_not_in(
+        column(spark, "key", [1, 2, None]), "key", column(spark, "v", values), "out"
+    )
     assert by_key(flagged, "key", "out") == expected
 
 
 def test_tiles_hold_every_combination_once(spark, tiny_partitions):
-    left = column(spark, "key", [1] * 20 + [2, 3, None]).withColumn("a", F.monotonically_increasing_id() % 5)
+    left = column(spark, "key", [1] * 20 + [2, 3, None]).withColumn(
+        "a", F.monotonically_increasing_id() % 5
+    )
     right = spark.range(12).selectExpr("int(IF(id < 10, 1, 2)) AS key", "id AS b")
     assert bag(tiled_join(left, right, "key")) == bag(left.join(right, "key"))
 

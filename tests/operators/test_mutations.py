@@ -52,10 +52,14 @@ def test_a_cascade_goes_through_all_levels_unless_the_lowest_is_needed(spark):
     parcels = spark.createDataFrame([(100, 10), (200, 20)], "parcel_id int, line_id int")
     claims = spark.createDataFrame([(200, 200), (None, 200), (None, None)], "lost int, sent int")
 
-    parcel = Deletable("parcels", parcels, "parcel_id", [Restrict(claims, claims.columns)], "line_id")
+    parcel = Deletable(
+        "parcels", parcels, "parcel_id", [Restrict(claims, claims.columns)], "line_id"
+    )
     line = Deletable("lines", lines, "line_id", [parcel], "order_id")
     targets = spark.createDataFrame([(1,), (1,), (2,), (9,)], "order_id int")
-    verdicts, deletions = delete_with_dependants(Deletable("orders", orders, "order_id", [line]), targets)
+    verdicts, deletions = delete_with_dependants(
+        Deletable("orders", orders, "order_id", [line]), targets
+    )
 
     assert by_key(verdicts, "order_id", "outcome", "cascaded_rows", "blocking_rows") == {
         1: ("deleted", 3, 0),

@@ -16,7 +16,9 @@ def test_as_of_join_picks_what_a_search_of_all_versions_picks(spark, seed):
     dice = random.Random(seed)
     times = [at(hours=n, microseconds=tick) for n in range(0, 900, 60) for tick in (-1, 0, 1)]
     ends = [*times, None, None, datetime(9999, 12, 1, tzinfo=timezone.utc)]
-    versions = [(dice.choice("ab"), n, dice.choice(times[3:]), dice.choice(ends)) for n in range(30)]
+    versions = [
+        (dice.choice("ab"), n, dice.choice(times[3:]), dice.choice(ends)) for n in range(30)
+    ]
     facts = list(enumerate((key, time) for key in ["a", "b", "c", None] for time in ends))
 
     def in_force(key, time):
@@ -28,7 +30,9 @@ def test_as_of_join_picks_what_a_search_of_all_versions_picks(spark, seed):
         return -max(covering)[1] if covering else None
 
     joined = join_as_of(
-        spark.createDataFrame([(n, *fact) for n, fact in facts], "id int, key string, at timestamp"),
+        spark.createDataFrame(
+            [(n, *fact) for n, fact in facts], "id int, key string, at timestamp"
+        ),
         spark.createDataFrame(
             [(*version, version[1]) for version in versions],
             "key string, number int, valid_from timestamp, valid_to timestamp, value int",
@@ -44,7 +48,11 @@ def test_as_of_join_picks_what_a_search_of_all_versions_picks(spark, seed):
 def test_close_rows_are_found_across_buckets_and_before_the_epoch(spark):
     dice = random.Random(0)
     events = [
-        (n, dice.choice("ab"), EPOCH + dice.randrange(-35, 35) * MINUTE / 3 + timedelta(microseconds=n % 2))
+        (
+            n,
+            dice.choice("ab"),
+            EPOCH + dice.randrange(-35, 35) * MINUTE / 3 + timedelta(microseconds=n % 2),
+        )
         for n in range(200)
     ]
     pairs = [

@@ -41,7 +41,9 @@ def test_the_second_of_two_writers_is_turned_away(spark, world):
 def test_appending_to_an_input_neither_copies_nor_changes_it(world):
     house = world.add(departments=[department(1, "IT")]).open()
     source_files = sorted(Path(world.source).rglob("*"))
-    house.publish({"departments": Append(house.read("departments").withColumn("dept_id", F.lit(2)))})
+    house.publish(
+        {"departments": Append(house.read("departments").withColumn("dept_id", F.lit(2)))}
+    )
 
     assert by_key(world.read("departments"), "dept_id", "dept_name") == {1: "IT", 2: "IT"}
     assert sorted(Path(world.source).rglob("*")) == source_files

@@ -8,7 +8,7 @@ import random
 from datetime import date
 
 from tests.support import rows
-from tests.support.rows import at, money
+from tests.support.rows import at
 
 HUGE = "9999999999999999.99"
 CURRENCIES = ["KZT", "KZT", "KZT", "USD", "EUR", "RUB"]
@@ -19,7 +19,12 @@ DATES += [date(2021, 7, 1), date(2022, 12, 31), date(2023, 1, 1), date(2026, 6,
 BROKEN_JSON = [None, "", "[]", "7", "null", '{"status": ', '{"iin": "1"} x', '{"a":1}]', "{'a':1}"]
 
 MONEY_TEXTS = ["12.5", "0", "-3", "1.005", "2e3", "500000"] * 3 + ["null", '"12"', "1e17", "true"]
-TIME_TEXTS = ['"2024-06-30T08:15:00Z"'] * 6 + ["null", '"2024-02-30T00:00:00Z"', '"2024-06-30"', "5"]
+TIME_TEXTS = ['"2024-06-30T08:15:00Z"'] * 6 + [
+    "null",
+    '"2024-02-30T00:00:00Z"',
+    '"2024-06-30"',
+    "5",
+]
 JSON_CHOICES = {
     "bank_customers": {
         "iin": [*[f'"n{n}"' for n in range(25)], '"iin-c1"', '"1234567890123"', "12", "null"],
@@ -91,7 +96,9 @@ def _bank(dice: random.Random) -> dict:
     starts = [at(days=-40), at(days=-2), at(days=-1), at(), at(days=3)]
     ends = [None, at(days=-2), at(), at(hours=12, seconds=-1), at(days=9)]
     rates += [
-        rows.rate(pick(["USD", "GBP"]), "KZT", f"{n}.5", valid_from=pick(starts), valid_to=pick(ends))
+        rows.rate(
+            pick(["USD", "GBP"]), "KZT", f"{n}.5", valid_from=pick(starts), valid_to=pick(ends)
+        )
         for n in range(1, 16)
     ]
     moments = [at(seconds=n) for n in (0, 0, 0, 20, 40, 59.999999, 60, 599, 601, -1, 86_400)]
@@ -113,7 +120,9 @@ def _bank(dice: random.Random) -> dict:
         for n in range(400)
     ]
     ledger += [
-        rows.transaction(f"huge{n}", f"a{9 + n % 2 * 3}", f"a{12 - n % 2 * 3}", HUGE, created_at=at(hours=-n))
+        rows.transaction(
+            f"huge{n}", f"a{9 + n % 2 * 3}", f"a{12 - n % 2 * 3}", HUGE, created_at=at(hours=-n)
+        )
         for n in range(4)
     ]
     return {
@@ -129,7 +138,9 @@ def _orders(dice: random.Random) -> dict:
     numbers = ["A0"] * 10 + [f"A{n}" for n in range(20)] + ["a1", None]
     amounts = ["0.01", 1, 5, "12.35", 30, 50, 60, 100] * 3 + [0, -1, None, HUGE]
     requests = [
-        rows.request(3 * n, pick(numbers), pick(numbers), pick(amounts), pick([*CURRENCIES * 4, None]))
+        rows.request(
+            3 * n, pick(numbers), pick(numbers), pick(amounts), pick([*CURRENCIES * 4, None])
+        )
         for n in range(400)
     ]
 
@@ -256,10 +267,14 @@ def _logs(dice: random.Random) -> dict:
         return pick(BROKEN_JSON) if dice.random() < 0.08 else "{" + ", ".join(members) + "}"
 
     def change(turn: int) -> dict:
-        table, action = pick(list(prefixes)), pick(["INSERT", "INSERT", "UPDATE", "UPDATE", "DELETE"])
+        table, action = pick(list(prefixes)), pick(
+            ["INSERT", "INSERT", "UPDATE", "UPDATE", "DELETE"]
+        )
         known = f"{prefixes[table]}{pick([1, dice.randrange(12)])}"
         new = f"new{dice.randrange(40 if action == 'INSERT' else 6)}"
-        record = pick([known, known, new, new, new if action == "INSERT" else known] * 3 + ["01", None])
+        record = pick(
+            [known, known, new, new, new if action == "INSERT" else known] * 3 + ["01", None]
+        )
         text = None if action == "DELETE" else values(table, 0.9 if action == "INSERT" else 0.35)
         return rows.change(turn, table, action, record, text, statement_id=turn // 12)
 

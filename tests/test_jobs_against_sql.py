@@ -1,10 +1,9 @@
 """Every job must agree with its plain SQL statement, and every job must survive empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.catalog import equivalent_sql, jobs
+from tests.support.parallel import run_together, selected_cases
 from tests.support.world import bag, run_sql
 
 JOBS, SQL = jobs(), equivalent_sql()
@@ -12,26 +11,21 @@ JOBS, SQL = jobs(), equivalent_sql()
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Start the selected cases together, since each spends its time planning, not computing."""
-
-    def run(job: str, folder: str):
-        return JOBS[job](spark, folder).toArrow()
+    """Results by source and job. Sources take turns, as runs of one job share view names."""
+    cases = selected_cases(request)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    futures = {}
-    # One source at a time, because runs of the same job share the names of their views.
-    for source in sorted({case["source"] for case in cases}):
+    def run_on(source: str) -> dict:
         folder = request.getfixturevalue(f"{source}_source")
-        with ThreadPoolExecutor(4) as pool:
-            for job in (case["job"] for case in cases if case["source"] == source):
-                futures[job, source] = pool.submit(run, job, folder)
-    return futures
+        names = [case["job"] for case in cases if case["source"] == source]
+        return run_together(lambda name: JOBS[name](spark, folder).toArrow(), names)
+
+    return {source: run_on(source) for source in sorted({case["source"] for case in cases})}
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", SQL)
 def test_job_agrees_with_sql(request, results, job, source):
-    actual = results[job, source].result()
+    actual = results[source][job].result()
     expected = run_sql(request.getfixturevalue(f"{source}_source"), SQL[job])
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
@@ -41,4 +35,4 @@ def test_job_agrees_with_sql(request, results, job, source):
 @pytest.mark.parametrize("source", ["empty"])
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - SQL.keys()))
 def test_job_without_sql_makes_nothing_of_nothing(results, job, source):
-    assert results[job, source].result().num_rows == 0
+    assert results[source][job].result().num_rows == 0

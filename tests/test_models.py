@@ -7,9 +7,8 @@ import pandas as pd
 import pytest
 
 from tallyhouse import Warehouse
-from tallyhouse.plans.bank import failure_model
+from tallyhouse.plans.bank import estimates, failure_model
 from tallyhouse.plans.bank.anomalies import score_unusual_transactions
-from tallyhouse.plans.bank.estimates import QUANTILES, approx_active_accounts, approx_amount_quantiles
 from tallyhouse.plans.bank.segments import segment_customers
 from tallyhouse.plans.workforce.salary_model import predict_salaries
 from tests.support.rows import account, at, customer, employee, transaction
@@ -32,7 +31,7 @@ def test_account_counts_are_within_five_percent(spark, source):
         if row["created_at"]:
             groups[row["created_at"].date().replace(day=1), row["type"]].append(row)
 
-    for estimate in records(approx_active_accounts(spark, source)):
+    for estimate in records(estimates.approx_active_accounts(spark, source)):
         rows = groups.pop((estimate["month"], estimate["type"]))
         assert estimate["tx_count"] == len(rows)
         for name, side in (("senders", "from_account_id"), ("receivers", "to_account_id")):
@@ -47,9 +46,9 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, source):
         if row["amount_kzt"] is not None:
             groups[row["type"], row["currency"]].append(row["amount_kzt"])
 
-    for estimate in records(approx_amount_quantiles(spark, source)):
+    for estimate in records(estimates.approx_amount_quantiles(spark, source)):
         amounts = groups.pop((estimate["type"], estimate["currency"]))
-        for name, rank in QUANTILES.items():
+        for name, rank in estimates.QUANTILES.items():
             assert estimate[name] in amounts
             assert np.mean([amount < estimate[name] for amount in amounts]) <= rank + 0.002
             assert np.mean([amount <= estimate[name] for amount in amounts]) >= rank - 0.002
@@ -61,8 +60,12 @@ def test_failures_of_an_unseen_month_outscore_successes(spark, sample_source, tm
     house = Warehouse(spark, sample_source, str(tmp_path))
     june = house.read("bank_transactions").where("created_at >= '2024-06-01'")
 
-    by_status = june.join(scores, "transaction_id").toPandas().groupby("status")["failure_probability"]
-    margins = np.subtract.outer(*(by_status.get_group(each).values for each in ("failed", "completed")))
+    by_status = june.join(scores, "transaction_id").toPandas().groupby("status")[
+        "failure_probability"
+    ]
+    margins = np.subtract.outer(
+        *(by_status.get_group(each).values for each in ("failed", "completed"))
+    )
     assert (np.sign(margins).mean() + 1) / 2 >= 0.68
 
     assert bag(failure_model.score(house, june.drop("status", "completed_at"))) == bag(scores)
@@ -75,7 +78,9 @@ def test_failure_is_scored_even_without_history(world):
 
 
 def test_held_out_salaries_are_predicted_better_than_by_the_median(spark, sample_source):
-    paid = predict_salaries(spark, sample_source).where("salary > 0").toPandas().astype({"salary": float})
+    paid = predict_salaries(spark, sample_source).where("salary > 0").toPandas().astype(
+        {"salary": float}
+    )
     unseen, median = paid[paid.held_out], paid[~paid.held_out].salary.median()
     error = (unseen.salary - unseen.predicted_salary).abs().mean()
     assert error <= 0.85 * (unseen.salary - median).abs().mean()
@@ -87,17 +92,23 @@ def test_held_out_salaries_do_not_reach_the_model(spark, tmp_path):
         world = World(spark, tmp_path / str(held_out_salary)).add(employees=staff)
         return by_key(world.run(predict_salaries), "emp_id", "predicted_salary")
 
-    assert predictions(1) == predictions(9_000_000) == pytest.approx(dict.fromkeys([1, 2, 5], 50_000))
+    assert predictions(1) == predictions(9_000_000) == pytest.approx(
+        dict.fromkeys([1, 2, 5], 50_000)
+    )
 
 
 def test_segments_are_tight_and_hold_their_nearest_customers(spark, sample_source):
     customers = segment_customers(spark, sample_source).toPandas().set_index("customer_id")
-    assert customers.sent_count.sum() == sum(bool(row["from_account_id"]) for row in completed(sample_source))
+    assert customers.sent_count.sum() == sum(
+        bool(row["from_account_id"]) for row in completed(sample_source)
+    )
 
     logs = np.log1p(customers.drop(columns="segment").astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(customers.segment).mean()
-    distances = pd.DataFrame({label: ((points - centre) ** 2).sum(axis=1) for label, centre in centres.iterrows()})
+    distances = pd.DataFrame(
+        {label: ((points - centre) ** 2).sum(axis=1) for label, centre in centres.iterrows()}
+    )
     own = distances.values[np.arange(len(points)), customers.segment]
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (own <= distances.min(axis=1)).mean() >= 0.95
@@ -110,7 +121,9 @@ def test_identical_customers_share_a_segment(world):
 
 
 def test_each_departure_from_habit_stands_out_for_its_own_reason(world):
-    usual = [transaction(f"t{n}", "a", "shop", 1_000 + n, created_at=at(days=-n)) for n in range(90)]
+    usual = [
+        transaction(f"t{n}", "a", "shop", 1_000 + n, created_at=at(days=-n)) for n in range(90)
+    ]
     departures = [
         transaction("amount", "a", "shop", 900_000),
         transaction("hour", "a", "shop", 1_000, created_at=at(hours=-9)),

@@ -1,17 +1,17 @@
 """A job that changes tables must change nothing when it is run again on the same store."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.catalog import jobs
 from tests.support.awkward import awkward_tables
+from tests.support.parallel import run_together, selected_cases
 from tests.support.world import World
 
 CHANGING_JOBS = [
     "apply_employee_corrections",
     "archive_inactive_employees",
     "audit_row_changes",
+    "clean_incomplete_employees",
     "delete_customers_cascade",
     "delete_ended_projects",
     "delete_unstaffed_departments",
@@ -39,21 +39,16 @@ CHANGING_JOBS = [
 
 @pytest.fixture(scope="module")
 def snapshots(request, spark, tmp_path_factory):
-    tables = awkward_tables(seed=3)
+    tables, folder = awkward_tables(seed=3), tmp_path_factory.mktemp("reruns")
 
-    def run_twice(job, world: World) -> list[dict]:
-        stored = []
+    def run_twice(name: str) -> list[dict]:
+        world, stored = World(spark, folder / name).add(**tables), []
         for _ in range(2):
-            world.run(job)
+            world.run(jobs()[name])
             stored.append(world.snapshot())
         return stored
 
-    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            name: pool.submit(run_twice, jobs()[name], World(spark, tmp_path_factory.mktemp(name)).add(**tables))
-            for name in selected
-        }
+    return run_together(run_twice, [case["job"] for case in selected_cases(request)])
 
 
 @pytest.mark.parametrize("job", CHANGING_JOBS)

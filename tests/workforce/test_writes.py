@@ -26,8 +26,13 @@ def test_ids_of_departed_employees_are_never_given_out_again(world):
 
 
 def test_only_absent_names_are_hired(world):
-    known, new = {"first_name": "First1", "last_name": "Last1"}, {"first_name": "A", "last_name": "B"}
-    world.add(employees=[employee(1)], row_changes=[hire(3, **new), hire(1, **known), hire(2, **new)])
+    known, new = {"first_name": "First1", "last_name": "Last1"}, {
+        "first_name": "A",
+        "last_name": "B",
+    }
+    world.add(
+        employees=[employee(1)], row_changes=[hire(3, **new), hire(1, **known), hire(2, **new)]
+    )
     outcomes = by_key(world.run(hire_if_absent), "change_id", "outcome")
     assert outcomes == {1: "exists", 2: "inserted", 3: "repeat"}
     staff = by_key(world.read("employees"), "emp_id", "first_name", "department")
@@ -35,13 +40,20 @@ def test_only_absent_names_are_hired(world):
 
 
 def test_a_late_correction_does_not_undo_a_newer_one(world):
-    world.add(employees=[employee(1)], row_changes=[correct(5, 1, email="new"), correct(6, "01", email="x")])
+    world.add(
+        employees=[employee(1)],
+        row_changes=[correct(5, 1, email="new"), correct(6, "01", email="x")],
+    )
     world.run(apply_employee_corrections)
-    world.add(row_changes=[correct(2, 1, email="old", manager_id=4)]).run(apply_employee_corrections)
+    world.add(row_changes=[correct(2, 1, email="old", manager_id=4)]).run(
+        apply_employee_corrections
+    )
 
     staff = by_key(world.read("employees"), "emp_id", "email", "manager_id", "salary")
     assert staff == {1: ("new", 4, 50_000)}
-    assert by_key(world.read("skipped_corrections"), "change_id", "reason") == {6: "record_not_found"}
+    assert by_key(world.read("skipped_corrections"), "change_id", "reason") == {
+        6: "record_not_found"
+    }
 
 
 def test_writes_through_the_view_reach_only_its_rows_and_columns(world):
@@ -73,7 +85,9 @@ def test_a_raise_is_given_once_per_business_day(world):
 
 
 def test_an_archive_takes_salaries_that_have_outgrown_its_first_rows(world):
-    world.add(employees=[employee(1, status="Inactive")]).run(maintenance.archive_inactive_employees)
+    world.add(employees=[employee(1, status="Inactive")]).run(
+        maintenance.archive_inactive_employees
+    )
     world.add(row_changes=[hire(1, salary=99_999_999, status="Inactive")]).run(hire_employees)
     world.run(maintenance.maintain_workforce)
     archived = by_key(world.read("employee_archive"), "emp_id", "salary")
@@ -97,7 +111,9 @@ def test_a_maintenance_run_publishes_all_its_tables_together(world):
     salaries = by_key(world.read("employees"), "emp_id", "salary")
     assert salaries == {1: 57_750, 2: 57_750, 3: 57_750, 4: 63_525}
     assert by_key(world.read("employee_archive"), "emp_id", "department") == {5: "General"}
-    assert by_key(world.read("it_staff_before"), "emp_id", "salary") == dict.fromkeys([1, 2, 3], 50_000)
+    assert by_key(world.read("it_staff_before"), "emp_id", "salary") == dict.fromkeys(
+        [1, 2, 3], 50_000
+    )
     assert by_key(world.read("departments"), "dept_id", "budget") == {1: 66_000, 3: None}
     assert by_key(world.read("projects"), "project_id", "end_date") == {1: date(2024, 12, 31)}
     assert by_key(world.read("deleted_projects"), "project_id").keys() == {2}
