@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.functions import documents
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.mutations import Mutation, update_from
 from tallyhouse.operators.ordered import Earlier, last_known, look_back
 from tallyhouse.sources.scratch import pin
@@ -143,57 +143,55 @@ class View:
         )
 
 
-def replay(
-    records: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Apply inserts, updates and deletes as if one at a time.
+def replay(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Apply decoded inserts, updates and deletes as if one at a time.
 
     An insert applies to an absent record and must hold a cell for every column; an update or
-    delete applies to a present one. ``records`` holds the keys and plain values to start from.
-    Returns the changes, without their cells, with ``applied`` and the images ``old`` and ``new``.
+    delete applies to a present one. Returns each change, without its cells, with the ``reason``
+    why it was skipped or else with the records ``old`` and ``new``.
 
     No record's history is walked in one task. A record is present after any insert and absent
     after any delete, applied or not, and a column holds the last value applied to it; both are
     running figures.
     """
-    action = F.col("action")
-    origins = records.join(changes.select(*keys).distinct(), list(keys), "left_semi").select(
-        *keys, F.lit("INSERT").alias("action"), *[cell(F.col(name)).alias(name) for name in columns]
-    )
-    history = pin(changes.unionByName(origins, allowMissingColumns=True))
+    action, columns = F.col("action"), [name for name in table.columns if name != key]
+    unusable = F.coalesce("flaw", F.when(F.isnull("record_id"), "no_record_id"))
+    usable = changes.where(unusable.isNull())
+    origins = table.select(
+        F.col(key).alias("record_id"),
+        F.lit("INSERT").alias("action"),
+        *[cell(F.col(name)).alias(name) for name in columns],
+    ).join(usable.select("record_id").distinct(), "record_id", "left_semi")
+    history = union_all([usable, pin(origins)])
 
     leaves_present = F.when(action != "UPDATE", action == "INSERT")
-    applied = (action == "INSERT") != F.col("_present").eqNullSafe(True)
-    written = {f"_{name}": F.when(applied, F.col(name)) for name in columns}
-    steps = Earlier(latest={"_present": leaves_present}), Earlier(latest=written)
-    old = F.struct(*[F.col(f"_{name}.value").alias(name) for name in columns])
-    new = F.struct(*[F.coalesce(name, f"_{name}")["value"].alias(name) for name in columns])
-    return (
-        look_back(history, keys, ["change_id"], *steps)
-        .where("change_id IS NOT NULL")
-        .select(
-            *[name for name in changes.columns if name not in columns],
-            applied.alias("applied"),
-            F.when(applied & (action != "INSERT"), old).alias("old"),
-            F.when(applied & (action != "DELETE"), new).alias("new"),
-        )
+    applies = (action == "INSERT") != F.col("_present").eqNullSafe(True)
+    steps = (
+        Earlier(latest={"_present": leaves_present}),
+        Earlier(latest={f"_{name}": F.when(applies, F.col(name)) for name in columns}),
     )
+    identity = F.col("record_id").alias(key)
+    old = F.struct(identity, *[F.col(f"_{name}.value").alias(name) for name in columns])
+    new = F.struct(identity, *[F.coalesce(name, f"_{name}").value.alias(name) for name in columns])
+    clash = F.when(action == "INSERT", "record_exists").otherwise("record_not_found")
+    kept = [name for name in changes.columns if name not in (*columns, "flaw")]
+    tried = look_back(history, ["record_id"], ["change_id"], *steps).select(
+        *kept,
+        F.when(~applies, clash).alias("reason"),
+        F.when(applies & (action != "INSERT"), old).alias("old"),
+        F.when(applies & (action != "DELETE"), new).alias("new"),
+    )
+    untried = changes.select(*kept, unusable.alias("reason")).where("reason IS NOT NULL")
+    return union_all([tried.where("change_id IS NOT NULL"), untried])
 
 
-def net_effect(table: DataFrame, applied: DataFrame, key: str) -> Mutation:
-    """What the applied changes of a replay do to the table, from first image to last."""
-
-    def image(side: str) -> Column:
-        record = F.struct(*[name if name == key else f"{side}.{name}" for name in table.columns])
-        return F.when(F.isnotnull(side), record)
-
+def net_effect(table: DataFrame, replayed: DataFrame, key: str) -> Mutation:
+    """What a replay does to the table, from each record's first image to its last."""
+    applied = replayed.where("reason IS NULL").withColumnRenamed("record_id", key)
     action = F.when(F.isnull("new"), "DELETE").when(F.isnull("old"), "INSERT").otherwise("UPDATE")
     changes = (
         applied.groupBy(key)
-        .agg(
-            F.min_by(image("old"), "change_id").alias("old"),
-            F.max_by(image("new"), "change_id").alias("new"),
-        )
+        .agg(F.min_by("old", "change_id").alias("old"), F.max_by("new", "change_id").alias("new"))
         .select(action.alias("action"), "old", "new")
     )
     untouched = table.join(applied.select(key).distinct(), key, "left_anti")

@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import pin
+
 # Rows of each side in one tile of a many-to-many join, so about a million pairs per tile.
 TILE_ROWS = 1_000
+MAX_TILE_TASKS = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -79,27 +82,27 @@ def flag_not_in(rows: DataFrame, column: str, values: DataFrame, name: str) -> D
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join for results that are meant to hold every combination within a key.
 
-    A key's combinations are cut into a grid of tiles, sized from the key's own row counts, and
+    A large key's combinations are cut into a grid of tiles, sized from its own row counts, and
     each tile is joined by itself. A small key is one tile, so none of its rows is copied.
     """
-
-    def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+    axes = ["_row", "_column"]
+    rows, columns = (side.groupBy(key).count() for side in (left, right))
+    sizes = pin(rows.toDF(key, "_row").join(columns.toDF(key, "_column"), key))
+    pairs = sizes.agg(F.sum(F.col("_row").cast("double") * F.col("_column"))).first()[0] or 0
+    grids = sizes.where(F.greatest(*axes) > TILE_ROWS)
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        banded = lookup(side, grid, key, "inner").select(
+        bands = {axis: F.coalesce(F.ceil(F.col(axis) / TILE_ROWS), F.lit(1)) for axis in axes}
+        banded = lookup(side, grids, key).select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.col(own)).alias(own),
-            _count_up_to(F.col(other)).alias(other),
+            F.pmod(F.xxhash64(*side.columns), bands[own]).alias(own),
+            _count_up_to(bands[other]).alias(other),
         )
-        # A stated partition count keeps adaptive execution from merging tiles by input size.
-        return banded.repartition(shuffle_partitions(side), key, "_row", "_column")
+        # Tasks are sized by their output; adaptive execution would size them by their input.
+        return banded.repartition(min(int(pairs / TILE_ROWS**2) + 2, MAX_TILE_TASKS), key, *axes)
 
-    grid = bands(left, "_row").join(bands(right, "_column"), key)
-    pairs = spread(left, "_row", "_column").join(
-        spread(right, "_column", "_row"), [key, "_row", "_column"]
-    )
-    return pairs.drop("_row", "_column")
+    tiles = spread(left, *axes).join(spread(right, *reversed(axes)), [key, *axes])
+    return tiles.drop(*axes)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -114,10 +117,6 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _listed(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 

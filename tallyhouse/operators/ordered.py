@@ -10,18 +10,18 @@ Orders are ascending with nulls first. Negate a number to reverse it, and lead w
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.documents import to_document
-from tallyhouse.operators.joins import lookup, shuffle_partitions
+from tallyhouse.operators.joins import lookup
 
-# In an input of at most this many rows, no key needs to be sliced.
-SMALL_INPUT_ROWS = 50_000
-SLICE_ROWS = 2_000_000
-MAX_SLICES = 2**15
+SLICE_ROWS = 100_000
+MIN_SLICES, MAX_SLICES = 16, 2**16
 SAMPLES_PER_SLICE = 10
 
 
@@ -108,11 +108,11 @@ def _carry_across_cuts(
         *[last_known(name, F.struct(turn)) for name in step.latest],
     )
     part = F.struct(*keys, "_slice")
+    # With one row per slice of a sliced key, MAX_SLICES bounds this window and its broadcast.
     carried = _within(totals, keys, ["_slice"], step).select(
         part.alias("_part"), F.struct(*step.sums, *step.latest).alias("_carried")
     )
     before = F.col("_carried")
-    # A sliced key has one row more than it has cuts, so MAX_SLICES bounds this broadcast.
     return (
         rows.join(F.broadcast(carried), part == F.col("_part"), "left")
         .withColumns(
@@ -129,10 +129,10 @@ def _slice(
     """Add ``_slice``, and give the condition for a key having several, or None if none has."""
     whole = rows.withColumn("_slice", F.lit(0))
     size = rows.count()
-    if keys and size <= SMALL_INPUT_ROWS:
+    if keys and size <= SLICE_ROWS:
         return whole, None
     place = F.struct(*keys, *turn)
-    slices = min(max(2 * shuffle_partitions(rows), size // SLICE_ROWS), MAX_SLICES)
+    slices = min(max(size // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
     share = min(1.0, slices * SAMPLES_PER_SLICE / (size + 1))
     cuts, key_hashes = _cut_points(rows.select(place.alias("place")).sample(share, seed=0), keys)
     if not key_hashes:
@@ -152,21 +152,24 @@ def _cut_points(sample: DataFrame, keys: Sequence[str]) -> tuple[Column, list[in
     Any cut points give the same result. Being constants, they are also the same in every stage
     and retry, which the bounds of a range shuffle are not.
     """
-
-    def key_hash(place: Column) -> Column:
-        return _hash_of([place[key] for key in keys])
+    places_type = ArrayType(sample.schema["place"].dataType)
 
     def ends_full_slice(place: Column, index: Column) -> Column:
         start = F.get("places", index - SAMPLES_PER_SLICE)
-        return (index % SAMPLES_PER_SLICE == 0) & (index > 0) & (key_hash(start) == key_hash(place))
+        same_key = [start[key].eqNullSafe(place[key]) for key in keys]
+        return reduce(and_, same_key, start.isNotNull() & (index % SAMPLES_PER_SLICE == 0))
+
+    def key_hash(place: Column) -> Column:
+        return _hash_of([place[key] for key in keys])
 
+    cuts = F.slice(F.filter("places", ends_full_slice), 1, MAX_SLICES)
     text, key_hashes = (
         sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .select(F.slice(F.filter("places", ends_full_slice), 1, MAX_SLICES).alias("cuts"))
-        .select(to_document("cuts"), F.transform("cuts", key_hash))
+        .select(to_document(cuts).alias("text"))
+        .select("text", F.transform(F.from_json("text", places_type), key_hash))
         .first()
     )
-    return F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType)), key_hashes
+    return F.from_json(F.lit(text), places_type), key_hashes
 
 
 def _hash_of(key: list[Column]) -> Column:

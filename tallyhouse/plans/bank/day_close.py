@@ -12,10 +12,14 @@ from tallyhouse.operators.joins import flag_matches, union_all
 from tallyhouse.plans.bank import fraud, payroll, reports, row_writes, transfers
 from tallyhouse.plans.bank.accounts import apply_deletes
 from tallyhouse.plans.bank.tables import BANK_TABLES
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import key_of
 from tallyhouse.sources.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Replace, Warehouse, Write
 
+# Deleting from these depends on what else exists, so it waits for the day's other writes.
+_DELETED_LAST = ("bank_accounts", "bank_customers")
+
 
 def close_banking_day(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
@@ -39,10 +43,9 @@ def close_banking_day(
 
 
 def _steps(house: Warehouse, as_of: datetime) -> list[Callable[[], dict[str, Write]]]:
-    """Deletes follow the other writes, children first, so that they can free their parents."""
     return [
         partial(_checked_writes, house),
-        *[partial(apply_deletes, house, table, as_of) for table in reversed(BANK_TABLES)],
+        *[partial(apply_deletes, house, table, as_of) for table in _DELETED_LAST],
         partial(transfers.settlement, house, house.read("transfer_requests"), as_of),
         partial(payroll.payout, house, house.read("payroll_batches"), as_of),
         partial(_reports, house, as_of),
@@ -50,21 +53,21 @@ def _steps(house: Warehouse, as_of: datetime) -> list[Callable[[], dict[str, Wri
 
 
 def _checked_writes(house: Warehouse) -> dict[str, Write]:
-    """Apply inserts and updates under the tables' rules. A parent may arrive on the same day."""
+    """Apply the feed's writes under the tables' rules. A parent may arrive on the same day."""
     changes = row_writes.unapplied_changes(house)
     if changes is None:
         return {}
-    parent_keys, checked = {}, []
-    for table in BANK_TABLES:
-        decoded = pin(row_writes.decode_writes(changes.where("action != 'DELETE'"), table))
+    deferred = (F.col("action") == "DELETE") & F.col("table_name").isin(*_DELETED_LAST)
+    decode = partial(row_writes.decode_writes, changes.where(~deferred))
+    parent_keys, checked = {}, {}
+    for table, decoded in side_by_side(house.spark, decode, BANK_TABLES).items():
         claims = _without_restated_keys(house, decoded, table)
         verdicts = row_writes.check_writes(house, claims, table, parent_keys)
         broken = verdicts.select("change_id", F.col("rule").alias("flaw"))
-        writes = pin(decoded.drop("flaw").join(broken, "change_id"))
-        inserted = writes.where("action = 'INSERT' AND flaw IS NULL").select("record_id")
+        checked[table] = pin(decoded.drop("flaw").join(broken, "change_id"))
+        inserted = checked[table].where("action = 'INSERT' AND flaw IS NULL").select("record_id")
         parent_keys[table] = house.read(table).select(key_of(table)).union(inserted)
-        checked.append(writes)
-    return row_writes.apply_writes(house, checked)
+    return row_writes.apply_writes(house, checked.get)
 
 
 def _without_restated_keys(house: Warehouse, decoded: DataFrame, table: str) -> DataFrame:
@@ -80,8 +83,10 @@ def _without_restated_keys(house: Warehouse, decoded: DataFrame, table: str) ->
 
 
 def _reports(house: Warehouse, as_of: datetime) -> dict[str, Write]:
+    # A rate that the day's writes have ended must not hold back the books.
+    balances = reports.ranked_balances(house, as_of, require_rates=False)
     return {
-        "customer_balance_summary": Replace(reports.ranked_balances(house, as_of)),
+        "customer_balance_summary": Replace(balances),
         "daily_transaction_report": Replace(reports.daily_volumes(house)),
         "salary_summary": Replace(reports.monthly_salaries(house)),
         "suspicious_activity": Replace(fraud.fraud_flags(house)),
@@ -90,7 +95,7 @@ def _reports(house: Warehouse, as_of: datetime) -> dict[str, Write]:
 
 
 def _summary(house: Warehouse) -> DataFrame:
-    deletions = union_all(house.read(f"{table}_deletions") for table in BANK_TABLES)
+    deletions = union_all(house.read(f"{table}_deletions") for table in _DELETED_LAST)
     outcomes = {
         "writes": house.read("row_change_outcomes").select(F.coalesce("reason", F.lit("applied"))),
         "deletes": deletions.select("outcome"),

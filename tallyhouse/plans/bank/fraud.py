@@ -55,7 +55,9 @@ def suspicious_activity(spark: SparkSession, source: str, store: str | None = No
 
 
 def fraud_flags(house: Warehouse) -> DataFrame:
-    """A busy hour shows only the account and the hour. A rapid transaction is listed once for each
+    """The rows that the three rules flag, each with its ``reason``.
+
+    A busy hour shows only the account and the hour. A rapid transaction is listed once for each
     one that it follows.
     """
     ledger = house.read("bank_transactions").select(*_EVIDENCE)

@@ -38,7 +38,7 @@ def load_transactions_atomic(
     inserts = house.unseen(requested(house, table, "INSERT"), "change_id", log)
     if inserts is not None:
         # The ledger reports a number that is too large like any other unreadable value.
-        decoded = pin(decode_writes(inserts, table).replace(OUT_OF_RANGE, WRONG_TYPE, "flaw"))
+        decoded = decode_writes(inserts, table).replace(OUT_OF_RANGE, WRONG_TYPE, "flaw")
         judged = pin(check_writes(house, decoded, table, refused_rows_claim=True))
         verdicts = judged.select("change_id", "statement_id", "sqlstate")
         # A row that arrives after its statement was refused is refused with it.
@@ -71,7 +71,7 @@ def _load_rows(
     log = f"{table}_loads"
     inserts = house.unseen(requested(house, table, "INSERT"), "change_id", log)
     if inserts is not None:
-        judged = pin(check_writes(house, pin(decode_writes(inserts, table, fields)), table))
+        judged = pin(check_writes(house, decode_writes(inserts, table, fields), table))
         accepted = F.isnull("sqlstate")
         stored = [F.when(accepted, F.col(name)).alias(name) for name in reported]
         house.publish(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import change_feed
 from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS
-from tallyhouse.plans.bank.row_writes import decode_writes, outcomes_of, skip_reason
+from tallyhouse.plans.bank.row_writes import decode_writes
 from tallyhouse.plans.bank.tables import TRANSACTION_STATUSES
 from tallyhouse.plans.feeds import RAW_CHANGE, requested
 from tallyhouse.sources.layouts import rewrite
@@ -23,12 +23,10 @@ def merge_customer_changes(spark: SparkSession, source: str, store: str | None =
     changes = house.unseen(requested(house, "bank_customers"), "change_id", log)
     if changes is not None:
         customers = house.read("bank_customers")
-        decoded = pin(decode_writes(changes, "bank_customers", CUSTOMER_FIELDS))
-        sound = decoded.where(skip_reason().isNull()).withColumn("customer_id", F.col("record_id"))
-        columns = columns_of("bank_customers").names
-        replayed = pin(change_feed.replay(customers, sound, ["customer_id"], columns))
-        merged = change_feed.net_effect(customers, replayed.where("applied"), "customer_id")
-        outcomes = outcomes_of(decoded, replayed)
+        decoded = decode_writes(changes, "bank_customers", CUSTOMER_FIELDS)
+        replayed = pin(change_feed.replay(customers, decoded, "customer_id"))
+        merged = change_feed.net_effect(customers, replayed, "customer_id")
+        outcomes = replayed.select(*RAW_CHANGE, "reason")
         house.publish(
             {
                 "bank_customers": Replace(merged.table),

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import TOTAL, divide, mean, or_zero, percent_cha
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import rank_rows
 from tallyhouse.plans.bank.ledger import completed, spent_today
-from tallyhouse.plans.bank.rates import required_rate_to, with_quotes
+from tallyhouse.plans.bank.rates import rate_to, required_rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY, TRANSACTION_TYPES
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.views import publish_view, refresh_report
@@ -25,14 +25,16 @@ def customer_balance_summary(
     return publish_view(balances, "customer_balance_summary")
 
 
-def ranked_balances(house: Warehouse, as_of: datetime) -> DataFrame:
-    """Totals are rounded once, after summing. The rank counts account rows, so a leader with three
-    accounts is followed by rank 4. An active account without a rate to KZT fails the job.
+def ranked_balances(house: Warehouse, as_of: datetime, require_rates: bool = True) -> DataFrame:
+    """Active accounts in KZT, ranked by their owner's total.
+
+    Totals are rounded once, after summing. The rank counts account rows, so a leader with three
+    accounts is followed by rank 4. An account without a rate to KZT fails the job or, unless rates
+    are required, is listed without a value.
     """
     active = house.read("bank_accounts").where("is_active")
-    valued = with_quotes(active, house, as_of).withColumn(
-        "exact_kzt", F.col("balance") * required_rate_to(HOME_CURRENCY)
-    )
+    rate = required_rate_to(HOME_CURRENCY) if require_rates else rate_to(HOME_CURRENCY)
+    valued = with_quotes(active, house, as_of).withColumn("exact_kzt", F.col("balance") * rate)
     totals = pin(
         valued.groupBy("customer_id").agg(
             F.sum("exact_kzt").alias("exact_total"), F.count("*").alias("accounts")
@@ -69,8 +71,9 @@ def daily_transaction_report(
 
 
 def daily_volumes(house: Warehouse) -> DataFrame:
-    """All types share one sequence, so "previous" is the row before, whatever its day or type.
+    """Completed volume per day and type, newest first.
 
+    All types share one sequence, so "previous" is the row before, whatever its day or type.
     See ``daily_trend_by_type`` for true day-over-day figures.
     """
     volume = F.col("total_volume_kzt")
@@ -128,7 +131,7 @@ def refresh_salary_summary(spark: SparkSession, source: str, store: str | None =
 
 
 def monthly_salaries(house: Warehouse) -> DataFrame:
-    """Every month of completion is listed, even without salaries, and so is the null month."""
+    """Salaries per month of completion, listing months without any and the null month too."""
     is_salary = F.col("type") == "salary"
     return (
         house.read("bank_transactions")

@@ -1,8 +1,9 @@
 """Reading, checking and applying the feed's writes to the bank tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.documents import to_document
@@ -12,6 +13,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank.audit import audit_rows
 from tallyhouse.plans.bank.tables import BANK_TABLES
 from tallyhouse.plans.feeds import RAW_CHANGE
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of, key_of
 from tallyhouse.sources.scratch import pin
@@ -27,15 +29,14 @@ def audit_row_changes(spark: SparkSession, source: str, store: str | None = None
     house = Warehouse(spark, source, store)
     changes = unapplied_changes(house)
     if changes is not None:
-        house.publish(apply_writes(house, [decode_writes(changes, name) for name in BANK_TABLES]))
+        house.publish(apply_writes(house, partial(decode_writes, changes)))
     return house.read("audit_log").where("change_id IS NOT NULL").drop("log_id", "ip_address")
 
 
 def unapplied_changes(house: Warehouse) -> DataFrame | None:
     """The distinct bank changes that ``apply_writes`` has not handled yet, if there are any."""
     changes = house.read("row_changes").where(F.col("table_name").isin(*BANK_TABLES)).distinct()
-    fresh = house.unseen(changes, "change_id", "row_change_outcomes")
-    return None if fresh is None else pin(fresh)
+    return house.unseen(changes, "change_id", "row_change_outcomes")
 
 
 def decode_writes(changes: DataFrame, table: str, readable: Sequence[str] = ()) -> DataFrame:
@@ -51,20 +52,8 @@ def decode_writes(changes: DataFrame, table: str, readable: Sequence[str] = ())
         default = F.lit(defaults.get(field.name)).cast(field.dataType)
         omitted = F.when(is_insert, change_feed.cell(default))
         cells[field.name] = F.coalesce(field.name, omitted) if field.name in read.names else omitted
-    return change_feed.decode(changes.where(F.col("table_name") == table), read).withColumns(cells)
-
-
-def skip_reason() -> Column:
-    """Why a decoded write cannot even be tried; null if it can."""
-    return F.coalesce("flaw", F.when(F.isnull("record_id"), "no_record_id"))
-
-
-def outcomes_of(decoded: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Every change as it was sent, with the ``reason`` it was skipped or null if it was applied."""
-    clash = F.when(F.col("action") == "INSERT", "record_exists").otherwise("record_not_found")
-    untried = decoded.select(*RAW_CHANGE, skip_reason().alias("reason")).where("reason IS NOT NULL")
-    tried = replayed.select(*RAW_CHANGE, F.when(~F.col("applied"), clash).alias("reason"))
-    return untried.unionByName(tried)
+    decoded = change_feed.decode(changes.where(F.col("table_name") == table), read)
+    return pin(decoded.withColumns(cells))
 
 
 def check_writes(
@@ -74,7 +63,7 @@ def check_writes(
     parent_keys: Mapping[str, DataFrame] | None = None,
     refused_rows_claim: bool = False,
 ) -> DataFrame:
-    """Judge pinned inserts and updates by a table's rules, adding ``rule`` and ``sqlstate``.
+    """Judge decoded writes by a table's rules, adding ``rule`` and ``sqlstate``.
 
     Cells become plain values, null where an update omits them. Of two writes that want the same
     unique value, the earlier gets it. Parents are those in the warehouse unless given.
@@ -107,31 +96,21 @@ def check_writes(
     return constraints.first_failure(rows, checks).drop("new_key", "omits")
 
 
-def apply_writes(house: Warehouse, decoded: Sequence[DataFrame]) -> dict[str, Write]:
-    """Replay decoded writes to all bank tables at once, giving tables, log and skipped changes."""
-    writes = pin(union_all(decoded))
-    records = union_all(
-        house.read(table)
-        .withColumnRenamed(key_of(table), "record_id")
-        .withColumn("table_name", F.lit(table))
-        for table in BANK_TABLES
-    )
-    keys = ["table_name", "record_id"]
-    columns = [name for name in records.columns if name not in keys]
-    sound = writes.where(skip_reason().isNull())
-    replayed = pin(change_feed.replay(records, sound, keys, columns))
-
-    tables, entries = {}, []
-    for table in BANK_TABLES:
-        applied = replayed.where(F.col("applied") & (F.col("table_name") == table))
-        key = key_of(table)
-        keyed = applied.withColumnRenamed("record_id", key)
-        tables[table] = rewrite(house, table, change_feed.net_effect(house.read(table), keyed, key))
-        entries.append(_audit_entries(applied, table))
-    outcomes = outcomes_of(writes, replayed)
-    return {
-        **tables,
-        "audit_log": Append(audit_rows(union_all(entries), "row change", "change_id")),
+def apply_writes(house: Warehouse, decoded: Callable[[str], DataFrame]) -> dict[str, Write]:
+    """Replay each bank table's decoded writes, giving the tables, the log and what was skipped."""
+
+    def replay(table: str) -> DataFrame:
+        return pin(change_feed.replay(house.read(table), decoded(table), key_of(table)))
+
+    replays = side_by_side(house.spark, replay, BANK_TABLES)
+    writes = {
+        table: rewrite(house, table, change_feed.net_effect(house.read(table), rows, key_of(table)))
+        for table, rows in replays.items()
+    }
+    entries = union_all(_audit_entries(rows, table) for table, rows in replays.items())
+    outcomes = union_all(rows.select(*RAW_CHANGE, "reason") for rows in replays.values())
+    return writes | {
+        "audit_log": Append(audit_rows(entries, "row change", "change_id")),
         "skipped_row_changes": Append(outcomes.where("reason IS NOT NULL")),
         "row_change_outcomes": Append(outcomes.select("change_id", "table_name", "reason")),
     }
@@ -142,19 +121,12 @@ def _required_if_named(name: str) -> Check:
     return Check(f"{name}_required", given, constraints.NOT_NULL)
 
 
-def _audit_entries(applied: DataFrame, table: str) -> DataFrame:
-    names = columns_of(table).names
-
-    def image(side: str) -> Column:
-        key = F.col("record_id").alias(key_of(table))
-        record = F.struct(key, *[f"{side}.{name}" for name in names])
-        return F.when(F.col(side).isNotNull(), to_document(record))
-
-    differing = [F.expr(f"IF(old.{name} <=> new.{name}, NULL, '{name}')") for name in sorted(names)]
-    return applied.withColumns(
-        {
-            "old_values": image("old"),
-            "new_values": image("new"),
-            "changed_columns": F.when(F.col("action") == "UPDATE", F.concat_ws(",", *differing)),
-        }
-    )
+def _audit_entries(replayed: DataFrame, table: str) -> DataFrame:
+    names = sorted(columns_of(table).names)
+    differing = [F.expr(f"IF(old.{name} <=> new.{name}, NULL, '{name}')") for name in names]
+    logged = {
+        "old_values": to_document("old"),
+        "new_values": to_document("new"),
+        "changed_columns": F.when(F.col("action") == "UPDATE", F.concat_ws(",", *differing)),
+    }
+    return replayed.where("reason IS NULL").withColumns(logged).drop("old", "new")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, instant, month_of
 from tallyhouse.functions.money import or_zero, total
-from tallyhouse.operators.joins import lookup, shuffle_partitions
-from tallyhouse.sources.layouts import clustered, read_bucketed, save_bucketed
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.layouts import buckets_for, clustered, read_bucketed, save_bucketed
 from tallyhouse.sources.views import refresh_report
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -52,11 +52,11 @@ def store_for_account_joins(
     """Store ledger and accounts in like buckets by account, and report what each account sent.
 
     The tables are ``bucketed_transactions`` and ``bucketed_accounts``. Unless ``buckets`` is given,
-    they have as many buckets as the session has shuffle partitions.
+    their number follows from the size of the ledger.
     """
     house = Warehouse(spark, source, store)
     ledger, accounts = house.read("bank_transactions"), house.read("bank_accounts")
-    buckets = buckets or shuffle_partitions(ledger)
+    buckets = buckets or buckets_for(ledger)
     save_bucketed(house, BUCKETED_LEDGER, ledger, "from_account_id", "transaction_id", buckets)
     save_bucketed(house, BUCKETED_ACCOUNTS, accounts, "account_id", "account_id", buckets)
     sent = (

@@ -1,9 +1,15 @@
 """Spark sessions and the settings that the jobs' results depend on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 REQUIRED_SETTINGS = {
     # Business days are UTC days.
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +26,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods, which decoding many JSON columns would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A larger job generates more than the default 100 classes, and streams run it over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state lives on disk, so it may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -40,3 +55,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[str], Result], tables: Iterable[str]
+) -> dict[str, Result]:
+    """Submit independent work on several tables at once, so that small ones fill idle cores."""
+    with ThreadPoolExecutor() as pool:
+        running = {
+            table: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), table)
+            for table in tables
+        }
+    return {table: future.result() for table, future in running.items()}

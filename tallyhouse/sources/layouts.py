@@ -12,6 +12,9 @@ from tallyhouse.sources.schemas import key_of
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write, day_name
 
+BUCKET_ROWS = 5_000_000
+# The upper bound is the most that Spark allows by default.
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 # A bucket is crowded if it has this many rows and also twice its share.
 CROWDED_BUCKET_ROWS = 1_000_000
 
@@ -25,6 +28,10 @@ def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def buckets_for(rows: DataFrame) -> int:
+    return min(max(rows.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)
+
+
 def bucket_of(key: str, buckets: int) -> Column:
     """The bucket in which Spark stores a row."""
     return F.pmod(F.hash(key), F.lit(buckets))

@@ -10,16 +10,14 @@ import hashlib
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import prepare
+from tallyhouse.session import prepare, side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import DECLARED, schema_of
 from tallyhouse.sources.scratch import scratch_path
@@ -153,9 +151,7 @@ class Warehouse:
         """Write tables side by side, then make them visible together and mark the run finished."""
         if not writes and not run:
             return
-        write = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor() as pool:
-            tables = dict(zip(writes, pool.map(write, writes, writes.values())))
+        tables = side_by_side(self.spark, lambda name: self._write(name, writes[name]), writes)
         self._commit(tables, {run: step} if run else {})
 
     def draft(self, run: str) -> "Warehouse":

@@ -28,8 +28,9 @@ def stream_hourly_velocity(
 ) -> DataFrame:
     """Alert when an account sends more than ten transactions within a clock hour.
 
-    Every hour's count stays in Spark's on-disk state, so that any late row can add to it. Where a
-    feed guarantees a ``max_lateness``, such as "30 days", older hours are dropped from the state.
+    Every hour's count stays in Spark's state, which ``build_session`` keeps on disk, so that any
+    late row can add to it. Where a feed guarantees a ``max_lateness``, such as "30 days", older
+    hours are dropped from the state.
     """
     house = Warehouse(spark, source, store)
     ledger = arrivals(house, "bank_transactions", files_per_batch)

@@ -11,9 +11,6 @@ from tallyhouse.sources.warehouse import Warehouse, Write
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 1_000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def arrivals(house: Warehouse, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A source table as a stream with its declared schema."""
@@ -44,8 +41,6 @@ def follow(
             if not house.finished(name, number):
                 house.publish(writes_for(rows), run=name, step=number)
 
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ON_DISK)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     (
         stream.writeStream.outputMode("update")

@@ -42,10 +42,10 @@ def test_a_stopped_day_shows_nothing_and_resumes_to_the_whole_result(day, monkey
     }
 
     assert {key: count for key, count in summary.items() if key[0] != "audit"} == {
-        ("writes", "applied"): 3,
+        ("writes", "applied"): 4,
         ("writes", "account_number_unique"): 1,
         ("writes", "balance_required"): 1,
-        ("deletes", "deleted"): 2,
+        ("deletes", "deleted"): 1,
         ("transfers", "OK"): 1,
         ("transfers", "TO_ACCOUNT_NOT_FOUND"): 1,
         ("payroll", "OK"): 1,

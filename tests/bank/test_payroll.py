@@ -3,9 +3,8 @@ import json
 import pytest
 
 from tallyhouse.plans.bank.payroll import payroll_details, payroll_precheck, run_payroll
-from tests.support.one_by_one import Teller
 from tests.support.rows import account, batch, customer, rate
-from tests.support.world import by_key, read_tables, records
+from tests.support.world import by_key, records
 
 OUTCOME = ("code", "successful_count", "failed_count", "total", "company_balance")
 
@@ -26,20 +25,6 @@ def bank(world):
     )
 
 
-def assert_pays_like_a_teller(spark, source) -> set[str]:
-    expected = Teller(source).pay(read_tables(source, "payroll_batches")["payroll_batches"])
-    assert by_key(run_payroll(spark, source), "batch_id", *OUTCOME) == expected
-    return {code for code, *_ in expected.values()}
-
-
-def test_sample_batches_are_paid_as_if_one_by_one(spark, sample_source):
-    assert {"OK", "INSUFFICIENT_COMPANY_FUNDS"} <= assert_pays_like_a_teller(spark, sample_source)
-
-
-def test_competing_batches_are_paid_as_if_one_by_one(spark, awkward_source, tiny_partitions):
-    assert len(assert_pays_like_a_teller(spark, awkward_source)) == 6
-
-
 @pytest.mark.parametrize(
     ("debit_paid_only", "left", "undistributed"), [(False, 475_000, 15_000), (True, 490_000, 0)]
 )

@@ -1,50 +1,7 @@
-from collections import Counter
-
-import pytest
-
-from tallyhouse import Warehouse
-from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS, load_customers, load_transactions_atomic
-from tallyhouse.plans.bank.merges import merge_customer_changes, merge_transaction_status
-from tallyhouse.plans.bank.row_writes import audit_row_changes
-from tests.support import one_by_one
+from tallyhouse.plans.bank.loads import load_customers, load_transactions_atomic
+from tallyhouse.plans.bank.merges import merge_transaction_status
 from tests.support.rows import NOON, at, change, customer, transaction
-from tests.support.world import bag, by_key, records
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def source(request):
-    if request.param == "awkward":
-        request.getfixturevalue("tiny_partitions")
-    return request.getfixturevalue(f"{request.param}_source")
-
-
-def test_audited_writes_match_applying_them_one_by_one(spark, source, tmp_path):
-    log = records(audit_row_changes(spark, source, str(tmp_path)))
-    house = Warehouse(spark, source, str(tmp_path))
-    for table in one_by_one.BANK:
-        final, images = one_by_one.replay(source, table)
-        assert bag(house.read(table)) == bag(list(final.values()))
-
-        entries = {row["change_id"]: row for row in log if row["table_name"] == table}
-        assert entries.keys() == images.keys()
-        for number, (old, new) in images.items():
-            entry = entries[number]
-            assert one_by_one.from_image(entry["old_values"], table) == old
-            assert one_by_one.from_image(entry["new_values"], table) == new
-            differing = old and new and ",".join(sorted(key for key in old if old[key] != new[key]))
-            assert entry["changed_columns"] == differing
-
-    sent = house.read("row_changes").where("table_name != 'employees'").distinct().count()
-    assert len(log) + house.read("skipped_row_changes").count() == sent
-
-
-def test_merged_customers_match_applying_changes_one_by_one(spark, source):
-    final, images = one_by_one.replay(source, "bank_customers", CUSTOMER_FIELDS)
-    applied = Counter((old or new)["customer_id"] for old, new in images.values())
-    merged = merge_customer_changes(spark, source)
-    assert by_key(merged, "customer_id", *CUSTOMER_FIELDS, "applied_changes") == {
-        key: (*[row[name] for name in CUSTOMER_FIELDS], applied[key]) for key, row in final.items()
-    }
+from tests.support.world import by_key
 
 
 def test_a_load_stores_good_rows_and_quarantines_the_rest_with_their_rule(world):

@@ -46,7 +46,7 @@ def test_bucketed_tables_are_matched_without_a_shuffle(spark, awkward_source):
     with settings(spark, {"autoBroadcastJoinThreshold": -1}):
         assert "Exchange" not in plan_of(storage.store_for_account_joins(spark, awkward_source))
     total = storage.sent_from(spark, "a1").groupBy("from_account_id").count()
-    assert "SelectedBucketsCount: 1 out of 4" in plan_of(total, "formatted")
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(total, "formatted")
 
 
 def test_a_crowded_bucket_is_read_in_splits_with_the_same_result(

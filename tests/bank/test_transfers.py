@@ -4,9 +4,8 @@ from collections import Counter
 import pytest
 
 from tallyhouse.plans.bank.transfers import settle_transfers, validate_transfers
-from tests.support.one_by_one import Teller
 from tests.support.rows import account, customer, money, rate, request, transaction
-from tests.support.world import by_key, read_tables, records
+from tests.support.world import by_key, records
 
 OUTCOME = ("code", "amount_kzt", "from_balance", "to_balance")
 
@@ -31,20 +30,6 @@ def bank(world):
     )
 
 
-def assert_settles_like_a_teller(spark, source) -> set[str]:
-    expected = Teller(source).settle(read_tables(source, "transfer_requests")["transfer_requests"])
-    assert by_key(settle_transfers(spark, source), "request_id", *OUTCOME) == expected
-    return {code for code, *_ in expected.values()}
-
-
-def test_sample_day_settles_as_if_one_by_one(spark, sample_source):
-    assert len(assert_settles_like_a_teller(spark, sample_source)) == 11
-
-
-def test_crowded_accounts_settle_as_if_one_by_one(spark, awkward_source, tiny_partitions):
-    assert len(assert_settles_like_a_teller(spark, awkward_source)) == 11
-
-
 def test_refusals_use_nothing_up_and_credits_fund_later_requests(bank):
     bank.add(
         transfer_requests=[

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import build_session
-from tallyhouse.operators import admission, joins, ordered
 from tests.support.awkward import awkward_tables
+from tests.support.plans import shrink_partitions
 from tests.support.world import World, write_tables
 
 
@@ -44,8 +44,4 @@ def world(spark, tmp_path) -> World:
 
 @pytest.fixture
 def tiny_partitions(monkeypatch):
-    """Make a few rows take the paths that huge inputs take."""
-    monkeypatch.setattr(ordered, "SMALL_INPUT_ROWS", 0)
-    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr(admission, "BLOCK_LEGS", 120)
-    monkeypatch.setattr(joins, "TILE_ROWS", 3)
+    shrink_partitions(monkeypatch)

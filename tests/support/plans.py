@@ -1,8 +1,18 @@
-"""Looking at how Spark runs a query."""
+"""Steering and looking at how Spark runs a query."""
 
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
+from tallyhouse.operators import admission, joins, ordered
+
+
+def shrink_partitions(monkeypatch) -> None:
+    """Make a few rows take the paths that huge inputs take."""
+    monkeypatch.setattr(ordered, "SLICE_ROWS", 40)
+    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
+    monkeypatch.setattr(admission, "BLOCK_LEGS", 120)
+    monkeypatch.setattr(joins, "TILE_ROWS", 3)
+
 
 @contextmanager
 def settings(spark, values: dict):
