@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.documents import to_document
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import pin
 
 SLICE_ROWS = 100_000
 MIN_SLICES, MAX_SLICES = 16, 2**16
@@ -68,7 +69,7 @@ def rank_rows(
 ) -> DataFrame:
     """Add 1 plus the number, or total weight, of the key's rows with a lower value."""
     valued = rows.withColumn("_value", value)
-    ties = valued.groupBy(*keys, "_value").agg(F.sum(F.lit(weight)).alias("_weight"))
+    ties = pin(valued.groupBy(*keys, "_value").agg(F.sum(F.lit(weight)).alias("_weight")))
     ranks = look_back(ties, keys, ["_value"], Earlier(sums={name: F.col("_weight")})).select(
         *keys, "_value", (F.col(name) + 1).alias(name)
     )

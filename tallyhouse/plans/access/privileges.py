@@ -12,7 +12,11 @@ ALL_PRIVILEGES = ["SELECT", "INSERT", "UPDATE", "DELETE"]
 
 
 def effective_privileges(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """List who holds which privilege on which object, and through how few role memberships."""
+    """Work out who can do what to which object, directly or by way of roles.
+
+    Only the last statement about a membership or privilege counts. ``hops`` is 0 for a direct
+    grant; a higher one shows that revoking the privilege from that principal would not remove it.
+    """
     log = Warehouse(spark, source, store).read("grant_log")
     memberships = _in_force(log.where("role_name IS NOT NULL"), "grantee", "role_name")
 

@@ -32,10 +32,10 @@ SAMPLE_PERIOD = timedelta(days=20)
 def open_customer_accounts(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Open one account per customer, with a derived number, rotating currency and a balance.
+    """Give every customer a funded starter account, for setting up a new or a test bank.
 
-    Every value follows from the customer's id and position, so retries produce the same account.
-    A later run serves only the customers who have joined since.
+    Every value follows from the customer's id and position, so retries produce the same account. A
+    later run serves only the customers who have joined since.
     """
     house = Warehouse(spark, source, store)
     log = "opened_accounts"
@@ -106,7 +106,11 @@ def generate_transactions(
 def delete_customers_cascade(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Delete customers with their accounts, refusing any whose accounts appear in the ledger."""
+    """Carry out the feed's requests to erase customers, where the books allow it.
+
+    Accounts go with their owner. If the ledger mentions even one of them, the customer and all
+    their accounts stay, because history must remain explainable.
+    """
     house = Warehouse(spark, source, store)
     house.publish(apply_deletes(house, "bank_customers", as_of))
     latest = F.max_by(F.struct("outcome", "cascaded_rows", "blocking_rows"), "change_id")

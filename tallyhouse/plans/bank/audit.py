@@ -60,7 +60,11 @@ def search_change_values(
     store: str | None = None,
     searches: Mapping[str, Mapping[str, object]] = STANDARD_SEARCHES,
 ) -> DataFrame:
-    """Find the changes whose JSON holds given top-level keys and values, in one scan."""
+    """Look for writes that set particular values, such as every blocking of a customer.
+
+    A search names top-level keys and the exact JSON value that each must have. All searches share
+    one scan, and a change is listed under each that it matches.
+    """
     changes = with_object(Warehouse(spark, source, store).read("row_changes"), "new_values", "doc")
     matches = labels_that_hold({name: holds("doc", **pairs) for name, pairs in searches.items()})
     return (

@@ -18,7 +18,11 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def approx_active_accounts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Estimate how many accounts send and receive money per month and transaction type."""
+    """Gauge monthly reach: roughly how many accounts paid, and were paid, in each way.
+
+    The counts are almost always within two percent, which is enough for a trend and avoids
+    shuffling every account id.
+    """
     estimates = [
         F.hll_sketch_estimate(F.hll_sketch_agg(side, DISTINCT_SKETCH_BITS)).alias(name)
         for name, side in (("senders", "from_account_id"), ("receivers", "to_account_id"))
@@ -34,9 +38,10 @@ def approx_active_accounts(spark: SparkSession, source: str, store: str | None =
 def approx_amount_quantiles(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Estimate median and tail KZT amounts per type and currency, for limits and thresholds.
+    """Show what a typical and a very large payment look like, to help calibrate thresholds.
 
-    The sketch holds whole cents, so every estimate is an amount that really occurs.
+    Figures are in KZT, per type and currency. The sketch holds whole cents, so every estimate is an
+    amount that really occurs.
     """
     cents = (F.col("amount_kzt") * 100).cast("bigint")
     quantiles = [

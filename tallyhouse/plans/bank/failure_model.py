@@ -26,7 +26,10 @@ _BASE = "any"
 def predict_failed_transactions(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Learn from earlier months which transactions fail, store the model, and score this month."""
+    """Give this month's transactions a risk of failing, from a model of the months before.
+
+    The model is stored, so ``score`` can rate later transactions without training again.
+    """
     house = Warehouse(spark, source, store)
     ledger = house.read("bank_transactions")
     month_start = start_of(business_day(as_of).replace(day=1))

@@ -50,7 +50,7 @@ def rapid_followers(ledger: DataFrame, gap: timedelta = RAPID_GAP) -> DataFrame:
 
 
 def suspicious_activity(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """List large amounts, busy hours and rapid sequences in one report with a reason per row."""
+    """Publish the fraud team's worklist: everything that any of the three fixed rules flags."""
     return publish_view(fraud_flags(Warehouse(spark, source, store)), "suspicious_activity")
 
 
@@ -100,7 +100,11 @@ def flag_rapid_sequence(
 
 
 def customer_risk_profile(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Roll the three fraud rules up to one line per flagged sender."""
+    """Condense the fraud flags to a line per customer, so that cases can be prioritised.
+
+    Hours and sequences are judged per account and then added up. ``tx_count`` puts the flags in
+    proportion; customers without any flag are left out.
+    """
     house = Warehouse(spark, source, store)
     outgoing = house.read("bank_transactions").where("from_account_id IS NOT NULL")
     is_busy = F.isnotnull("hour_start") & (F.col("tx_count") > MAX_PER_HOUR)
@@ -127,7 +131,11 @@ def customer_risk_profile(spark: SparkSession, source: str, store: str | None =
 
 
 def repeated_payment_pairs(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Find likely double payments: like transactions of one account less than a minute apart."""
+    """Spot payments that were probably sent twice, so that they can be refunded.
+
+    Two transactions pair up if they agree in both accounts, amount and currency, and the second
+    came within a minute of the first. Rows of the very same instant, as in a salary run, do not.
+    """
     ledger = Warehouse(spark, source, store).read("bank_transactions")
     alike = ["from_account_id", "to_account_id", "amount", "currency"]
     outgoing = ledger.where("from_account_id IS NOT NULL")

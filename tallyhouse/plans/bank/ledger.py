@@ -53,7 +53,10 @@ def turnover_today(house: Warehouse, as_of: datetime) -> DataFrame:
 def account_turnover(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Total the day's completed transactions into or out of each account, self-transfers once."""
+    """Measure how much moved through each account today, whichever way it went.
+
+    Only completed transactions count, and one between an account and itself counts once.
+    """
     house = Warehouse(spark, source, store)
     return (
         house.read("bank_accounts")
@@ -67,7 +70,10 @@ def account_turnover(
 
 
 def customer_daily_outflow(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Total what each customer sent per day and say whether that was over their daily limit."""
+    """Show the history of limit use: what each customer spent per day, and the days over.
+
+    A limit belongs to the customer, so all their accounts count, as do transfers among them.
+    """
     house = Warehouse(spark, source, store)
     by_account = (
         completed(house)
@@ -88,7 +94,10 @@ def customer_daily_outflow(spark: SparkSession, source: str, store: str | None =
 def latest_transactions(
     spark: SparkSession, source: str, store: str | None = None, count: int = 5
 ) -> DataFrame:
-    """Fetch every account's most recent outgoing transactions; undated ones come first."""
+    """Prepare the "recent payments" list of all accounts in one pass.
+
+    Attempts of any status are shown. A row without a time is treated as the newest.
+    """
     ledger = Warehouse(spark, source, store).read("bank_transactions")
     newest_first = [F.desc_nulls_first("created_at"), F.asc("transaction_id")]
     outgoing = ledger.where("from_account_id IS NOT NULL")
@@ -98,7 +107,11 @@ def latest_transactions(
 
 
 def account_statements(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """List every account's completed debits and credits in time order with the running net flow."""
+    """Turn the ledger into numbered statement lines with a running total per account.
+
+    A completed transaction is a debit line for its source and a credit line for its destination.
+    The total is the net flow in KZT since the ledger began, not a balance.
+    """
     amount = or_zero("amount_kzt", MONEY)
     sides = F.stack(
         F.lit(2),

@@ -18,13 +18,21 @@ ACCOUNT_FIELDS = ("customer_id", "account_number", "currency", "balance", "is_ac
 
 
 def load_customers(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Load new customers with their defaults, and quarantine those that break a rule."""
+    """Admit the feed's new customers, setting aside those that the table's rules forbid.
+
+    Returns a verdict per insert: the SQLSTATE of its first failure, or the values it was stored
+    with.
+    """
     house = Warehouse(spark, source, store)
     return _load_rows(house, "bank_customers", CUSTOMER_FIELDS, ("status", "daily_limit_kzt"))
 
 
 def load_accounts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Load new accounts of existing customers, and quarantine those that break a rule."""
+    """Admit the feed's new accounts, setting aside those that the table's rules forbid.
+
+    An account needs a known owner, an unused number and a supported currency. Returns a verdict per
+    insert: the SQLSTATE of its first failure, or the values it was stored with.
+    """
     house = Warehouse(spark, source, store)
     return _load_rows(house, "bank_accounts", ACCOUNT_FIELDS, ("balance", "is_active"))
 
@@ -32,7 +40,10 @@ def load_accounts(spark: SparkSession, source: str, store: str | None = None) ->
 def load_transactions_atomic(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Append multi-row inserts to the ledger, refusing a statement if any of its rows is bad."""
+    """Add the feed's ledger rows statement by statement, so that no entry is half booked.
+
+    One bad row sends its whole statement to quarantine. Returns a verdict per statement.
+    """
     house = Warehouse(spark, source, store)
     table, log = "bank_transactions", "bank_transactions_loads"
     inserts = house.unseen(requested(house, table, "INSERT"), "change_id", log)

@@ -17,7 +17,11 @@ _STATUS_FIELDS = ("status", "completed_at")
 
 
 def merge_customer_changes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Merge inserts, partial updates and deletes into the customer table, in the order written."""
+    """Bring the customer table up to date with the feed, whatever order it arrived in.
+
+    Values must fit their types, but no other rule applies. Returns every remaining customer with
+    the number of changes that took effect on that id.
+    """
     house = Warehouse(spark, source, store)
     log = "customer_merge_outcomes"
     changes = house.unseen(requested(house, "bank_customers"), "change_id", log)
@@ -47,8 +51,9 @@ def merge_customer_changes(spark: SparkSession, source: str, store: str | None =
 def merge_transaction_status(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Merge late status and completion updates into the ledger, which is kept stored by day.
+    """Record the outcomes that are reported after a transaction was booked.
 
+    The ledger is stored by day from then on, so that later merges rewrite only the days they touch.
     Returns the transactions that the most recent merge updated.
     """
     house = Warehouse(spark, source, store)

@@ -20,7 +20,11 @@ ONWARD_PARTS = 10
 
 
 def transfer_networks(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Group accounts into networks linked by transfers; a small one deals only with itself."""
+    """Find which accounts are connected by any chain of transfers.
+
+    Most belong to one huge network. A small one with few owners moves money only among itself,
+    which is worth a look.
+    """
     house = Warehouse(spark, source, store)
     links = _transfers_between_accounts(house).select("from_account_id", "to_account_id")
     linked = connected_components(links).withColumnRenamed("node", "account_id")
@@ -40,7 +44,11 @@ def transfer_networks(spark: SparkSession, source: str, store: str | None = None
 
 
 def trace_large_transfers(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Trace where each very large transfer was passed on, hop by hop and forward in time."""
+    """Follow very large transfers onward, to see where layered money ends up.
+
+    A transfer continues a trail if it leaves the receiving account within a day and carries at
+    least a tenth of the original amount. ``hops`` is the shortest way to it.
+    """
     reach = microseconds(ONWARD_WITHIN)
     tick = F.unix_micros("created_at")
     sizeable = pin(

@@ -26,7 +26,11 @@ _DEBIT_LEG = -1
 
 
 def payroll_precheck(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Check each batch alone: the company's account must exist, be active and cover the total."""
+    """Tell a company before payday whether each of its batches would be accepted.
+
+    Batches are judged separately against today's balance, and nothing is paid. ``company_key`` is a
+    numeric key that all batches of one account share.
+    """
     house = Warehouse(spark, source, store)
     return _read_batches(house, house.read("payroll_batches").distinct()).select(
         "batch_id",
@@ -41,7 +45,11 @@ def payroll_precheck(spark: SparkSession, source: str, store: str | None = None)
 def payroll_route(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Unfold batches into payments, each with its payee's account and credit or why it fails."""
+    """Show where each salary payment would land and what it would be worth there.
+
+    A payee's active account in the company's currency is preferred, then the lowest number. Funds
+    are not checked and nothing is paid.
+    """
     house = Warehouse(spark, source, store)
     batches = pin(_read_batches(house, house.read("payroll_batches").distinct()))
     return _route(house, batches, as_of).select(
@@ -58,7 +66,11 @@ def payroll_route(
 def payroll_details(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Preview each batch's payable and failing payments, and store that as a JSON document."""
+    """Draft the answer that a company would get for each batch, without paying it.
+
+    Payable and failing payments are listed in the order they were sent. Each draft is also stored
+    as a JSON document.
+    """
     house = Warehouse(spark, source, store)
     batches = pin(_read_batches(house, house.read("payroll_batches").distinct()))
     summaries = _summarise(batches.where("refusal IS NULL"), _route(house, batches, as_of))
@@ -74,10 +86,11 @@ def run_payroll(
     as_of: datetime = DEFAULT_AS_OF,
     debit_paid_only: bool = False,
 ) -> DataFrame:
-    """Pay salary batches in call order, each whole or not at all.
+    """Pay out salary batches by ascending id, and return what became of each.
 
-    A company is debited the batch's total, and what could not be delivered is reported as
-    undistributed. With ``debit_paid_only`` it must still cover the total but keeps that part.
+    A batch is posted entirely or refused. The company is debited its total, and what could not be
+    delivered is reported as undistributed. With ``debit_paid_only`` the company must still cover
+    the total but keeps that part.
     """
     house = Warehouse(spark, source, store)
     house.publish(payout(house, house.read("payroll_batches"), as_of, debit_paid_only))

@@ -54,7 +54,7 @@ def book(
 def post_pending_transfers(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Post the ledger's pending transfers in bulk and return each account's balance change.
+    """Clear the backlog of pending transfers, and return every account's change of balance.
 
     They were approved when entered, so funds and limits are not checked again. One that lacks an
     account or a rate stays pending.

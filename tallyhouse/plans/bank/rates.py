@@ -55,7 +55,10 @@ def required_rate_to(target: str) -> Column:
 
 
 def revalue_transactions(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Convert each ledger row to KZT at the rate of its own time and compare with the booking."""
+    """Check booked KZT amounts against the published rate of the moment, to find mispricing.
+
+    Unlike dealing, this never uses a quote before its start. A row that no quote covers gets nulls.
+    """
     house = Warehouse(spark, source, store)
     versions = (
         house.read("exchange_rates")
@@ -78,7 +81,10 @@ def revalue_transactions(spark: SparkSession, source: str, store: str | None = N
 def own_account_routes(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List each way to move money between a customer's own active accounts, with its rate."""
+    """Price the moves that customers can make between their own active accounts.
+
+    A route that has no quote is kept with a null rate, since a transfer along it would fail.
+    """
     house = Warehouse(spark, source, store)
     active = house.read("bank_accounts").where("is_active")
     ends = active.select("customer_id", "account_id", "currency")

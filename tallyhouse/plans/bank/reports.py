@@ -20,7 +20,10 @@ from tallyhouse.sources.warehouse import Warehouse
 def customer_balance_summary(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Report each active account in KZT with its owner's total, limit use and bank-wide rank."""
+    """Publish who holds how much: active accounts valued in KZT, with their owner's standing.
+
+    Each row also carries the owner's total, rank in the bank and the share of today's limit used.
+    """
     balances = ranked_balances(Warehouse(spark, source, store), as_of)
     return publish_view(balances, "customer_balance_summary")
 
@@ -66,7 +69,7 @@ def ranked_balances(house: Warehouse, as_of: datetime, require_rates: bool = Tru
 def daily_transaction_report(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Report completed volume per day and type, with a running total and the change per row."""
+    """Publish the bank's daily business: count, volume and mean of what was completed."""
     return publish_view(daily_volumes(Warehouse(spark, source, store)), "daily_transaction_report")
 
 
@@ -100,7 +103,10 @@ def daily_volumes(house: Warehouse) -> DataFrame:
 
 
 def daily_trend_by_type(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Track each transaction type over a gapless calendar, with its day-over-day change."""
+    """Give each transaction type a daily series that is fit for charting.
+
+    Quiet days appear with zeros, so a change is always against the calendar day before.
+    """
     busy_days = pin(
         completed(Warehouse(spark, source, store))
         .where("created_at IS NOT NULL")
@@ -125,7 +131,7 @@ def daily_trend_by_type(spark: SparkSession, source: str, store: str | None = No
 
 
 def refresh_salary_summary(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Refresh the stored monthly summary of salary payments."""
+    """Recompute the stored salaries per month, which spares payroll reports a ledger scan."""
     house = Warehouse(spark, source, store)
     return refresh_report(house, "salary_summary", monthly_salaries(house))
 

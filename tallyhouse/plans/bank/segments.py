@@ -1,12 +1,13 @@
 """Grouping customers by how they use their accounts."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.plans.bank.ledger import completed, with_owner
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -31,10 +32,12 @@ def segment_customers(
     if not coordinates:
         return activity.withColumn("segment", F.lit(0))
     points = activity.withColumn("features", array_to_vector(F.array(*coordinates)))
-    fits = [
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    ]
+
+    def fit(seed: int) -> KMeansModel:
+        solver = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+        return solver.fit(points)
+
+    fits = side_by_side(spark, fit, range(starts)).values()
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
 

@@ -42,7 +42,10 @@ _LIMIT_LEG, _DEBIT_LEG, _CREDIT_LEG = range(3)
 def validate_transfers(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Dry-run each request alone against current balances and limits, and log the refusals."""
+    """Say whether each request would go through if it were the only one, moving no money.
+
+    Refusals are written to the audit log with the figures behind them.
+    """
     house = Warehouse(spark, source, store)
     priced = _priced(house, house.read("transfer_requests").distinct(), as_of)
     to_self = F.col("from_account_id") == F.col("to_account_id")
@@ -62,7 +65,11 @@ def validate_transfers(
 def settle_transfers(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Settle transfer requests in call order, writing balances, ledger, receipts and audit."""
+    """Execute transfer requests by ascending id, and return what became of each.
+
+    New balances, ledger rows, receipts and audit rows are published together. A request that
+    already has an outcome in the store is never executed again.
+    """
     house = Warehouse(spark, source, store)
     house.publish(settlement(house, house.read("transfer_requests"), as_of))
     return house.read("transfer_outcomes")

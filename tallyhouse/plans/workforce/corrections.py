@@ -18,7 +18,11 @@ _VIEW_COLUMNS = ("first_name", "last_name", "dept_id", "salary")
 def apply_employee_corrections(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Correct employees' manager, email and hire date; per column, the last value written wins."""
+    """Fix managers, emails and hire dates from the feed, and show whose record changed.
+
+    For each column the last value written wins, an explicit null included. Updates that are
+    unreadable or match nobody are kept in ``skipped_corrections``.
+    """
     house = Warehouse(spark, source, store)
     log = "correction_outcomes"
     before = house.read("employees")
@@ -53,7 +57,11 @@ def apply_employee_corrections(
 def write_through_it_view(
     spark: SparkSession, source: str, store: str | None = None, dept_id: int = IT_DEPT_ID
 ) -> DataFrame:
-    """Write to employees through a view of one department, refusing rows it would not show."""
+    """Let a department maintain its own staff list, and nobody else's.
+
+    Writes may set only names, department id and salary. An update must find its employee in the
+    department, and no write may leave one outside it.
+    """
     house = Warehouse(spark, source, store)
     log = "view_write_outcomes"
     writes = house.unseen(requested(house, "employees", "INSERT", "UPDATE"), "change_id", log)

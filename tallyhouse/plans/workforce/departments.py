@@ -56,7 +56,10 @@ def well_paid_departments(
 
 
 def dept_statistics(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Report headcount and mean, highest and lowest salary per department name."""
+    """Publish the size and pay range of departments, merging those that share a name.
+
+    Departments without staff are listed too.
+    """
     statistics = (
         with_staff_totals(Warehouse(spark, source, store))
         .groupBy("dept_name")
@@ -71,7 +74,7 @@ def dept_statistics(spark: SparkSession, source: str, store: str | None = None)
 
 
 def dept_dashboard(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Show each department's headcount, mean salary, project budget and budget per head."""
+    """Publish management's one-line view of each department's staff, pay and project money."""
     heads = _paired("headcount", "project_count", "bigint")
     budget = _paired("project_budgets", "headcount")
     dashboard = _with_staff_and_projects(Warehouse(spark, source, store)).select(
@@ -87,7 +90,7 @@ def dept_dashboard(spark: SparkSession, source: str, store: str | None = None) -
 
 
 def refresh_dept_summary(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Refresh the stored summary of staff, salaries, projects and budgets per department."""
+    """Recompute the stored per-department totals of staff and projects, and return them."""
     house = Warehouse(spark, source, store)
     summary = _with_staff_and_projects(house).select(
         "dept_id",
@@ -101,7 +104,7 @@ def refresh_dept_summary(spark: SparkSession, source: str, store: str | None = N
 
 
 def department_true_costs(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Report each department's staff cost, project budget and booked hours, each counted once.
+    """Work out what each department really costs and books, without the dashboard's pairings.
 
     Borrowed hours are those that people from elsewhere booked on the department's projects.
     """
@@ -133,7 +136,10 @@ def department_true_costs(spark: SparkSession, source: str, store: str | None =
 
 
 def department_roster(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """List each department's employees against its projects, keeping those that lack either."""
+    """Lay out who could be put on what: each department's employees against its projects.
+
+    A department without staff or without projects has nulls on that side.
+    """
     house = Warehouse(spark, source, store)
     departments = house.read("departments").select("dept_id", "dept_name")
     employees = house.read("employees").select("dept_id", "emp_id", "salary")
@@ -146,7 +152,10 @@ def department_roster(spark: SparkSession, source: str, store: str | None = None
 
 
 def department_month_grid(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Build a planning grid of every department and booked month, with zeros for idle months."""
+    """Tabulate booked hours by department and month for planning, with zeros in idle cells.
+
+    The months are those in which anyone booked anything.
+    """
     house = Warehouse(spark, source, store)
     month = month_of("assignment_date")
     # The calendar bounds this list, however many bookings there are.

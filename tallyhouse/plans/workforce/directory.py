@@ -20,7 +20,10 @@ WELL_PAID_ABOVE = 65_000
 def employee_directory(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List employees with formatted names, contact fallbacks, pay figures and years of service."""
+    """Present every employee as the staff handbook does, with derived pay and seniority.
+
+    ``salary`` is taken as a month's pay for the annual figure and as a year's for the monthly one.
+    """
     salary = F.col("salary")
     return Warehouse(spark, source, store).read("employees").select(
         "emp_id",
@@ -37,7 +40,10 @@ def employee_directory(
 
 
 def employee_screens(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Run the standard lookups by hire date, salary, name and reporting line in a single scan."""
+    """Tag employees with each of the personnel team's saved searches that they match.
+
+    All searches share a single scan.
+    """
     salary, last_name = F.col("salary"), F.col("last_name")
     screens = {
         "recent_hire": F.col("hire_date") > RECENT_SINCE,
@@ -53,9 +59,10 @@ def employee_screens(spark: SparkSession, source: str, store: str | None = None)
 
 
 def employee_cohorts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Form cohorts as the union, intersection and difference of simpler employee lists.
+    """Sort employees into the groups that matter for pay and staffing decisions.
 
-    The lists are subsets of one keyed table, so each set operation is a condition on a row.
+    The groups are unions, intersections and differences of subsets of one keyed table, so each is a
+    condition on a row and none needs a set operation.
     """
     house = Warehouse(spark, source, store)
     bookers = house.read("assignments").select(F.col("employee_id").alias("emp_id"))
@@ -74,7 +81,7 @@ def employee_cohorts(spark: SparkSession, source: str, store: str | None = None)
 
 
 def assigned_employees(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """List employees who have any assignment, marking those on an active project."""
+    """Show who has ever booked project time, and whether on a project that is still active."""
     house = Warehouse(spark, source, store)
     active = house.read("projects").where("status = 'Active'").select("project_id", "status")
     bookers = (
@@ -87,7 +94,7 @@ def assigned_employees(spark: SparkSession, source: str, store: str | None = Non
 
 
 def employee_managers(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Show each employee beside their direct manager, keeping those who have none."""
+    """Name each employee's direct manager, or null if there is none on the books."""
     employees = Warehouse(spark, source, store).read("employees")
     staff = employees.select("emp_id", full_name().alias("employee"), "manager_id")
     managers = employees.select("emp_id", full_name()).toDF("manager_emp_id", "manager")

@@ -20,13 +20,20 @@ _DETAILS_VIEW = """
 def employee_details(
     spark: SparkSession, source: str, store: str | None = None, view: str = "employee_details"
 ) -> DataFrame:
-    """Publish employees with department, location and salary band as a view of current data."""
+    """Publish a live view of where employees work and which pay band they are in.
+
+    Employees without a known department are left out. See ``sources.views`` to rename or drop it.
+    """
     house = Warehouse(spark, source, store)
     return publish_live_view(house, view, _DETAILS_VIEW, ["employees", "departments"])
 
 
 def audience_extracts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Publish one department's full records for personnel staff, and only pay for finance."""
+    """Give the personnel and finance teams a view each of only what they may see.
+
+    ``hr_employees`` has the full records of one department; ``finance_employees`` has everyone, but
+    only their name and pay.
+    """
     house = Warehouse(spark, source, store)
     employees = house.read("employees").withColumn("emp_name", full_name())
     extracts = {

@@ -9,7 +9,11 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def management_chains(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Follow every employee's reporting line to its top, exposing broken and circular lines."""
+    """Check the organisation chart: whom does each employee ultimately report to?
+
+    A line is 'rooted' if it ends at someone without a manager, 'broken' if it ends at a manager who
+    is not on the books, and a 'loop' if it never ends.
+    """
     state = F.when(F.isnull("top"), "loop").when(F.col("dangling"), "broken").otherwise("rooted")
     return trace_to_top(_reporting_lines(Warehouse(spark, source, store))).select(
         F.col("node").alias("emp_id"),
@@ -20,7 +24,10 @@ def management_chains(spark: SparkSession, source: str, store: str | None = None
 
 
 def manager_rollup(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Total the headcount and salaries below every manager, through all levels."""
+    """Size each manager's organisation: the people under them at any depth, and their pay.
+
+    Everyone counts once and never under themselves, also where reporting lines form a loop.
+    """
     lines = _reporting_lines(Warehouse(spark, source, store))
     figures = {"total_reports": F.lit(1).cast("bigint"), "total_salaries": or_zero("salary")}
     direct = lines.where("parent != node").groupBy("parent").count().toDF("node", "direct_reports")

@@ -18,7 +18,10 @@ _SEQUENCE = "last_employee_id"
 
 
 def hire_employees(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Insert new employees with defaults and serial ids, and return them as stored."""
+    """Put the feed's new hires on the books, and return the id and terms that each got.
+
+    Omitted columns take their defaults. Inserts with unfit values are kept in ``skipped_hires``.
+    """
     house = Warehouse(spark, source, store)
     inserts = house.unseen(requested(house, "employees", "INSERT"), "change_id", "hire_outcomes")
     if inserts is not None:
@@ -47,7 +50,10 @@ def hire_employees(spark: SparkSession, source: str, store: str | None = None) -
 
 
 def hire_if_absent(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Insert employees only where nobody has the same first and last name yet."""
+    """Add people by name from a feed that may ask for the same person again.
+
+    Only the first request for a name that is not on the books is carried out.
+    """
     house = Warehouse(spark, source, store)
     log = "conditional_hires"
     inserts = house.unseen(requested(house, "employees", "INSERT"), "change_id", log)

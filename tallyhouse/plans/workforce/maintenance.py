@@ -56,9 +56,10 @@ def raise_and_promote(
 def raise_by_department_budget(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Raise salaries by ten or five percent, according to the budget of the department named.
+    """Give ten percent more in departments with a budget over 100,000, and five in the others.
 
-    Also stores ``repeated_department_names``, the names for which a department had to be chosen.
+    Employees whose department name is unknown get nothing. Also stores
+    ``repeated_department_names``, the names for which a department had to be chosen.
     """
     house = Warehouse(spark, source, store)
     run = daily_run("raise_by_department_budget", as_of)
@@ -96,7 +97,7 @@ def rebudget_departments(spark: SparkSession, source: str, store: str | None = N
 def extend_staffed_projects(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Extend by 30 days the larger projects whose department has more than three employees."""
+    """Grant 30 more days to projects above 50,000 that have a team of at least four behind them."""
     house = Warehouse(spark, source, store)
     run = daily_run("extend_staffed_projects", as_of)
     if not house.finished(run):
@@ -135,7 +136,10 @@ def clean_incomplete_employees(
 def delete_unstaffed_departments(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Delete the departments whose name no employee carries, and return them."""
+    """Remove departments that exist only on paper, and return what was removed.
+
+    Staff are matched by name. A nameless department stays, unless nobody names any department.
+    """
     house = Warehouse(spark, source, store)
     deletion = _delete_unstaffed(house.read("departments"), house.read("employees"))
     house.publish({"departments": Replace(deletion.table)})
@@ -145,7 +149,10 @@ def delete_unstaffed_departments(
 def delete_ended_projects(
     spark: SparkSession, source: str, store: str | None = None, before: date = PROJECTS_KEPT_SINCE
 ) -> DataFrame:
-    """Delete the projects that ended before a date, refusing those that still have bookings."""
+    """Clear out old projects, and return the verdict on each.
+
+    A project with booked hours stays, so that no booking is left without its project.
+    """
     house = Warehouse(spark, source, store)
     projects = house.read("projects")
     ended = projects.where(F.col("end_date") < before)
@@ -162,7 +169,11 @@ def delete_ended_projects(
 def archive_inactive_employees(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Move inactive employees to an archive of the same shape, and return both tables."""
+    """Take inactive employees off the working table, and return where everyone is kept.
+
+    The archive and the shortened table are published together, so nobody is ever in both or
+    neither.
+    """
     house = Warehouse(spark, source, store)
     employees = house.read("employees")
     if not house.stores("employee_archive"):
@@ -179,7 +190,11 @@ def archive_inactive_employees(
 def maintain_workforce(
     spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Run raises, regrading, budgets, deletions and archiving, and return each employee's fate."""
+    """Carry out the periodic overhaul of the workforce tables, and return each employee's fate.
+
+    Everyone is raised and regraded, budgets follow the new pay, leavers, veterans and old projects
+    are deleted, and inactive staff are archived. All tables are published together.
+    """
     house = Warehouse(spark, source, store)
     run = daily_run("maintain_workforce", as_of)
     if not house.finished(run):

@@ -11,7 +11,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def salary_totals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Report the company's highest, lowest and total salary."""
+    """Give the payroll's total and its two extremes as a single row."""
     employees = Warehouse(spark, source, store).read("employees")
     return employees.agg(
         F.max("salary").alias("max_salary"),
@@ -21,9 +21,9 @@ def salary_totals(spark: SparkSession, source: str, store: str | None = None) ->
 
 
 def department_profile(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Profile each department that employees name: its headcount, pay and top earner.
+    """Describe pay under each department name that employees carry, official or not.
 
-    ``max_name`` is the name that sorts last, which says nothing about pay.
+    ``max_name`` is the name that sorts last, which says nothing about pay; see ``top_earner_id``.
     """
     employees = Warehouse(spark, source, store).read("employees")
     by_pay = F.when(F.isnotnull("salary"), F.struct(-F.col("salary"), "emp_id"))
@@ -47,7 +47,7 @@ def salary_ladder(spark: SparkSession, source: str, store: str | None = None) ->
 def high_earners(
     spark: SparkSession, source: str, store: str | None = None, above: int = 55_000
 ) -> DataFrame:
-    """List the employees above a salary with their department, in one company-wide order."""
+    """Publish the best-paid staff of all departments, numbered from the top salary down."""
     house = Warehouse(spark, source, store)
     earners = (
         house.read("employees")
@@ -62,14 +62,14 @@ def high_earners(
 def earners_above_any_sales(
     spark: SparkSession, source: str, store: str | None = None, department: str = "Sales"
 ) -> DataFrame:
-    """Find the employees who earn more than at least one member of a department."""
+    """Compare pay with a department's floor: list everyone who earns more than its lowest paid."""
     employees = Warehouse(spark, source, store).read("employees")
     lowest = employees.where(F.col("department") == department).agg(F.min("salary")).scalar()
     return employees.where(F.col("salary") > lowest).select("emp_id", "department", "salary")
 
 
 def salary_rank_with_hours(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Rank employees by salary within their department, beside their mean booked hours.
+    """Set pay against workload: each employee's salary rank among colleagues, and mean booking.
 
     Unknown salaries rank first, and equal ones share a rank.
     """

@@ -19,7 +19,7 @@ LABEL_TEMPLATE = "Project: %s - Budget: $%s - Status: %s"
 
 
 def project_labels(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Give every project a size class, a one-line description and its position by budget."""
+    """Prepare projects for a printed list, from unknown budgets up to the largest."""
     projects = Warehouse(spark, source, store).read("projects")
     budget = F.col("budget")
     size = F.when(budget > 150_000, "Large").when(budget >= 100_000, "Medium").otherwise("Small")
@@ -32,7 +32,10 @@ def project_labels(spark: SparkSession, source: str, store: str | None = None) -
 def project_hours(
     spark: SparkSession, source: str, store: str | None = None, above: int = 150
 ) -> DataFrame:
-    """List the project names with many booked hours and how many people worked on them."""
+    """Show where the effort goes: hours and distinct people on the heavily booked projects.
+
+    Projects of the same name are reported as one.
+    """
     house = Warehouse(spark, source, store)
     return (
         house.read("assignments")
@@ -47,7 +50,11 @@ def project_hours(
 
 
 def project_overview(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Report projects with their budget, department, location and the department's headcount."""
+    """Publish each project with the department behind it and the staff it can draw on.
+
+    Projects that look alike merge into one row and add up their teams. Those without a staffed
+    department are left out.
+    """
     overview = (
         _staffed_projects(Warehouse(spark, source, store))
         .groupBy("project_name", "budget", "dept_name", "location")
@@ -57,7 +64,11 @@ def project_overview(spark: SparkSession, source: str, store: str | None = None)
 
 
 def refresh_project_stats(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Define, if need be, and refresh the stored report of projects and their headcounts."""
+    """Recompute the stored list of projects and available staff, and return it.
+
+    The report is registered first, so until a refresh has succeeded readers get a clear error and
+    never an empty table.
+    """
     house = Warehouse(spark, source, store)
     statistics = (
         _staffed_projects(house)
@@ -75,7 +86,10 @@ def high_budget_projects(
     as_of: datetime = DEFAULT_AS_OF,
     above: int = 75_000,
 ) -> DataFrame:
-    """Give all projects a creation time, and list the expensive ones with the approval needed."""
+    """Publish the sign-off that each expensive project needs.
+
+    The first run also adds ``created_date`` to the project table, filled with the business time.
+    """
     house = Warehouse(spark, source, store)
     projects = house.read("projects")
     if "created_date" not in projects.columns:

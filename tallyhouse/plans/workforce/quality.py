@@ -54,7 +54,7 @@ def project_constraint_violations(
 def duplicate_assignment_keys(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """List each combination of employee, project and date that was booked more than once."""
+    """Find hours that may have been entered twice: same person, same project, same day."""
     return constraints.duplicate_keys(
         Warehouse(spark, source, store).read("assignments"),
         ["employee_id", "project_id", "assignment_date"],

@@ -30,7 +30,10 @@ def department_portfolios(spark: SparkSession, source: str, store: str | None =
 def staff_in_building(
     spark: SparkSession, source: str, store: str | None = None, building: str = "Building A"
 ) -> DataFrame:
-    """List all employees, showing the department only of those located in one building."""
+    """Mark who works in a building, on a list that still has every employee.
+
+    The department's name is shown only for those who do.
+    """
     house = Warehouse(spark, source, store)
     housed = _units(house).where(F.col("location") == building)
     return lookup(_staff(house), housed, "dept_id").select(
@@ -39,7 +42,7 @@ def staff_in_building(
 
 
 def staffing_orphans(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Reconcile employees with departments and label the unmatched rows of both sides."""
+    """List the loose ends of the organisation: unplaced employees and empty departments."""
     house = Warehouse(spark, source, store)
     staff, units = _staff(house), _units(house)
     unplaced = lookup(staff, units, "dept_id", "left_anti").select(

@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 REQUIRED_SETTINGS = {
@@ -58,12 +59,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[str], Result], tables: Iterable[str]
-) -> dict[str, Result]:
-    """Submit independent work on several tables at once, so that small ones fill idle cores."""
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Submit independent Spark work for all items at once, so that small jobs fill idle cores."""
     with ThreadPoolExecutor() as pool:
         running = {
-            table: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), table)
-            for table in tables
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
         }
-    return {table: future.result() for table, future in running.items()}
+    return {item: future.result() for item, future in running.items()}

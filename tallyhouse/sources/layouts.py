@@ -80,13 +80,9 @@ def days_of(rows: DataFrame, *times: Column | str) -> set[str]:
     return {row.day for row in days.distinct().collect()}
 
 
-def with_stored_days(
-    house: Warehouse, name: str, rows: DataFrame, *times: Column | str
-) -> DataFrame:
-    """New rows together with those that a table stored by day has on the days of their times."""
-    if not house.stores(name):
-        return rows
-    return rows.unionByName(house.read(name, days_of(rows, *times)))
+def stored_beside(house: Warehouse, name: str, rows: DataFrame, *times: Column | str) -> DataFrame:
+    """What a table stored by day already holds on the days of some new rows' times."""
+    return house.read(name, days_of(rows, *times)) if house.stores(name) else rows.limit(0)
 
 
 def merge_by_day(

@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from copy import copy
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,17 @@ class Declare:
 Write = Replace | Append | Declare
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A stored table: its folders, each with its day if any, and the input that they extend."""
+
+    schema: dict
+    folders: Mapping[str, str | None] = field(default_factory=dict)
+    day_of: str | None = None
+    extends: str | None = None
+    readable: bool = True
+
+
 class NotPopulatedError(RuntimeError):
     """A stored report was read before its first refresh."""
 
@@ -75,42 +86,39 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source: str, store: str | None = None):
         self.spark = prepare(spark)
-        self.source = str(source).rstrip("/")
-        self.store = str(store or scratch_path(spark, "store"))
-        self._log = f"{self.store}/_versions"
-        self._state = {"version": 0, "tables": {}, "runs": {}}
+        self.source = files.qualified(spark, str(source))
+        self.store = files.qualified(spark, str(store or scratch_path(spark, "store")))
+        self.version = 0
+        self._log = "_versions"
+        self._tables: Mapping[str, _Table] = {}
+        self._runs: Mapping[str, int] = {}
         if store:
             self._catch_up()
 
-    @property
-    def version(self) -> int:
-        return self._state["version"]
-
     @property
     def position(self) -> str:
         """A name for the current state that no other state of this store has, drafts included."""
-        return self._version_file(self.version).removeprefix(self.store)
+        return f"{self._log}/{self.version}"
 
     @property
     def stored_tables(self) -> list[str]:
-        return sorted(self._state["tables"])
+        return sorted(self._tables)
 
     def readable_tables(self) -> list[str]:
         """The inputs that the source folder holds, and the stored tables that are populated."""
         inputs = {name for name in DECLARED if files.exists(self.spark, self._source_path(name))}
-        stored = {name for name, table in self._state["tables"].items() if table["readable"]}
-        return sorted(inputs | stored)
+        return sorted(inputs | {name for name, table in self._tables.items() if table.readable})
 
     def stores(self, name: str) -> bool:
-        return name in self._state["tables"]
+        return name in self._tables
 
     def day_column(self, name: str) -> str | None:
         """The time column by whose day a table is stored, if it is."""
-        return self._state["tables"].get(name, {}).get("day_of")
+        return self._tables[name].day_of if self.stores(name) else None
 
     def finished(self, run: str, step: int = 0) -> bool:
         """Whether that step of a named run has been published."""
-        return self._state["runs"].get(run, -1) >= step
+        return self._runs.get(run, -1) >= step
 
     def read(self, name: str, days: Collection[str] | None = None) -> DataFrame:
         """The current rows of a table; of one stored by day, optionally only some days."""
@@ -118,20 +126,20 @@ class Warehouse:
             raise ValueError(f"{name} is not stored by day")
         if not self.stores(name):
             return self.read_source(name)
-        table = self._state["tables"][name]
-        if not table["readable"]:
+        table = self._tables[name]
+        if not table.readable:
             raise NotPopulatedError(f"{name} has not been populated; refresh it first")
-        schema = StructType.fromJson(table["schema"])
         paths = [
             f"{self.store}/{name}/{folder}"
-            for folder, day in table["folders"].items()
+            for folder, day in table.folders.items()
             if days is None or day in days
         ]
-        if paths:
-            rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        else:
-            rows = self._no_rows(schema)
-        return self.read_source(name).unionByName(rows) if table["extends_source"] else rows
+        schema = StructType.fromJson(table.schema)
+        if table.extends:
+            paths.append(table.extends)
+        if not paths:
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def read_source(self, name: str) -> DataFrame:
         """An input table as it was delivered, whatever has been published since."""
@@ -157,13 +165,13 @@ class Warehouse:
     def draft(self, run: str) -> "Warehouse":
         """A private copy for a run of several steps. Opened again, it resumes where it stopped."""
         draft = copy(self)
-        draft._log = f"{self.store}/_drafts/{run}/from-{self.version}"
+        draft._log = f"_drafts/{run}/from-{self.version}"
         draft._catch_up()
         return draft
 
     def adopt(self, draft: "Warehouse") -> None:
         """Make everything that was published to a draft visible at once."""
-        self._commit(draft._state["tables"], draft._state["runs"])
+        self._commit(draft._tables, draft._runs)
 
     def expose(self, name: str) -> str:
         """Name a table for SQL. The name follows the table through this session's publications."""
@@ -180,34 +188,36 @@ class Warehouse:
         return f"{self.source}/{name}.parquet"
 
     def _view_name(self, name: str) -> str:
-        return f"{name}_{hashlib.sha256(self._log.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(f"{self.store}/{self._log}".encode()).hexdigest()
+        return f"{name}_{digest[:12]}"
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
-    def _write(self, name: str, write: Write) -> dict:
+    def _write(self, name: str, write: Write) -> _Table:
         """Write one table's new folders and return its new description."""
         if isinstance(write, Declare):
-            return _describe(write.schema, None, readable=write.readable)
-        if isinstance(write, Replace):
-            table = _describe(write.rows.schema, write.day_of)
-        elif self.stores(name):
-            table = dict(self._state["tables"][name])
-            # Wider decimals widen the table's column; Parquet reads the older files as such too.
-            stored = self._no_rows(StructType.fromJson(table["schema"]))
-            table["schema"] = stored.unionByName(write.rows).schema.jsonValue()
-            table["folders"] = {
-                folder: day
-                for folder, day in table["folders"].items()
-                if day not in write.replaced_days
-            }
-        elif name in DECLARED:
-            table = _describe(schema_of(name), None, extends_source=True)
+            return _Table(_stored_form(write.schema), readable=write.readable)
+        if isinstance(write, Append):
+            table = self._kept_by(name, write)
         else:
-            table = _describe(write.rows.schema, write.day_of)
-        rows = write.rows.to(StructType.fromJson(table["schema"]))
-        table["folders"] |= self._write_folders(name, rows, table["day_of"])
-        return table
+            table = _Table(_stored_form(write.rows.schema), day_of=write.day_of)
+        rows = write.rows.to(StructType.fromJson(table.schema))
+        added = self._write_folders(name, rows, table.day_of)
+        return replace(table, folders={**table.folders, **added})
+
+    def _kept_by(self, name: str, append: Append) -> _Table:
+        """The part of a table that an append leaves in place."""
+        if self.stores(name):
+            table = self._tables[name]
+            # Wider decimals widen the table's column; Parquet reads the older files as such too.
+            both = self._no_rows(StructType.fromJson(table.schema)).unionByName(append.rows)
+            gone = append.replaced_days
+            folders = {folder: day for folder, day in table.folders.items() if day not in gone}
+            return replace(table, schema=_stored_form(both.schema), folders=folders)
+        if name in DECLARED:
+            return _Table(_stored_form(schema_of(name)), extends=self._source_path(name))
+        return _Table(_stored_form(append.rows.schema), day_of=append.day_of)
 
     def _write_folders(self, name: str, rows: DataFrame, day_of: str | None) -> dict:
         folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -223,7 +233,7 @@ class Warehouse:
         return {f"{folder}/day={day}": day for day in sorted(written.get["days"])}
 
     def _version_file(self, version: int) -> str:
-        return f"{self._log}/{version:08d}.json"
+        return f"{self.store}/{self._log}/{version:08d}.json"
 
     def _catch_up(self) -> None:
         """Load the newest version. Numbers have no gaps, so a few probes find it."""
@@ -234,31 +244,22 @@ class Warehouse:
             else:
                 stride //= 2
         if newest > self.version:
-            self._state = json.loads(files.read_text(self.spark, self._version_file(newest)))
-
-    def _commit(self, tables: Mapping[str, dict], runs: Mapping[str, int]) -> None:
-        state = {
-            "version": self.version + 1,
-            "tables": {**self._state["tables"], **tables},
-            "runs": {**self._state["runs"], **runs},
-        }
+            state = json.loads(files.read_text(self.spark, self._version_file(newest)))
+            self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
+            self._runs, self.version = state["runs"], newest
+
+    def _commit(self, written: Mapping[str, _Table], finished: Mapping[str, int]) -> None:
+        tables, runs = {**self._tables, **written}, {**self._runs, **finished}
+        state = {"tables": {name: asdict(table) for name, table in tables.items()}, "runs": runs}
         try:
-            files.create_text(self.spark, self._version_file(state["version"]), json.dumps(state))
+            files.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.store} has changed; run the job again") from error
-        self._state = state
-        for name, table in tables.items():
-            if table["readable"] and self.spark.catalog.tableExists(self._view_name(name)):
+        self._tables, self._runs, self.version = tables, runs, self.version + 1
+        for name, table in written.items():
+            if table.readable and self.spark.catalog.tableExists(self._view_name(name)):
                 self.expose(name)
 
 
-def _describe(
-    schema: StructType, day_of: str | None, readable: bool = True, extends_source: bool = False
-) -> dict:
-    return {
-        "schema": schema.toNullable().jsonValue(),
-        "day_of": day_of,
-        "readable": readable,
-        "extends_source": extends_source,
-        "folders": {},
-    }
+def _stored_form(schema: StructType) -> dict:
+    return schema.toNullable().jsonValue()

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import time_bucket
 from tallyhouse.plans.bank.fraud import MAX_PER_HOUR, RAPID_GAP, rapid_followers
 from tallyhouse.plans.bank.ledger import with_owner
-from tallyhouse.sources.layouts import merge_by_day, with_stored_days
+from tallyhouse.sources.layouts import merge_by_day, stored_beside
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 from tallyhouse.streaming.runner import FILES_PER_BATCH, arrivals, follow
@@ -26,7 +26,7 @@ def stream_hourly_velocity(
     every: str | None = None,
     max_lateness: str | None = None,
 ) -> DataFrame:
-    """Alert when an account sends more than ten transactions within a clock hour.
+    """Apply the busy-hour fraud rule live, keeping each alert's count up to date.
 
     Every hour's count stays in Spark's state, which ``build_session`` keeps on disk, so that any
     late row can add to it. Where a feed guarantees a ``max_lateness``, such as "30 days", older
@@ -59,7 +59,7 @@ def stream_rapid_sequence(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Alert when a transaction follows another from the same account within a minute."""
+    """Apply the rapid-sequence fraud rule live, also when the earlier row arrives later."""
     house = Warehouse(spark, source, store)
 
     def keep_current(sends: DataFrame) -> dict[str, Write]:
@@ -86,8 +86,9 @@ def _recount_around(house: Warehouse, sends: DataFrame) -> DataFrame:
         .agg(F.bool_or(F.col("offset") >= 0).alias("recount"))
     )
     margin = 2 * RAPID_GAP
-    known = with_stored_days(house, "send_times", sends, created - margin, created + margin)
-    nearby = lookup(known.withColumn("minute", minute), touched, place, "inner")
+    stored = stored_beside(house, "send_times", sends, created - margin, created + margin)
+    neighbours = lookup(stored.withColumn("minute", minute), touched, place, "inner").drop("minute")
+    nearby = sends.withColumn("recount", F.lit(True)).unionByName(neighbours)
     return rapid_followers(nearby).where("recount").select(*sends.columns, "earlier_count")
 
 
@@ -112,8 +113,9 @@ def stream_daily_limit_watch(
         subtotals = pin(with_owner(by_account, house).groupBy(keys).agg(outflow))
         excess = (F.col("outflow_kzt") - F.col("daily_limit_kzt")).cast(TOTAL)
         days = pin(
-            with_stored_days(house, "outflow_subtotals", subtotals, "tx_date")
+            stored_beside(house, "outflow_subtotals", subtotals, "tx_date")
             .join(subtotals.select(keys), keys, "left_semi")
+            .unionByName(subtotals)
             .groupBy(keys)
             .agg(outflow)
             .join(house.read("bank_customers"), "customer_id")

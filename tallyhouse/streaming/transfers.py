@@ -20,7 +20,11 @@ def stream_transfer_intake(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Drop repeated requests, refuse those with a bad amount or party, and queue the rest."""
+    """Answer hopeless requests at once, and put the others in ``transfer_queue``.
+
+    Only amount and parties are checked; rates, limits and funds are left to settlement. A request
+    that is delivered again is ignored.
+    """
     house = Warehouse(spark, source, store)
 
     def screen(requests: DataFrame) -> dict[str, Write]:
@@ -49,7 +53,7 @@ def stream_settle_transfers(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Settle requests as they arrive, carrying balances and the day's outflow forward.
+    """Move money during the business day of ``as_of``, without waiting for its close.
 
     Each micro-batch is settled in call order, by the rules of ``settle_transfers``. Postings are
     final, so a request that arrives late takes its turn when it arrives.
