@@ -106,12 +106,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says, without building a long array."""
+    """Repeat each row as often as its column ``times`` says.
+
+    The copies are made in lots that are spread over all cores, as a few rows may ask for most.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     count = F.col(times)
     lot_size = F.least(count - F.col("_lot") * TILE_ROWS, F.lit(TILE_ROWS))
     return (
         rows.where(count > 0)
         .withColumn("_lot", _count_up_to(F.ceil(count / TILE_ROWS)))
+        .repartition(cores, "_lot", *rows.columns)
         .withColumn("_copy", _count_up_to(lot_size))
         .drop("_lot", "_copy", times)
     )

@@ -45,7 +45,7 @@ def decode_writes(changes: DataFrame, table: str, readable: Sequence[str] = ())
     Only the ``readable`` columns, by default all, are taken from the JSON.
     """
     rules, read = BANK_TABLES[table], columns_of(table, *readable)
-    defaults = {**rules.defaults, rules.stamped: F.col("changed_at")}
+    defaults = {**rules.defaults, **dict.fromkeys(rules.stamped, F.col("changed_at"))}
     is_insert = F.col("action") == "INSERT"
     cells = {}
     for field in columns_of(table):
@@ -81,8 +81,9 @@ def check_writes(
     keys_of = {name: house.read(name).select(key_of(name)) for name in rules.parents.values()}
     keys_of.update(parent_keys or {})
     new_keys = existing.select(F.col(key).alias("new_key"))
+    unreadable = flaw.isin(change_feed.MALFORMED, change_feed.WRONG_TYPE)
     checks = [
-        Check("readable", flaw == change_feed.OUT_OF_RANGE, constraints.INVALID_TEXT),
+        Check("readable", ~unreadable, constraints.INVALID_TEXT),
         *constraints.max_lengths(**rules.lengths),
         Check("in_range", flaw.isNull(), constraints.OUT_OF_RANGE),
         *constraints.required(key),

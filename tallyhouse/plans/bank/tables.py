@@ -13,14 +13,14 @@ TRANSACTION_STATUSES = ("pending", "completed", "failed", "reversed")
 class TableRules:
     """What holds for a table besides its key being unique and never null.
 
-    ``stamped`` is the column that defaults to the time of the write, ``checks`` are named SQL
+    ``stamped`` columns default to the time of the write, ``checks`` are named SQL
     conditions, and ``parents`` maps a column to the table whose key it holds.
     """
 
     required: Sequence[str]
     lengths: Mapping[str, int]
     defaults: Mapping[str, object] = field(default_factory=dict)
-    stamped: str | None = None
+    stamped: Sequence[str] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     unique: Sequence[str] = ()
@@ -33,14 +33,14 @@ BANK_TABLES = {
         required=("iin", "full_name", "status"),
         lengths={"iin": 12, "status": 10},
         defaults={"status": "active", "daily_limit_kzt": 500_000},
-        stamped="created_at",
+        stamped=("created_at",),
         unique=("iin",),
     ),
     "bank_accounts": TableRules(
         required=("customer_id", "account_number", "currency", "balance", "is_active"),
         lengths={"currency": 3},
         defaults={"balance": 0, "is_active": True},
-        stamped="opened_at",
+        stamped=("opened_at",),
         allowed={"currency": ACCOUNT_CURRENCIES},
         unique=("account_number",),
         parents={"customer_id": "bank_customers"},
@@ -49,7 +49,7 @@ BANK_TABLES = {
         required=("amount", "currency", "type", "status"),
         lengths={"currency": 3, "type": 20, "status": 20},
         defaults={"status": "pending"},
-        stamped="created_at",
+        stamped=("created_at",),
         checks={"amount_not_negative": "amount >= 0"},
         allowed={"type": TRANSACTION_TYPES, "status": TRANSACTION_STATUSES},
         parents={"from_account_id": "bank_accounts", "to_account_id": "bank_accounts"},

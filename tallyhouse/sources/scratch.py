@@ -5,8 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.sources.files import OwnFolder
 
@@ -55,8 +54,6 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def pin_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Pin the rows and, in the same pass, count them or those that meet a condition."""
-    observation = Observation()
-    count = F.count("*") if where is None else F.count_if(where)
-    pinned = pin(rows.observe(observation, count.alias("rows")))
-    return pinned, observation.get["rows"]
+    """Pin the rows and count them, or those that meet a condition."""
+    pinned = pin(rows)
+    return pinned, (pinned if where is None else pinned.where(where)).count()

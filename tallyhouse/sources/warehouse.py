@@ -13,7 +13,7 @@ from collections.abc import Collection, Mapping
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -225,12 +225,11 @@ class Warehouse:
         if day_of is None:
             rows.write.parquet(path)
             return {folder: None}
-        written = Observation()
         # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
         dated = rows.withColumn("day", day_name(day_of)).hint("rebalance", "day")
-        dated = dated.observe(written, F.collect_set("day").alias("days"))
         dated.write.partitionBy("day").parquet(path)
-        return {f"{folder}/day={day}": day for day in sorted(written.get["days"])}
+        days = files.names_matching(self.spark, f"{path}/day=*")
+        return {f"{folder}/{day}": day.removeprefix("day=") for day in days}
 
     def _version_file(self, version: int) -> str:
         return f"{self.store}/{self._log}/{version:08d}.json"

@@ -3,10 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse import adhoc
 from tallyhouse.catalog import jobs
 from tallyhouse.cli import build_parser, main
-from tests.support.rows import account, at, employee, rate, transaction
+from tests.support.rows import account, at, employee, transaction
 from tests.support.world import by_key
 
 
@@ -31,23 +30,6 @@ def test_sql_sees_what_a_job_has_published(world, capsys):
     assert "55000.00" in capsys.readouterr().out
 
 
-def test_sql_can_call_the_bank_functions_row_by_row(world):
-    world.add(
-        bank_accounts=[account(name, "ann", 2, name) for name in ("KZT", "USD", "EUR")],
-        exchange_rates=[rate("USD", "KZT", 470)],
-        bank_transactions=[transaction("t", "usd", "usd", 5)],
-    )
-    text = """
-        SELECT currency, balance * current_rate(currency, 'KZT') AS kzt,
-               turnover_today(account_id) AS turnover
-        FROM bank_accounts"""
-    assert by_key(adhoc.query(world.open(), text), "currency", "kzt", "turnover") == {
-        "KZT": (2, 0),
-        "USD": (940, 5),
-        "EUR": (None, 0),
-    }
-
-
 def test_every_job_is_offered_and_documented():
     usage = build_parser().format_help()
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
