@@ -28,6 +28,8 @@ from tallyhouse.operators.ordered import Earlier, look_back
 from tallyhouse.sources.scratch import pin_counting
 
 BLOCK_LEGS = 200_000
+# The first pass decides most orders however they are cut, so it uses smaller blocks to fill cores.
+MIN_BLOCK_LEGS = 5_000
 
 _TURN = ["order_id", "leg"]
 
@@ -87,13 +89,7 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     legs, open_legs = pin_counting(legs, accepted.isNull())
     passes = [legs]
     while open_legs:
-        # Blocks by payer settle competition for a counter; blocks by time settle chains of funding.
-        layout = ["payer", "order_id"] if len(passes) % 2 else ["order_id"]
-        blocks = (
-            _bound_open_legs(passes[-1])
-            .repartitionByRange(math.ceil(open_legs / BLOCK_LEGS), *layout)
-            .sortWithinPartitions(*_TURN)
-        )
+        blocks = _in_blocks(_bound_open_legs(passes[-1]), open_legs, pass_number=len(passes))
         decided = blocks.mapInArrow(decide_block, blocks.schema.toNullable()).drop("low", "high")
         decided, open_legs = pin_counting(decided, accepted.isNull())
         passes.append(decided)
@@ -107,6 +103,16 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(legs: DataFrame, count: int, pass_number: int) -> DataFrame:
+    """Blocks by payer settle competition for a counter; blocks by time settle chains of funding."""
+    blocks = math.ceil(count / BLOCK_LEGS)
+    if pass_number == 1:
+        cores = legs.sparkSession.sparkContext.defaultParallelism
+        blocks = max(blocks, min(cores, count // MIN_BLOCK_LEGS))
+    layout = ["payer", "order_id"] if pass_number % 2 else ["order_id"]
+    return legs.repartitionByRange(blocks, *layout).sortWithinPartitions(*_TURN)
+
+
 def _bound_open_legs(legs: DataFrame) -> DataFrame:
     """Add the newly accepted legs to each open leg's ``settled`` level, and bound what is open."""
     accepted, delta = F.col("accepted"), F.col("delta")

@@ -19,7 +19,7 @@ from tallyhouse.plans.bank.tables import HOME_CURRENCY
 from tallyhouse.plans.feeds import requested
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import key_of, schema_of
-from tallyhouse.sources.scratch import pin, pin_counting
+from tallyhouse.sources.scratch import pin, pin_counting, workspace
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 # The currencies that new accounts take in turn.
@@ -39,26 +39,16 @@ def open_customer_accounts(
     """
     house = Warehouse(spark, source, store)
     log = "opened_accounts"
-    customers = house.unseen(house.read("bank_customers").select("customer_id"), "customer_id", log)
-    if customers is None:
-        return house.read(log)
 
-    served = house.read(log).count() if house.stores(log) else 0
-    turn = ((F.col("ordinal") - 1) % len(OPENING_CURRENCIES)).cast("int")
-    opened = number_rows(customers, ["customer_id"], "ordinal", first=served + 1).select(
-        "customer_id",
-        "ordinal",
-        derived_uuid("opened account", "customer_id").alias("account_id"),
-        F.concat(F.lit("KZ"), F.substring(F.md5("customer_id"), 1, 18)).alias("account_number"),
-        F.get(F.lit(OPENING_CURRENCIES), turn).alias("currency"),
-        _drawn_amount("opening balance", "customer_id", *OPENING_BALANCE_RANGE).alias("balance"),
-        F.lit(True).alias("is_active"),
-    )
-    opened = pin(opened)
-    accounts = house.read("bank_accounts")
-    absent = opened.join(accounts, "account_number", "left_anti")
-    added = complete(absent, accounts.schema, {"opened_at": instant(as_of)})
-    house.publish({"bank_accounts": Append(added), log: Append(opened)})
+    def open_for(customers: DataFrame) -> dict[str, Write]:
+        served = house.read(log).count() if house.stores(log) else 0
+        opened = pin(_starter_accounts(customers, first_ordinal=served + 1))
+        accounts = house.read("bank_accounts")
+        absent = opened.join(accounts, "account_number", "left_anti")
+        added = complete(absent, accounts.schema, {"opened_at": instant(as_of)})
+        return {"bank_accounts": Append(added), log: Append(opened)}
+
+    house.consume(house.read("bank_customers").select("customer_id"), "customer_id", log, open_for)
     return house.read(log)
 
 
@@ -112,7 +102,8 @@ def delete_customers_cascade(
     their accounts stay, because history must remain explainable.
     """
     house = Warehouse(spark, source, store)
-    house.publish(apply_deletes(house, "bank_customers", as_of))
+    with workspace(spark):
+        house.publish(apply_deletes(house, "bank_customers", as_of))
     latest = F.max_by(F.struct("outcome", "cascaded_rows", "blocking_rows"), "change_id")
     return (
         house.read("bank_customers_deletions")
@@ -153,6 +144,19 @@ def _deletable(house: Warehouse, table: str, parent: str | None = None) -> Delet
     return Deletable(table, house.read(table), key_of(table), dependants, parent)
 
 
+def _starter_accounts(customers: DataFrame, first_ordinal: int) -> DataFrame:
+    turn = ((F.col("ordinal") - 1) % len(OPENING_CURRENCIES)).cast("int")
+    return number_rows(customers, ["customer_id"], "ordinal", first_ordinal).select(
+        "customer_id",
+        "ordinal",
+        derived_uuid("opened account", "customer_id").alias("account_id"),
+        F.concat(F.lit("KZ"), F.substring(F.md5("customer_id"), 1, 18)).alias("account_number"),
+        F.get(F.lit(OPENING_CURRENCIES), turn).alias("currency"),
+        _drawn_amount("opening balance", "customer_id", *OPENING_BALANCE_RANGE).alias("balance"),
+        F.lit(True).alias("is_active"),
+    )
+
+
 def _drawn_amount(seed: str, key: str, lowest: int, highest: int) -> Column:
     cents = draw(seed, key, (highest - lowest) * 100 + 1)
     return (lowest + cents * F.lit(Decimal("0.01"))).cast(MONEY)

@@ -63,7 +63,7 @@ def _checked_writes(house: Warehouse) -> dict[str, Write]:
     for table, decoded in side_by_side(house.spark, decode, BANK_TABLES).items():
         claims = _without_restated_keys(house, decoded, table)
         verdicts = row_writes.check_writes(house, claims, table, parent_keys)
-        broken = verdicts.select("change_id", F.col("rule").alias("flaw"))
+        broken = verdicts.select("change_id", F.coalesce("flaw", "rule").alias("flaw"))
         checked[table] = pin(decoded.drop("flaw").join(broken, "change_id"))
         inserted = checked[table].where("action = 'INSERT' AND flaw IS NULL").select("record_id")
         parent_keys[table] = house.read(table).select(key_of(table)).union(inserted)

@@ -11,7 +11,7 @@ from tallyhouse.plans.bank.row_writes import check_writes, decode_writes
 from tallyhouse.plans.feeds import RAW_CHANGE, requested
 from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Append, Warehouse
+from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 CUSTOMER_FIELDS = ("iin", "full_name", "phone", "email", "status", "daily_limit_kzt")
 ACCOUNT_FIELDS = ("customer_id", "account_number", "currency", "balance", "is_active")
@@ -46,8 +46,8 @@ def load_transactions_atomic(
     """
     house = Warehouse(spark, source, store)
     table, log = "bank_transactions", "bank_transactions_loads"
-    inserts = house.unseen(requested(house, table, "INSERT"), "change_id", log)
-    if inserts is not None:
+
+    def load(inserts: DataFrame) -> dict[str, Write]:
         # The ledger reports a number that is too large like any other unreadable value.
         decoded = decode_writes(inserts, table).replace(OUT_OF_RANGE, WRONG_TYPE, "flaw")
         judged = pin(check_writes(house, decoded, table, refused_rows_claim=True))
@@ -55,13 +55,13 @@ def load_transactions_atomic(
         # A row that arrives after its statement was refused is refused with it.
         known = verdicts.unionByName(house.read(log)) if house.stores(log) else verdicts
         rows = flag_matches(judged, known.where("sqlstate IS NOT NULL"), "statement_id", "refused")
-        house.publish(
-            {
-                table: Append(rows.where("NOT refused").select(schema_of(table).names)),
-                f"{table}_quarantine": Append(_quarantined(rows.where("refused"))),
-                log: Append(verdicts),
-            }
-        )
+        return {
+            table: Append(rows.where("NOT refused").select(schema_of(table).names)),
+            f"{table}_quarantine": Append(_quarantined(rows.where("refused"))),
+            log: Append(verdicts),
+        }
+
+    house.consume(requested(house, table, "INSERT"), "change_id", log, load)
     failing_change = F.when(F.isnotnull("sqlstate"), F.col("change_id"))
     return (
         house.read(log)
@@ -80,18 +80,18 @@ def _load_rows(
 ) -> DataFrame:
     """Load each insert on its own merits; return its verdict and, if stored, some of its values."""
     log = f"{table}_loads"
-    inserts = house.unseen(requested(house, table, "INSERT"), "change_id", log)
-    if inserts is not None:
+
+    def load(inserts: DataFrame) -> dict[str, Write]:
         judged = pin(check_writes(house, decode_writes(inserts, table, fields), table))
         accepted = F.isnull("sqlstate")
         stored = [F.when(accepted, F.col(name)).alias(name) for name in reported]
-        house.publish(
-            {
-                table: Append(judged.where(accepted).select(schema_of(table).names)),
-                f"{table}_quarantine": Append(_quarantined(judged.where(~accepted))),
-                log: Append(judged.select("change_id", "sqlstate", *stored)),
-            }
-        )
+        return {
+            table: Append(judged.where(accepted).select(schema_of(table).names)),
+            f"{table}_quarantine": Append(_quarantined(judged.where(~accepted))),
+            log: Append(judged.select("change_id", "sqlstate", *stored)),
+        }
+
+    house.consume(requested(house, table, "INSERT"), "change_id", log, load)
     return house.read(log)
 
 

@@ -7,11 +7,11 @@ from tallyhouse.operators import change_feed
 from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS
 from tallyhouse.plans.bank.row_writes import decode_writes
 from tallyhouse.plans.bank.tables import TRANSACTION_STATUSES
-from tallyhouse.plans.feeds import RAW_CHANGE, requested
+from tallyhouse.plans.feeds import requested, set_aside
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse
+from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 _STATUS_FIELDS = ("status", "completed_at")
 
@@ -24,20 +24,19 @@ def merge_customer_changes(spark: SparkSession, source: str, store: str | None =
     """
     house = Warehouse(spark, source, store)
     log = "customer_merge_outcomes"
-    changes = house.unseen(requested(house, "bank_customers"), "change_id", log)
-    if changes is not None:
+
+    def merge(changes: DataFrame) -> dict[str, Write]:
         customers = house.read("bank_customers")
         decoded = decode_writes(changes, "bank_customers", CUSTOMER_FIELDS)
         replayed = pin(change_feed.replay(customers, decoded, "customer_id"))
         merged = change_feed.net_effect(customers, replayed, "customer_id")
-        outcomes = replayed.select(*RAW_CHANGE, "reason")
-        house.publish(
-            {
-                "bank_customers": Replace(merged.table),
-                "skipped_customer_changes": Append(outcomes.where("reason IS NOT NULL")),
-                log: Append(outcomes.select("change_id", "record_id", "reason")),
-            }
-        )
+        return {
+            "bank_customers": Replace(merged.table),
+            "skipped_customer_changes": Append(set_aside(replayed)),
+            log: Append(replayed.select("change_id", "record_id", "reason")),
+        }
+
+    house.consume(requested(house, "bank_customers"), "change_id", log, merge)
     applied = house.read(log).where("reason IS NULL")
     counts = applied.groupBy("record_id").count().toDF("customer_id", "applied_changes")
     return (
@@ -57,33 +56,29 @@ def merge_transaction_status(
     Returns the transactions that the most recent merge updated.
     """
     house = Warehouse(spark, source, store)
-    updates = requested(house, "bank_transactions", "UPDATE")
     log = "status_update_outcomes"
-    fresh = house.unseen(updates, "change_id", log)
-    if fresh is None:
-        return house.read("merged_statuses")
 
-    ledger = house.read("bank_transactions")
-    judged = pin(_judge_status_updates(fresh, ledger))
-    outcomes = judged.select("change_id", "transaction_id", *_STATUS_FIELDS, "reason")
-    earlier = house.read(log) if house.stores(log) else None
-    latest = pin(change_feed.last_accepted(outcomes, earlier, "transaction_id", _STATUS_FIELDS))
-    merge = change_feed.patch(ledger, latest, "transaction_id", _STATUS_FIELDS)
-    merged = merge.returning(
-        "new.transaction_id",
-        F.col("old.status").alias("old_status"),
-        "new.status",
-        "new.completed_at",
-    ).join(latest.select("transaction_id", "updates"), "transaction_id")
-    skipped = judged.where("reason IS NOT NULL").select(*RAW_CHANGE, "reason")
-    house.publish(
-        {
-            "bank_transactions": rewrite(house, "bank_transactions", merge, day_of="created_at"),
+    def merge(updates: DataFrame) -> dict[str, Write]:
+        ledger = house.read("bank_transactions")
+        judged = pin(_judge_status_updates(updates, ledger))
+        outcomes = judged.select("change_id", "transaction_id", *_STATUS_FIELDS, "reason")
+        earlier = house.read(log) if house.stores(log) else None
+        latest = pin(change_feed.last_accepted(outcomes, earlier, "transaction_id", _STATUS_FIELDS))
+        patched = change_feed.patch(ledger, latest, "transaction_id", _STATUS_FIELDS)
+        merged = patched.returning(
+            "new.transaction_id",
+            F.col("old.status").alias("old_status"),
+            "new.status",
+            "new.completed_at",
+        ).join(latest.select("transaction_id", "updates"), "transaction_id")
+        return {
+            "bank_transactions": rewrite(house, "bank_transactions", patched, day_of="created_at"),
             "merged_statuses": Replace(merged),
-            "skipped_status_updates": Append(skipped),
+            "skipped_status_updates": Append(set_aside(judged)),
             log: Append(outcomes),
         }
-    )
+
+    house.consume(requested(house, "bank_transactions", "UPDATE"), "change_id", log, merge)
     return house.read("merged_statuses")
 
 
@@ -96,7 +91,8 @@ def _judge_status_updates(updates: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.isnotnull("status") & ~known_status, "unknown_status")
         .when(F.isnull("transaction_id"), "record_not_found")
     )
-    known = ledger.select("transaction_id")
+    wanted = updates.select(F.col("record_id").alias("transaction_id")).distinct()
+    known = ledger.select("transaction_id").join(wanted, "transaction_id", "left_semi")
     return decoded.join(known, F.col("record_id") == F.col("transaction_id"), "left").withColumn(
         "reason", F.coalesce("flaw", problem)
     )

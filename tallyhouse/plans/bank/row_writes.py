@@ -12,11 +12,11 @@ from tallyhouse.operators.constraints import Check, ForeignKey, Unique
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank.audit import audit_rows
 from tallyhouse.plans.bank.tables import BANK_TABLES
-from tallyhouse.plans.feeds import RAW_CHANGE
+from tallyhouse.plans.feeds import RAW_CHANGE, set_aside
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of, key_of
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 
@@ -29,7 +29,8 @@ def audit_row_changes(spark: SparkSession, source: str, store: str | None = None
     house = Warehouse(spark, source, store)
     changes = unapplied_changes(house)
     if changes is not None:
-        house.publish(apply_writes(house, partial(decode_writes, changes)))
+        with workspace(spark):
+            house.publish(apply_writes(house, partial(decode_writes, changes)))
     return house.read("audit_log").where("change_id IS NOT NULL").drop("log_id", "ip_address")
 
 
@@ -112,7 +113,7 @@ def apply_writes(house: Warehouse, decoded: Callable[[str], DataFrame]) -> dict[
     outcomes = union_all(rows.select(*RAW_CHANGE, "reason") for rows in replays.values())
     return writes | {
         "audit_log": Append(audit_rows(entries, "row change", "change_id")),
-        "skipped_row_changes": Append(outcomes.where("reason IS NOT NULL")),
+        "skipped_row_changes": Append(set_aside(outcomes)),
         "row_change_outcomes": Append(outcomes.select("change_id", "table_name", "reason")),
     }
 

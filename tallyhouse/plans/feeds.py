@@ -15,3 +15,8 @@ def requested(house: Warehouse, table: str, *actions: str) -> DataFrame:
     if actions:
         changes = changes.where(F.col("action").isin(*actions))
     return changes.distinct()
+
+
+def set_aside(judged: DataFrame) -> DataFrame:
+    """The changes that have a ``reason`` against them, as they were sent."""
+    return judged.where("reason IS NOT NULL").select(*RAW_CHANGE, "reason")

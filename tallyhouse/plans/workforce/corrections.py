@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import change_feed
-from tallyhouse.plans.feeds import RAW_CHANGE, requested
+from tallyhouse.plans.feeds import RAW_CHANGE, requested, set_aside
 from tallyhouse.plans.workforce.hiring import as_employees, with_new_ids
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, IT_DEPT_ID
 from tallyhouse.sources.schemas import columns_of
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse
+from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 _CORRECTED = ("manager_id", "email", "hire_date")
 _VIEW_COLUMNS = ("first_name", "last_name", "dept_id", "salary")
@@ -26,26 +26,22 @@ def apply_employee_corrections(
     house = Warehouse(spark, source, store)
     log = "correction_outcomes"
     before = house.read("employees")
-    updates = house.unseen(requested(house, "employees", "UPDATE"), "change_id", log)
-    if updates is not None:
+
+    def correct(updates: DataFrame) -> dict[str, Write]:
         decoded = change_feed.decode(updates, columns_of("employees", *_CORRECTED))
+        targeted = change_feed.with_target(decoded, before.select("emp_id"), "emp_id")
         unmatched = F.when(F.isnull("emp_id"), "record_not_found")
-        judged = pin(
-            change_feed.with_target(decoded, before.select("emp_id"), "emp_id").withColumn(
-                "reason", F.coalesce("flaw", unmatched)
-            )
-        )
+        judged = pin(targeted.withColumn("reason", F.coalesce("flaw", unmatched)))
         outcomes = judged.select("change_id", "emp_id", *_CORRECTED, "reason")
         earlier = house.read(log) if house.stores(log) else None
         latest = change_feed.last_accepted(outcomes, earlier, "emp_id", _CORRECTED)
-        skipped = judged.where("reason IS NOT NULL").select(*RAW_CHANGE, "reason")
-        house.publish(
-            {
-                "employees": Replace(change_feed.patch(before, latest, "emp_id", _CORRECTED).table),
-                "skipped_corrections": Append(skipped),
-                log: Append(outcomes),
-            }
-        )
+        return {
+            "employees": Replace(change_feed.patch(before, latest, "emp_id", _CORRECTED).table),
+            "skipped_corrections": Append(set_aside(judged)),
+            log: Append(outcomes),
+        }
+
+    house.consume(requested(house, "employees", "UPDATE"), "change_id", log, correct)
     values = F.struct(*_CORRECTED)
     return (
         house.read("employees")
@@ -64,10 +60,10 @@ def write_through_it_view(
     """
     house = Warehouse(spark, source, store)
     log = "view_write_outcomes"
-    writes = house.unseen(requested(house, "employees", "INSERT", "UPDATE"), "change_id", log)
-    if writes is not None:
+
+    def write(changes: DataFrame) -> dict[str, Write]:
         employees = house.read("employees")
-        decoded = change_feed.decode(writes, columns_of("employees", *_VIEW_COLUMNS))
+        decoded = change_feed.decode(changes, columns_of("employees", *_VIEW_COLUMNS))
         view = change_feed.View(employees, "emp_id", _VIEW_COLUMNS, F.col("dept_id") == dept_id)
         judged = pin(view.judge(decoded, EMPLOYEE_DEFAULTS))
 
@@ -77,12 +73,12 @@ def write_through_it_view(
         inserts = written.where("action = 'INSERT'").select("change_id", "result.*")
         hired, sequence = with_new_ids(house, inserts)
         refused = judged.where("outcome != 'written'").select(*RAW_CHANGE, "outcome")
-        house.publish(
-            {
-                **sequence,
-                "employees": Replace(updated.unionByName(as_employees(house, hired))),
-                "refused_view_writes": Append(refused),
-                log: Append(judged.select("change_id", "action", "outcome", "result.salary")),
-            }
-        )
+        return {
+            **sequence,
+            "employees": Replace(updated.unionByName(as_employees(house, hired))),
+            "refused_view_writes": Append(refused),
+            log: Append(judged.select("change_id", "action", "outcome", "result.salary")),
+        }
+
+    house.consume(requested(house, "employees", "INSERT", "UPDATE"), "change_id", log, write)
     return house.read(log)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators import change_feed, constraints, mutations
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.plans.feeds import RAW_CHANGE, requested
+from tallyhouse.plans.feeds import requested, set_aside
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, EMPLOYEE_LENGTHS
 from tallyhouse.sources.schemas import columns_of
 from tallyhouse.sources.scratch import pin
@@ -23,29 +23,21 @@ def hire_employees(spark: SparkSession, source: str, store: str | None = None) -
     Omitted columns take their defaults. Inserts with unfit values are kept in ``skipped_hires``.
     """
     house = Warehouse(spark, source, store)
-    inserts = house.unseen(requested(house, "employees", "INSERT"), "change_id", "hire_outcomes")
-    if inserts is not None:
-        columns = columns_of("employees", *_NAMES, *_TERMS)
-        offered = change_feed.decode(inserts, columns).withColumns(
-            change_feed.inserted_values(columns, EMPLOYEE_DEFAULTS)
-        )
-        rules = [
-            constraints.Check("readable", F.isnull("flaw"), constraints.INVALID_TEXT),
-            *constraints.max_lengths(**EMPLOYEE_LENGTHS),
-        ]
-        judged = pin(constraints.first_failure(offered, rules))
-        hired, sequence = with_new_ids(house, judged.where("rule IS NULL"))
+    log = "hire_outcomes"
+
+    def hire(inserts: DataFrame) -> dict[str, Write]:
+        judged = pin(_judge_hires(inserts))
+        hired, sequence = with_new_ids(house, judged.where("reason IS NULL"))
         returned = hired.select("change_id", "emp_id", full_name().alias("full_name"), *_TERMS)
-        skipped = judged.where("rule IS NOT NULL").select(*RAW_CHANGE, "sqlstate", "rule")
-        house.publish(
-            {
-                **sequence,
-                "employees": Append(as_employees(house, hired)),
-                "hires": Append(returned),
-                "skipped_hires": Append(skipped),
-                "hire_outcomes": Append(judged.select("change_id", "rule")),
-            }
-        )
+        return {
+            **sequence,
+            "employees": Append(as_employees(house, hired)),
+            "hires": Append(returned),
+            "skipped_hires": Append(set_aside(judged)),
+            log: Append(judged.select("change_id", "reason")),
+        }
+
+    house.consume(requested(house, "employees", "INSERT"), "change_id", log, hire)
     return house.read("hires")
 
 
@@ -56,16 +48,16 @@ def hire_if_absent(spark: SparkSession, source: str, store: str | None = None) -
     """
     house = Warehouse(spark, source, store)
     log = "conditional_hires"
-    inserts = house.unseen(requested(house, "employees", "INSERT"), "change_id", log)
-    if inserts is not None:
-        decoded = change_feed.decode(inserts, columns_of("employees", *_NAMES))
+
+    def hire(inserts: DataFrame) -> dict[str, Write]:
+        decoded = pin(change_feed.decode(inserts, columns_of("employees", *_NAMES)))
         names = [F.col(f"{name}.value").alias(name) for name in _NAMES]
-        offered = pin(decoded).where("flaw IS NULL").select("change_id", *names)
+        offered = decoded.where("flaw IS NULL").select("change_id", *names)
         judged = pin(mutations.presence(house.read("employees"), offered, _NAMES, "change_id"))
         hired, sequence = with_new_ids(house, judged.where("outcome = 'inserted'"))
-        house.publish(
-            {**sequence, "employees": Append(as_employees(house, hired)), log: Append(judged)}
-        )
+        return {**sequence, "employees": Append(as_employees(house, hired)), log: Append(judged)}
+
+    house.consume(requested(house, "employees", "INSERT"), "change_id", log, hire)
     return house.read(log)
 
 
@@ -88,3 +80,12 @@ def with_new_ids(house: Warehouse, inserts: DataFrame) -> tuple[DataFrame, dict[
 
 def as_employees(house: Warehouse, rows: DataFrame) -> DataFrame:
     return mutations.complete(rows, house.read("employees").schema, EMPLOYEE_DEFAULTS)
+
+
+def _judge_hires(inserts: DataFrame) -> DataFrame:
+    """Each insert's values with defaults filled in, and the ``reason`` against it, if any."""
+    columns = columns_of("employees", *_NAMES, *_TERMS)
+    values = change_feed.inserted_values(columns, EMPLOYEE_DEFAULTS)
+    offered = change_feed.decode(inserts, columns).withColumns(values)
+    measured = constraints.first_failure(offered, constraints.max_lengths(**EMPLOYEE_LENGTHS))
+    return measured.withColumn("reason", F.coalesce("flaw", "rule"))

@@ -16,7 +16,7 @@ from tallyhouse.operators.constraints import duplicate_keys
 from tallyhouse.operators.joins import flag_not_in, lookup, union_all
 from tallyhouse.operators.mutations import Mutation
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Append, Declare, Replace, Warehouse, Write
 
 PROJECTS_KEPT_SINCE = date(2023, 1, 1)
@@ -198,7 +198,8 @@ def maintain_workforce(
     house = Warehouse(spark, source, store)
     run = daily_run("maintain_workforce", as_of)
     if not house.finished(run):
-        house.publish(_maintenance(house), run)
+        with workspace(spark):
+            house.publish(_maintenance(house), run)
     return house.read("employee_fates")
 
 
@@ -216,7 +217,7 @@ def _maintenance(house: Warehouse) -> dict[str, Write]:
     raised = _raise_by_budget(purge.table, departments).table
     in_intake = F.col("first_name").startswith("Emp")
     raised = mutations.update(raised, {"salary": scaled(salary, "1.1")}, in_intake).table
-    archiving = _archive_inactive(_as_stored(house, raised))
+    archiving = _archive_inactive(_as_stored(house, pin(raised)))
     kept = archiving["employees"].rows
     projects = _extend_staffed(closure.table, departments, kept).table.select(closure.table.columns)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import require_unique
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Declare, Replace, Warehouse
 
 
@@ -49,10 +49,11 @@ def refresh_report(
     Readers keep the old rows until the new ones are complete and, where a key is given, have
     proved unique on it.
     """
-    if unique_key:
-        rows = pin(rows)
-        require_unique(rows, unique_key)
-    house.publish({name: Replace(rows)})
+    with workspace(house.spark):
+        if unique_key:
+            rows = pin(rows)
+            require_unique(rows, unique_key)
+        house.publish({name: Replace(rows)})
     return house.read(name)
 
 

@@ -9,7 +9,7 @@ and the source folder is only ever read.
 import hashlib
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import prepare, side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import DECLARED, schema_of
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import scratch_path, workspace
 
 UNDATED = "undated"
 
@@ -162,6 +162,19 @@ class Warehouse:
         tables = side_by_side(self.spark, lambda name: self._write(name, writes[name]), writes)
         self._commit(tables, {run: step} if run else {})
 
+    def consume(
+        self,
+        feed: DataFrame,
+        key: str,
+        log: str,
+        writes_for: Callable[[DataFrame], Mapping[str, Write]],
+    ) -> None:
+        """Publish the writes for a feed's unseen rows, which must add their keys to ``log``."""
+        fresh = self.unseen(feed, key, log)
+        if fresh is not None:
+            with workspace(self.spark):
+                self.publish(writes_for(fresh))
+
     def draft(self, run: str) -> "Warehouse":
         """A private copy for a run of several steps. Opened again, it resumes where it stopped."""
         draft = copy(self)

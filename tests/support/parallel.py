@@ -11,5 +11,5 @@ def selected_cases(request) -> list[dict]:
 
 def run_together(work: Callable, cases: Iterable) -> dict[object, Future]:
     """Finished futures by case, so that an error fails only the test that asks for its result."""
-    with ThreadPoolExecutor(4) as pool:
-        return {case: pool.submit(work, case) for case in cases}
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(work, case) for case in dict.fromkeys(cases)}

@@ -1,5 +1,7 @@
 """Every job must agree with its plain SQL statement, and every job must survive empty tables."""
 
+from threading import Lock
+
 import pytest
 
 from tallyhouse.catalog import equivalent_sql, jobs
@@ -11,21 +13,24 @@ JOBS, SQL = jobs(), equivalent_sql()
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Results by source and job. Sources take turns, as runs of one job share view names."""
-    cases = selected_cases(request)
+    """Results by job and source. Runs of one job take turns, as they share their views' names."""
+    cases = [(case["job"], case["source"]) for case in selected_cases(request)]
+    folders = {source: request.getfixturevalue(f"{source}_source") for _, source in cases}
+    turns = {job: Lock() for job in JOBS}
 
-    def run_on(source: str) -> dict:
-        folder = request.getfixturevalue(f"{source}_source")
-        names = [case["job"] for case in cases if case["source"] == source]
-        return run_together(lambda name: JOBS[name](spark, folder).toArrow(), names)
+    def run(case: tuple[str, str]):
+        job, source = case
+        with turns[job]:
+            return JOBS[job](spark, folders[source]).toArrow()
 
-    return {source: run_on(source) for source in sorted({case["source"] for case in cases})}
+    # The jobs without SQL take longest, so they start first.
+    return run_together(run, sorted(cases, key=lambda case: (case[0] in SQL, case[1])))
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", SQL)
 def test_job_agrees_with_sql(request, results, job, source):
-    actual = results[source][job].result()
+    actual = results[job, source].result()
     expected = run_sql(request.getfixturevalue(f"{source}_source"), SQL[job])
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
@@ -35,4 +40,4 @@ def test_job_agrees_with_sql(request, results, job, source):
 @pytest.mark.parametrize("source", ["empty"])
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - SQL.keys()))
 def test_job_without_sql_makes_nothing_of_nothing(results, job, source):
-    assert results[source][job].result().num_rows == 0
+    assert results[job, source].result().num_rows == 0

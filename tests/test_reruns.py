@@ -8,6 +8,7 @@ from tests.support.parallel import run_together, selected_cases
 from tests.support.world import World
 
 CHANGING_JOBS = [
+    "close_banking_day",
     "apply_employee_corrections",
     "archive_inactive_employees",
     "audit_row_changes",
@@ -55,3 +56,21 @@ def snapshots(request, spark, tmp_path_factory):
 def test_a_second_run_changes_nothing(snapshots, job):
     first, second = snapshots[job].result()
     assert first and second == first
+
+
+@pytest.mark.parametrize("job", ["close_banking_day"])
+def test_a_day_of_dirty_feeds_leaves_sound_tables(snapshots, job):
+    _, stored = snapshots[job].result()
+
+    def column(table: str, name: str) -> list:
+        return [dict(row)[name] for row in stored[table].elements()]
+
+    keys = {"bank_customers": "iin", "bank_accounts": "account_number", "audit_log": "log_id"}
+    for table, name in (keys | {"bank_transactions": "transaction_id"}).items():
+        assert len(set(column(table, name)) - {None}) == stored[table].total()
+    owners, accounts = column("bank_accounts", "customer_id"), column("bank_accounts", "account_id")
+    assert set(owners) <= set(column("bank_customers", "customer_id"))
+    for side in ("from_account_id", "to_account_id"):
+        assert set(column("bank_transactions", side)) <= {None, *accounts}
+    assert None not in column("bank_accounts", "balance")
+    assert min(column("exchange_rates", "rate")) > 0
