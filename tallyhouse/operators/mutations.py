@@ -80,17 +80,25 @@ def update(table: DataFrame, sets: Mapping[str, Column], where: Column | None =
 def update_from(
     table: DataFrame,
     source: DataFrame,
-    keys: str | Sequence[str],
+    key: str,
     sets: Mapping[str, Column],
     unmatched_too: bool = False,
 ) -> Mutation:
-    """Set columns from a source with one row per key, whose other columns the sets may use.
+    """Set columns from a source, whose other columns the sets may use. A repeated key is an error.
 
     Rows without a match stay as they are. With ``unmatched_too`` they are set as well and see
     nulls for the source, as they would from a correlated subquery.
     """
-    joined = lookup(table, source.withColumn("_matched", F.lit(True)), keys)
-    return _update(joined, table.schema, sets, F.lit(True) if unmatched_too else F.col("_matched"))
+    repeated = F.raise_error(F.concat(F.lit(f"The source has several rows for {key} "), key))
+    values = [F.first(name).alias(name) for name in source.columns if name != key]
+    single = (
+        source.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.count("*").alias("_matches"), *values)
+        .where(F.when(F.col("_matches") == 1, True).otherwise(repeated))
+    )
+    where = F.lit(True) if unmatched_too else F.isnotnull("_matches")
+    return _update(lookup(table, single, key), table.schema, sets, where)
 
 
 def delete(table: DataFrame, where: Column) -> Mutation:

@@ -251,7 +251,7 @@ def _legs(summaries: DataFrame, routed: DataFrame) -> DataFrame:
     order = [F.col("batch_id").alias("order_id"), F.col("from_account_id").alias("payer")]
     company_leg = debit(
         _DEBIT_LEG, F.col("from_account_id"), F.col("available"), F.col("charge").try_cast(MONEY)
-    ).withField("needs", F.col("required"))
+    ).withField("needs", F.greatest("required", "charge"))
     payee_leg = credit(
         F.col("position"), F.col("to_account_id"), F.col("to_opening"), F.col("credit")
     )

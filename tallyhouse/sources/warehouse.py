@@ -135,11 +135,12 @@ class Warehouse:
             if days is None or day in days
         ]
         schema = StructType.fromJson(table.schema)
-        if table.extends:
-            paths.append(table.extends)
         if not paths:
             return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if table.extends:
+            return rows.unionByName(self.spark.read.schema(schema).parquet(table.extends))
+        return rows
 
     def read_source(self, name: str) -> DataFrame:
         """An input table as it was delivered, whatever has been published since."""

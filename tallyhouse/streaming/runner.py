@@ -17,7 +17,8 @@ def arrivals(house: Warehouse, table: str, files_per_batch: int = FILES_PER_BATC
     # As a pattern, the path may name a single file as well as a folder of arriving files.
     path = f"{house.source}/{{{table}.parquet}}"
     reader = house.spark.readStream.schema(schema_of(table))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark ignores a file that is dated over a week before the newest it has seen.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
 def follow(

@@ -45,6 +45,12 @@ def test_a_payment_that_cannot_be_delivered(bank, debit_paid_only, left, undistr
     assert bank.read("audit_log").count() == 3
 
 
+def test_a_negative_undelivered_payment_cannot_overdraw_the_company(bank):
+    bank.add(payroll_batches=[batch(1, "FIRM", [("bo", 600_000), ("nobody", -600_000)])])
+    outcomes = bank.run(run_payroll, debit_paid_only=True)
+    assert by_key(outcomes, "batch_id", "code") == {1: "BATCH_APPLY_FAILED"}
+
+
 def test_an_amount_beyond_any_decimal_is_simply_unaffordable(bank):
     bank.add(payroll_batches=[batch(1, "FIRM", '[{"iin": "iin-bo", "amount": 1e400}]')])
     for job in (payroll_precheck, run_payroll):

@@ -35,6 +35,14 @@ def test_update_from_another_table(spark, table, unmatched_too, unmatched):
     assert by_key(update.table, "id", "b") == {1: 9, 2: unmatched, 3: None}
 
 
+@pytest.mark.parametrize("unmatched_too", [False, True])
+def test_an_ambiguous_source_fails_instead_of_doubling_rows(spark, table, unmatched_too):
+    source = spark.sql("SELECT 1 AS id, explode(array(8, 9)) AS fresh")
+    update = mutations.update_from(table, source, "id", {"b": F.col("fresh")}, unmatched_too)
+    with pytest.raises(Exception, match="several rows for id 1"):
+        update.table.collect()
+
+
 def test_a_delete_keeps_rows_whose_condition_is_unknown(table):
     deletion = mutations.delete(table, F.col("a") > 6)
     assert by_key(deletion.table, "id").keys() == {1, 2}
