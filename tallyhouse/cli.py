@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import adhoc
 from tallyhouse.catalog import jobs
 from tallyhouse.functions.dates import DEFAULT_AS_OF
+from tallyhouse.scratch import workspace
 from tallyhouse.session import build_session
 from tallyhouse.sources import layouts
-from tallyhouse.sources.scratch import workspace
 from tallyhouse.sources.warehouse import Warehouse
 
 _PARSERS = {
@@ -28,6 +29,8 @@ _PARSERS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {job.__name__}")
     with workspace(spark):
         result = job(spark, **options)
@@ -56,10 +59,12 @@ def sql(
     return adhoc.query(Warehouse(spark, source, store), query, as_of)
 
 
-def compact(spark: SparkSession, source: str, store: str | None, table: str) -> DataFrame:
-    """Rewrite a stored table that has grown by many small appends."""
+def compact(
+    spark: SparkSession, source: str, store: str | None, table: str, day_of: str | None = None
+) -> DataFrame:
+    """Rewrite a table into well-sized files, optionally by the day of a column."""
     house = Warehouse(spark, source, store)
-    layouts.compact(house, table)
+    layouts.compact(house, table, day_of)
     return house.read(table)
 
 

@@ -16,6 +16,7 @@ The earliest open order always has exact bounds, so the passes end. They are few
 a block's worth of orders each depend on the one before, which no method can do in parallel.
 """
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ from tallyhouse.functions.money import TOTAL, ends_in_half_cent, posting
 from tallyhouse.operators.admission_block import decide_block
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import Earlier, look_back
-from tallyhouse.sources.scratch import pin_counting
+from tallyhouse.scratch import pin_counting
 
 BLOCK_LEGS = 200_000
 # The first pass decides most orders however they are cut, so it uses smaller blocks to fill cores.
@@ -33,6 +34,8 @@ MIN_BLOCK_LEGS = 5_000
 
 _TURN = ["order_id", "leg"]
 
+logger = logging.getLogger(__name__)
+
 
 def debit(
     leg: int, counter: Column, opening: Column, amount: Column, capped: bool = True
@@ -92,6 +95,7 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
         blocks = _in_blocks(_bound_open_legs(passes[-1]), open_legs, pass_number=len(passes))
         decided = blocks.mapInArrow(decide_block, blocks.schema.toNullable()).drop("low", "high")
         decided, open_legs = pin_counting(decided, accepted.isNull())
+        logger.info("Pass %d left %d legs open", len(passes), open_legs)
         passes.append(decided)
 
     final = union_all(each.where(accepted.isNotNull()) for each in passes).select(

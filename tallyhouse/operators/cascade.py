@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.mutations import Mutation, delete_matching
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 
 
 @dataclass(frozen=True)

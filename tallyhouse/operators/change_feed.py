@@ -18,7 +18,7 @@ from tallyhouse.functions import documents
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.mutations import Mutation, update_from
 from tallyhouse.operators.ordered import Earlier, last_known, look_back
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 
 MALFORMED, WRONG_TYPE, OUT_OF_RANGE = "malformed", "wrong_type", "out_of_range"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources.scratch import pin, pin_counting
+from tallyhouse.scratch import pin, pin_counting
 
 # A search merges its levels into one table when it has this many, to keep its plans short.
 MAX_SEPARATE_LEVELS = 16

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 
 # Rows of each side in one tile of a many-to-many join, so about a million pairs per tile.
 TILE_ROWS = 1_000

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.documents import to_document
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 
 SLICE_ROWS = 100_000
 MIN_SLICES, MAX_SLICES = 16, 2**16

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import microseconds
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 
 HISTORY_BUCKETS = 512
 # A counting bucket spans this many gaps, so a tenth of the moments is copied to the next one.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import shortest_paths
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse
 
 # What a grant or revoke of ALL stands for.

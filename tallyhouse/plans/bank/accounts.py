@@ -17,9 +17,9 @@ from tallyhouse.plans.bank.audit import audit_changes
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY
 from tallyhouse.plans.feeds import requested
+from tallyhouse.scratch import pin, pin_counting, workspace
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import key_of, schema_of
-from tallyhouse.sources.scratch import pin, pin_counting, workspace
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 # The currencies that new accounts take in turn.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank.ledger import with_owner
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse
 
 # The bank-wide pattern weighs as much as this many of an account's own transactions.

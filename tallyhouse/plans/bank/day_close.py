@@ -12,9 +12,9 @@ from tallyhouse.operators.joins import flag_matches, union_all
 from tallyhouse.plans.bank import fraud, payroll, reports, row_writes, transfers
 from tallyhouse.plans.bank.accounts import apply_deletes
 from tallyhouse.plans.bank.tables import BANK_TABLES
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Replace, Warehouse, Write
 
 # Deleting from these depends on what else exists, so it waits for the day's other writes.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, business_day, start_of
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
 AMOUNT_BANDS_PER_DECADE = 3

@@ -9,8 +9,8 @@ from tallyhouse.operators.change_feed import OUT_OF_RANGE, WRONG_TYPE
 from tallyhouse.operators.joins import flag_matches
 from tallyhouse.plans.bank.row_writes import check_writes, decode_writes
 from tallyhouse.plans.feeds import RAW_CHANGE, requested
+from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import schema_of
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 CUSTOMER_FIELDS = ("iin", "full_name", "phone", "email", "status", "daily_limit_kzt")

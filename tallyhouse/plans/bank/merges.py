@@ -8,9 +8,9 @@ from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS
 from tallyhouse.plans.bank.row_writes import decode_writes
 from tallyhouse.plans.bank.tables import TRANSACTION_STATUSES
 from tallyhouse.plans.feeds import requested, set_aside
+from tallyhouse.scratch import pin
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 _STATUS_FIELDS = ("status", "completed_at")

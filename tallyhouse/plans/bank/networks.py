@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import time_bucket
 from tallyhouse.plans.bank.fraud import LARGE_AMOUNT_KZT, is_large
 from tallyhouse.plans.bank.ledger import completed
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse
 
 # Money counts as passed on if, within this time, at least one part in so many leaves again.

@@ -18,7 +18,7 @@ from tallyhouse.operators.admission import admit_in_order, credit, debit
 from tallyhouse.plans.bank.postings import book
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY
-from tallyhouse.sources.scratch import pin, workspace
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 _DETAILS = ("successful_count", "failed_count", "failed_details", "updates")

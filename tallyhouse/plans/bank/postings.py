@@ -11,8 +11,8 @@ from tallyhouse.operators import mutations
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank.audit import audit_changes
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
+from tallyhouse.scratch import pin
 from tallyhouse.sources.layouts import rewrite
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 

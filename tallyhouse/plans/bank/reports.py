@@ -12,7 +12,7 @@ from tallyhouse.operators.ordered import rank_rows
 from tallyhouse.plans.bank.ledger import completed, spent_today
 from tallyhouse.plans.bank.rates import rate_to, required_rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY, TRANSACTION_TYPES
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 from tallyhouse.sources.views import publish_view, refresh_report
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -13,10 +13,10 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank.audit import audit_rows
 from tallyhouse.plans.bank.tables import BANK_TABLES
 from tallyhouse.plans.feeds import RAW_CHANGE, set_aside
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of, key_of
-from tallyhouse.sources.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.plans.bank.ledger import completed, with_owner
+from tallyhouse.scratch import pin
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse
 
 _FIGURES = {

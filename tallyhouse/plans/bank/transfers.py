@@ -33,7 +33,7 @@ from tallyhouse.plans.bank.ledger import spent_today
 from tallyhouse.plans.bank.postings import book
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY
-from tallyhouse.sources.scratch import pin, workspace
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 
 _LIMIT_LEG, _DEBIT_LEG, _CREDIT_LEG = range(3)

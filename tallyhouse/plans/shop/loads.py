@@ -15,8 +15,8 @@ from tallyhouse.operators.constraints import (
     required,
 )
 from tallyhouse.operators.joins import union_all
+from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
 # Open, partly shipped and fulfilled.

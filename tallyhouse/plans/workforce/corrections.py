@@ -7,8 +7,8 @@ from tallyhouse.operators import change_feed
 from tallyhouse.plans.feeds import RAW_CHANGE, requested, set_aside
 from tallyhouse.plans.workforce.hiring import as_employees, with_new_ids
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, IT_DEPT_ID
+from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import columns_of
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 _CORRECTED = ("manager_id", "email", "hire_date")

@@ -8,8 +8,8 @@ from tallyhouse.operators import change_feed, constraints, mutations
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.feeds import requested, set_aside
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, EMPLOYEE_LENGTHS
+from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import columns_of
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
 
 _NAMES = ("first_name", "last_name")

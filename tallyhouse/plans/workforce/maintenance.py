@@ -16,7 +16,7 @@ from tallyhouse.operators.constraints import duplicate_keys
 from tallyhouse.operators.joins import flag_not_in, lookup, union_all
 from tallyhouse.operators.mutations import Mutation
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS
-from tallyhouse.sources.scratch import pin, workspace
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Append, Declare, Replace, Warehouse, Write
 
 PROJECTS_KEPT_SINCE = date(2023, 1, 1)

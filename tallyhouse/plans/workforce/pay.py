@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, mean
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.ordered import number_rows, rank_rows
+from tallyhouse.scratch import pin
 from tallyhouse.sources.views import publish_view
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ def high_earners(
 ) -> DataFrame:
     """Publish the best-paid staff of all departments, numbered from the top salary down."""
     house = Warehouse(spark, source, store)
-    earners = (
+    earners = pin(
         house.read("employees")
         .where(F.col("salary") > above)
         .join(house.read("departments"), "dept_id")

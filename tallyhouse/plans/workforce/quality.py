@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import constraints
 from tallyhouse.operators.constraints import Check, ForeignKey, Rule, Unique
 from tallyhouse.plans.workforce.tables import PROJECT_STATUSES
+from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Replace, Warehouse
 
 

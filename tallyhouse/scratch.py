@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.sources.files import OwnFolder
+from tallyhouse.files import OwnFolder
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.operators.mutations import Mutation
-from tallyhouse.sources import files
+from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write, day_name
 
 BUCKET_ROWS = 5_000_000
@@ -123,7 +123,10 @@ def rewrite(house: Warehouse, name: str, mutation: Mutation, day_of: str | None
     return Append(untouched.unionByName(new), replaced_days=days)
 
 
-def compact(house: Warehouse, name: str) -> None:
-    """Gather a table that many appends have scattered into one folder of well-sized files."""
-    rows, day_of = house.read(name), house.day_column(name)
+def compact(house: Warehouse, name: str, day_of: str | None = None) -> None:
+    """Gather a table that many appends have scattered into one folder of well-sized files.
+
+    With ``day_of``, the table is stored by the day of that column from now on.
+    """
+    rows, day_of = house.read(name), day_of or house.day_column(name)
     house.publish({name: Replace(rows if day_of else rows.hint("rebalance"), day_of)})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import require_unique
-from tallyhouse.sources.scratch import pin, workspace
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Declare, Replace, Warehouse
 
 

@@ -8,6 +8,7 @@ and the source folder is only ever read.
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
@@ -17,13 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse import files
+from tallyhouse.scratch import scratch_path, workspace
 from tallyhouse.session import prepare, side_by_side
-from tallyhouse.sources import files
 from tallyhouse.sources.schemas import DECLARED, schema_of
-from tallyhouse.sources.scratch import scratch_path, workspace
 
 UNDATED = "undated"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -269,6 +272,7 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.store} has changed; run the job again") from error
         self._tables, self._runs, self.version = tables, runs, self.version + 1
+        logger.info("Published %s/%s with %s", self.store, self.position, sorted(written))
         for name, table in written.items():
             if table.readable and self.spark.catalog.tableExists(self._view_name(name)):
                 self.expose(name)

@@ -12,8 +12,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import time_bucket
 from tallyhouse.plans.bank.fraud import MAX_PER_HOUR, RAPID_GAP, rapid_followers
 from tallyhouse.plans.bank.ledger import with_owner
+from tallyhouse.scratch import pin
 from tallyhouse.sources.layouts import merge_by_day, stored_beside
-from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 from tallyhouse.streaming.runner import FILES_PER_BATCH, arrivals, follow
 

@@ -4,8 +4,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.sources.schemas import schema_of
-from tallyhouse.sources.scratch import pin, workspace
 from tallyhouse.sources.warehouse import Warehouse, Write
 
 # A backlog is worked off in micro-batches of at most this many files.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF
 from tallyhouse.plans.bank.transfers import audit_refusals, screen_parties, settlement
-from tallyhouse.sources.scratch import pin
+from tallyhouse.scratch import pin
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 from tallyhouse.streaming.runner import FILES_PER_BATCH, arrivals, follow
 

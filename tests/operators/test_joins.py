@@ -46,9 +46,8 @@ def test_not_in_is_three_valued(spark, values, expected):
 
 
 def test_tiles_hold_every_combination_once(spark, tiny_partitions):
-    left = column(spark, "key", [1] * 20 + [2, 3, None]).withColumn(
-        "a", F.monotonically_increasing_id() % 5
-    )
+    keys = [1] * 20 + [2, 3, None]
+    left = spark.createDataFrame([(key, n % 5) for n, key in enumerate(keys)], "key int, a int")
     right = spark.range(12).selectExpr("int(IF(id < 10, 1, 2)) AS key", "id AS b")
     assert bag(tiled_join(left, right, "key")) == bag(left.join(right, "key"))
 

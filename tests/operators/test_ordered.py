@@ -12,13 +12,9 @@ from tests.support.world import bag, by_key
 @pytest.fixture(scope="module")
 def rows(spark):
     pick = random.Random(0).choice
+    hot_keys, values = ["hot"] * 4 + [None] * 3, [None, 1, 1, 2, 3]
     data = [
-        (
-            n,
-            pick(["hot"] * 4 + [None] * 3 + [f"k{n % 20}"]),
-            pick([None, 1, 1, 2, 3]),
-            pick([None] * 30 + [n]),
-        )
+        (n, pick([*hot_keys, f"k{n % 20}"]), pick(values), pick([None] * 30 + [n]))
         for n in range(400)
     ]
     return spark.createDataFrame(data, "id int, key string, value int, rare int")
@@ -29,9 +25,8 @@ def test_sliced_running_figures_equal_a_plain_window(rows, keys, tiny_partitions
     first = Earlier(sums={"sum": F.col("value")}, latest={"last": F.col("rare")})
     second = Earlier(sums={"sum_of_sums": F.col("sum")})
 
-    before = Window.partitionBy(*keys).orderBy("value", "id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    sequence = Window.partitionBy(*keys).orderBy("value", "id")
+    before = sequence.rowsBetween(Window.unboundedPreceding, -1)
     expected = (
         rows.withColumn("sum", F.coalesce(F.sum("value").over(before), F.lit(0)))
         .withColumn("last", F.last("rare", ignorenulls=True).over(before))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import mutations
 from tallyhouse.sources import layouts
-from tallyhouse.sources.warehouse import Append, Replace
+from tallyhouse.sources.warehouse import Append
 from tests.support.rows import NOON, at, transaction
 from tests.support.world import bag, by_key
 
@@ -15,7 +15,7 @@ def house(world):
     """A ledger stored by day, with one row on each of 28, 29 and 30 June."""
     rows = [transaction(f"t{30 - n}", "a", "b", created_at=at(days=-n)) for n in range(3)]
     house = world.add(bank_transactions=rows).open()
-    house.publish({LEDGER: Replace(house.read(LEDGER), day_of="created_at")})
+    layouts.compact(house, LEDGER, day_of="created_at")
     return house
 
 

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import pin, shared_folder, workspace
+from tallyhouse.scratch import pin, shared_folder, workspace
 from tallyhouse.sources.warehouse import Append, ConcurrentWriteError, Replace
 from tests.support.rows import department
 from tests.support.world import by_key

@@ -120,10 +120,8 @@ def _bank(dice: random.Random) -> dict:
         for n in range(400)
     ]
     ledger += [
-        rows.transaction(
-            f"huge{n}", f"a{9 + n % 2 * 3}", f"a{12 - n % 2 * 3}", HUGE, created_at=at(hours=-n)
-        )
-        for n in range(4)
+        rows.transaction(f"huge{n}", payer, payee, HUGE, created_at=at(hours=-n))
+        for n, (payer, payee) in enumerate([("a9", "a12"), ("a12", "a9")] * 2)
     ]
     return {
         "bank_customers": customers,

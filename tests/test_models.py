@@ -60,12 +60,8 @@ def test_failures_of_an_unseen_month_outscore_successes(spark, sample_source, tm
     house = Warehouse(spark, sample_source, str(tmp_path))
     june = house.read("bank_transactions").where("created_at >= '2024-06-01'")
 
-    by_status = june.join(scores, "transaction_id").toPandas().groupby("status")[
-        "failure_probability"
-    ]
-    margins = np.subtract.outer(
-        *(by_status.get_group(each).values for each in ("failed", "completed"))
-    )
+    risk = june.join(scores, "transaction_id").toPandas().set_index("status").failure_probability
+    margins = np.subtract.outer(risk["failed"].values, risk["completed"].values)
     assert (np.sign(margins).mean() + 1) / 2 >= 0.68
 
     assert bag(failure_model.score(house, june.drop("status", "completed_at"))) == bag(scores)
@@ -78,9 +74,8 @@ def test_failure_is_scored_even_without_history(world):
 
 
 def test_held_out_salaries_are_predicted_better_than_by_the_median(spark, sample_source):
-    paid = predict_salaries(spark, sample_source).where("salary > 0").toPandas().astype(
-        {"salary": float}
-    )
+    paid = predict_salaries(spark, sample_source).where("salary > 0").toPandas()
+    paid = paid.astype({"salary": float})
     unseen, median = paid[paid.held_out], paid[~paid.held_out].salary.median()
     error = (unseen.salary - unseen.predicted_salary).abs().mean()
     assert error <= 0.85 * (unseen.salary - median).abs().mean()
@@ -92,16 +87,20 @@ def test_held_out_salaries_do_not_reach_the_model(spark, tmp_path):
         world = World(spark, tmp_path / str(held_out_salary)).add(employees=staff)
         return by_key(world.run(predict_salaries), "emp_id", "predicted_salary")
 
-    assert predictions(1) == predictions(9_000_000) == pytest.approx(
-        dict.fromkeys([1, 2, 5], 50_000)
-    )
+    expected = pytest.approx(dict.fromkeys([1, 2, 5], 50_000))
+    assert predictions(1) == predictions(9_000_000) == expected
 
 
 def test_segments_are_tight_and_hold_their_nearest_customers(spark, sample_source):
     customers = segment_customers(spark, sample_source).toPandas().set_index("customer_id")
-    assert customers.sent_count.sum() == sum(
-        bool(row["from_account_id"]) for row in completed(sample_source)
-    )
+    accounts = read_tables(sample_source, "bank_accounts")["bank_accounts"]
+    owners = {row["account_id"]: row["customer_id"] for row in accounts}
+    for way, side in (("sent", "from_account_id"), ("received", "to_account_id")):
+        amounts = defaultdict(list)
+        for row in completed(sample_source):
+            amounts[owners.get(row[side])].append(row["amount_kzt"] or 0)
+        for name, count, kzt in customers[[f"{way}_count", f"{way}_kzt"]].itertuples():
+            assert (count, kzt) == (len(amounts[name]), sum(amounts[name]))
 
     logs = np.log1p(customers.drop(columns="segment").astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
