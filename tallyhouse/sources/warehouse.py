@@ -81,7 +81,7 @@ def day_name(time: Column | str) -> Column:
 
 
 class Warehouse:
-    """The tables as they stood when opened, plus whatever is published through this object.
+    """The tables as they stood when first seen, plus whatever is published through this object.
 
     ``source`` holds the inputs as ``<table>.parquet``. ``store`` receives the results; without
     one, a new store is made in the cluster's shared folder.
@@ -95,6 +95,7 @@ class Warehouse:
         self._log = "_versions"
         self._tables: Mapping[str, _Table] = {}
         self._runs: Mapping[str, int] = {}
+        self._inputs: dict[str, DataFrame] = {}
         if store:
             self._catch_up()
 
@@ -141,13 +142,11 @@ class Warehouse:
         if not paths:
             return self._no_rows(schema)
         rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        if table.extends:
-            return rows.unionByName(self.spark.read.schema(schema).parquet(table.extends))
-        return rows
+        return rows.unionByName(self._input(name, table.extends)) if table.extends else rows
 
     def read_source(self, name: str) -> DataFrame:
         """An input table as it was delivered, whatever has been published since."""
-        return self.spark.read.schema(schema_of(name)).parquet(self._source_path(name))
+        return self._input(name, self._source_path(name))
 
     def unseen(self, feed: DataFrame, key: str, log: str) -> DataFrame | None:
         """The feed's rows whose key the table ``log`` lacks, or None if it has them all."""
@@ -204,6 +203,12 @@ class Warehouse:
     def _source_path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"
 
+    def _input(self, name: str, path: str) -> DataFrame:
+        """An input's files are listed once, so all steps of a job see the same ones."""
+        if path not in self._inputs:
+            self._inputs.setdefault(path, self.spark.read.schema(schema_of(name)).parquet(path))
+        return self._inputs[path]
+
     def _view_name(self, name: str) -> str:
         digest = hashlib.sha256(f"{self.store}/{self._log}".encode()).hexdigest()
         return f"{name}_{digest[:12]}"

@@ -2,4 +2,5 @@
 
 Each works off what has arrived and returns its stored result, or with ``every`` keeps running.
 Started again on the same store, it goes on where it stopped. Late rows always count.
+The other input tables, such as accounts, are taken as they were when the stream was started.
 """

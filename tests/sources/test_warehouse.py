@@ -18,6 +18,13 @@ def test_readers_keep_the_version_that_they_opened(spark, world):
     assert (reader.read("numbers").count(), world.read("numbers").count()) == (3, 5)
 
 
+def test_a_file_that_arrives_during_a_job_waits_for_the_next(world):
+    house = world.add(departments=[department(1, "IT")]).open()
+    assert house.read("departments").count() == 1
+    world.add(departments=[department(2, "HR")])
+    assert (house.read("departments").count(), world.read("departments").count()) == (1, 2)
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, world):
     house = world.open()
     house.publish({"numbers": Replace(spark.range(3))})
