@@ -4,10 +4,8 @@ Except for ``explore``, each pass doubles the distance covered or shrinks the gr
 share, so the number of passes grows with the logarithm of the longest path. Every pass is pinned.
 """
 
-import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from tallyhouse.scratch import pin, pin_counting
 
 # A search merges its levels into one table when it has this many, to keep its plans short.
 MAX_SEPARATE_LEVELS = 16
-REMNANT_LINKS = 100_000
 
 
 def trace_to_top(nodes: DataFrame) -> DataFrame:
@@ -155,28 +152,22 @@ def explore(
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of a two-column table of links a ``component`` that it shares with all
-    the nodes it is connected to. Nodes linked only to themselves are left out.
+    the nodes it is connected to, and that is one of them. Nodes without a partner are left out.
 
-    Every pass merges each node into the first of its neighbourhood under a fresh hash order
-    (randomised contraction; Bögeholz, Brand and Todor, 2020). Hubs cost only a partial minimum.
-    Once the graph has shrunk to a remnant, one task finishes it in place of many tiny passes.
+    Every pass renames each node to the first of its neighbours under a fresh hash order, until no
+    link is left (randomised contraction; Bögeholz, Brand and Todor, 2020). In every other pass a
+    node does not count as its own neighbour, so that a hub takes in all its leaves at once. Hubs
+    cost only a partial minimum.
     """
-    links, merges = pin(_distinct_links(edges)), []
-    for seed in itertools.count():
-        rank_a, rank_b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
-        first = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
-        merge = pin(
-            links.withColumn("node", F.explode(F.array("a", "b")))
-            .groupBy("node")
-            .agg(F.min_by(first, F.least(rank_a, rank_b)).alias("component"))
-        )
+    links, remaining = pin_counting(_distinct_links(edges))
+    merges = []
+    while remaining:
+        merge = pin(_first_neighbours(links, seed=len(merges), with_self=len(merges) % 2 == 1))
         merges.append(merge)
         merged = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         links, remaining = pin_counting(_distinct_links(merged.select("new_a", "new_b")))
-        if remaining <= REMNANT_LINKS:
-            break
 
-    components = _remnant_components(links)
+    components = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
         components = merge.join(components.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
@@ -184,23 +175,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _remnant_components(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pd.DataFrame({"a": list(parents), "b": [root(node) for node in parents]})
-
-    return links.coalesce(1).mapInPandas(union_find, links.schema)
+def _first_neighbours(links: DataFrame, seed: int, with_self: bool) -> DataFrame:
+    a, b = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    )
+    offered = F.least(a, b) if with_self else F.when(F.col("node") == F.col("a"), b).otherwise(a)
+    return (
+        links.withColumn("node", F.explode(F.array("a", "b")))
+        .select("node", offered.alias("offered"))
+        .groupBy("node")
+        .agg(F.min_by("offered.node", "offered.rank").alias("component"))
+    )
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

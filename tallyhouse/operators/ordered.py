@@ -93,6 +93,20 @@ def last_known(name: str, order: Column) -> Column:
     return F.max_by(name, F.when(F.isnotnull(name), order)).alias(name)
 
 
+def count_cuts_passed(
+    rows: DataFrame, place: Column, cuts: Column, size: int, name: str
+) -> DataFrame:
+    """Add how many of a sorted array of ``size`` cuts lie at or before each row's place.
+
+    This is a binary search, unrolled so that it compiles. A null place passes no cut.
+    """
+    rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range(size.bit_length())):
+        reached = F.get(cuts, passed + (2**power - 1)) <= place
+        rows = rows.withColumn(name, passed + F.when(reached, 2**power).otherwise(0))
+    return rows
+
+
 def _within(rows: DataFrame, groups: Sequence[str], order: list[str], step: Earlier) -> DataFrame:
     before = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns(
@@ -138,12 +152,7 @@ def _slice(
     cuts, key_hashes = _cut_points(rows.select(place.alias("place")).sample(share, seed=0), keys)
     if not key_hashes:
         return whole, None
-
-    # A binary search for the number of cuts at or before the row, unrolled so that it compiles.
-    sliced, passed = whole, F.col("_slice")
-    for power in reversed(range(len(key_hashes).bit_length())):
-        reached = F.get(cuts, passed + (2**power - 1)) <= place
-        sliced = sliced.withColumn("_slice", passed + F.when(reached, 2**power).otherwise(0))
+    sliced = count_cuts_passed(rows, place, cuts, len(key_hashes), "_slice")
     return sliced, _hash_of([F.col(key) for key in keys]).isin(set(key_hashes))
 
 

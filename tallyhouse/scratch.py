@@ -1,27 +1,34 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.files import OwnFolder
 
+LOCAL_FOLDER_VARIABLE = "TALLYHOUSE_LOCAL_SCRATCH"
+
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It uses the folder in the environment variable
+    ``TALLYHOUSE_LOCAL_SCRATCH``, or else one inside its SQL warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/_scratch"
 
 
 @contextmanager
@@ -54,6 +61,7 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def pin_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Pin the rows and count them, or those that meet a condition."""
-    pinned = pin(rows)
-    return pinned, (pinned if where is None else pinned.where(where)).count()
+    """Pin the rows and count them, or those that meet a condition, as they are written."""
+    written = Observation()
+    counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
+    return pin(rows.observe(written, counted)), written.get["rows"]

@@ -13,6 +13,7 @@ from tests.support.world import World, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("tallyhouse-tests", "local[*]", settings)
