@@ -80,7 +80,7 @@ class BatchEncoder:
         is_cut[bounds] = True
         if self._cuts_words:
             spaces = np.flatnonzero(is_space(data[:-1]))
-            before_word = spaces[_NEVER_SPACE[data[spaces + 1]]]
+            before_word = spaces[_NEVER_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]
             is_cut[before_word] = True
             is_cut[before_word[data[before_word] != ord(" ")] + 1] = True
             before_stop = np.flatnonzero(_IS_STOP[data[1:]])
