@@ -1,5 +1,6 @@
 """Free-form Spark SQL over a warehouse, for the questions that no job answers."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,14 +23,18 @@ _TURNOVER_TODAY = f"""
 
 
 def query(house: Warehouse, text: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Run SQL in which every input and stored table goes by its own name.
+    """Run SQL in which every input, stored table and published view goes by its own name.
 
     Where the bank's tables exist, it may also call ``current_rate(from, to)``, which is null
     without a quote, and ``turnover_today(account_id)``. Spark turns both into joins.
     """
     tables = house.readable_tables()
-    for name in tables:
-        house.read(name).createOrReplaceTempView(name)
+    # Some views take work to set up, so only the names that the text mentions are prepared.
+    words = set(re.findall(r"\w+", text.lower()))
+    for name in (name for name in (*tables, *house.views) if name.lower() in words):
+        view = house.views.get(name)
+        rows = view.evaluate(house, as_of) if view else house.read(name)
+        rows.createOrReplaceTempView(name)
     if "exchange_rates" in tables:
         current_rates(house, as_of).createOrReplaceTempView("current_rates")
         house.spark.sql(_CURRENT_RATE)

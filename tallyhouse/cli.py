@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import adhoc
 from tallyhouse.catalog import jobs
 from tallyhouse.functions.dates import DEFAULT_AS_OF
+from tallyhouse.plans import standing_reports
 from tallyhouse.scratch import workspace
 from tallyhouse.session import build_session
 from tallyhouse.sources import layouts
@@ -27,8 +28,17 @@ _PARSERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    if "as_of" in options and options["as_of"] is None:
+        if options["store"]:
+            parser.error("--store needs --as-of, as a store remembers what each day has done")
+        del options["as_of"]
+    run(**options)
+
+
+def run(job: Callable[..., DataFrame], output: str | None, **options: object) -> None:
+    """Run a job, and write its rows to a new folder or else show some of them."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {job.__name__}")
@@ -43,11 +53,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**jobs(), "sql": sql, "compact": compact}.items():
-        _add_command(commands, name, job)
+    for job in (*jobs().values(), publish_reports, sql, compact):
+        add_command(commands, job)
     return parser
 
 
+def publish_reports(
+    spark: SparkSession, source: str, store: str | None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Publish all standing reports as views, and show each one's row count and control total."""
+    house = Warehouse(spark, source, store)
+    standing_reports.publish(house, as_of)
+    return standing_reports.control_totals(house)
+
+
 def sql(
     spark: SparkSession,
     source: str,
@@ -55,7 +74,7 @@ def sql(
     query: str,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Run a Spark SQL query over the input and stored tables."""
+    """Run a Spark SQL query over the input and stored tables and the published views."""
     return adhoc.query(Warehouse(spark, source, store), query, as_of)
 
 
@@ -68,16 +87,21 @@ def compact(
     return house.read(table)
 
 
-def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
+def add_command(commands, job: Callable[..., DataFrame]) -> None:
+    """Offer a function of ``(spark, source, ...)`` as a subcommand."""
     description = inspect.getdoc(job)
-    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    summary = description.splitlines()[0]
+    command = commands.add_parser(job.__name__, help=summary, description=description)
     command.set_defaults(job=job)
     command.add_argument("--source", required=True, help="folder of input tables")
-    command.add_argument("--store", help="folder of results; without it, nothing is kept")
     command.add_argument("--output", help="new folder for the returned rows; else some are shown")
-    for parameter in list(inspect.signature(job).parameters.values())[3:]:
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")
-        if parameter.annotation is bool:
+        if parameter.name == "store":
+            command.add_argument(flag, help="folder of results; without it, nothing is kept")
+        elif parameter.name == "as_of":
+            command.add_argument(flag, type=_PARSERS[datetime], help="business time, in ISO 8601")
+        elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
             command.add_argument(flag, type=_PARSERS[parameter.annotation], required=True)

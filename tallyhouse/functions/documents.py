@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = _DATE + r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
+# ISO 8601, with or without separators. Seconds and the offset's minutes may be left out.
+_INSTANT = (
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -55,7 +59,7 @@ def has_form(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         return value.cast("string").rlike(rf"\A{_DATE}\z")
     if isinstance(data_type, T.TimestampType):
-        return value.cast("string").rlike(rf"\A{_INSTANT}\z")
+        return value.cast("string").rlike(_INSTANT)
     kind = F.schema_of_variant(value)
     if isinstance(data_type, T.BooleanType):
         return kind == "BOOLEAN"
@@ -68,7 +72,11 @@ def has_form(value: Column, data_type: T.DataType) -> Column:
 
 def typed(value: Column, data_type: T.DataType) -> Column:
     """The value as that type; null if it is null, has the wrong form or is out of range."""
-    return F.when(has_form(value, data_type), value.cast("string").try_cast(data_type))
+    text = value.cast("string")
+    if isinstance(data_type, T.TimestampType):
+        spelled_out = F.regexp_replace(text, _INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+        text = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
+    return F.when(has_form(value, data_type), text.try_cast(data_type))
 
 
 def holds(document: Column | str, **pairs: str | int | bool | None) -> Column:

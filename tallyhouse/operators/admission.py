@@ -12,8 +12,10 @@ accepted if it fits in the worst case and refused if it fails in the best, and e
 narrows the bounds for the rest of the block. Decisions are final, so the next pass handles only
 what stayed open. Even a counter that holds most of the legs is never gathered in one task.
 
-The earliest open order always has exact bounds, so the passes end. They are few unless more than
-a block's worth of orders each depend on the one before, which no method can do in parallel.
+Passes go on for as long as each halves the open legs. What is left then consists of orders that
+each depend on those before, which no method can decide in parallel. They are cut by time into
+blocks that are walked one after the other, each starting from the levels that the last one left.
+So on average a leg is walked at most three times, however the orders depend on each other.
 """
 
 import logging
@@ -22,11 +24,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import files
 from tallyhouse.functions.money import TOTAL, ends_in_half_cent, posting
 from tallyhouse.operators.admission_block import decide_block
-from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import Earlier, look_back
-from tallyhouse.scratch import pin_counting
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.ordered import Earlier, count_cuts_passed, look_back
+from tallyhouse.scratch import pin, pin_counting, scratch_path
 
 BLOCK_LEGS = 200_000
 # The first pass decides most orders however they are cut, so it uses smaller blocks to fill cores.
@@ -89,13 +92,21 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     legs = legs.withColumns(
         {"accepted": F.when(~F.col("eligible"), False), "settled": F.col("opening")}
     ).drop("eligible")
-    legs, open_legs = pin_counting(legs, accepted.isNull())
-    passes = [legs]
+    legs, size = pin_counting(legs, accepted.isNull())
+    passes, open_before, open_legs = [legs], size, size
     while open_legs:
-        blocks = _in_blocks(_bound_open_legs(passes[-1]), open_legs, pass_number=len(passes))
-        decided = blocks.mapInArrow(decide_block, blocks.schema.toNullable()).drop("low", "high")
-        decided, open_legs = pin_counting(decided, accepted.isNull())
-        logger.info("Pass %d left %d legs open", len(passes), open_legs)
+        bounded = _bound_open_legs(passes[-1], open_before)
+        if len(passes) > 1 and 2 * open_legs > open_before:
+            passes.append(_walk_in_turn(bounded, open_legs))
+            break
+        blocks = math.ceil(open_legs / BLOCK_LEGS)
+        if len(passes) == 1:
+            cores = legs.sparkSession.sparkContext.defaultParallelism
+            blocks = max(blocks, min(cores, open_legs // MIN_BLOCK_LEGS))
+        logger.info("Walking %d legs in %d parallel blocks", open_legs, blocks)
+        # Blocks by payer settle the competition for a counter.
+        decided = _decide(bounded.repartitionByRange(blocks, "payer", "order_id"))
+        open_before, (decided, open_legs) = open_legs, pin_counting(decided, accepted.isNull())
         passes.append(decided)
 
     final = union_all(each.where(accepted.isNotNull()) for each in passes).select(
@@ -107,17 +118,41 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(legs: DataFrame, count: int, pass_number: int) -> DataFrame:
-    """Blocks by payer settle competition for a counter; blocks by time settle chains of funding."""
-    blocks = math.ceil(count / BLOCK_LEGS)
-    if pass_number == 1:
-        cores = legs.sparkSession.sparkContext.defaultParallelism
-        blocks = max(blocks, min(cores, count // MIN_BLOCK_LEGS))
-    layout = ["payer", "order_id"] if pass_number % 2 else ["order_id"]
-    return legs.repartitionByRange(blocks, *layout).sortWithinPartitions(*_TURN)
+def _decide(blocks: DataFrame) -> DataFrame:
+    in_turn = blocks.sortWithinPartitions(*_TURN)
+    return in_turn.mapInArrow(decide_block, blocks.schema.toNullable()).drop("low", "high")
+
 
+def _walk_in_turn(legs: DataFrame, count: int) -> DataFrame:
+    """Decide all open legs, block after block in the order of time.
 
-def _bound_open_legs(legs: DataFrame) -> DataFrame:
+    What a block has moved is handed on, for the counters that later blocks still use, as one
+    accepted leg each.
+    """
+    spark, legs = legs.sparkSession, pin(legs.drop("low", "high"))
+    blocks = math.ceil(count / BLOCK_LEGS)
+    logger.info("Walking %d legs in %d consecutive blocks", count, blocks)
+    cuts = legs.approxQuantile("order_id", [n / blocks for n in range(blocks)], 0.1 / blocks)
+    legs = count_cuts_passed(legs, F.col("order_id"), F.lit(cuts), blocks, "block")
+    last_uses = legs.groupBy("counter").agg(F.max("block").alias("last_block"))
+    legs, folder = lookup(legs, last_uses, "counter"), scratch_path(spark, "blocks")
+    legs.repartition("block").write.partitionBy("block").parquet(f"{folder}/open")
+
+    reader, carried = spark.read.schema(legs.drop("block").schema), []
+    names = files.names_matching(spark, f"{folder}/open/block=*")
+    for block in sorted(int(name.removeprefix("block=")) for name in names):
+        own = union_all([reader.parquet(f"{folder}/open/block={block}"), *carried])
+        # A block is small enough for one task, so it needs no slicing.
+        bounded = _bound_open_legs(own, size=0)
+        _decide(bounded.repartition(1)).write.parquet(f"{folder}/decided/{block}")
+        moves = union_all([reader.parquet(f"{folder}/decided/{block}"), *carried])
+        needed = moves.where(F.col("accepted") & (F.col("last_block") > block))
+        net = needed.groupBy("counter", "last_block", "accepted").agg(F.sum("delta").alias("delta"))
+        carried = [pin(net)]
+    return reader.parquet(f"{folder}/decided/*").drop("last_block")
+
+
+def _bound_open_legs(legs: DataFrame, size: int) -> DataFrame:
     """Add the newly accepted legs to each open leg's ``settled`` level, and bound what is open."""
     accepted, delta = F.col("accepted"), F.col("delta")
     sums = {
@@ -126,8 +161,9 @@ def _bound_open_legs(legs: DataFrame) -> DataFrame:
         "high": F.when(accepted.isNull() & (delta > 0), delta),
     }
     settled = F.col("settled") + F.col("newly")
+    possible = legs.where(~accepted.eqNullSafe(False))
     return (
-        look_back(legs.where(~accepted.eqNullSafe(False)), ["counter"], _TURN, Earlier(sums))
+        look_back(possible, ["counter"], _TURN, Earlier(sums), size=size)
         .where(accepted.isNull())
         .withColumns(
             {"settled": settled, "low": settled + F.col("low"), "high": settled + F.col("high")}

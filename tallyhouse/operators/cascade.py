@@ -83,9 +83,12 @@ def _descend(table: Deletable, keys: DataFrame) -> Iterator[tuple[Deletable, Dat
 
 def _blockers(restrict: Restrict, keys: DataFrame) -> DataFrame:
     """Count rows against their targets, once even if several columns lead to the same one."""
-    links = restrict.rows.groupBy(*restrict.columns).agg(F.count("*").alias("blocking_rows"))
+    # With the keys' true size known, few targets become a filter on the scan and nothing is moved.
+    links, keys = restrict.rows.select(*restrict.columns), pin(keys)
     targets = [f"_target_of_{column}" for column in restrict.columns]
     for column, target in zip(restrict.columns, targets):
-        links = lookup(links, keys.withColumnsRenamed({"_key": column, "_target": target}), column)
+        renamed = keys.withColumnsRenamed({"_key": column, "_target": target})
+        links = links.join(renamed, column, "left")
     target = F.explode(F.array_distinct(F.array(*targets))).alias("_target")
-    return links.select(target, "blocking_rows").where("_target IS NOT NULL")
+    blocking = links.where(F.coalesce(*targets).isNotNull())
+    return blocking.select(target, F.lit(1).alias("blocking_rows")).where("_target IS NOT NULL")

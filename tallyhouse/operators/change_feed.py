@@ -17,8 +17,6 @@ from pyspark.sql.types import StringType, StructType
 from tallyhouse.functions import documents
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.mutations import Mutation, update_from
-from tallyhouse.operators.ordered import Earlier, last_known, look_back
-from tallyhouse.scratch import pin
 
 MALFORMED, WRONG_TYPE, OUT_OF_RANGE = "malformed", "wrong_type", "out_of_range"
 
@@ -72,25 +70,25 @@ def with_target(changes: DataFrame, records: DataFrame, key: str) -> DataFrame:
     return changes.join(records, target == F.col(key).cast("string"), "left")
 
 
-def last_named(updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Reduce updates to one row per record: each column's last cell and the count of updates."""
-    cells = [last_known(name, F.col("change_id")) for name in columns]
-    return updates.groupBy(key).agg(*cells, F.count("*").alias("updates"))
-
-
 def last_accepted(
     judged: DataFrame, earlier: DataFrame | None, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """``last_named`` of the updates that have no ``reason`` against them.
+    """Reduce the updates without a ``reason`` against them to each column's last cell per record.
 
-    The same records' updates from ``earlier`` runs are weighed again, so that an old update that
-    is delivered late cannot undo a newer one.
+    The same records' updates from ``earlier`` runs are weighed again, and counted in ``updates``.
+    A column that one of those set last gets no cell, so an old update that is delivered late
+    cannot undo a newer one.
     """
-    accepted = judged.where("reason IS NULL")
+    accepted = judged.where("reason IS NULL").withColumn("_is_new", F.lit(True))
     if earlier is not None:
         touched = lookup(earlier, accepted.select(key).distinct(), key, "left_semi")
-        accepted = accepted.unionByName(touched.where("reason IS NULL"))
-    return last_named(accepted, key, columns)
+        accepted = union_all([accepted, touched.where("reason IS NULL")])
+
+    def last_if_new(name: str) -> Column:
+        turn = F.when(F.isnotnull(name), F.col("change_id"))
+        return F.max_by(F.when(F.col("_is_new"), F.col(name)), turn).alias(name)
+
+    return accepted.groupBy(key).agg(*map(last_if_new, columns), F.count("*").alias("updates"))
 
 
 def patch(table: DataFrame, cells: DataFrame, key: str, columns: Sequence[str]) -> Mutation:
@@ -141,59 +139,3 @@ class View:
                 F.when(outcome == "written", F.struct(*self.columns)).alias("result"),
             )
         )
-
-
-def replay(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Apply decoded inserts, updates and deletes as if one at a time.
-
-    An insert applies to an absent record and must hold a cell for every column; an update or
-    delete applies to a present one. Returns each change, without its cells, with the ``reason``
-    why it was skipped or else with the records ``old`` and ``new``.
-
-    No record's history is walked in one task. A record is present after any insert and absent
-    after any delete, applied or not, and a column holds the last value applied to it; both are
-    running figures.
-    """
-    action, columns = F.col("action"), [name for name in table.columns if name != key]
-    unusable = F.coalesce("flaw", F.when(F.isnull("record_id"), "no_record_id"))
-    usable = changes.where(unusable.isNull())
-    origins = table.select(
-        F.col(key).alias("record_id"),
-        F.lit("INSERT").alias("action"),
-        *[cell(F.col(name)).alias(name) for name in columns],
-    ).join(usable.select("record_id").distinct(), "record_id", "left_semi")
-    history = union_all([usable, pin(origins)])
-
-    leaves_present = F.when(action != "UPDATE", action == "INSERT")
-    applies = (action == "INSERT") != F.col("_present").eqNullSafe(True)
-    steps = (
-        Earlier(latest={"_present": leaves_present}),
-        Earlier(latest={f"_{name}": F.when(applies, F.col(name)) for name in columns}),
-    )
-    identity = F.col("record_id").alias(key)
-    old = F.struct(identity, *[F.col(f"_{name}.value").alias(name) for name in columns])
-    new = F.struct(identity, *[F.coalesce(name, f"_{name}").value.alias(name) for name in columns])
-    clash = F.when(action == "INSERT", "record_exists").otherwise("record_not_found")
-    kept = [name for name in changes.columns if name not in (*columns, "flaw")]
-    tried = look_back(history, ["record_id"], ["change_id"], *steps).select(
-        *kept,
-        F.when(~applies, clash).alias("reason"),
-        F.when(applies & (action != "INSERT"), old).alias("old"),
-        F.when(applies & (action != "DELETE"), new).alias("new"),
-    )
-    untried = changes.select(*kept, unusable.alias("reason")).where("reason IS NOT NULL")
-    return union_all([tried.where("change_id IS NOT NULL"), untried])
-
-
-def net_effect(table: DataFrame, replayed: DataFrame, key: str) -> Mutation:
-    """What a replay does to the table, from each record's first image to its last."""
-    applied = replayed.where("reason IS NULL").withColumnRenamed("record_id", key)
-    action = F.when(F.isnull("new"), "DELETE").when(F.isnull("old"), "INSERT").otherwise("UPDATE")
-    changes = (
-        applied.groupBy(key)
-        .agg(F.min_by("old", "change_id").alias("old"), F.max_by("new", "change_id").alias("new"))
-        .select(action.alias("action"), "old", "new")
-    )
-    untouched = table.join(applied.select(key).distinct(), key, "left_anti")
-    rewritten = changes.where("new IS NOT NULL").select("new.*")
-    return Mutation(untouched.unionByName(rewritten), changes.dropna("all", subset=["old", "new"]))

@@ -37,6 +37,14 @@ def lookup(
     return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """An inner join on every column name that the two sides share, of which there must be one."""
+    shared = [name for name in left.columns if name in right.columns]
+    if not shared:
+        raise ValueError("The tables share no column name")
+    return left.join(right, shared)
+
+
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     return parents.join(children.select(key).distinct(), key, "left_anti")
 

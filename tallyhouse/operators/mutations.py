@@ -125,11 +125,15 @@ def add_column(table: DataFrame, name: str, data_type: str, default: object = No
     return table.withColumn(name, F.lit(default).cast(data_type))
 
 
-def narrow_if_possible(rows: DataFrame, column: str, data_type: DataType) -> DataFrame:
-    """Return a recomputed column to its stored type, unless a value has outgrown that type."""
-    narrowed = F.col(column).try_cast(data_type)
-    fits = rows.where(F.isnotnull(column) & narrowed.isNull()).isEmpty()
-    return rows.withColumn(column, narrowed) if fits else rows
+def inserted(rows: DataFrame) -> DataFrame:
+    """Complete records as the changes that add them."""
+    return _changes(rows, "INSERT", rows.schema)
+
+
+def as_changes(images: DataFrame) -> DataFrame:
+    """Name the ``action`` that leads from each ``old`` record to the ``new``; one may be null."""
+    action = F.when(F.isnull("new"), "DELETE").when(F.isnull("old"), "INSERT").otherwise("UPDATE")
+    return images.select(action.alias("action"), "old", "new").dropna("all", subset=["old", "new"])
 
 
 def _update(

@@ -30,26 +30,33 @@ SAMPLES_PER_SLICE = 10
 class Earlier:
     """Columns to add, each from the rows of the same key that come strictly before a row.
 
-    ``sums`` become totals, 0 for the first row. ``latest`` become the last value that was not null.
+    ``sums`` become totals, 0 for the first row. ``latest`` become the last value that was not null,
+    and ``highest`` the greatest.
     """
 
     sums: Mapping[str, Column] = field(default_factory=dict)
     latest: Mapping[str, Column] = field(default_factory=dict)
+    highest: Mapping[str, Column] = field(default_factory=dict)
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *steps: Earlier
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *steps: Earlier,
+    size: int | None = None,
 ) -> DataFrame:
     """Add running figures. A step may use the columns that the steps before it have added.
 
     The order must leave no ties within a key. Null keys form a group of their own, and without
-    keys all rows are one sequence.
+    keys all rows are one sequence. Giving the rows' ``size``, even roughly, saves counting them.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     turn = {f"_turn_{i}": part for i, part in enumerate(parts)}
-    rows, is_sliced = _slice(rows.withColumns(turn), keys, list(turn))
+    size = rows.count() if size is None else size
+    rows, is_sliced = _slice(rows.withColumns(turn), keys, list(turn), size)
     for step in steps:
-        inputs = rows.withColumns({**step.sums, **step.latest})
+        inputs = rows.withColumns({**step.sums, **step.latest, **step.highest})
         rows = _within(inputs, [*keys, "_slice"], list(turn), step)
         if is_sliced is not None:
             rows = _carry_across_cuts(rows, inputs.where(is_sliced), keys, list(turn), step)
@@ -112,6 +119,7 @@ def _within(rows: DataFrame, groups: Sequence[str], order: list[str], step: Earl
     return rows.withColumns(
         {name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in step.sums}
         | {name: F.last(name, ignorenulls=True).over(before) for name in step.latest}
+        | {name: F.max(name).over(before) for name in step.highest}
     )
 
 
@@ -121,11 +129,12 @@ def _carry_across_cuts(
     totals = sliced.groupBy(*keys, "_slice").agg(
         *[F.sum(name).alias(name) for name in step.sums],
         *[last_known(name, F.struct(turn)) for name in step.latest],
+        *[F.max(name).alias(name) for name in step.highest],
     )
     part = F.struct(*keys, "_slice")
     # With one row per slice of a sliced key, MAX_SLICES bounds this window and its broadcast.
     carried = _within(totals, keys, ["_slice"], step).select(
-        part.alias("_part"), F.struct(*step.sums, *step.latest).alias("_carried")
+        part.alias("_part"), F.struct(*step.sums, *step.latest, *step.highest).alias("_carried")
     )
     before = F.col("_carried")
     return (
@@ -133,17 +142,17 @@ def _carry_across_cuts(
         .withColumns(
             {name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in step.sums}
             | {name: F.coalesce(name, before[name]) for name in step.latest}
+            | {name: F.greatest(name, before[name]) for name in step.highest}
         )
         .drop("_part", "_carried")
     )
 
 
 def _slice(
-    rows: DataFrame, keys: Sequence[str], turn: list[str]
+    rows: DataFrame, keys: Sequence[str], turn: list[str], size: int
 ) -> tuple[DataFrame, Column | None]:
     """Add ``_slice``, and give the condition for a key having several, or None if none has."""
     whole = rows.withColumn("_slice", F.lit(0))
-    size = rows.count()
     if keys and size <= SLICE_ROWS:
         return whole, None
     place = F.struct(*keys, *turn)

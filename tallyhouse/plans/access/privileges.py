@@ -18,7 +18,7 @@ def effective_privileges(spark: SparkSession, source: str, store: str | None = N
     grant; a higher one shows that revoking the privilege from that principal would not remove it.
     """
     log = Warehouse(spark, source, store).read("grant_log")
-    memberships = _in_force(log.where("role_name IS NOT NULL"), "grantee", "role_name")
+    memberships = pin(_in_force(log.where("role_name IS NOT NULL"), "grantee", "role_name"))
 
     held, privilege = ("object_name", "privilege"), F.col("privilege")
     singles = F.when(privilege == "ALL", F.lit(ALL_PRIVILEGES)).otherwise(F.array(privilege))
@@ -29,13 +29,21 @@ def effective_privileges(spark: SparkSession, source: str, store: str | None = N
     grants = pin(_in_force(statements, "grantee", *held))
 
     own = grants.select(F.col("grantee").alias("principal"), *held, F.lit(0).alias("hops"))
-    inherited = (
-        shortest_paths(memberships.toDF("source", "target"))
-        .toDF("principal", "grantee", "hops")
-        .join(grants, "grantee")
-        .select(own.columns)
-    )
-    return own.union(inherited).groupBy("principal", *held).agg(F.min("hops").alias("hops"))
+
+    def inheriting(paths: DataFrame, holdings: DataFrame) -> DataFrame:
+        """Own privileges, and the holdings of every role that a path leads to."""
+        inherited = (
+            paths.toDF("member", "principal", "steps")
+            .join(holdings, "principal")
+            .select("member", *held, F.col("hops") + F.col("steps"))
+        )
+        return own.union(inherited).groupBy("principal", *held).agg(F.min("hops").alias("hops"))
+
+    # Paths are followed among the few roles only. The many users then join their own roles once.
+    roles = memberships.select(F.col("role_name").alias("grantee")).distinct()
+    among_roles = memberships.join(roles, "grantee", "left_semi").toDF("source", "target")
+    of_roles = pin(inheriting(shortest_paths(among_roles), own))
+    return inheriting(memberships.withColumn("steps", F.lit(1)), of_roles)
 
 
 def _in_force(statements: DataFrame, *subject: str) -> DataFrame:

@@ -10,17 +10,16 @@ from tallyhouse.functions.dates import DEFAULT_AS_OF, instant, microseconds
 from tallyhouse.functions.ids import derived_uuid, draw
 from tallyhouse.functions.money import MONEY, to_cents
 from tallyhouse.operators.cascade import Deletable, Restrict, delete_with_dependants
-from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.mutations import complete
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.plans.bank.audit import audit_changes
+from tallyhouse.plans.bank.audit import AuditedWrites
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
-from tallyhouse.plans.bank.tables import HOME_CURRENCY
+from tallyhouse.plans.bank.tables import BANK_TABLES, HOME_CURRENCY
 from tallyhouse.plans.feeds import requested
-from tallyhouse.scratch import pin, pin_counting, workspace
-from tallyhouse.sources.layouts import rewrite
+from tallyhouse.scratch import pin, pin_counting
 from tallyhouse.sources.schemas import key_of, schema_of
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 
 # The currencies that new accounts take in turn.
 OPENING_CURRENCIES = ["KZT", "EUR", "RUB", "USD"]
@@ -43,10 +42,10 @@ def open_customer_accounts(
     def open_for(customers: DataFrame) -> dict[str, Write]:
         served = house.read(log).count() if house.stores(log) else 0
         opened = pin(_starter_accounts(customers, first_ordinal=served + 1))
-        accounts = house.read("bank_accounts")
-        absent = opened.join(accounts, "account_number", "left_anti")
-        added = complete(absent, accounts.schema, {"opened_at": instant(as_of)})
-        return {"bank_accounts": Append(added), log: Append(opened)}
+        absent = opened.join(house.read("bank_accounts"), "account_number", "left_anti")
+        audited = AuditedWrites(house, "open_customer_accounts", as_of)
+        audited.insert("bank_accounts", absent, opened_at=instant(as_of))
+        return audited.writes() | {log: Append(opened)}
 
     house.consume(house.read("bank_customers").select("customer_id"), "customer_id", log, open_for)
     return house.read(log)
@@ -102,11 +101,20 @@ def delete_customers_cascade(
     their accounts stay, because history must remain explainable.
     """
     house = Warehouse(spark, source, store)
-    with workspace(spark):
-        house.publish(apply_deletes(house, "bank_customers", as_of))
+    log = "bank_customers_deletions"
+
+    def erase(deletes: DataFrame) -> dict[str, Write]:
+        verdicts, deletions = delete_with_dependants(_deletable(house, "bank_customers"), deletes)
+        audited = AuditedWrites(house, "delete_customers_cascade", as_of)
+        for table, deletion in deletions.items():
+            audited.change(table, deletion.changes)
+        return audited.writes() | {log: Append(deletes.join(verdicts, "customer_id"))}
+
+    deletes = requested(house, "bank_customers", "DELETE").select("change_id", "record_id")
+    house.consume(deletes.toDF("change_id", "customer_id").dropna(), "change_id", log, erase)
     latest = F.max_by(F.struct("outcome", "cascaded_rows", "blocking_rows"), "change_id")
     return (
-        house.read("bank_customers_deletions")
+        house.read(log)
         .groupBy("customer_id")
         .agg(latest.alias("latest"))
         .select("customer_id", "latest.*")
@@ -114,33 +122,15 @@ def delete_customers_cascade(
     )
 
 
-def apply_deletes(house: Warehouse, table: str, as_of: datetime) -> dict[str, Write]:
-    """The writes that carry out, audit and record the feed's new deletes from one bank table."""
-    key, log = key_of(table), f"{table}_deletions"
-    deletes = requested(house, table, "DELETE").select("change_id", F.col("record_id").alias(key))
-    fresh = house.unseen(deletes.dropna(), "change_id", log)
-    if fresh is None:
-        return {}
-    verdicts, deletions = delete_with_dependants(_deletable(house, table), fresh)
-    audit = union_all(
-        audit_changes(deletion.changes, name, f"deletion {house.position}", as_of)
-        for name, deletion in deletions.items()
-    )
-    return {
-        **{name: rewrite(house, name, deletion) for name, deletion in deletions.items()},
-        "audit_log": Append(audit),
-        log: Append(fresh.join(verdicts, key)),
-    }
-
-
 def _deletable(house: Warehouse, table: str, parent: str | None = None) -> Deletable:
-    """Accounts go with their customer, and ledger rows keep their accounts."""
+    """A bank table with all that its rows take along, and all that keeps them."""
     dependants = []
-    if table == "bank_customers":
-        dependants.append(_deletable(house, "bank_accounts", parent="customer_id"))
-    elif table == "bank_accounts":
-        ledger = house.read("bank_transactions")
-        dependants.append(Restrict(ledger, ["from_account_id", "to_account_id"]))
+    for child, rules in BANK_TABLES.items():
+        columns = [name for name, target in rules.parents.items() if target == table]
+        owning = [name for name in columns if name in rules.cascading]
+        dependants += [_deletable(house, child, name) for name in owning]
+        if keeping := [name for name in columns if name not in rules.cascading]:
+            dependants.append(Restrict(house.read(child), keeping))
     return Deletable(table, house.read(table), key_of(table), dependants, parent)
 
 

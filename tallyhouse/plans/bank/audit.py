@@ -1,6 +1,10 @@
-"""Rows of the bank's audit log, and searches of logged values."""
+"""The bank's audit log: writing it along with the tables, replaying it, and searching values.
 
-from collections.abc import Mapping
+Every entry names its ``job``. Entries follow each other by ``publication``, then by ``change_id``
+with nulls last.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +15,15 @@ from tallyhouse.functions.dates import instant
 from tallyhouse.functions.documents import holds, to_document, with_object
 from tallyhouse.functions.ids import derived_uuid
 from tallyhouse.functions.text import labels_that_hold
-from tallyhouse.operators.mutations import complete
-from tallyhouse.sources.schemas import key_of
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.mutations import complete, inserted
+from tallyhouse.scratch import pin_counting
+from tallyhouse.sources.layouts import rewrite
+from tallyhouse.sources.schemas import key_of, stored_schema_of
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 
+AUDIT_LOG = "audit_log"
 AUDIT_COLUMNS = """
     log_id string, change_id bigint, table_name string, record_id string, action string,
     old_values string, new_values string, changed_columns string, changed_by string,
@@ -38,11 +47,8 @@ def stamped(entries: DataFrame, as_of: datetime) -> DataFrame:
     return entries.withColumns({"changed_by": F.current_user(), "changed_at": instant(as_of)})
 
 
-def audit_changes(changes: DataFrame, table: str, event: str, as_of: datetime) -> DataFrame:
-    """Log a mutation's changes with the whole record before and after.
-
-    ``event`` must differ from that of any other change to the same records.
-    """
+def change_entries(house: Warehouse, job: str, table: str, changes: DataFrame) -> DataFrame:
+    """Audit rows with the whole record before and after, for at most one change per record."""
     key = key_of(table)
     entries = changes.select(
         F.lit(table).alias("table_name"),
@@ -51,7 +57,67 @@ def audit_changes(changes: DataFrame, table: str, event: str, as_of: datetime) -
         to_document("old").alias("old_values"),
         to_document("new").alias("new_values"),
     )
-    return audit_rows(stamped(entries, as_of), f"{event} {table}", "record_id")
+    return audit_rows(entries, f"{job} {house.position} {table}", "record_id")
+
+
+def log_entries(
+    house: Warehouse, job: str, *entries: DataFrame, withdrawn: DataFrame | None = None
+) -> dict[str, Write]:
+    """The write that adds a job's audit rows to the log."""
+    publication = F.lit(house.write_count(AUDIT_LOG) + 1).cast("bigint")
+    rows = union_all(entries).withColumns({"job": F.lit(job), "publication": publication})
+    return {AUDIT_LOG: Append(rows, withdrawn=withdrawn)}
+
+
+class AuditedWrites:
+    """Gathers one job's writes to the bank tables, so that none is published without its entry."""
+
+    def __init__(self, house: Warehouse, job: str, as_of: datetime):
+        self.house, self.job, self.as_of = house, job, as_of
+        self._tables: dict[str, Write] = {}
+        self._entries: list[DataFrame] = []
+
+    def insert(self, table: str, rows: DataFrame, **defaults: object) -> "AuditedWrites":
+        """Add rows, ignoring any of their columns that the table lacks."""
+        records = complete(rows, stored_schema_of(table), defaults)
+        self._tables[table] = Append(records)
+        return self._log_changes(table, inserted(records))
+
+    def change(
+        self, table: str, changes: DataFrame, store: Callable[..., Write] = rewrite
+    ) -> "AuditedWrites":
+        """Apply ``old`` and ``new`` images, one pair per record. Without any, write nothing."""
+        changes, count = pin_counting(changes)
+        if count:
+            self._tables[table] = store(self.house, table, changes)
+        return self._log_changes(table, changes)
+
+    def note(self, entries: DataFrame) -> "AuditedWrites":
+        """Log further audit rows, such as refusals."""
+        self._entries.append(entries)
+        return self
+
+    def writes(self) -> dict[str, Write]:
+        return self._tables | log_entries(self.house, self.job, *self._entries)
+
+    def _log_changes(self, table: str, changes: DataFrame) -> "AuditedWrites":
+        entries = change_entries(self.house, self.job, table, changes)
+        return self.note(stamped(entries, self.as_of))
+
+
+def rebuilt_from_log(house: Warehouse, table: str) -> DataFrame:
+    """A bank table as its input and the log alone say it must be, for auditors to compare."""
+    key, schema = key_of(table), stored_schema_of(table)
+    turn = F.struct("publication", F.isnull("change_id"), "change_id")
+    last_images = (
+        house.read(AUDIT_LOG)
+        .where((F.col("table_name") == table) & (F.col("action") != "ERROR"))
+        .groupBy(F.col("record_id").alias(key))
+        .agg(F.max_by("new_values", turn).alias("image"))
+    )
+    written = last_images.dropna().select(F.from_json("image", schema).alias("record"))
+    untouched = house.read_source(table).join(last_images, key, "left_anti")
+    return untouched.union(written.select("record.*"))
 
 
 def search_change_values(

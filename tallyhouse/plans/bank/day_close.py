@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, daily_run
-from tallyhouse.operators.joins import flag_matches, union_all
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.keys import KeyedTable, enforce_keys
 from tallyhouse.plans.bank import fraud, payroll, reports, row_writes, transfers
-from tallyhouse.plans.bank.accounts import apply_deletes
 from tallyhouse.plans.bank.tables import BANK_TABLES
-from tallyhouse.scratch import pin, workspace
+from tallyhouse.scratch import workspace
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.warehouse import Replace, Warehouse, Write
-
-# Deleting from these depends on what else exists, so it waits for the day's other writes.
-_DELETED_LAST = ("bank_accounts", "bank_customers")
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Replace, View, Write
 
 
 def close_banking_day(
@@ -44,61 +42,52 @@ def close_banking_day(
 
 def _steps(house: Warehouse, as_of: datetime) -> list[Callable[[], dict[str, Write]]]:
     return [
-        partial(_checked_writes, house),
-        *[partial(apply_deletes, house, table, as_of) for table in _DELETED_LAST],
+        partial(checked_writes, house),
         partial(transfers.settlement, house, house.read("transfer_requests"), as_of),
         partial(payroll.payout, house, house.read("payroll_batches"), as_of),
         partial(_reports, house, as_of),
     ]
 
 
-def _checked_writes(house: Warehouse) -> dict[str, Write]:
-    """Apply the feed's writes under the tables' rules. A parent may arrive on the same day."""
+def checked_writes(house: Warehouse) -> dict[str, Write]:
+    """Apply the feed's new writes by ascending id, each under all of the tables' rules at its turn.
+
+    Earlier days are closed, so a write that missed its own takes its turn among this day's.
+    """
     changes = row_writes.unapplied_changes(house)
     if changes is None:
         return {}
-    deferred = (F.col("action") == "DELETE") & F.col("table_name").isin(*_DELETED_LAST)
-    decode = partial(row_writes.decode_writes, changes.where(~deferred))
-    parent_keys, checked = {}, {}
-    for table, decoded in side_by_side(house.spark, decode, BANK_TABLES).items():
-        claims = _without_restated_keys(house, decoded, table)
-        verdicts = row_writes.check_writes(house, claims, table, parent_keys)
-        broken = verdicts.select("change_id", F.coalesce("flaw", "rule").alias("flaw"))
-        checked[table] = pin(decoded.drop("flaw").join(broken, "change_id"))
-        inserted = checked[table].where("action = 'INSERT' AND flaw IS NULL").select("record_id")
-        parent_keys[table] = house.read(table).select(key_of(table)).union(inserted)
-    return row_writes.apply_writes(house, checked.get)
-
-
-def _without_restated_keys(house: Warehouse, decoded: DataFrame, table: str) -> DataFrame:
-    """An update that repeats its record's own unique value does not compete for it."""
-    for name in BANK_TABLES[table].unique:
-        held = house.read(table).select(key_of(table), name).toDF("record_id", "claim")
-        claim = F.when(F.col("action") == "UPDATE", F.col(f"{name}.value"))
-        compared = flag_matches(decoded.withColumn("claim", claim), held, held.columns, "restated")
-        decoded = compared.withColumn(name, F.when(~F.col("restated"), F.col(name))).select(
-            decoded.columns
-        )
-    return decoded
+
+    def keyed(table: str) -> KeyedTable:
+        rules = BANK_TABLES[table]
+        checked = row_writes.with_broken_checks(row_writes.decode_writes(changes, table), table)
+        keys = key_of(table), rules.unique, rules.parents, rules.cascading
+        return KeyedTable(house.read(table), checked, *keys)
+
+    judged = enforce_keys(side_by_side(house.spark, keyed, BANK_TABLES))
+    return row_writes.apply_writes(house, "close_banking_day", judged.get, revising=False)
 
 
 def _reports(house: Warehouse, as_of: datetime) -> dict[str, Write]:
+    """The reports as they stand at the close, and under their usual names as live views."""
     # A rate that the day's writes have ended must not hold back the books.
-    balances = reports.ranked_balances(house, as_of, require_rates=False)
+    balances = View.of(reports.ranked_balances, as_of=as_of, require_rates=False)
+    views = {
+        "customer_balance_summary": balances,
+        "daily_transaction_report": View.of(reports.daily_volumes),
+        "suspicious_activity": View.of(fraud.fraud_flags),
+    }
     return {
-        "customer_balance_summary": Replace(balances),
-        "daily_transaction_report": Replace(reports.daily_volumes(house)),
+        **views,
+        **{f"closing_{name}": Replace(view.evaluate(house)) for name, view in views.items()},
         "salary_summary": Replace(reports.monthly_salaries(house)),
-        "suspicious_activity": Replace(fraud.fraud_flags(house)),
         "day_close_summary": Replace(_summary(house)),
     }
 
 
 def _summary(house: Warehouse) -> DataFrame:
-    deletions = union_all(house.read(f"{table}_deletions") for table in _DELETED_LAST)
     outcomes = {
         "writes": house.read("row_change_outcomes").select(F.coalesce("reason", F.lit("applied"))),
-        "deletes": deletions.select("outcome"),
         "transfers": house.read("transfer_outcomes").select("code"),
         "payroll": house.read("payroll_results").select("code"),
         "audit": house.read("audit_log").select("action"),

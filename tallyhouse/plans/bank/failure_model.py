@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, business_day, start_of
 from tallyhouse.scratch import pin
-from tallyhouse.sources.warehouse import Replace, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Replace
 
 AMOUNT_BANDS_PER_DECADE = 3
-# The model has weights for at most this many traits, the most widespread ones.
-MAX_TRAITS = 1_000
 
 _TRAITS = ("type", "currency", "amount_band", "hour", "source", "destination")
 _BASE = "any"
@@ -53,7 +52,8 @@ def train(house: Warehouse, transactions: DataFrame) -> DataFrame:
     # One notional case of each outcome keeps the fit defined when the history lacks one.
     prior = house.spark.range(2, numPartitions=1).select(F.lit(["notional"]), "id", F.lit(1))
     cases = pin(cases.union(prior))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    n_traits = cases.select(F.explode("traits")).distinct().count()
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=n_traits)
     encoder = encoder.fit(cases)
     solver = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
     fit = solver.fit(encoder.transform(cases))

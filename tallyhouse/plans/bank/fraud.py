@@ -51,7 +51,7 @@ def rapid_followers(ledger: DataFrame, gap: timedelta = RAPID_GAP) -> DataFrame:
 
 def suspicious_activity(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Publish the fraud team's worklist: everything that any of the three fixed rules flags."""
-    return publish_view(fraud_flags(Warehouse(spark, source, store)), "suspicious_activity")
+    return publish_view(Warehouse(spark, source, store), "suspicious_activity", fraud_flags)
 
 
 def fraud_flags(house: Warehouse) -> DataFrame:

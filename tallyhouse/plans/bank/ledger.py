@@ -16,7 +16,10 @@ def completed(house: Warehouse) -> DataFrame:
 
 
 def completed_today(house: Warehouse, as_of: datetime) -> DataFrame:
-    return completed(house).where(on_day("created_at", business_day(as_of)))
+    """Of a ledger that is stored by day, this opens only that day's folders."""
+    today, by_day = business_day(as_of), house.day_column("bank_transactions") == "created_at"
+    ledger = house.read("bank_transactions", {str(today)} if by_day else None)
+    return ledger.where("status = 'completed'").where(on_day("created_at", today))
 
 
 def with_owner(rows: DataFrame, house: Warehouse, account: str = "from_account_id") -> DataFrame:

@@ -1,70 +1,93 @@
 """Loading new customers, accounts and ledger rows from the feed under the tables' rules."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import DEFAULT_AS_OF
 from tallyhouse.operators.change_feed import OUT_OF_RANGE, WRONG_TYPE
-from tallyhouse.operators.joins import flag_matches
-from tallyhouse.plans.bank.row_writes import check_writes, decode_writes
+from tallyhouse.operators.constraints import FOREIGN_KEY, UNIQUE
+from tallyhouse.operators.joins import flag_matches, lookup, union_all
+from tallyhouse.operators.mutations import as_changes
+from tallyhouse.plans.bank.audit import AuditedWrites
+from tallyhouse.plans.bank.row_writes import check_inserts, decode_writes
 from tallyhouse.plans.feeds import RAW_CHANGE, requested
 from tallyhouse.scratch import pin
-from tallyhouse.sources.schemas import schema_of
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 
 CUSTOMER_FIELDS = ("iin", "full_name", "phone", "email", "status", "daily_limit_kzt")
 ACCOUNT_FIELDS = ("customer_id", "account_number", "currency", "balance", "is_active")
 
+_LEDGER, _LEDGER_LOADS = "bank_transactions", "bank_transactions_loads"
+_VERDICT = (*RAW_CHANGE, "sqlstate", "rule")
 
-def load_customers(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+
+def load_customers(
+    spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Admit the feed's new customers, setting aside those that the table's rules forbid.
 
     Returns a verdict per insert: the SQLSTATE of its first failure, or the values it was stored
     with.
     """
-    house = Warehouse(spark, source, store)
-    return _load_rows(house, "bank_customers", CUSTOMER_FIELDS, ("status", "daily_limit_kzt"))
+    audited = AuditedWrites(Warehouse(spark, source, store), "load_customers", as_of)
+    return _load_rows(audited, "bank_customers", CUSTOMER_FIELDS, ("status", "daily_limit_kzt"))
 
 
-def load_accounts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def load_accounts(
+    spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Admit the feed's new accounts, setting aside those that the table's rules forbid.
 
     An account needs a known owner, an unused number and a supported currency. Returns a verdict per
     insert: the SQLSTATE of its first failure, or the values it was stored with.
     """
-    house = Warehouse(spark, source, store)
-    return _load_rows(house, "bank_accounts", ACCOUNT_FIELDS, ("balance", "is_active"))
+    audited = AuditedWrites(Warehouse(spark, source, store), "load_accounts", as_of)
+    return _load_rows(audited, "bank_accounts", ACCOUNT_FIELDS, ("balance", "is_active"))
 
 
 def load_transactions_atomic(
-    spark: SparkSession, source: str, store: str | None = None
+    spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Add the feed's ledger rows statement by statement, so that no entry is half booked.
 
-    One bad row sends its whole statement to quarantine. Returns a verdict per statement.
+    One bad row sends its whole statement to quarantine, also the rows that an earlier run has
+    booked. Returns a verdict per statement.
     """
     house = Warehouse(spark, source, store)
-    table, log = "bank_transactions", "bank_transactions_loads"
 
     def load(inserts: DataFrame) -> dict[str, Write]:
+        ledger, earlier = house.read(_LEDGER), _related_verdicts(house, inserts)
+        booked = None if earlier is None else _ledger_keys(earlier.where("booked"))
         # The ledger reports a number that is too large like any other unreadable value.
-        decoded = decode_writes(inserts, table).replace(OUT_OF_RANGE, WRONG_TYPE, "flaw")
-        judged = pin(check_writes(house, decoded, table, refused_rows_claim=True))
-        verdicts = judged.select("change_id", "statement_id", "sqlstate")
-        # A row that arrives after its statement was refused is refused with it.
-        known = verdicts.unionByName(house.read(log)) if house.stores(log) else verdicts
-        rows = flag_matches(judged, known.where("sqlstate IS NOT NULL"), "statement_id", "refused")
-        return {
-            table: Append(rows.where("NOT refused").select(schema_of(table).names)),
-            f"{table}_quarantine": Append(_quarantined(rows.where("refused"))),
-            log: Append(verdicts),
+        decoded = decode_writes(inserts, _LEDGER).replace(OUT_OF_RANGE, WRONG_TYPE, "flaw")
+        given = ledger if booked is None else ledger.join(booked, "transaction_id", "left_anti")
+        judged = pin(check_inserts(house, decoded, _LEDGER, given, refused_rows_claim=True))
+        rows = judged if earlier is None else pin(_first_claims_win(union_all([judged, earlier])))
+        rows = flag_matches(rows, rows.where("sqlstate IS NOT NULL"), "statement_id", "refused")
+
+        audited = AuditedWrites(house, "load_transactions_atomic", as_of)
+        added = rows.where("NOT refused AND transaction_id IS NOT NULL").select(ledger.columns)
+        if earlier is None or (recalled := rows.where("refused AND booked")).isEmpty():
+            audited.insert(_LEDGER, added)
+        else:
+            removed = ledger.join(_ledger_keys(recalled), "transaction_id", "left_semi")
+            audited.change(_LEDGER, _exchange(removed, added))
+        revised = None if earlier is None else earlier.select("change_id")
+        quarantined = rows.where("refused").select(*_VERDICT)
+        verdicts = rows.select(*_VERDICT, (~F.col("refused")).alias("booked"))
+        return audited.writes() | {
+            f"{_LEDGER}_quarantine": Append(quarantined, withdrawn=revised),
+            _LEDGER_LOADS: Append(verdicts, withdrawn=revised),
         }
 
-    house.consume(requested(house, table, "INSERT"), "change_id", log, load)
+    house.consume(requested(house, _LEDGER, "INSERT"), "change_id", _LEDGER_LOADS, load)
     failing_change = F.when(F.isnotnull("sqlstate"), F.col("change_id"))
     return (
-        house.read(log)
+        house.read(_LEDGER_LOADS)
         .groupBy("statement_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -76,18 +99,18 @@ def load_transactions_atomic(
 
 
 def _load_rows(
-    house: Warehouse, table: str, fields: Sequence[str], reported: Sequence[str]
+    audited: AuditedWrites, table: str, fields: Sequence[str], reported: Sequence[str]
 ) -> DataFrame:
     """Load each insert on its own merits; return its verdict and, if stored, some of its values."""
-    log = f"{table}_loads"
+    house, log = audited.house, f"{table}_loads"
 
     def load(inserts: DataFrame) -> dict[str, Write]:
-        judged = pin(check_writes(house, decode_writes(inserts, table, fields), table))
+        decoded = decode_writes(inserts, table, fields)
+        judged = pin(check_inserts(house, decoded, table, house.read(table)))
         accepted = F.isnull("sqlstate")
         stored = [F.when(accepted, F.col(name)).alias(name) for name in reported]
-        return {
-            table: Append(judged.where(accepted).select(schema_of(table).names)),
-            f"{table}_quarantine": Append(_quarantined(judged.where(~accepted))),
+        return audited.insert(table, judged.where(accepted)).writes() | {
+            f"{table}_quarantine": Append(judged.where(~accepted).select(*_VERDICT)),
             log: Append(judged.select("change_id", "sqlstate", *stored)),
         }
 
@@ -95,5 +118,33 @@ def _load_rows(
     return house.read(log)
 
 
-def _quarantined(refused: DataFrame) -> DataFrame:
-    return refused.select(*RAW_CHANGE, "sqlstate", "rule")
+def _related_verdicts(house: Warehouse, inserts: DataFrame) -> DataFrame | None:
+    """Earlier runs' verdicts on the statements that new inserts belong to or take an id from."""
+    if not house.stores(_LEDGER_LOADS):
+        return None
+    earlier = house.read(_LEDGER_LOADS)
+    rivals = lookup(earlier, inserts.select("record_id").distinct(), "record_id", "left_semi")
+    statements = union_all(rows.select("statement_id") for rows in (inserts, rivals)).distinct()
+    return pin(lookup(earlier, statements, "statement_id", "left_semi"))
+
+
+def _first_claims_win(verdicts: DataFrame) -> DataFrame:
+    """Of the inserts of one id, in whatever runs they came, fail all but the first."""
+    firsts = verdicts.groupBy("record_id").agg(F.min("change_id").alias("first_claim"))
+    open_to_fail = F.coalesce("sqlstate", F.lit(FOREIGN_KEY)) == FOREIGN_KEY
+    loses = (F.col("change_id") > F.col("first_claim")) & open_to_fail
+    failure = {"sqlstate": UNIQUE, "rule": "primary_key"}
+    return lookup(verdicts, firsts, "record_id").withColumns(
+        {name: F.when(loses, value).otherwise(F.col(name)) for name, value in failure.items()}
+    )
+
+
+def _ledger_keys(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select(F.col("record_id").alias("transaction_id"))
+
+
+def _exchange(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The changes that take out some ledger rows and put in others, perhaps under the same id."""
+    old = removed.select("transaction_id", F.struct("*").alias("old"))
+    new = added.select("transaction_id", F.struct("*").alias("new"))
+    return as_changes(old.join(new, "transaction_id", "full"))

@@ -1,42 +1,55 @@
 """Merging out-of-order updates into the customer table and the ledger."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import DEFAULT_AS_OF
 from tallyhouse.operators import change_feed
+from tallyhouse.operators.replay import replay
+from tallyhouse.plans.bank.audit import AuditedWrites
 from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS
 from tallyhouse.plans.bank.row_writes import decode_writes
 from tallyhouse.plans.bank.tables import TRANSACTION_STATUSES
 from tallyhouse.plans.feeds import requested, set_aside
 from tallyhouse.scratch import pin
-from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Replace, Write
 
 _STATUS_FIELDS = ("status", "completed_at")
 
 
-def merge_customer_changes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def merge_customer_changes(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    updates_only: bool = False,
+) -> DataFrame:
     """Bring the customer table up to date with the feed, whatever order it arrived in.
 
     Values must fit their types, but no other rule applies. Returns every remaining customer with
     the number of changes that took effect on that id.
     """
     house = Warehouse(spark, source, store)
-    log = "customer_merge_outcomes"
+    log, history = "customer_merge_outcomes", "customer_merge_history"
 
     def merge(changes: DataFrame) -> dict[str, Write]:
         customers = house.read("bank_customers")
         decoded = decode_writes(changes, "bank_customers", CUSTOMER_FIELDS)
-        replayed = pin(change_feed.replay(customers, decoded, "customer_id"))
-        merged = change_feed.net_effect(customers, replayed, "customer_id")
-        return {
-            "bank_customers": Replace(merged.table),
-            "skipped_customer_changes": Append(set_aside(replayed)),
-            log: Append(replayed.select("change_id", "record_id", "reason")),
+        merged = replay(customers, decoded, "customer_id", house.read_if_stored(history))
+        outcomes = merged.verdicts.select("change_id", "record_id", "reason")
+        audited = AuditedWrites(house, "merge_customer_changes", as_of)
+        return audited.change("bank_customers", merged.changes).writes() | {
+            "skipped_customer_changes": Append(skipped, withdrawn=merged.revised),
+            log: Append(outcomes, withdrawn=merged.revised),
+            history: Append(merged.history),
         }
 
-    house.consume(requested(house, "bank_customers"), "change_id", log, merge)
+    actions = ["UPDATE"] if updates_only else []
+    house.consume(requested(house, "bank_customers", *actions), "change_id", log, merge)
     applied = house.read(log).where("reason IS NULL")
     counts = applied.groupBy("record_id").count().toDF("customer_id", "applied_changes")
     return (
@@ -48,11 +61,11 @@ def merge_customer_changes(spark: SparkSession, source: str, store: str | None =
 
 
 def merge_transaction_status(
-    spark: SparkSession, source: str, store: str | None = None
+    spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Record the outcomes that are reported after a transaction was booked.
 
-    The ledger is stored by day from then on, so that later merges rewrite only the days they touch.
+    From its first change on, the ledger is stored by day, and merges rewrite only the days touched.
     Returns the transactions that the most recent merge updated.
     """
     house = Warehouse(spark, source, store)
@@ -62,17 +75,17 @@ def merge_transaction_status(
         ledger = house.read("bank_transactions")
         judged = pin(_judge_status_updates(updates, ledger))
         outcomes = judged.select("change_id", "transaction_id", *_STATUS_FIELDS, "reason")
-        earlier = house.read(log) if house.stores(log) else None
+        earlier = house.read_if_stored(log)
         latest = pin(change_feed.last_accepted(outcomes, earlier, "transaction_id", _STATUS_FIELDS))
-        patched = change_feed.patch(ledger, latest, "transaction_id", _STATUS_FIELDS)
-        merged = patched.returning(
+        changes = pin(change_feed.patch(ledger, latest, "transaction_id", _STATUS_FIELDS).changes)
+        merged = changes.select(
             "new.transaction_id",
             F.col("old.status").alias("old_status"),
             "new.status",
             "new.completed_at",
         ).join(latest.select("transaction_id", "updates"), "transaction_id")
-        return {
-            "bank_transactions": rewrite(house, "bank_transactions", patched, day_of="created_at"),
+        audited = AuditedWrites(house, "merge_transaction_status", as_of)
+        return audited.change("bank_transactions", changes).writes() | {
             "merged_statuses": Replace(merged),
             "skipped_status_updates": Append(set_aside(judged)),
             log: Append(outcomes),

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import microseconds
+from tallyhouse.functions.money import total
 from tallyhouse.operators.graphs import connected_components, explore
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, natural_join
 from tallyhouse.operators.temporal import time_bucket
 from tallyhouse.plans.bank.fraud import LARGE_AMOUNT_KZT, is_large
 from tallyhouse.plans.bank.ledger import completed
@@ -43,6 +44,33 @@ def transfer_networks(spark: SparkSession, source: str, store: str | None = None
     )
 
 
+def top_transfer_corridors(
+    spark: SparkSession, source: str, store: str | None = None, count: int = 20
+) -> DataFrame:
+    """List the pairs of customers with the most money transferred from one to the other.
+
+    Each direction is a corridor of its own, and transfers among a customer's own accounts are none.
+    Every task keeps only its own leading corridors, so the pairs are never sorted as a whole.
+    """
+    house = Warehouse(spark, source, store)
+    owners = natural_join(house.read("bank_accounts"), house.read("bank_customers"))
+    transfers, parties = _transfers_between_accounts(house), []
+    for side in ("from", "to"):
+        party = [f"{side}_customer_id", f"{side}_name"]
+        named = owners.select("account_id", "customer_id", "full_name")
+        transfers = transfers.join(named.toDF(f"{side}_account_id", *party), f"{side}_account_id")
+        parties += party
+    order = [F.desc("total_kzt"), "from_customer_id", "to_customer_id"]
+    return (
+        transfers.where("from_customer_id != to_customer_id")
+        .groupBy(parties)
+        .agg(F.count("*").alias("tx_count"), total("amount_kzt").alias("total_kzt"))
+        .orderBy(order)
+        .limit(count)
+        .select(F.row_number().over(Window.orderBy(order)).alias("position"), "*")
+    )
+
+
 def trace_large_transfers(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Follow very large transfers onward, to see where layered money ends up.
 

@@ -1,7 +1,8 @@
 """Checking, routing and paying salary batches.
 
 A batch names a company account and lists payments as JSON objects with an ``iin`` (national id)
-and an ``amount`` in the company's currency. Payees' status and daily limits do not matter.
+and an ``amount`` in the company's currency. Payees' status and daily limits do not matter. All
+jobs refuse tables in which two customers share a national id, or two accounts a number.
 """
 
 from datetime import datetime
@@ -15,11 +16,14 @@ from tallyhouse.functions.dates import DEFAULT_AS_OF
 from tallyhouse.functions.ids import derived_uuid, hash_key64
 from tallyhouse.functions.money import MONEY, TOTAL, or_zero, to_cents, total
 from tallyhouse.operators.admission import admit_in_order, credit, debit
+from tallyhouse.plans.bank.audit import AuditedWrites
+from tallyhouse.plans.bank.integrity import require_unambiguous_parties
 from tallyhouse.plans.bank.postings import book
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY
 from tallyhouse.scratch import pin, workspace
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Replace, Write
 
 _DETAILS = ("successful_count", "failed_count", "failed_details", "updates")
 _DEBIT_LEG = -1
@@ -37,7 +41,7 @@ def payroll_precheck(spark: SparkSession, source: str, store: str | None = None)
         _code(posts=F.lit(True)).alias("code"),
         F.array_size("payments").cast("bigint").alias("payment_count"),
         "required",
-        "available",
+        F.col("available").cast(MONEY),
         hash_key64("company_account_number").alias("company_key"),
     )
 
@@ -123,7 +127,8 @@ def payout(
         }
     )
     movements = legs.where("accepted").select(F.col("counter").alias("account_id"), "delta")
-    return {**book(house, movements, paid, as_of), "payroll_results": Append(results)}
+    booked = book(AuditedWrites(house, "run_payroll", as_of), movements, paid)
+    return booked.writes() | {"payroll_results": Append(results)}
 
 
 def _read_batches(house: Warehouse, batches: DataFrame) -> DataFrame:
@@ -132,6 +137,7 @@ def _read_batches(house: Warehouse, batches: DataFrame) -> DataFrame:
     ``payments`` and ``required`` are null for an unreadable list. ``required`` is also null for a
     total beyond 36 digits, which no account can cover.
     """
+    require_unambiguous_parties(house)
     amount_type = DecimalType(38, 2)
 
     def read_payment(element: Column) -> Column:

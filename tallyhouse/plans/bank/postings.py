@@ -1,54 +1,38 @@
 """Moving balances and writing the ledger rows that explain them."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, instant
-from tallyhouse.functions.money import TOTAL, or_zero, posting
-from tallyhouse.operators import mutations
-from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.bank.audit import audit_changes
+from tallyhouse.functions.money import MONEY, TOTAL, or_zero, posting
+from tallyhouse.operators.mutations import update_from
+from tallyhouse.plans.bank.audit import AuditedWrites
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
-from tallyhouse.scratch import pin
+from tallyhouse.scratch import pin, workspace
 from tallyhouse.sources.layouts import rewrite
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Write
 
 
 def book(
-    house: Warehouse,
+    audited: AuditedWrites,
     movements: DataFrame,
     transactions: DataFrame,
-    as_of: datetime,
-    *further_audit: DataFrame,
-) -> dict[str, Write]:
-    """The writes that move balances, add completed ledger rows and audit both.
+    store_balances: Callable[..., Write] = rewrite,
+) -> AuditedWrites:
+    """Move balances and add the completed ledger rows that explain them.
 
     ``movements`` has an ``account_id`` and a ``delta`` in whole cents per leg. An account is
     audited once, with its net change.
     """
-    net = movements.groupBy("account_id").agg(F.sum("delta").alias("delta"))
-    accounts = mutations.update_from(
-        house.read("bank_accounts"), net, "account_id", {"balance": F.expr("balance + delta")}
+    now = instant(audited.as_of)
+    audited.change("bank_accounts", _moved_accounts(audited.house, movements), store_balances)
+    return audited.insert(
+        "bank_transactions", transactions, status="completed", created_at=now, completed_at=now
     )
-    now = instant(as_of)
-    ledger = mutations.insert(
-        house.read("bank_transactions"),
-        transactions,
-        {"status": "completed", "created_at": now, "completed_at": now},
-    )
-    event = f"posting {house.position}"
-    audit = [
-        audit_changes(accounts.changes, "bank_accounts", event, as_of),
-        audit_changes(ledger.changes, "bank_transactions", event, as_of),
-        *further_audit,
-    ]
-    return {
-        "bank_accounts": Replace(accounts.table),
-        "bank_transactions": Append(ledger.returning("new.*")),
-        "audit_log": Append(union_all(audit)),
-    }
 
 
 def post_pending_transfers(
@@ -63,39 +47,31 @@ def post_pending_transfers(
     accounts, ledger = house.read("bank_accounts"), house.read("bank_transactions")
     postable = pin(_priced_pending_transfers(house, as_of))
     legs = F.stack(F.lit(2), "from_account_id", "debit", "to_account_id", "credit")
-    net = (
-        postable.select(legs.alias("account_id", "delta"))
-        .groupBy("account_id")
-        .agg(F.count("*").alias("legs"), F.sum("delta").alias("delta"))
-    )
-    new_balance = (F.col("balance") + or_zero("delta")).cast(TOTAL)
-    moved = pin(accounts.join(net, "account_id", "left").withColumn("new_balance", new_balance))
-    # Nothing here may refuse a transfer, so the column widens if a balance has outgrown it.
-    stored = mutations.narrow_if_possible(
-        moved.withColumn("balance", F.col("new_balance")).select(accounts.columns),
-        "balance",
-        accounts.schema["balance"].dataType,
-    )
-    completion = mutations.update_from(
-        ledger,
-        postable.select("transaction_id"),
-        "transaction_id",
-        {"status": F.lit("completed"), "completed_at": instant(as_of)},
-    )
-    house.publish(
-        {
-            "bank_accounts": Replace(stored),
-            "bank_transactions": rewrite(house, "bank_transactions", completion),
-        }
-    )
-    return moved.select(
+    movements = postable.select(legs.alias("account_id", "delta"))
+    completed = {"status": F.lit("completed"), "completed_at": instant(as_of)}
+    completion = update_from(ledger, postable.select("transaction_id"), "transaction_id", completed)
+    with workspace(spark):
+        audited = AuditedWrites(house, "post_pending_transfers", as_of)
+        audited.change("bank_accounts", _moved_accounts(house, movements))
+        house.publish(audited.change("bank_transactions", completion.changes).writes())
+    return accounts.join(_net(movements), "account_id", "left").select(
         "account_id",
         or_zero("legs", "bigint").alias("legs"),
-        F.col("balance").alias("old_balance"),
-        "new_balance",
+        F.col("balance").cast(MONEY).alias("old_balance"),
+        (F.col("balance") + or_zero("delta")).cast(TOTAL).alias("new_balance"),
     )
 
 
+def _net(movements: DataFrame) -> DataFrame:
+    figures = F.count("*").alias("legs"), F.sum("delta").alias("delta")
+    return movements.groupBy("account_id").agg(*figures)
+
+
+def _moved_accounts(house: Warehouse, movements: DataFrame) -> DataFrame:
+    sets = {"balance": F.expr("balance + delta")}
+    return update_from(house.read("bank_accounts"), _net(movements), "account_id", sets).changes
+
+
 def _priced_pending_transfers(house: Warehouse, as_of: datetime) -> DataFrame:
     currencies = house.read("bank_accounts").select("account_id", "currency")
     pending = (

@@ -24,8 +24,8 @@ def customer_balance_summary(
 
     Each row also carries the owner's total, rank in the bank and the share of today's limit used.
     """
-    balances = ranked_balances(Warehouse(spark, source, store), as_of)
-    return publish_view(balances, "customer_balance_summary")
+    house = Warehouse(spark, source, store)
+    return publish_view(house, "customer_balance_summary", ranked_balances, as_of=as_of)
 
 
 def ranked_balances(house: Warehouse, as_of: datetime, require_rates: bool = True) -> DataFrame:
@@ -35,7 +35,7 @@ def ranked_balances(house: Warehouse, as_of: datetime, require_rates: bool = Tru
     accounts is followed by rank 4. An account without a rate to KZT fails the job or, unless rates
     are required, is listed without a value.
     """
-    active = house.read("bank_accounts").where("is_active")
+    active = house.read_declared("bank_accounts").where("is_active")
     rate = required_rate_to(HOME_CURRENCY) if require_rates else rate_to(HOME_CURRENCY)
     valued = with_quotes(active, house, as_of).withColumn("exact_kzt", F.col("balance") * rate)
     totals = pin(
@@ -70,7 +70,7 @@ def daily_transaction_report(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
     """Publish the bank's daily business: count, volume and mean of what was completed."""
-    return publish_view(daily_volumes(Warehouse(spark, source, store)), "daily_transaction_report")
+    return publish_view(Warehouse(spark, source, store), "daily_transaction_report", daily_volumes)
 
 
 def daily_volumes(house: Warehouse) -> DataFrame:

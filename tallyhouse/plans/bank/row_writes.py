@@ -1,6 +1,6 @@
 """Reading, checking and applying the feed's writes to the bank tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +10,34 @@ from tallyhouse.functions.documents import to_document
 from tallyhouse.operators import change_feed, constraints
 from tallyhouse.operators.constraints import Check, ForeignKey, Unique
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.bank.audit import audit_rows
+from tallyhouse.operators.replay import Replay, replay
+from tallyhouse.plans.bank.audit import AUDIT_LOG, audit_rows, change_entries, log_entries
 from tallyhouse.plans.bank.tables import BANK_TABLES
 from tallyhouse.plans.feeds import RAW_CHANGE, set_aside
-from tallyhouse.scratch import pin, workspace
+from tallyhouse.scratch import pin, pin_counting, workspace
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.layouts import rewrite
 from tallyhouse.sources.schemas import columns_of, key_of
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 
 
 def audit_row_changes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Apply the feed's writes to the bank tables and log each with the record before and after.
 
     Values must fit their columns' types, but no other rule applies: this mirrors writes that were
-    checked elsewhere. ``close_banking_day`` applies them under the tables' rules.
+    checked elsewhere. ``close_banking_day`` applies them under the tables' rules. A change that
+    arrives in a later run takes its place in the order, and the record's later changes are then
+    logged anew in place of their earlier entries.
     """
     house = Warehouse(spark, source, store)
     changes = unapplied_changes(house)
     if changes is not None:
         with workspace(spark):
-            house.publish(apply_writes(house, partial(decode_writes, changes)))
-    return house.read("audit_log").where("change_id IS NOT NULL").drop("log_id", "ip_address")
+            decoded = partial(decode_writes, changes)
+            house.publish(apply_writes(house, "audit_row_changes", decoded, revising=True))
+    logged = house.read(AUDIT_LOG).where("change_id IS NOT NULL")
+    return logged.drop("log_id", "ip_address", "job", "publication")
 
 
 def unapplied_changes(house: Warehouse) -> DataFrame | None:
@@ -57,67 +63,93 @@ def decode_writes(changes: DataFrame, table: str, readable: Sequence[str] = ())
     return pin(decoded.withColumns(cells))
 
 
-def check_writes(
+def check_inserts(
     house: Warehouse,
     decoded: DataFrame,
     table: str,
-    parent_keys: Mapping[str, DataFrame] | None = None,
+    existing: DataFrame,
     refused_rows_claim: bool = False,
 ) -> DataFrame:
-    """Judge decoded writes by a table's rules, adding ``rule`` and ``sqlstate``.
+    """Judge decoded inserts by all of a table's rules, adding ``rule`` and ``sqlstate``.
 
-    Cells become plain values, null where an update omits them. Of two writes that want the same
-    unique value, the earlier gets it. Parents are those in the warehouse unless given.
+    Cells become plain values. Of two inserts that want the same unique value, the earlier gets it.
     """
-    rules, key, names = BANK_TABLES[table], key_of(table), columns_of(table).names
-    flaw, existing = F.col("flaw"), house.read(table)
-    rows = decoded.withColumns(
-        {
-            key: F.col("record_id"),
-            "new_key": F.when(F.col("action") == "INSERT", F.col("record_id")),
-            "omits": F.struct(*[F.isnull(name).alias(name) for name in rules.required]),
-            **{name: F.col(f"{name}.value") for name in names},
-        }
-    )
-    keys_of = {name: house.read(name).select(key_of(name)) for name in rules.parents.values()}
-    keys_of.update(parent_keys or {})
-    new_keys = existing.select(F.col(key).alias("new_key"))
-    unreadable = flaw.isin(change_feed.MALFORMED, change_feed.WRONG_TYPE)
-    checks = [
-        Check("readable", ~unreadable, constraints.INVALID_TEXT),
-        *constraints.max_lengths(**rules.lengths),
-        Check("in_range", flaw.isNull(), constraints.OUT_OF_RANGE),
-        *constraints.required(key),
-        *[_required_if_named(name) for name in rules.required],
-        *[Check(name, F.expr(condition)) for name, condition in rules.checks.items()],
-        *[constraints.one_of(name, allowed) for name, allowed in rules.allowed.items()],
-        Unique("primary_key", ["new_key"], "change_id", new_keys, refused_rows_claim),
+    rules = BANK_TABLES[table]
+    keys = [
+        Unique("primary_key", [key_of(table)], "change_id", existing, refused_rows_claim),
         *[Unique(f"{name}_unique", [name], "change_id", existing) for name in rules.unique],
-        *[ForeignKey(f"{name}_exists", name, keys_of[of]) for name, of in rules.parents.items()],
+        *[
+            ForeignKey(f"{name}_exists", name, house.read(parent).select(key_of(parent)))
+            for name, parent in rules.parents.items()
+        ],
     ]
-    return constraints.first_failure(rows, checks).drop("new_key", "omits")
+    return constraints.first_failure(_as_values(decoded, table), [*_row_checks(table), *keys])
 
 
-def apply_writes(house: Warehouse, decoded: Callable[[str], DataFrame]) -> dict[str, Write]:
-    """Replay each bank table's decoded writes, giving the tables, the log and what was skipped."""
+def with_broken_checks(decoded: DataFrame, table: str) -> DataFrame:
+    """Give writes without a ``flaw`` the first rule that their own values break, if any."""
+    rows = _as_values(decoded.withColumn("write", F.struct("*")), table)
+    judged = constraints.first_failure(rows, _row_checks(table))
+    flawed = F.col("write").withField("flaw", F.coalesce("flaw", "rule"))
+    return judged.withColumn("write", flawed).select("write.*")
 
-    def replay(table: str) -> DataFrame:
-        return pin(change_feed.replay(house.read(table), decoded(table), key_of(table)))
 
-    replays = side_by_side(house.spark, replay, BANK_TABLES)
-    writes = {
-        table: rewrite(house, table, change_feed.net_effect(house.read(table), rows, key_of(table)))
-        for table, rows in replays.items()
-    }
-    entries = union_all(_audit_entries(rows, table) for table, rows in replays.items())
-    outcomes = union_all(rows.select(*RAW_CHANGE, "reason") for rows in replays.values())
-    return writes | {
-        "audit_log": Append(audit_rows(entries, "row change", "change_id")),
-        "skipped_row_changes": Append(set_aside(outcomes)),
-        "row_change_outcomes": Append(outcomes.select("change_id", "table_name", "reason")),
+def apply_writes(
+    house: Warehouse, job: str, decoded: Callable[[str], DataFrame], revising: bool
+) -> dict[str, Write]:
+    """Replay each bank table's decoded writes, giving the tables, the log and what was skipped.
+
+    Unless the job is ``revising`` earlier runs, a late change takes its turn after theirs.
+    """
+    writes, entries = {}, []
+
+    def apply(table: str) -> Replay:
+        history = house.read_if_stored(f"{table}_history") if revising else None
+        own = decoded(table).withColumn("table_name", F.lit(table))
+        replayed = replay(house.read(table), own, key_of(table), history)
+        entries.append(_audit_entries(replayed.verdicts, table))
+        if replayed.restored is not None:
+            entries.append(change_entries(house, job, table, replayed.restored))
+        changes, count = pin_counting(replayed.changes)
+        if count:
+            writes[table] = rewrite(house, table, changes)
+        if revising:
+            writes[f"{table}_history"] = Append(replayed.history)
+        return replayed
+
+    replays = side_by_side(house.spark, apply, BANK_TABLES)
+    revisions = [each.revised for each in replays.values() if each.revised is not None]
+    revised = union_all(revisions) if revisions else None
+    verdicts = union_all(each.verdicts.select(*RAW_CHANGE, "reason") for each in replays.values())
+    outcomes = verdicts.select("change_id", "table_name", "reason")
+    return {
+        **writes,
+        **log_entries(house, job, *entries, withdrawn=revised),
+        "skipped_row_changes": Append(set_aside(verdicts), withdrawn=revised),
+        "row_change_outcomes": Append(outcomes, withdrawn=revised),
     }
 
 
+def _as_values(decoded: DataFrame, table: str) -> DataFrame:
+    """Turn cells into plain values, and note in ``omits`` which required columns had none."""
+    omits = F.struct(*[F.isnull(name).alias(name) for name in BANK_TABLES[table].required])
+    values = {name: F.col(f"{name}.value") for name in columns_of(table).names}
+    return decoded.withColumns({key_of(table): F.col("record_id"), "omits": omits, **values})
+
+
+def _row_checks(table: str) -> list[Check]:
+    rules, flaw = BANK_TABLES[table], F.col("flaw")
+    unreadable = flaw.isin(change_feed.MALFORMED, change_feed.WRONG_TYPE)
+    return [
+        Check("readable", ~unreadable, constraints.INVALID_TEXT),
+        *constraints.max_lengths(**rules.lengths),
+        Check("in_range", flaw.isNull(), constraints.OUT_OF_RANGE),
+        *constraints.required(key_of(table)),
+        *[_required_if_named(name) for name in rules.required],
+        *rules.value_checks(),
+    ]
+
+
 def _required_if_named(name: str) -> Check:
     given = F.col(f"omits.{name}") | F.col(name).isNotNull()
     return Check(f"{name}_required", given, constraints.NOT_NULL)
@@ -131,4 +163,5 @@ def _audit_entries(replayed: DataFrame, table: str) -> DataFrame:
         "new_values": to_document("new"),
         "changed_columns": F.when(F.col("action") == "UPDATE", F.concat_ws(",", *differing)),
     }
-    return replayed.where("reason IS NULL").withColumns(logged).drop("old", "new")
+    entries = replayed.where("reason IS NULL").withColumns(logged)
+    return audit_rows(entries, f"row change {table}", F.concat_ws(" ", "change_id", "record_id"))

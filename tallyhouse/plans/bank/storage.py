@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import DEFAULT_AS_OF, instant, month_of
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.layouts import buckets_for, clustered, read_bucketed, save_bucketed
+from tallyhouse.scratch import workspace
+from tallyhouse.sources.buckets import in_shares, save_bucketed, share_of
+from tallyhouse.sources.layouts import clustered
 from tallyhouse.sources.views import refresh_report
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -51,30 +53,36 @@ def store_for_account_joins(
 ) -> DataFrame:
     """Store ledger and accounts in like buckets by account, and report what each account sent.
 
-    The tables are ``bucketed_transactions`` and ``bucketed_accounts``. Unless ``buckets`` is given,
+    The tables are ``bucketed_transactions`` and ``bucketed_accounts``; join them on ``share``. A
+    busy account has several rows, of which ``part = 0`` selects one. Unless ``buckets`` is given,
     their number follows from the size of the ledger.
     """
     house = Warehouse(spark, source, store)
-    ledger, accounts = house.read("bank_transactions"), house.read("bank_accounts")
-    buckets = buckets or buckets_for(ledger)
-    save_bucketed(house, BUCKETED_LEDGER, ledger, "from_account_id", "transaction_id", buckets)
-    save_bucketed(house, BUCKETED_ACCOUNTS, accounts, "account_id", "account_id", buckets)
+    with workspace(spark):
+        accounts, ledger = house.read("bank_accounts"), house.read("bank_transactions")
+        *tables, buckets = in_shares(accounts, ledger, "from_account_id", "transaction_id", buckets)
+        named = zip((BUCKETED_ACCOUNTS, BUCKETED_LEDGER), tables)
+        house.publish({name: save_bucketed(house, name, rows, buckets) for name, rows in named})
     sent = (
-        read_bucketed(spark, BUCKETED_LEDGER, "from_account_id", buckets)
+        house.read(BUCKETED_LEDGER)
         .where("status = 'completed'")
-        .groupBy(F.col("from_account_id").alias("account_id"))
+        .groupBy("share")
         .agg(F.count("*").alias("sent_count"), total("amount_kzt").alias("sent_kzt"))
     )
     return (
-        spark.table(BUCKETED_ACCOUNTS)
-        .join(sent, "account_id")
-        .select("account_id", "account_number", "currency", "sent_count", "sent_kzt")
+        house.read(BUCKETED_ACCOUNTS)
+        .join(sent, "share")
+        .groupBy("account_id", "account_number", "currency")
+        .agg(F.sum("sent_count").alias("sent_count"), total("sent_kzt").alias("sent_kzt"))
     )
 
 
-def sent_from(spark: SparkSession, account_id: str) -> DataFrame:
-    """One account's outgoing transactions, read from its bucket alone."""
-    return spark.table(BUCKETED_LEDGER).where(F.col("from_account_id") == account_id)
+def sent_from(house: Warehouse, account_id: str) -> DataFrame:
+    """One account's outgoing transactions, read from its buckets alone."""
+    first_row = house.read(BUCKETED_ACCOUNTS).where(F.col("share") == share_of(account_id, 0))
+    [parts] = first_row.select("parts").first() or [1]
+    shares = [share_of(account_id, part) for part in range(parts)]
+    return house.read(BUCKETED_LEDGER).where(F.col("share").isin(shares))
 
 
 def store_customers_by_email(
@@ -99,7 +107,7 @@ def store_active_accounts(spark: SparkSession, source: str, store: str | None =
     """Store a narrow extract of active accounts that answers balance lookups by customer."""
     house = Warehouse(spark, source, store)
     extract = (
-        house.read("bank_accounts")
+        house.read_declared("bank_accounts")
         .where("is_active")
         .select("customer_id", "account_id", "account_number", "balance")
     )

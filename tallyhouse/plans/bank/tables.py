@@ -3,6 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.constraints import Check, one_of
+
 HOME_CURRENCY = "KZT"
 ACCOUNT_CURRENCIES = ("KZT", "USD", "EUR", "RUB")
 TRANSACTION_TYPES = ("transfer", "deposit", "withdrawal", "salary")
@@ -14,7 +18,8 @@ class TableRules:
     """What holds for a table besides its key being unique and never null.
 
     ``stamped`` columns default to the time of the write, ``checks`` are named SQL
-    conditions, and ``parents`` maps a column to the table whose key it holds.
+    conditions, and ``parents`` maps a column to the table whose key it holds. A row is deleted
+    along with the parent in a ``cascading`` column, and keeps any other parent from being deleted.
     """
 
     required: Sequence[str]
@@ -25,6 +30,13 @@ class TableRules:
     allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     unique: Sequence[str] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
+    cascading: Sequence[str] = ()
+
+    def value_checks(self) -> list[Check]:
+        return [
+            *[Check(name, F.expr(condition)) for name, condition in self.checks.items()],
+            *[one_of(name, allowed) for name, allowed in self.allowed.items()],
+        ]
 
 
 # Parents come before their children.
@@ -44,6 +56,7 @@ BANK_TABLES = {
         allowed={"currency": ACCOUNT_CURRENCIES},
         unique=("account_number",),
         parents={"customer_id": "bank_customers"},
+        cascading=("customer_id",),
     ),
     "bank_transactions": TableRules(
         required=("amount", "currency", "type", "status"),

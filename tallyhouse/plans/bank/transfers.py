@@ -17,6 +17,7 @@ A request's code is the first of these that applies:
 =========================  ==================================================================
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +29,17 @@ from tallyhouse.functions.ids import derived_uuid
 from tallyhouse.functions.money import MAX_MONEY, MONEY, or_zero, posting, to_cents
 from tallyhouse.operators.admission import admit_in_order, credit, debit
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.bank.audit import audit_rows, stamped
+from tallyhouse.plans.bank.audit import AUDIT_LOG, AuditedWrites, audit_rows, log_entries, stamped
+from tallyhouse.plans.bank.integrity import require_unambiguous_parties
 from tallyhouse.plans.bank.ledger import spent_today
 from tallyhouse.plans.bank.postings import book
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
 from tallyhouse.plans.bank.tables import HOME_CURRENCY
 from tallyhouse.scratch import pin, workspace
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.sources.layouts import rewrite
+from tallyhouse.sources.schemas import schema_of
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 
 _LIMIT_LEG, _DEBIT_LEG, _CREDIT_LEG = range(3)
 
@@ -47,41 +52,64 @@ def validate_transfers(
     Refusals are written to the audit log with the figures behind them.
     """
     house = Warehouse(spark, source, store)
-    priced = _priced(house, house.read("transfer_requests").distinct(), as_of)
+    require_unambiguous_parties(house)
+    requests = house.read("transfer_requests").distinct()
+    priced = _priced(house, requests, spent_today(house, as_of), as_of)
     to_self = F.col("from_account_id") == F.col("to_account_id")
     before_credit = F.col("to_opening") + F.when(to_self, posting(-F.col("debit"))).otherwise(0)
     fits = before_credit + posting(F.col("credit")) <= F.lit(MAX_MONEY)
     judged = pin(priced.withColumn("code", _code(F.col("postable") & fits)))
 
     refusals = _audit_with_figures(judged, "transfer dry run", as_of)
-    unlogged = house.unseen(refusals, "log_id", "audit_log")
+    unlogged = house.unseen(refusals, "log_id", AUDIT_LOG)
     if unlogged is not None:
-        house.publish({"audit_log": Append(unlogged)})
+        house.publish(log_entries(house, "validate_transfers", unlogged))
     return judged.select(
         "request_id", "code", _if_ok("amount_kzt"), _table_at_fault().alias("audit_table")
     )
 
 
 def settle_transfers(
-    spark: SparkSession, source: str, store: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    feed: str = "transfer_requests",
 ) -> DataFrame:
     """Execute transfer requests by ascending id, and return what became of each.
 
     New balances, ledger rows, receipts and audit rows are published together. A request that
-    already has an outcome in the store is never executed again.
+    already has an outcome in the store is never executed again. The ``feed`` may also be the
+    ``transfer_queue`` that intake fills.
     """
     house = Warehouse(spark, source, store)
     with workspace(spark):
-        house.publish(settlement(house, house.read("transfer_requests"), as_of))
+        house.publish(settlement(house, house.read(feed), as_of))
     return house.read("transfer_outcomes")
 
 
 def settlement(house: Warehouse, requests: DataFrame, as_of: datetime) -> dict[str, Write]:
     """The writes that settle the requests without an outcome, each seeing earlier successes."""
-    fresh = house.unseen(requests.distinct(), "request_id", "transfer_outcomes")
+    require_unambiguous_parties(house)
+    return settlement_after(house, requests, spent_today(house, as_of), as_of, rewrite)
+
+
+def settlement_after(
+    house: Warehouse,
+    requests: DataFrame,
+    spent: DataFrame,
+    as_of: datetime,
+    store_balances: Callable[..., Write],
+) -> dict[str, Write]:
+    """Settle on tables known to be sound, given what each customer has ``spent`` on that day."""
+    requests = requests.select(schema_of("transfer_requests").names).distinct()
+    fresh = house.unseen(requests, "request_id", "transfer_outcomes")
     if fresh is None:
         return {}
-    priced = pin(_priced(house, fresh, as_of))
+    if house.stores("intake_outcomes"):
+        answered = house.read("intake_outcomes").where("code != 'QUEUED'")
+        fresh = fresh.join(answered, "request_id", "left_anti")
+    priced = pin(_priced(house, fresh, spent, as_of))
     judged = pin(_at_their_turn(priced).withColumn("code", _code(F.col("accepted"))))
 
     paid = judged.where("code = 'OK'").withColumns(
@@ -92,8 +120,9 @@ def settlement(house: Warehouse, requests: DataFrame, as_of: datetime) -> dict[s
     outcomes = judged.select(
         "request_id", "code", _if_ok("amount_kzt"), _if_ok("from_balance"), _if_ok("to_balance")
     )
-    return {
-        **book(house, movements, paid, as_of, _audit_with_figures(judged, "transfer", as_of)),
+    audited = AuditedWrites(house, "settle_transfers", as_of)
+    audited.note(_audit_with_figures(judged, "transfer", as_of))
+    return book(audited, movements, paid, store_balances).writes() | {
         "transfer_receipts": Append(_receipts(paid)),
         "transfer_outcomes": Append(outcomes),
     }
@@ -153,9 +182,9 @@ def audit_refusals(
     return audit_rows(stamped(entries, as_of), event, "request_id")
 
 
-def _priced(house: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
+def _priced(house: Warehouse, requests: DataFrame, spent: DataFrame, as_of: datetime) -> DataFrame:
     """Everything that can be known about a request without regard to the others."""
-    parties = lookup(screen_parties(house, requests), spent_today(house, as_of), "customer_id")
+    parties = lookup(screen_parties(house, requests), spent, "customer_id")
     amount = F.col("amount")
     from_rate, to_rate = rate_to(F.col("from_currency")), rate_to(F.col("to_currency"))
     home_rate = rate_to(HOME_CURRENCY)
@@ -260,6 +289,7 @@ def _receipts(paid: DataFrame) -> DataFrame:
     return paid.select(
         "request_id",
         "transaction_id",
+        "customer_id",
         F.lit("ok").alias("status"),
         F.col("from_account_number").alias("from_account"),
         F.col("to_account_number").alias("to_account"),

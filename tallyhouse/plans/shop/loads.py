@@ -17,7 +17,8 @@ from tallyhouse.operators.constraints import (
 from tallyhouse.operators.joins import union_all
 from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.warehouse import Replace, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Replace
 
 # Open, partly shipped and fulfilled.
 ORDER_STATUSES = ("O", "P", "F")

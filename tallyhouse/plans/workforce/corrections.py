@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import change_feed
 from tallyhouse.plans.feeds import RAW_CHANGE, requested, set_aside
 from tallyhouse.plans.workforce.hiring import as_employees, with_new_ids
-from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, IT_DEPT_ID
+from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, IT_DEPT_ID, SALARY
 from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import columns_of
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Replace, Write
 
 _CORRECTED = ("manager_id", "email", "hire_date")
 _VIEW_COLUMNS = ("first_name", "last_name", "dept_id", "salary")
@@ -33,7 +34,7 @@ def apply_employee_corrections(
         unmatched = F.when(F.isnull("emp_id"), "record_not_found")
         judged = pin(targeted.withColumn("reason", F.coalesce("flaw", unmatched)))
         outcomes = judged.select("change_id", "emp_id", *_CORRECTED, "reason")
-        earlier = house.read(log) if house.stores(log) else None
+        earlier = house.read_if_stored(log)
         latest = change_feed.last_accepted(outcomes, earlier, "emp_id", _CORRECTED)
         return {
             "employees": Replace(change_feed.patch(before, latest, "emp_id", _CORRECTED).table),
@@ -56,10 +57,11 @@ def write_through_it_view(
     """Let a department maintain its own staff list, and nobody else's.
 
     Writes may set only names, department id and salary. An update must find its employee in the
-    department, and no write may leave one outside it.
+    department, and no write may leave one outside it. Updates take effect by ascending id, in
+    whichever runs they arrive.
     """
     house = Warehouse(spark, source, store)
-    log = "view_write_outcomes"
+    log, history = "view_write_outcomes", "view_updates"
 
     def write(changes: DataFrame) -> dict[str, Write]:
         employees = house.read("employees")
@@ -68,7 +70,11 @@ def write_through_it_view(
         judged = pin(view.judge(decoded, EMPLOYEE_DEFAULTS))
 
         written = judged.where("outcome = 'written'")
-        latest = change_feed.last_named(written.where("action = 'UPDATE'"), "emp_id", _VIEW_COLUMNS)
+        updates = written.where("action = 'UPDATE'").select(
+            "change_id", "emp_id", *_VIEW_COLUMNS, F.col("flaw").alias("reason")
+        )
+        earlier = house.read_if_stored(history)
+        latest = change_feed.last_accepted(updates, earlier, "emp_id", _VIEW_COLUMNS)
         updated = change_feed.patch(employees, latest, "emp_id", _VIEW_COLUMNS).table
         inserts = written.where("action = 'INSERT'").select("change_id", "result.*")
         hired, sequence = with_new_ids(house, inserts)
@@ -77,8 +83,9 @@ def write_through_it_view(
             **sequence,
             "employees": Replace(updated.unionByName(as_employees(house, hired))),
             "refused_view_writes": Append(refused),
+            history: Append(updates),
             log: Append(judged.select("change_id", "action", "outcome", "result.salary")),
         }
 
     house.consume(requested(house, "employees", "INSERT", "UPDATE"), "change_id", log, write)
-    return house.read(log)
+    return house.read(log).withColumn("salary", F.col("salary").cast(SALARY))

@@ -20,7 +20,7 @@ HOURS = "decimal(38,1)"
 def with_staff_totals(house: Warehouse) -> DataFrame:
     """Departments with their ``headcount`` and the sum, count and extremes of known salaries."""
     staff = (
-        house.read("employees")
+        house.read_declared("employees")
         .groupBy("dept_id")
         .agg(
             F.count("*").alias("headcount"),
@@ -60,8 +60,12 @@ def dept_statistics(spark: SparkSession, source: str, store: str | None = None)
 
     Departments without staff are listed too.
     """
-    statistics = (
-        with_staff_totals(Warehouse(spark, source, store))
+    return publish_view(Warehouse(spark, source, store), "dept_statistics", pay_ranges)
+
+
+def pay_ranges(house: Warehouse) -> DataFrame:
+    return (
+        with_staff_totals(house)
         .groupBy("dept_name")
         .agg(
             F.sum("headcount").alias("employee_count"),
@@ -70,14 +74,17 @@ def dept_statistics(spark: SparkSession, source: str, store: str | None = None)
             F.min("bottom_salary").alias("minimum_salary"),
         )
     )
-    return publish_view(statistics, "dept_statistics")
 
 
 def dept_dashboard(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Publish management's one-line view of each department's staff, pay and project money."""
+    return publish_view(Warehouse(spark, source, store), "dept_dashboard", dashboard_figures)
+
+
+def dashboard_figures(house: Warehouse) -> DataFrame:
     heads = _paired("headcount", "project_count", "bigint")
     budget = _paired("project_budgets", "headcount")
-    dashboard = _with_staff_and_projects(Warehouse(spark, source, store)).select(
+    return _with_staff_and_projects(house).select(
         "dept_id",
         "dept_name",
         "location",
@@ -86,7 +93,6 @@ def dept_dashboard(spark: SparkSession, source: str, store: str | None = None) -
         budget.alias("total_project_budget"),
         divide(budget, heads, places=0).alias("budget_per_employee"),
     )
-    return publish_view(dashboard, "dept_dashboard")
 
 
 def refresh_dept_summary(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -142,7 +148,7 @@ def department_roster(spark: SparkSession, source: str, store: str | None = None
     """
     house = Warehouse(spark, source, store)
     departments = house.read("departments").select("dept_id", "dept_name")
-    employees = house.read("employees").select("dept_id", "emp_id", "salary")
+    employees = house.read_declared("employees").select("dept_id", "emp_id", "salary")
     projects = house.read("projects").select("dept_id", "project_id", "budget")
     return tiled_join(
         with_children(departments, employees, "dept_id"),

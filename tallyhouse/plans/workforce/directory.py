@@ -25,7 +25,7 @@ def employee_directory(
     ``salary`` is taken as a month's pay for the annual figure and as a year's for the monthly one.
     """
     salary = F.col("salary")
-    return Warehouse(spark, source, store).read("employees").select(
+    return Warehouse(spark, source, store).read_declared("employees").select(
         "emp_id",
         full_name().alias("full_name"),
         F.upper(full_name()).alias("upper_name"),
@@ -53,7 +53,7 @@ def employee_screens(spark: SparkSession, source: str, store: str | None = None)
         "managed_it": F.isnotnull("manager_id") & (F.col("department") == "IT"),
         "dept_101_above_52000": (F.col("dept_id") == IT_DEPT_ID) & (salary > 52_000),
     }
-    employees = Warehouse(spark, source, store).read("employees")
+    employees = Warehouse(spark, source, store).read_declared("employees")
     passed = employees.select(labels_that_hold(screens).alias("screen"), "emp_id")
     return passed.where("screen IS NOT NULL")
 
@@ -74,7 +74,7 @@ def employee_cohorts(spark: SparkSession, source: str, store: str | None = None)
     }
     cohort = labels_that_hold(cohorts).alias("cohort")
     return (
-        flag_matches(house.read("employees"), bookers, "emp_id", "assigned")
+        flag_matches(house.read_declared("employees"), bookers, "emp_id", "assigned")
         .select(cohort, "emp_id", full_name().alias("full_name"), "salary")
         .where("cohort IS NOT NULL")
     )
@@ -90,12 +90,13 @@ def assigned_employees(spark: SparkSession, source: str, store: str | None = Non
         .groupBy(F.col("employee_id").alias("emp_id"))
         .agg(F.bool_or(F.isnotnull("status")).alias("on_active_project"))
     )
-    return house.read("employees").select("emp_id", "department", "salary").join(bookers, "emp_id")
+    employees = house.read_declared("employees").select("emp_id", "department", "salary")
+    return employees.join(bookers, "emp_id")
 
 
 def employee_managers(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Name each employee's direct manager, or null if there is none on the books."""
-    employees = Warehouse(spark, source, store).read("employees")
+    employees = Warehouse(spark, source, store).read_declared("employees")
     staff = employees.select("emp_id", full_name().alias("employee"), "manager_id")
     managers = employees.select("emp_id", full_name()).toDF("manager_emp_id", "manager")
     return staff.join(managers, F.expr("manager_id = manager_emp_id"), "left").drop("manager_id")

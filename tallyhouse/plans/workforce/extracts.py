@@ -6,15 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.workforce.tables import HR_DEPT_ID
-from tallyhouse.sources.views import publish_live_view, publish_view
+from tallyhouse.sources.views import define_views, publish_view
 from tallyhouse.sources.warehouse import Warehouse
-
-_DETAILS_VIEW = """
-    SELECT emp_id, concat(first_name, ' ', last_name) AS emp_name, salary, dept_name, location,
-           CASE WHEN salary > 60000 THEN 'High' WHEN salary >= 50000 THEN 'Medium' ELSE 'Low' END
-               AS salary_level
-    FROM {employees} JOIN {departments} USING (dept_id)
-"""
+from tallyhouse.sources.writes import View
 
 
 def employee_details(
@@ -24,8 +18,17 @@ def employee_details(
 
     Employees without a known department are left out. See ``sources.views`` to rename or drop it.
     """
-    house = Warehouse(spark, source, store)
-    return publish_live_view(house, view, _DETAILS_VIEW, ["employees", "departments"])
+    return publish_view(Warehouse(spark, source, store), view, banded_employees)
+
+
+def banded_employees(house: Warehouse) -> DataFrame:
+    salary = F.col("salary")
+    level = F.when(salary > 60_000, "High").when(salary >= 50_000, "Medium").otherwise("Low")
+    return (
+        _named_employees(house)
+        .join(house.read("departments"), "dept_id")
+        .select("emp_id", "emp_name", salary, "dept_name", "location", level.alias("salary_level"))
+    )
 
 
 def audience_extracts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -35,12 +38,29 @@ def audience_extracts(spark: SparkSession, source: str, store: str | None = None
     only their name and pay.
     """
     house = Warehouse(spark, source, store)
-    employees = house.read("employees").withColumn("emp_name", full_name())
-    extracts = {
-        "hr": employees.where(F.col("dept_id") == HR_DEPT_ID),
-        "finance": employees.select("emp_id", "emp_name", "salary"),
-    }
+    define_views(house, extract_views())
+    return both_extracts(house)
+
+
+def extract_views() -> dict[str, View]:
+    return {"hr_employees": View.of(hr_extract), "finance_employees": View.of(finance_extract)}
+
+
+def hr_extract(house: Warehouse) -> DataFrame:
+    return _named_employees(house).where(F.col("dept_id") == HR_DEPT_ID)
+
+
+def finance_extract(house: Warehouse) -> DataFrame:
+    return _named_employees(house).select("emp_id", "emp_name", "salary")
+
+
+def both_extracts(house: Warehouse) -> DataFrame:
+    """The two published extracts, read through their names, with each row's ``audience``."""
     return union_all(
-        publish_view(rows, f"{audience}_employees").withColumn("audience", F.lit(audience))
-        for audience, rows in extracts.items()
+        house.read(f"{audience}_employees").withColumn("audience", F.lit(audience))
+        for audience in ("hr", "finance")
     ).select("audience", "emp_id", "emp_name", "salary", "dept_id", "email")
+
+
+def _named_employees(house: Warehouse) -> DataFrame:
+    return house.read_declared("employees").withColumn("emp_name", full_name())

@@ -10,7 +10,8 @@ from tallyhouse.plans.feeds import requested, set_aside
 from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, EMPLOYEE_LENGTHS
 from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import columns_of
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Replace, Write
 
 _NAMES = ("first_name", "last_name")
 _TERMS = ("department", "salary", "hire_date", "status")

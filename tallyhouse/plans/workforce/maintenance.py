@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, daily_run
-from tallyhouse.functions.money import MONEY, divide, scaled
+from tallyhouse.functions.money import divide, scaled
 from tallyhouse.operators import mutations
 from tallyhouse.operators.cascade import Deletable, Restrict, delete_with_dependants
 from tallyhouse.operators.constraints import duplicate_keys
 from tallyhouse.operators.joins import flag_not_in, lookup, union_all
 from tallyhouse.operators.mutations import Mutation
-from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS
+from tallyhouse.plans.workforce.tables import EMPLOYEE_DEFAULTS, SALARY
 from tallyhouse.scratch import pin, workspace
-from tallyhouse.sources.warehouse import Append, Declare, Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Declare, Replace, Write
 
 PROJECTS_KEPT_SINCE = date(2023, 1, 1)
 VETERANS_HIRED_BEFORE = date(2020, 1, 1)
@@ -33,7 +34,7 @@ def raise_and_promote(
     if not house.finished(run):
         salary, in_sales = F.col("salary"), F.col("department") == "Sales"
         raised = mutations.update(
-            _with_room_for_raises(house),
+            house.read("employees"),
             {
                 "salary": F.when(in_sales, scaled(salary, "1.15")).otherwise(salary + 5_000),
                 "status": F.when(in_sales, "Promoted").otherwise(F.col("status")),
@@ -43,13 +44,12 @@ def raise_and_promote(
         changes = raised.returning(
             "old.emp_id",
             "old.department",
-            _old_salary(house),
+            _old_salary(),
             F.col("new.salary").alias("new_salary"),
             F.col("old.status").alias("old_status"),
             F.col("new.status").alias("new_status"),
         )
-        employees = _as_stored(house, raised.table)
-        house.publish({"employees": Replace(employees), "promotions": Replace(changes)}, run)
+        house.publish({"employees": Replace(raised.table), "promotions": Replace(changes)}, run)
     return house.read("promotions")
 
 
@@ -64,16 +64,16 @@ def raise_by_department_budget(
     house = Warehouse(spark, source, store)
     run = daily_run("raise_by_department_budget", as_of)
     if not house.finished(run):
-        employees, departments = _with_room_for_raises(house), house.read("departments")
+        employees, departments = house.read("employees"), house.read("departments")
         raised = _raise_by_budget(employees, departments)
         changes = raised.returning(
             "old.emp_id",
             "old.matched_dept_id",
-            _old_salary(house),
+            _old_salary(),
             F.col("new.salary").alias("new_salary"),
         )
         writes = {
-            "employees": Replace(_as_stored(house, raised.table)),
+            "employees": Replace(raised.table.select(employees.columns)),
             "budget_raises": Replace(changes),
             "repeated_department_names": Replace(duplicate_keys(departments, ["dept_name"])),
         }
@@ -184,7 +184,7 @@ def archive_inactive_employees(
     return union_all(
         house.read(table).select("emp_id", F.lit(place).alias("stored_in"), *shown)
         for place, table in places.items()
-    )
+    ).withColumn("salary", F.col("salary").cast(SALARY))
 
 
 def maintain_workforce(
@@ -206,7 +206,7 @@ def maintain_workforce(
 def _maintenance(house: Warehouse) -> dict[str, Write]:
     """Each step works on the result of the one before."""
     salary = F.col("salary")
-    regraded = _regrade(_with_room_for_raises(house))
+    regraded = _regrade(house.read("employees"))
     rebudgeted = _rebudget(house.read("departments"), regraded).table
 
     dismissal = mutations.delete(regraded, F.col("status") == "Terminated")
@@ -217,7 +217,7 @@ def _maintenance(house: Warehouse) -> dict[str, Write]:
     raised = _raise_by_budget(purge.table, departments).table
     in_intake = F.col("first_name").startswith("Emp")
     raised = mutations.update(raised, {"salary": scaled(salary, "1.1")}, in_intake).table
-    archiving = _archive_inactive(_as_stored(house, pin(raised)))
+    archiving = _archive_inactive(pin(raised.select(regraded.columns)))
     kept = archiving["employees"].rows
     projects = _extend_staffed(closure.table, departments, kept).table.select(closure.table.columns)
 
@@ -300,21 +300,8 @@ def _archive_inactive(employees: DataFrame) -> dict[str, Write]:
     return {"employees": Replace(leaving.table), "employee_archive": Append(archived)}
 
 
-def _with_room_for_raises(house: Warehouse) -> DataFrame:
-    """Employees with a salary column wide enough that no raise can overflow it."""
-    return house.read("employees").withColumn("salary", F.col("salary").cast(MONEY))
-
-
-def _as_stored(house: Warehouse, raised: DataFrame) -> DataFrame:
-    """Raised employees in the table's own columns. The salary stays wide only if it has to."""
-    stored = house.read("employees").schema
-    employees = raised.select(stored.names)
-    return mutations.narrow_if_possible(employees, "salary", stored["salary"].dataType)
-
-
-def _old_salary(house: Warehouse) -> Column:
-    stored_type = house.read("employees").schema["salary"].dataType
-    return F.col("old.salary").cast(stored_type).alias("old_salary")
+def _old_salary() -> Column:
+    return F.col("old.salary").cast(SALARY).alias("old_salary")
 
 
 def _is_veteran() -> Column:

@@ -10,10 +10,12 @@ from tallyhouse.scratch import pin
 from tallyhouse.sources.views import publish_view
 from tallyhouse.sources.warehouse import Warehouse
 
+HIGH_EARNERS_ABOVE = 55_000
+
 
 def salary_totals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Give the payroll's total and its two extremes as a single row."""
-    employees = Warehouse(spark, source, store).read("employees")
+    employees = Warehouse(spark, source, store).read_declared("employees")
     return employees.agg(
         F.max("salary").alias("max_salary"),
         F.min("salary").alias("min_salary"),
@@ -26,7 +28,7 @@ def department_profile(spark: SparkSession, source: str, store: str | None = Non
 
     ``max_name`` is the name that sorts last, which says nothing about pay; see ``top_earner_id``.
     """
-    employees = Warehouse(spark, source, store).read("employees")
+    employees = Warehouse(spark, source, store).read_declared("employees")
     by_pay = F.when(F.isnotnull("salary"), F.struct(-F.col("salary"), "emp_id"))
     return employees.groupBy("department").agg(
         F.count("*").alias("total_employees"),
@@ -40,31 +42,33 @@ def department_profile(spark: SparkSession, source: str, store: str | None = Non
 
 def salary_ladder(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Number all employees from the highest salary down, with unknown salaries at the top."""
-    employees = Warehouse(spark, source, store).read("employees")
+    employees = Warehouse(spark, source, store).read_declared("employees")
     named = employees.select("emp_id", full_name().alias("emp_name"), "salary")
     return number_rows(named, [-F.col("salary"), "emp_id"], "position")
 
 
 def high_earners(
-    spark: SparkSession, source: str, store: str | None = None, above: int = 55_000
+    spark: SparkSession, source: str, store: str | None = None, above: int = HIGH_EARNERS_ABOVE
 ) -> DataFrame:
     """Publish the best-paid staff of all departments, numbered from the top salary down."""
-    house = Warehouse(spark, source, store)
+    return publish_view(Warehouse(spark, source, store), "high_earners", top_paid, above=above)
+
+
+def top_paid(house: Warehouse, above: int = HIGH_EARNERS_ABOVE) -> DataFrame:
     earners = pin(
-        house.read("employees")
+        house.read_declared("employees")
         .where(F.col("salary") > above)
         .join(house.read("departments"), "dept_id")
         .select("emp_id", full_name().alias("emp_name"), "salary", "dept_name")
     )
-    numbered = number_rows(earners, [-F.col("salary"), "emp_id"], "position")
-    return publish_view(numbered, "high_earners")
+    return number_rows(earners, [-F.col("salary"), "emp_id"], "position")
 
 
 def earners_above_any_sales(
     spark: SparkSession, source: str, store: str | None = None, department: str = "Sales"
 ) -> DataFrame:
     """Compare pay with a department's floor: list everyone who earns more than its lowest paid."""
-    employees = Warehouse(spark, source, store).read("employees")
+    employees = Warehouse(spark, source, store).read_declared("employees")
     lowest = employees.where(F.col("department") == department).agg(F.min("salary")).scalar()
     return employees.where(F.col("salary") > lowest).select("emp_id", "department", "salary")
 

@@ -12,10 +12,12 @@ from tallyhouse.operators.mutations import add_column
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.workforce.departments import HOURS, with_staff_totals
 from tallyhouse.sources.views import define_report, publish_view, refresh_report
-from tallyhouse.sources.warehouse import Replace, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Replace
 
 # Filled with a project's name, budget and status.
 LABEL_TEMPLATE = "Project: %s - Budget: $%s - Status: %s"
+HIGH_BUDGET_ABOVE = 75_000
 
 
 def project_labels(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -55,12 +57,15 @@ def project_overview(spark: SparkSession, source: str, store: str | None = None)
     Projects that look alike merge into one row and add up their teams. Those without a staffed
     department are left out.
     """
-    overview = (
-        _staffed_projects(Warehouse(spark, source, store))
+    return publish_view(Warehouse(spark, source, store), "project_overview", project_teams)
+
+
+def project_teams(house: Warehouse) -> DataFrame:
+    return (
+        _staffed_projects(house)
         .groupBy("project_name", "budget", "dept_name", "location")
         .agg(F.sum("headcount").alias("team_size"))
     )
-    return publish_view(overview, "project_overview")
 
 
 def refresh_project_stats(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -84,32 +89,38 @@ def high_budget_projects(
     source: str,
     store: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    above: int = 75_000,
+    above: int = HIGH_BUDGET_ABOVE,
 ) -> DataFrame:
     """Publish the sign-off that each expensive project needs.
 
     The first run also adds ``created_date`` to the project table, filled with the business time.
     """
     house = Warehouse(spark, source, store)
+    add_creation_date(house, as_of)
+    return publish_view(house, "high_budget_projects", needed_approvals, above=above)
+
+
+def add_creation_date(house: Warehouse, as_of: datetime) -> None:
     projects = house.read("projects")
     if "created_date" not in projects.columns:
         dated = add_column(projects, "created_date", "timestamp", instant(as_of))
         house.publish({"projects": Replace(dated)})
 
+
+def needed_approvals(house: Warehouse, above: int = HIGH_BUDGET_ABOVE) -> DataFrame:
     budget = F.col("budget")
     approval = (
         F.when(budget > 150_000, "critical review required")
         .when(budget > 100_000, "management approval needed")
         .otherwise("standard process")
     )
-    report = (
+    return (
         house.read("projects")
         .where(budget > above)
         .join(house.read("departments").select("dept_id", "dept_name"), "dept_id")
         .select("project_id", "project_name", "budget", "dept_name", "created_date")
         .withColumn("approval_status", approval)
     )
-    return publish_view(report, "high_budget_projects")
 
 
 def _staffed_projects(house: Warehouse) -> DataFrame:

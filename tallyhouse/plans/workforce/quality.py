@@ -8,7 +8,8 @@ from tallyhouse.operators.constraints import Check, ForeignKey, Rule, Unique
 from tallyhouse.plans.workforce.tables import PROJECT_STATUSES
 from tallyhouse.scratch import pin
 from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.warehouse import Replace, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Replace
 
 
 def employee_constraint_violations(

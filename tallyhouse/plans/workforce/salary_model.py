@@ -28,7 +28,8 @@ def predict_salaries(
     """
     held_out = F.col("emp_id") % HOLD_OUT_EVERY == 0
     log_pay = F.when(~held_out & (F.col("salary") > 0), F.log("salary"))
-    employees = Warehouse(spark, source, store).read("employees").withColumn("label", log_pay)
+    house = Warehouse(spark, source, store)
+    employees = house.read_declared("employees").withColumn("label", log_pay)
     training = employees.where("label IS NOT NULL")
 
     service = F.datediff(F.lit(business_day(as_of)), "hire_date") / 365.25

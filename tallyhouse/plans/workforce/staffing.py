@@ -59,14 +59,14 @@ def department_names_in_use(
 ) -> DataFrame:
     """List the distinct department names that employees carry, marking those that really exist."""
     house = Warehouse(spark, source, store)
-    carried = house.read("employees").select("department").distinct()
+    carried = house.read_declared("employees").select("department").distinct()
     official = house.read("departments").select(F.col("dept_name").alias("department"))
     return flag_matches(carried, official, "department", "is_known")
 
 
 def _staff(house: Warehouse) -> DataFrame:
     name = full_name().alias("emp_name")
-    return house.read("employees").select("emp_id", name, "salary", "dept_id")
+    return house.read_declared("employees").select("emp_id", name, "salary", "dept_id")
 
 
 def _units(house: Warehouse) -> DataFrame:

@@ -16,7 +16,7 @@ def store_employees_by_pay(spark: SparkSession, source: str, store: str | None =
     """Store names and salaries by department, best paid first, for salary ranges within one."""
     house = Warehouse(spark, source, store)
     name = full_name().alias("emp_name")
-    pay = house.read("employees").select("dept_id", "salary", "emp_id", name)
+    pay = house.read_declared("employees").select("dept_id", "salary", "emp_id", name)
     arranged = clustered(pay, "dept_id", F.desc("salary"), "emp_id")
     return refresh_report(house, "employees_by_pay", arranged)
 
@@ -26,7 +26,7 @@ def store_employees_by_name(
 ) -> DataFrame:
     """Store employees under their lower-cased full name, for case-insensitive search."""
     house = Warehouse(spark, source, store)
-    keyed = house.read("employees").withColumn("name_key", F.lower(full_name()))
+    keyed = house.read_declared("employees").withColumn("name_key", F.lower(full_name()))
     return refresh_report(house, "employees_by_name", clustered(keyed, "name_key", "emp_id"))
 
 
@@ -35,7 +35,7 @@ def store_employees_by_hire_year(
 ) -> DataFrame:
     """Store employees under the year they joined, and count each year's intake."""
     house = Warehouse(spark, source, store)
-    keyed = house.read("employees").withColumn("hire_year", F.year("hire_date"))
+    keyed = house.read_declared("employees").withColumn("hire_year", F.year("hire_date"))
     stored = refresh_report(house, "employees_by_year", clustered(keyed, "hire_year", "emp_id"))
     return stored.groupBy("hire_year").agg(F.count("*").alias("hired"))
 

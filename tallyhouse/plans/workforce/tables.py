@@ -2,6 +2,8 @@
 
 EMPLOYEE_DEFAULTS = {"department": "General", "salary": 40_000, "status": "Active"}
 EMPLOYEE_LENGTHS = {"first_name": 50, "last_name": 50, "department": 50, "status": 20}
+# The type in which salaries are delivered and reported.
+SALARY = "decimal(10,2)"
 PROJECT_STATUSES = ("Active", "Completed", "On hold")
 
 IT_DEPT_ID = 101

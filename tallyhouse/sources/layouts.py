@@ -1,22 +1,14 @@
-"""Layouts that let lookups and merges skip unrelated data: sorted, bucketed and by day."""
+"""Layouts that let lookups and changes skip unrelated data: sorted, and by day."""
 
-import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import files
-from tallyhouse.operators.mutations import Mutation
-from tallyhouse.scratch import pin
-from tallyhouse.sources.schemas import key_of
-from tallyhouse.sources.warehouse import Append, Replace, Warehouse, Write, day_name
-
-BUCKET_ROWS = 5_000_000
-# The upper bound is the most that Spark allows by default.
-MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
-# A bucket is crowded if it has this many rows and also twice its share.
-CROWDED_BUCKET_ROWS = 1_000_000
+from tallyhouse.sources.schemas import DAY_COLUMNS, key_of
+from tallyhouse.sources.warehouse import Warehouse, day_name
+from tallyhouse.sources.writes import Append, Replace, Write
 
 
 def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -28,61 +20,32 @@ def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def buckets_for(rows: DataFrame) -> int:
-    return min(max(rows.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """The bucket in which Spark stores a row."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
-def save_bucketed(
-    house: Warehouse, name: str, rows: DataFrame, key: str, row_id: str, buckets: int
-) -> None:
-    """Store rows as a catalog table that is looked up and joined on ``key`` without a shuffle.
-
-    Each writing task gets a run of whole buckets or a share of a crowded one, which keeps files
-    few and tasks even. The name moves to the new files only when they are complete.
-    """
-    spark = house.spark
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is taken by a view, or by a table whose data would be dropped")
-    build = uuid.uuid4().hex[:12]
-    (
-        rows.repartitionByRange(bucket_of(key, buckets), key, row_id)
-        .write.bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", files.qualified(spark, f"{house.store}/{name}/{build}"))
-        .saveAsTable(f"{name}_{build}", format="parquet")
-    )
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {name}_{build} RENAME TO {name}")
-
-
-def read_bucketed(spark: SparkSession, name: str, key: str, buckets: int) -> DataFrame:
-    """Read a bucketed table for a pass over all its rows.
-
-    Spark gives each bucket to one task. That saves a shuffle but is too slow if a hot key crowds
-    a bucket, so in that case the files are read as plain Parquet and split evenly.
-    """
-    table = spark.table(name)
-    sizes = table.groupBy(bucket_of(key, buckets)).count()
-    largest, rows = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    if largest <= max(CROWDED_BUCKET_ROWS, 2 * rows / buckets):
-        return table
-    return spark.read.schema(table.schema).parquet(table.inputFiles()[0].rpartition("/")[0])
-
-
 def days_of(rows: DataFrame, *times: Column | str) -> set[str]:
     """The days on which the given times fall. The calendar bounds their number."""
     days = rows.select(F.explode(F.array(*map(day_name, times))).alias("day"))
     return {row.day for row in days.distinct().collect()}
 
 
-def stored_beside(house: Warehouse, name: str, rows: DataFrame, *times: Column | str) -> DataFrame:
-    """What a table stored by day already holds on the days of some new rows' times."""
-    return house.read(name, days_of(rows, *times)) if house.stores(name) else rows.limit(0)
+def stored_beside(
+    house: Warehouse, name: str, rows: DataFrame, time: str, margin: timedelta = timedelta()
+) -> DataFrame:
+    """What a table stored by day holds from the first to the last new row of each day.
+
+    Only those days' folders are opened, and the ranges let the scan skip their other files. A
+    ``margin`` of less than a day widens each range at both ends.
+    """
+    if not house.stores(name):
+        return rows.limit(0)
+    ends = [F.min(time) - margin, F.max(time) + margin]
+    spans = rows.groupBy(day_name(time)).agg(
+        F.format_string(f"{time} BETWEEN '%s' AND '%s'", *[end.cast("string") for end in ends]),
+        F.array(*map(day_name, ends), day_name(F.min(time))),
+    )
+    conditions, days = ["false"], set()
+    for _, condition, touched in spans.collect():
+        conditions.append(condition)
+        days.update(touched)
+    return house.read(name, days).where(" OR ".join(conditions))
 
 
 def merge_by_day(
@@ -108,25 +71,33 @@ def merge_by_day(
     return Append(untouched.unionByName(kept), replaced_days=days)
 
 
-def rewrite(house: Warehouse, name: str, mutation: Mutation, day_of: str | None = None) -> Write:
-    """Store a change to an input table. If that is stored by day, only touched days are written.
+def rewrite(house: Warehouse, name: str, changes: DataFrame) -> Write:
+    """Store the ``old`` and ``new`` images of changed records, which are read several times.
 
-    Otherwise it is written whole, and from then on stored by the day of ``day_of`` if given.
+    Of a table stored by day, only the touched days are written. Any other is written whole, and
+    by day from then on if ``DAY_COLUMNS`` says so.
     """
+    old, new = _images(changes)
     stored_by = house.day_column(name)
-    if stored_by is None:
-        return Replace(mutation.table, day_of)
-    changes = pin(mutation.changes)
-    old, new = (changes.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new"))
-    days = days_of(old.union(new), stored_by)
-    untouched = house.read(name, days).join(old, key_of(name), "left_anti")
-    return Append(untouched.unionByName(new), replaced_days=days)
+    days = days_of(old.union(new), stored_by) if stored_by else None
+    rows = house.read(name, days).join(old, key_of(name), "left_anti").unionByName(new)
+    return Append(rows, replaced_days=days) if stored_by else Replace(rows, DAY_COLUMNS.get(name))
+
+
+def amend(house: Warehouse, name: str, changes: DataFrame) -> Write:
+    """Store only the changed records, for a few changes to a large table. Readers merge them."""
+    old, new = _images(changes)
+    return Append(new, withdrawn=old.select(key_of(name)))
 
 
 def compact(house: Warehouse, name: str, day_of: str | None = None) -> None:
-    """Gather a table that many appends have scattered into one folder of well-sized files.
+    """Gather a table that appends and withdrawals have scattered into well-sized files.
 
     With ``day_of``, the table is stored by the day of that column from now on.
     """
     rows, day_of = house.read(name), day_of or house.day_column(name)
     house.publish({name: Replace(rows if day_of else rows.hint("rebalance"), day_of)})
+
+
+def _images(changes: DataFrame) -> list[DataFrame]:
+    return [changes.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new")]

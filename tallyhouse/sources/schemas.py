@@ -22,6 +22,10 @@ DECLARED = {
     "transfer_requests": """
         request_id bigint, from_account_number string, to_account_number string,
         amount decimal(18,2), currency string, description string, requested_at timestamp""",
+    "transfer_arrivals": """
+        arrival_id bigint, request_id bigint, from_account_number string,
+        to_account_number string, amount decimal(18,2), currency string, description string,
+        requested_at timestamp, received_at timestamp""",
     "payroll_batches": """
         batch_id bigint, company_account_number string, payments string,
         submitted_at timestamp""",
@@ -59,6 +63,14 @@ DECLARED = {
         l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz""",
 }
 
+# Raises and bulk postings refuse nothing, so these columns are always kept wider than delivered.
+STORED_TYPES = {
+    "employees": {"salary": "decimal(18,2)"},
+    "bank_accounts": {"balance": "decimal(28,2)"},
+}
+# Once changed, these tables are stored by the day of this column.
+DAY_COLUMNS = {"bank_transactions": "created_at"}
+
 
 @cache
 def schema_of(table: str) -> StructType:
@@ -67,6 +79,20 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(DECLARED[table])
 
 
+def stored_types(table: str) -> dict[str, str]:
+    return STORED_TYPES.get(table, {})
+
+
+def declared_types(table: str) -> dict[str, str]:
+    """The types in which the columns that are kept wider were delivered."""
+    return {name: schema_of(table)[name].dataType.simpleString() for name in stored_types(table)}
+
+
+def stored_schema_of(table: str) -> StructType:
+    types = {each.name: each.dataType.simpleString() for each in schema_of(table)}
+    return StructType.fromDDL(", ".join(map(" ".join, (types | stored_types(table)).items())))
+
+
 def key_of(table: str) -> str:
     return schema_of(table).names[0]
 

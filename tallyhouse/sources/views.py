@@ -1,38 +1,39 @@
-"""Reports published under a name: views, computed on each read, and stored reports."""
+"""Reports published under a name: views, computed on each read, and stored reports.
 
-from collections.abc import Sequence
+Both are kept in the store, so any later session reads them with ``Warehouse.read`` or ad-hoc SQL.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import require_unique
 from tallyhouse.scratch import pin, workspace
-from tallyhouse.sources.warehouse import Declare, Replace, Warehouse
-
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Declare, DropView, Replace, View
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a session view and return the rows as read through its name."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
 
+def define_views(house: Warehouse, views: Mapping[str, View]) -> None:
+    """Create or replace views. Those that are already defined so leave the store as it is."""
+    house.publish({name: view for name, view in views.items() if house.views.get(name) != view})
 
-def publish_live_view(house: Warehouse, name: str, query: str, tables: Sequence[str]) -> DataFrame:
-    """Create or replace a view that also sees files and versions that arrive later.
 
-    The query writes each of its ``tables`` in braces, as in ``SELECT * FROM {employees}``.
-    Publish the view again if one of its columns changes type.
-    """
-    text = query.format(**{table: house.expose(table) for table in tables})
-    house.spark.sql(f"CREATE OR REPLACE TEMP VIEW {_quoted(name)} AS {text}")
-    return house.spark.table(_quoted(name))
+def publish_view(
+    house: Warehouse, name: str, report: Callable[..., DataFrame], **options: object
+) -> DataFrame:
+    """Define a view as ``report(house, **options)``, and return the rows read through its name."""
+    define_views(house, {name: View.of(report, **options)})
+    return house.read(name)
 
 
-def rename_view(spark: SparkSession, name: str, new_name: str) -> None:
-    spark.sql(f"ALTER VIEW {_quoted(name)} RENAME TO {_quoted(new_name)}")
+def rename_view(house: Warehouse, name: str, new_name: str) -> None:
+    if new_name in house.views:
+        raise ValueError(f"There already is a view named {new_name}")
+    house.publish({new_name: house.views[name], name: DropView()})
 
 
-def drop_view(spark: SparkSession, name: str) -> None:
-    if not spark.catalog.dropTempView(name):
-        raise KeyError(f"No view named {name!r}")
+def drop_view(house: Warehouse, name: str) -> None:
+    house.publish({name: DropView()})
 
 
 def define_report(house: Warehouse, name: str, rows: DataFrame) -> None:
@@ -55,7 +56,3 @@ def refresh_report(
             require_unique(rows, unique_key)
         house.publish({name: Replace(rows)})
     return house.read(name)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

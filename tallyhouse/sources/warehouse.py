@@ -3,14 +3,14 @@
 Parquet cannot change several tables at once, so a job writes into new folders and then creates
 one small numbered file that lists the current folders of every table. Until that file exists
 nothing has changed, so a stopped job can simply be run again. Nothing is overwritten or removed,
-and the source folder is only ever read.
+and the source folder is only ever read. A stored version of an input table notes the files that it
+took in, so those that arrive later are read along with it.
 """
 
-import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 
@@ -21,49 +21,29 @@ from pyspark.sql.types import StructType
 from tallyhouse import files
 from tallyhouse.scratch import scratch_path, workspace
 from tallyhouse.session import prepare, side_by_side
-from tallyhouse.sources.schemas import DECLARED, schema_of
+from tallyhouse.sources.inputs import Input
+from tallyhouse.sources.schemas import DECLARED, declared_types, stored_schema_of, stored_types
+from tallyhouse.sources.writes import Append, Declare, DropView, Replace, View, Write
 
 UNDATED = "undated"
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Replace:
-    """Store the rows as the whole table, in a folder per day of the column ``day_of`` if given."""
-
-    rows: DataFrame
-    day_of: str | None = None
-
-
-@dataclass(frozen=True)
-class Append:
-    """Add rows to a table. In one stored by day, they take the place of ``replaced_days``."""
-
-    rows: DataFrame
-    day_of: str | None = None
-    replaced_days: Collection[str] = ()
-
-
-@dataclass(frozen=True)
-class Declare:
-    """Create a table without rows. Unless it is ``readable``, reads fail until it is replaced."""
-
-    schema: StructType
-    readable: bool = True
-
-
-Write = Replace | Append | Declare
-
-
 @dataclass(frozen=True)
 class _Table:
-    """A stored table: its folders, each with its day if any, and the input that they extend."""
+    """A stored table: its folders, each with its day if any, and the input files it has absorbed.
+
+    A folder's name begins with the number of the write that made it, so names sort by age.
+    """
 
     schema: dict
+    writes: int = 0
     folders: Mapping[str, str | None] = field(default_factory=dict)
     day_of: str | None = None
-    extends: str | None = None
+    absorbed: str | None = None
+    withdrawals: Sequence[str] = ()
+    withdrawn_by: str | None = None
     readable: bool = True
 
 
@@ -95,7 +75,8 @@ class Warehouse:
         self._log = "_versions"
         self._tables: Mapping[str, _Table] = {}
         self._runs: Mapping[str, int] = {}
-        self._inputs: dict[str, DataFrame] = {}
+        self._inputs: dict[str, Input] = {}
+        self.views: Mapping[str, View] = {}
         if store:
             self._catch_up()
 
@@ -110,7 +91,7 @@ class Warehouse:
 
     def readable_tables(self) -> list[str]:
         """The inputs that the source folder holds, and the stored tables that are populated."""
-        inputs = {name for name in DECLARED if files.exists(self.spark, self._source_path(name))}
+        inputs = {name for name in DECLARED if self._has_input(name)}
         return sorted(inputs | {name for name, table in self._tables.items() if table.readable})
 
     def stores(self, name: str) -> bool:
@@ -120,33 +101,47 @@ class Warehouse:
         """The time column by whose day a table is stored, if it is."""
         return self._tables[name].day_of if self.stores(name) else None
 
+    def write_count(self, name: str) -> int:
+        """How often a table has been written to."""
+        return self._tables[name].writes if self.stores(name) else 0
+
+    def has_withdrawals(self, name: str) -> bool:
+        return self.stores(name) and bool(self._tables[name].withdrawals)
+
     def finished(self, run: str, step: int = 0) -> bool:
         """Whether that step of a named run has been published."""
         return self._runs.get(run, -1) >= step
 
     def read(self, name: str, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows of a table; of one stored by day, optionally only some days."""
+        """The current rows of a table or view; of a table stored by day, optionally some days."""
         if days is not None and self.day_column(name) is None:
             raise ValueError(f"{name} is not stored by day")
+        if name in self.views:
+            return self.views[name].evaluate(self)
         if not self.stores(name):
-            return self.read_source(name)
+            return _retyped(self.read_source(name), stored_types(name))
         table = self._tables[name]
         if not table.readable:
             raise NotPopulatedError(f"{name} has not been populated; refresh it first")
-        paths = [
-            f"{self.store}/{name}/{folder}"
-            for folder, day in table.folders.items()
-            if days is None or day in days
-        ]
-        schema = StructType.fromJson(table.schema)
-        if not paths:
-            return self._no_rows(schema)
-        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        return rows.unionByName(self._input(name, table.extends)) if table.extends else rows
+        folders = [folder for folder, day in table.folders.items() if days is None or day in days]
+        on_days = F.lit(True) if days is None else day_name(table.day_of).isin(list(days))
+        return self._rows(name, folders, on_days)
+
+    def read_declared(self, name: str) -> DataFrame:
+        """An input table's current rows in its declared types, as reports show them.
+
+        A salary or balance that has outgrown its type fails the query that uses it.
+        """
+        if not self.stores(name):
+            return self.read_source(name)
+        return _retyped(self.read(name), declared_types(name))
+
+    def read_if_stored(self, name: str) -> DataFrame | None:
+        return self.read(name) if self.stores(name) else None
 
     def read_source(self, name: str) -> DataFrame:
         """An input table as it was delivered, whatever has been published since."""
-        return self._input(name, self._source_path(name))
+        return self._input(name).rows
 
     def unseen(self, feed: DataFrame, key: str, log: str) -> DataFrame | None:
         """The feed's rows whose key the table ``log`` lacks, or None if it has them all."""
@@ -162,8 +157,10 @@ class Warehouse:
         """Write tables side by side, then make them visible together and mark the run finished."""
         if not writes and not run:
             return
-        tables = side_by_side(self.spark, lambda name: self._write(name, writes[name]), writes)
-        self._commit(tables, {run: step} if run else {})
+        views = self._views_after(writes)
+        names = [name for name, write in writes.items() if not isinstance(write, View | DropView)]
+        tables = side_by_side(self.spark, lambda name: self._write(name, writes[name]), names)
+        self._commit(tables, {run: step} if run else {}, views)
 
     def consume(
         self,
@@ -187,62 +184,87 @@ class Warehouse:
 
     def adopt(self, draft: "Warehouse") -> None:
         """Make everything that was published to a draft visible at once."""
-        self._commit(draft._tables, draft._runs)
-
-    def expose(self, name: str) -> str:
-        """Name a table for SQL. The name follows the table through this session's publications."""
-        view = self._view_name(name)
-        if self.stores(name):
-            self.read(name).createOrReplaceTempView(view)
-        else:
-            # Unlike a view of a DataFrame, a view of SQL text lists its files at every read.
-            path = self._source_path(name).replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM parquet.`{path}`")
-        return view
+        self._commit(draft._tables, draft._runs, draft.views)
 
     def _source_path(self, name: str) -> str:
         return f"{self.source}/{name}.parquet"
 
-    def _input(self, name: str, path: str) -> DataFrame:
-        """An input's files are listed once, so all steps of a job see the same ones."""
-        if path not in self._inputs:
-            self._inputs.setdefault(path, self.spark.read.schema(schema_of(name)).parquet(path))
-        return self._inputs[path]
+    def _has_input(self, name: str) -> bool:
+        listed = name in self._inputs
+        return listed or (name in DECLARED and files.exists(self.spark, self._source_path(name)))
 
-    def _view_name(self, name: str) -> str:
-        digest = hashlib.sha256(f"{self.store}/{self._log}".encode()).hexdigest()
-        return f"{name}_{digest[:12]}"
+    def _input(self, name: str) -> Input:
+        if name not in self._inputs:
+            lists = f"{self.store}/{name}/_absorbed"
+            self._inputs.setdefault(name, Input(self.spark, name, self._source_path(name), lists))
+        return self._inputs[name]
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-
-    def _write(self, name: str, write: Write) -> _Table:
+    def _rows(self, name: str, folders: Sequence[str], arrivals: Column) -> DataFrame:
+        """Some folders of a table and some of its newly arrived rows, less the withdrawn ones."""
+        table = self._tables[name]
+        schema = StructType.fromJson(table.schema)
+        rows = self._scan(name, folders, schema)
+        arrived = self._input(name).arrived_since(table.absorbed) if self._has_input(name) else None
+        if arrived is not None:
+            older_than_all = arrived.where(arrivals).withColumn("_file", F.lit(""))
+            rows = rows.unionByName(older_than_all, allowMissingColumns=True)
+        if table.withdrawals:
+            key = table.withdrawn_by
+            gone = self._scan(name, table.withdrawals, StructType([schema[key]]))
+            applies = (F.col(key) == F.col("_key")) & (F.col("_file") < F.col("_withdrawal"))
+            rows = rows.join(gone.toDF("_key", "_withdrawal"), applies, "left_anti")
+        return rows.drop("_file")
+
+    def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some folders, each with the ``_file`` that holds it."""
+        if not folders:
+            nothing = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
+            return nothing.select("row.*", F.lit("").alias("_file"))
+        paths = [f"{self.store}/{name}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.select("*", F.col("_metadata.file_path").alias("_file"))
+
+    def _views_after(self, writes: Mapping[str, Write]) -> dict[str, View]:
+        views = dict(self.views)
+        for name, write in writes.items():
+            is_table = self.stores(name) or name in DECLARED
+            if is_table if isinstance(write, View | DropView) else name in views:
+                raise ValueError(f"{name} cannot be both a table and a view")
+            if isinstance(write, View):
+                views[name] = write
+            elif isinstance(write, DropView):
+                del views[name]
+        return views
+
+    def _write(self, name: str, write: Replace | Append | Declare) -> _Table:
         """Write one table's new folders and return its new description."""
+        number = self.write_count(name) + 1
         if isinstance(write, Declare):
-            return _Table(_stored_form(write.schema), readable=write.readable)
-        if isinstance(write, Append):
-            table = self._kept_by(name, write)
-        else:
-            table = _Table(_stored_form(write.rows.schema), day_of=write.day_of)
-        rows = write.rows.to(StructType.fromJson(table.schema))
-        added = self._write_folders(name, rows, table.day_of)
-        return replace(table, folders={**table.folders, **added})
-
-    def _kept_by(self, name: str, append: Append) -> _Table:
-        """The part of a table that an append leaves in place."""
-        if self.stores(name):
+            return _Table(_stored_form(write.schema), number, readable=write.readable)
+        rows, is_append = _retyped(write.rows, stored_types(name)), isinstance(write, Append)
+        table = _Table(_stored_form(rows.schema), day_of=write.day_of)
+        if is_append and self.stores(name):
             table = self._tables[name]
-            # Wider decimals widen the table's column; Parquet reads the older files as such too.
-            both = self._no_rows(StructType.fromJson(table.schema)).unionByName(append.rows)
-            gone = append.replaced_days
-            folders = {folder: day for folder, day in table.folders.items() if day not in gone}
-            return replace(table, schema=_stored_form(both.schema), folders=folders)
-        if name in DECLARED:
-            return _Table(_stored_form(schema_of(name)), extends=self._source_path(name))
-        return _Table(_stored_form(append.rows.schema), day_of=append.day_of)
-
-    def _write_folders(self, name: str, rows: DataFrame, day_of: str | None) -> dict:
-        folder = f"{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        elif is_append and name in DECLARED:
+            table = _Table(_stored_form(stored_schema_of(name)))
+        rows = rows.to(StructType.fromJson(table.schema))
+
+        if is_append and (gone := write.replaced_days):
+            # Newly arrived files are absorbed whole, so their other days are written as well.
+            rows = rows.union(self._rows(name, [], ~day_name(table.day_of).isin(list(gone))))
+            kept = {folder: day for folder, day in table.folders.items() if day not in gone}
+            table = replace(table, folders=kept)
+        if self._has_input(name) and (not is_append or write.replaced_days):
+            table = replace(table, absorbed=self._input(name).absorb())
+        if is_append and write.withdrawn is not None and not write.withdrawn.isEmpty():
+            # This name sorts before that of the rows written with it, which it therefore spares.
+            folder, [key] = _new_folder(number, "keys"), write.withdrawn.columns
+            write.withdrawn.write.parquet(f"{self.store}/{name}/{folder}")
+            table = replace(table, withdrawals=[*table.withdrawals, folder], withdrawn_by=key)
+        added = self._write_folders(name, _new_folder(number, "rows"), rows, table.day_of)
+        return replace(table, writes=number, folders={**table.folders, **added})
+
+    def _write_folders(self, name: str, folder: str, rows: DataFrame, day_of: str | None) -> dict:
         path = f"{self.store}/{name}/{folder}"
         if day_of is None:
             rows.write.parquet(path)
@@ -267,20 +289,33 @@ class Warehouse:
         if newest > self.version:
             state = json.loads(files.read_text(self.spark, self._version_file(newest)))
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
+            self.views = {name: View(**view) for name, view in state["views"].items()}
             self._runs, self.version = state["runs"], newest
 
-    def _commit(self, written: Mapping[str, _Table], finished: Mapping[str, int]) -> None:
+    def _commit(
+        self, written: Mapping[str, _Table], finished: Mapping[str, int], views: Mapping[str, View]
+    ) -> None:
         tables, runs = {**self._tables, **written}, {**self._runs, **finished}
-        state = {"tables": {name: asdict(table) for name, table in tables.items()}, "runs": runs}
+        state = {
+            "tables": {name: asdict(table) for name, table in tables.items()},
+            "views": {name: asdict(view) for name, view in views.items()},
+            "runs": runs,
+        }
         try:
             files.create_text(self.spark, self._version_file(self.version + 1), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.store} has changed; run the job again") from error
-        self._tables, self._runs, self.version = tables, runs, self.version + 1
+        self._tables, self._runs, self.views, self.version = tables, runs, views, self.version + 1
         logger.info("Published %s/%s with %s", self.store, self.position, sorted(written))
-        for name, table in written.items():
-            if table.readable and self.spark.catalog.tableExists(self._view_name(name)):
-                self.expose(name)
+
+
+def _new_folder(number: int, content: str) -> str:
+    return f"{number:08d}-{content}-{uuid.uuid4().hex[:12]}"
+
+
+def _retyped(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    casts = {name: F.col(name).cast(kind) for name, kind in types.items()}
+    return rows.withColumns(casts) if casts else rows
 
 
 def _stored_form(schema: StructType) -> dict:

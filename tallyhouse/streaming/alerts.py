@@ -1,6 +1,7 @@
 """Fraud and limit alerts on a live ledger.
 
-Alerts are stored by day, and a micro-batch rewrites only the days on which it changes one.
+No stream keeps state in Spark. A micro-batch stores what later ones may need by day, reads back
+only the times that it touches, and writes only the alerts, or the days of alerts, that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from tallyhouse.functions.dates import microseconds
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.temporal import time_bucket
-from tallyhouse.plans.bank.fraud import MAX_PER_HOUR, RAPID_GAP, rapid_followers
+from tallyhouse.plans.bank.fraud import MAX_PER_HOUR, RAPID_GAP, hourly_counts, rapid_followers
 from tallyhouse.plans.bank.ledger import with_owner
 from tallyhouse.scratch import pin
 from tallyhouse.sources.layouts import merge_by_day, stored_beside
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 from tallyhouse.streaming.runner import FILES_PER_BATCH, arrivals, follow
 
 
@@ -24,31 +26,32 @@ def stream_hourly_velocity(
     store: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Apply the busy-hour fraud rule live, keeping each alert's count up to date.
 
-    Every hour's count stays in Spark's state, which ``build_session`` keeps on disk, so that any
-    late row can add to it. Where a feed guarantees a ``max_lateness``, such as "30 days", older
-    hours are dropped from the state.
+    Each micro-batch stores its own counts, and the account hours that it touched are summed again.
     """
     house = Warehouse(spark, source, store)
-    ledger = arrivals(house, "bank_transactions", files_per_batch)
-    if max_lateness:
-        ledger = ledger.withWatermark("created_at", max_lateness)
-    changed_alerts = (
-        ledger.groupBy("from_account_id", F.window("created_at", "1 hour"))
-        .agg(F.count("*").alias("tx_count"))
-        .where(F.col("tx_count") > MAX_PER_HOUR)
-        .select("from_account_id", F.col("window.start").alias("hour_start"), "tx_count")
-    )
+    keys = ["from_account_id", "hour_start"]
 
-    def keep_current(alerts: DataFrame) -> dict[str, Write]:
-        keys = ["from_account_id", "hour_start"]
-        merged = merge_by_day(house, "velocity_alerts", alerts, keys, "hour_start")
-        return {"velocity_alerts": merged}
+    def keep_current(sends: DataFrame) -> dict[str, Write]:
+        counts = pin(hourly_counts(sends))
+        stored = stored_beside(house, "hourly_subtotals", counts, "hour_start")
+        alerts = pin(
+            lookup(stored, counts.select(keys), keys, "left_semi", match_nulls=True)
+            .unionByName(counts)
+            .groupBy(keys)
+            .agg(F.sum("tx_count").alias("tx_count"))
+            .where(F.col("tx_count") > MAX_PER_HOUR)
+        )
+        return {
+            "hourly_subtotals": Append(counts, day_of="hour_start"),
+            "velocity_alerts": merge_by_day(house, "velocity_alerts", alerts, keys, "hour_start"),
+        }
 
-    follow(house, "hourly_velocity", changed_alerts, keep_current, every)
+    ledger = arrivals(house, "bank_transactions", files_per_batch)
+    sends = ledger.select("from_account_id", "created_at").where("created_at IS NOT NULL")
+    follow(house, "hourly_velocity", sends, keep_current, every)
     return house.read("velocity_alerts")
 
 
@@ -64,8 +67,11 @@ def stream_rapid_sequence(
 
     def keep_current(sends: DataFrame) -> dict[str, Write]:
         alerts = pin(_recount_around(house, sends))
-        merged = merge_by_day(house, "rapid_alerts", alerts, ["transaction_id"], "created_at")
-        return {"send_times": Append(sends, day_of="created_at"), "rapid_alerts": merged}
+        raised_before = alerts.select("transaction_id").join(sends, "transaction_id", "left_anti")
+        return {
+            "send_times": Append(sends, day_of="created_at"),
+            "rapid_alerts": Append(alerts, withdrawn=raised_before),
+        }
 
     stream = arrivals(house, "bank_transactions", files_per_batch)
     sends = stream.select("transaction_id", "from_account_id", "created_at").dropna()
@@ -85,8 +91,7 @@ def _recount_around(house: Warehouse, sends: DataFrame) -> DataFrame:
         .groupBy("from_account_id", (minute + F.col("offset")).alias("minute"))
         .agg(F.bool_or(F.col("offset") >= 0).alias("recount"))
     )
-    margin = 2 * RAPID_GAP
-    stored = stored_beside(house, "send_times", sends, created - margin, created + margin)
+    stored = stored_beside(house, "send_times", sends, "created_at", margin=2 * RAPID_GAP)
     neighbours = lookup(stored.withColumn("minute", minute), touched, place, "inner").drop("minute")
     nearby = sends.withColumn("recount", F.lit(True)).unionByName(neighbours)
     return rapid_followers(nearby).where("recount").select(*sends.columns, "earlier_count")

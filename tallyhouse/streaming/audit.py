@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.documents import with_object
 from tallyhouse.functions.ids import derived_uuid
 from tallyhouse.plans.bank.tables import BANK_TABLES
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 from tallyhouse.streaming.runner import FILES_PER_BATCH, arrivals, follow
 
 

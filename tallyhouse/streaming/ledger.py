@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank.fraud import is_large
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Write
 from tallyhouse.streaming.runner import FILES_PER_BATCH, arrivals, follow
 
 

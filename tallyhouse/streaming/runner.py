@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.scratch import pin, workspace
 from tallyhouse.sources.schemas import schema_of
-from tallyhouse.sources.warehouse import Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Write
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 1_000

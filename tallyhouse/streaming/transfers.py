@@ -1,16 +1,27 @@
 """Screening and settling transfer requests as they arrive."""
 
-from datetime import datetime
+import time
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import DEFAULT_AS_OF
-from tallyhouse.plans.bank.transfers import audit_refusals, screen_parties, settlement
-from tallyhouse.scratch import pin
-from tallyhouse.sources.warehouse import Append, Warehouse, Write
+from tallyhouse.functions.dates import DEFAULT_AS_OF, business_day, instant
+from tallyhouse.functions.money import total
+from tallyhouse.operators.ordered import top_per_key
+from tallyhouse.plans.bank.audit import log_entries
+from tallyhouse.plans.bank.integrity import require_unambiguous_parties
+from tallyhouse.plans.bank.ledger import spent_today
+from tallyhouse.plans.bank.transfers import audit_refusals, screen_parties, settlement_after
+from tallyhouse.scratch import pin, workspace
+from tallyhouse.sources.layouts import amend, compact
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.writes import Append, Replace, Write
 from tallyhouse.streaming.runner import FILES_PER_BATCH, arrivals, follow
 
+_OUTFLOW = "todays_outflow"
+
 
 def stream_transfer_intake(
     spark: SparkSession,
@@ -26,6 +37,7 @@ def stream_transfer_intake(
     that is delivered again is ignored.
     """
     house = Warehouse(spark, source, store)
+    require_unambiguous_parties(house)
 
     def screen(requests: DataFrame) -> dict[str, Write]:
         fresh = house.unseen(requests.distinct(), "request_id", "intake_outcomes")
@@ -34,9 +46,9 @@ def stream_transfer_intake(
         code = F.coalesce("refusal", F.lit("QUEUED"))
         screened = pin(screen_parties(house, fresh).withColumn("code", code))
         queued, refused = screened.where("refusal IS NULL"), screened.where("refusal IS NOT NULL")
-        return {
+        entries = audit_refusals(refused, "transfer intake", as_of)
+        return log_entries(house, "stream_transfer_intake", entries) | {
             "transfer_queue": Append(queued.select(*requests.columns, "customer_id")),
-            "audit_log": Append(audit_refusals(refused, "transfer intake", as_of)),
             "intake_outcomes": Append(screened.select("request_id", "code", "customer_id")),
         }
 
@@ -52,13 +64,82 @@ def stream_settle_transfers(
     as_of: datetime = DEFAULT_AS_OF,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    clock: Callable[[], float] = time.monotonic,
 ) -> DataFrame:
-    """Move money during the business day of ``as_of``, without waiting for its close.
+    """Move money as requests arrive, without waiting for the day's close.
 
     Each micro-batch is settled in call order, by the rules of ``settle_transfers``. Postings are
-    final, so a request that arrives late takes its turn when it arrives.
+    final, so a request that arrives late takes its turn when it arrives. While the stream keeps
+    running, its business time moves on from ``as_of`` by the seconds of the ``clock``, so limits
+    begin anew at midnight. Requests that intake has refused are left alone.
     """
-    house = Warehouse(spark, source, store)
+    house, started = Warehouse(spark, source, store), clock()
+    till = _Till(house)
+
+    def settle(requests: DataFrame) -> dict[str, Write]:
+        return till.serve(requests, as_of + timedelta(seconds=clock() - started if every else 0))
+
     requests = arrivals(house, "transfer_requests", files_per_batch)
-    follow(house, "settle_transfers", requests, lambda rows: settlement(house, rows, as_of), every)
+    follow(house, "settle_transfers", requests, settle, every)
     return house.read("transfer_outcomes")
+
+
+def stream_settle_deliveries(
+    spark: SparkSession,
+    source: str,
+    store: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Settle deliveries of requests one after the other, each at the time it was received.
+
+    That time decides a delivery's rates and the day whose limits it draws on. Of a request that is
+    sent again, even with another amount, only the first arrival counts. A delivery should come in
+    one micro-batch; a part that comes later takes its turn then.
+    """
+    house = Warehouse(spark, source, store)
+    till = _Till(house)
+
+    def settle(arrived: DataFrame) -> dict[str, Write]:
+        times = arrived.select("received_at").distinct().toArrow()["received_at"].to_pylist()
+        for received in sorted(times) or [DEFAULT_AS_OF]:
+            delivery = arrived.where(F.col("received_at") == instant(received))
+            firsts = top_per_key(delivery, ["request_id"], [F.col("arrival_id")], 1, "copy")
+            # Settled requests are never taken up again, so each delivery can be published alone.
+            with workspace(spark):
+                house.publish(till.serve(firsts, received))
+        return {}
+
+    requests = arrivals(house, "transfer_arrivals", files_per_batch)
+    follow(house, "settle_deliveries", requests, settle, every)
+    return house.read("transfer_outcomes")
+
+
+class _Till:
+    """Settles lot after lot as a store's only writer, and writes no more than each lot changes.
+
+    What takes a pass over whole tables is done when it opens for a day: checking the keys, summing
+    the day's ledger into a table that the lots then add to, and compacting the amended accounts.
+    """
+
+    def __init__(self, house: Warehouse):
+        self._house = house
+        self._day: date | None = None
+
+    def serve(self, requests: DataFrame, now: datetime) -> dict[str, Write]:
+        if business_day(now) != self._day:
+            self._open(now)
+        outflow = self._house.read(_OUTFLOW)
+        spent = outflow.groupBy("customer_id").agg(total("spent_kzt").alias("spent_kzt"))
+        writes = settlement_after(self._house, requests, spent, now, amend)
+        if writes:
+            paid = writes["transfer_receipts"].rows.groupBy("customer_id")
+            writes[_OUTFLOW] = Append(paid.agg(total("amount_kzt").alias("spent_kzt")))
+        return writes
+
+    def _open(self, now: datetime) -> None:
+        require_unambiguous_parties(self._house)
+        if self._day and self._house.has_withdrawals("bank_accounts"):
+            compact(self._house, "bank_accounts")
+        self._house.publish({_OUTFLOW: Replace(spent_today(self._house, now))})
+        self._day = business_day(now)
