@@ -1,9 +1,17 @@
+import random
+
 import pytest
 
 from tallyhouse.plans.bank import payroll, transfers
-from tallyhouse.plans.bank.day_close import close_banking_day
+from tallyhouse.plans.bank.audit import rebuilt_from_log
+from tallyhouse.plans.bank.day_close import checked_writes, close_banking_day
+from tests.support.awkward import awkward_tables
+from tests.support.one_by_one import CheckedBank
+from tests.support.parallel import run_together
 from tests.support.rows import account, batch, change, customer, request, transaction
-from tests.support.world import by_key
+from tests.support.world import World, bag, by_key
+
+DEPOSIT = {"amount": 7, "currency": "KZT", "type": "deposit"}
 
 
 @pytest.fixture
@@ -14,13 +22,14 @@ def day(world):
         bank_accounts=[account("ANN", "ann", 100), account("BO", "bo"), account("GONE", "gone")],
         bank_transactions=[transaction("mistake", "gone", None)],
         row_changes=[
-            change(1, "bank_accounts", "INSERT", "cy", new_account),
-            change(2, "bank_customers", "INSERT", "cy", {"iin": "iin-cy", "full_name": "Cy"}),
+            change(2, "bank_accounts", "INSERT", "cy", new_account),
+            change(1, "bank_customers", "INSERT", "cy", {"iin": "iin-cy", "full_name": "Cy"}),
             change(3, "bank_accounts", "UPDATE", "ann", {"balance": 500, "account_number": "ANN"}),
             change(4, "bank_accounts", "UPDATE", "bo", {"account_number": "ANN"}),
             change(5, "bank_accounts", "UPDATE", "bo", {"balance": None}),
             change(6, "bank_customers", "DELETE", "gone"),
             change(7, "bank_transactions", "DELETE", "mistake"),
+            change(8, "bank_customers", "DELETE", "gone"),
         ],
         transfer_requests=[request(1, "ANN", "CY", 300), request(2, "ANN", "GONE", 1)],
         payroll_batches=[batch(1, "CY", [("bo", 250)])],
@@ -42,15 +51,16 @@ def test_a_stopped_day_shows_nothing_and_resumes_to_the_whole_result(day, monkey
     }
 
     assert {key: count for key, count in summary.items() if key[0] != "audit"} == {
-        ("writes", "applied"): 4,
+        ("writes", "applied"): 6,
         ("writes", "account_number_unique"): 1,
         ("writes", "balance_required"): 1,
-        ("deletes", "deleted"): 1,
+        ("writes", "still_referenced"): 1,
         ("transfers", "OK"): 1,
         ("transfers", "TO_ACCOUNT_NOT_FOUND"): 1,
         ("payroll", "OK"): 1,
     }
-    report = day.read("customer_balance_summary")
+    report = day.read("closing_customer_balance_summary")
+    assert bag(day.read("customer_balance_summary")) == bag(report)
     assert by_key(report, "account_number", "balance", "balance_rank") == {
         "BO": (250, 1),
         "ANN": (200, 2),
@@ -64,3 +74,59 @@ def test_a_stopped_day_shows_nothing_and_resumes_to_the_whole_result(day, monkey
 
     day.run(close_banking_day)
     assert day.open().version == 1
+
+
+def keys_that_change_hands() -> dict[str, list[dict]]:
+    return {
+        "bank_transactions": [transaction("t", None, None)],
+        "row_changes": [
+            change(1, "bank_transactions", "DELETE", "t"),
+            change(2, "bank_transactions", "INSERT", "t", DEPOSIT),
+            change(3, "bank_customers", "UPDATE", "nobody", {"iin": "1"}),
+            change(4, "bank_customers", "INSERT", "ann", {"iin": "1", "full_name": "Ann"}),
+            change(5, "bank_customers", "UPDATE", "ann", {"iin": "1", "status": "blocked"}),
+        ],
+    }
+
+
+def contended_keys() -> dict[str, list[dict]]:
+    """Well-formed writes that compete for a few records, values and parents."""
+    pick, names = random.Random(0).choice, "abcdef"
+
+    def write(turn: int) -> dict:
+        table, values = pick(
+            [
+                ("bank_customers", {"iin": pick(names), "full_name": "N"}),
+                ("bank_accounts", account(pick(names), pick(names)) | {"balance": turn}),
+                ("bank_transactions", DEPOSIT | {"to_account_id": pick(names)}),
+            ]
+        )
+        action = pick(["INSERT", "INSERT", "UPDATE", "DELETE"])
+        return change(turn, table, action, pick(names), None if action == "DELETE" else values)
+
+    return {
+        "bank_customers": [customer(name, iin=name) for name in "abcd"],
+        "bank_accounts": [account(name, name) for name in "abcd"],
+        "row_changes": [write(turn) for turn in range(80)],
+    }
+
+
+def test_each_write_is_held_to_the_keys_at_its_turn(spark, tmp_path):
+    feeds = {
+        "plain": keys_that_change_hands(),
+        "keys": contended_keys(),
+        "dirty": awkward_tables(seed=6),
+    }
+
+    def outcomes(name: str) -> dict:
+        house = World(spark, tmp_path / name).add(**feeds[name]).open()
+        house.publish(checked_writes(house))
+        expected = CheckedBank(house.source)
+        for table, rows in expected.tables.items():
+            assert bag(house.read(table)) == bag(list(rows.values()))
+            assert bag(rebuilt_from_log(house, table)) == bag(list(rows.values()))
+        return expected.outcomes
+
+    found = {name: future.result() for name, future in run_together(outcomes, feeds).items()}
+    assert found["plain"] == {"applied": 4, "presence": 1}
+    assert found["keys"].keys() == {"applied", "presence", "unique", "parent", "referenced"}

@@ -37,6 +37,8 @@ def test_a_payment_that_cannot_be_delivered(bank, debit_paid_only, left, undistr
     assert (balances["FIRM"], balances["BO-2"]) == (left, 160_000)
     (result,) = records(bank.read("payroll_results"))
     assert result["undistributed_amount"] == undistributed
+    assert 500_000 - balances["FIRM"] == balances["BO-2"] - 150_000 + undistributed
+    assert sum(balances.values()) + undistributed == 650_000
     assert result["failed_details"] == [{"iin": "iin-cy", "reason": "no_rate"}]
     booked = by_key(
         bank.read("bank_transactions"), "to_account_id", "type", "amount_kzt", "description"

@@ -1,6 +1,10 @@
+from pathlib import Path
+
+from tallyhouse.plans.bank.fraud import flag_large_amount
 from tallyhouse.plans.bank.loads import load_customers, load_transactions_atomic
 from tallyhouse.plans.bank.merges import merge_transaction_status
-from tests.support.rows import NOON, at, change, customer, transaction
+from tallyhouse.plans.bank.postings import post_pending_transfers
+from tests.support.rows import NOON, account, at, change, customer, transaction
 from tests.support.world import by_key
 
 
@@ -50,6 +54,46 @@ def test_a_statement_is_loaded_whole_or_not_at_all(world):
     assert ledger == {"1": "pending", "2": "pending"}
     assert by_key(world.read("bank_transactions_quarantine"), "change_id").keys() == {3, 4, 5}
 
+    world.add(row_changes=[insert(6, 1, -1)]).run(load_transactions_atomic)
+    assert world.read("bank_transactions").isEmpty()
+    assert len(by_key(world.read("bank_transactions_quarantine"), "change_id")) == 6
+
+
+def test_every_form_of_an_instant_is_merged(world):
+    valid = [
+        *("2024-06-30T12:00Z", "2024-06-30T17:00:00+05", "2024-06-30T17:30:00,000+0530"),
+        *("20240630T120000Z", "2024-06-30T08:00-04:00"),
+    ]
+    invalid = ["2024-06-30T12:00:00", "2024-06-30", "2024-02-30T12:00Z", "2024-06-30T12:61Z"]
+    world.add(
+        bank_transactions=[transaction(text, "a", "b") for text in valid + invalid],
+        row_changes=[
+            change(turn, "bank_transactions", "UPDATE", text, {"completed_at": text})
+            for turn, text in enumerate(valid + invalid)
+        ],
+    )
+    merged = by_key(world.run(merge_transaction_status), "transaction_id", "completed_at")
+    assert merged == dict.fromkeys(valid, NOON)
+
+
+def test_posting_writes_only_the_days_that_change_and_hides_no_arrival(world):
+    def written_days() -> list[str]:
+        return sorted(path.name for path in Path(world.store).glob("bank_transactions/*/day=*"))
+
+    def pending(name: str, kzt: int, days: int) -> dict:
+        return transaction(name, "a", "a", kzt, status="pending", created_at=at(days=days))
+
+    world.add(bank_accounts=[account("A", "ann")], bank_transactions=[transaction("t", "a", "a")])
+    world.run(post_pending_transfers)
+    assert written_days() == []
+
+    world.add(bank_transactions=[pending("small", 1, -1)]).run(post_pending_transfers)
+    world.add(bank_transactions=[pending("large", 9_000_000, -1)])
+    assert by_key(world.run(flag_large_amount), "transaction_id", "status") == {"large": "pending"}
+    for _ in range(2):
+        world.run(post_pending_transfers)
+        assert written_days() == ["day=2024-06-29", "day=2024-06-29", "day=2024-06-30"]
+
 
 def test_status_merges_rewrite_only_touched_days_and_ignore_arrival_order(world):
     def update(turn, record, **values):

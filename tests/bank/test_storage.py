@@ -4,10 +4,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
 from tallyhouse.plans.bank import storage
-from tallyhouse.sources import layouts
 from tests.support.plans import plan_of, settings
-from tests.support.rows import at
-from tests.support.world import bag
+from tests.support.rows import account, at, transaction
+from tests.support.world import bag, by_key
 
 
 def test_ledger_files_hold_separate_ranges_that_a_lookup_can_skip(spark, awkward_source, tmp_path):
@@ -42,18 +41,26 @@ def test_email_and_balance_lookups_reach_the_scan(spark, awkward_source, tmp_pat
     assert "EqualTo(customer_id,c0)" in plan_of(storage.active_balances(house, "c0"), "formatted")
 
 
-def test_bucketed_tables_are_matched_without_a_shuffle(spark, awkward_source):
+def test_bucketed_tables_spread_a_hot_account_and_are_matched_without_a_shuffle(spark, world):
+    payers = ["hot"] * 2_000 + [None] * 1_000 + [f"a{n % 500}" for n in range(3_000)]
+    world.add(
+        bank_accounts=[account(name, "ann") for name in set(payers) - {None}],
+        bank_transactions=[transaction(f"t{n}", payer, None) for n, payer in enumerate(payers)],
+    )
+    sent = by_key(world.run(storage.store_for_account_joins, buckets=16), "account_id", "sent_kzt")
+    assert sent == {"hot": 2_000} | {f"a{n}": 6 for n in range(500)}
+
+    # A later application starts with an empty catalog.
+    for view in world.open().views.values():
+        spark.sql(f"DROP TABLE {view.options['table']}")
+    house = world.open()
+    ledger = house.read(storage.BUCKETED_LEDGER)
+    sizes = [size for _, size in ledger.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == len(payers) and max(sizes) < 2 * len(payers) / 16
     with settings(spark, {"autoBroadcastJoinThreshold": -1}):
-        assert "Exchange" not in plan_of(storage.store_for_account_joins(spark, awkward_source))
-    total = storage.sent_from(spark, "a1").groupBy("from_account_id").count()
-    assert "SelectedBucketsCount: 1 out of 8" in plan_of(total, "formatted")
-
-
-def test_a_crowded_bucket_is_read_in_splits_with_the_same_result(
-    spark, awkward_source, monkeypatch
-):
-    expected = bag(storage.store_for_account_joins(spark, awkward_source, buckets=16))
-    monkeypatch.setattr(layouts, "CROWDED_BUCKET_ROWS", 10)
-    report = storage.store_for_account_joins(spark, awkward_source, buckets=16)
-    assert bag(report) == expected
-    assert "default.bucketed_transactions" not in plan_of(report)
+        joined = ledger.join(house.read(storage.BUCKETED_ACCOUNTS), "share")
+        assert "Exchange" not in plan_of(joined) and joined.count() == 5_000
+
+    assert storage.sent_from(house, "hot").count() == 2_000
+    total = storage.sent_from(house, "a1").groupBy("share").count()
+    assert "SelectedBucketsCount: 1 out of 16" in plan_of(total, "formatted")

@@ -29,7 +29,7 @@ def sample_source() -> str:
 @pytest.fixture(scope="session")
 def awkward_source(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    write_tables(folder, awkward_tables(seed=1))
+    write_tables(folder, awkward_tables(seed=1) | {"transfer_arrivals": []})
     return str(folder)
 
 

@@ -1,3 +1,6 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import admission
@@ -33,3 +36,19 @@ def test_a_payer_spread_over_blocks_runs_dry_at_the_right_order(spark, monkeypat
     monkeypatch.setattr(admission, "BLOCK_LEGS", 30)
     orders = [("hub", f"a{n}", 10) for n in range(60)] + [("hub", "last", 5)]
     assert admitted(spark, {"hub": 335}, orders) == [*[True] * 33, *[False] * 27, True]
+
+
+@pytest.mark.parametrize("count", [400, 800])
+def test_a_busy_account_near_zero_takes_work_in_proportion(spark, monkeypatch, caplog, count):
+    monkeypatch.setattr(admission, "BLOCK_LEGS", 300)
+    dice, orders, expected, balance = random.Random(0), [], [], 0
+    for _ in range(count):
+        amount, pays = dice.randrange(1, 100), dice.random() < 0.6
+        orders.append(("hub", "shop", amount) if pays else ("rich", "hub", amount))
+        expected.append(not pays or amount <= balance)
+        balance += expected[-1] * (-amount if pays else amount)
+
+    with caplog.at_level("INFO", admission.logger.name):
+        assert admitted(spark, {"rich": 10**9}, orders) == expected
+    walked = [record.args[0] for record in caplog.records if record.name == admission.logger.name]
+    assert 2 * count < sum(walked) <= 2 * 2 * count

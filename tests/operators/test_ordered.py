@@ -23,13 +23,14 @@ def rows(spark):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_sliced_running_figures_equal_a_plain_window(rows, keys, tiny_partitions):
     first = Earlier(sums={"sum": F.col("value")}, latest={"last": F.col("rare")})
-    second = Earlier(sums={"sum_of_sums": F.col("sum")})
+    second = Earlier(sums={"sum_of_sums": F.col("sum")}, highest={"most": F.col("rare")})
 
     sequence = Window.partitionBy(*keys).orderBy("value", "id")
     before = sequence.rowsBetween(Window.unboundedPreceding, -1)
     expected = (
         rows.withColumn("sum", F.coalesce(F.sum("value").over(before), F.lit(0)))
         .withColumn("last", F.last("rare", ignorenulls=True).over(before))
+        .withColumn("most", F.max("rare").over(before))
         .withColumn("sum_of_sums", F.coalesce(F.sum("sum").over(before), F.lit(0)))
     )
     assert bag(look_back(rows, keys, ["value", "id"], first, second)) == bag(expected)

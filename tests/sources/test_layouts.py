@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import mutations
 from tallyhouse.sources import layouts
-from tallyhouse.sources.warehouse import Append
+from tallyhouse.sources.writes import Append
 from tests.support.rows import NOON, at, transaction
 from tests.support.world import bag, by_key
 
@@ -23,7 +23,7 @@ def test_an_update_may_move_a_row_to_another_day(house):
     quiet_day = house.read(LEDGER, {"2024-06-29"}).inputFiles()
     moved = F.col("transaction_id") == "t28"
     move = mutations.update(house.read(LEDGER), {"created_at": F.lit(NOON)}, moved)
-    house.publish({LEDGER: layouts.rewrite(house, LEDGER, move)})
+    house.publish({LEDGER: layouts.rewrite(house, LEDGER, move.changes)})
 
     assert house.read(LEDGER, {"2024-06-28"}).isEmpty()
     assert house.read(LEDGER, {"2024-06-29"}).inputFiles() == quiet_day
@@ -40,8 +40,25 @@ def test_compacting_keeps_rows_and_days_in_fewer_files(house):
     assert house.read(LEDGER, {"2024-06-30"}).count() == 2
 
 
-def test_bucketing_never_drops_a_table_that_owns_its_data(spark, world):
-    spark.range(1).write.saveAsTable("someone_elses")
-    with pytest.raises(ValueError, match="is taken"):
-        layouts.save_bucketed(world.open(), "someone_elses", spark.range(5), "id", "id", 2)
-    assert spark.table("someone_elses").count() == 1
+def test_files_that_arrive_are_read_once_before_and_after_their_day_is_rewritten(world, house):
+    late = [transaction(f"late{n}", "a", "b", created_at=at(days=-n)) for n in range(2)]
+    house = world.add(bank_transactions=late).open()
+    assert by_key(house.read(LEDGER, {"2024-06-30"}), "transaction_id").keys() == {"t30", "late0"}
+
+    deletion = mutations.delete(house.read(LEDGER), F.col("transaction_id") == "late0")
+    house.publish({LEDGER: layouts.rewrite(house, LEDGER, deletion.changes)})
+    assert by_key(world.read(LEDGER), "transaction_id").keys() == {"t28", "t29", "t30", "late1"}
+
+
+def test_amending_writes_only_changed_rows_until_the_table_is_compacted(world):
+    house = world.add(bank_transactions=[transaction(name, "a", "b") for name in "xyz"]).open()
+    for amount in (2, 3):
+        chosen = F.col("transaction_id") == "x"
+        update = mutations.update(house.read(LEDGER), {"amount": F.lit(amount)}, chosen)
+        house.publish({LEDGER: layouts.amend(house, LEDGER, update.changes)})
+    assert world.spark.read.parquet(f"{world.store}/{LEDGER}/*-rows-*").count() == 2
+    assert by_key(world.read(LEDGER), "transaction_id", "amount") == {"x": 3, "y": 1, "z": 1}
+
+    layouts.compact(house, LEDGER)
+    assert not house.has_withdrawals(LEDGER)
+    assert by_key(world.read(LEDGER), "transaction_id", "amount") == {"x": 3, "y": 1, "z": 1}

@@ -1,12 +1,18 @@
 import pytest
 
+from tallyhouse import adhoc
+from tallyhouse.functions.dates import DEFAULT_AS_OF
 from tallyhouse.operators.constraints import ConstraintError
+from tallyhouse.plans import standing_reports
 from tallyhouse.plans.workforce.departments import refresh_dept_summary
 from tallyhouse.plans.workforce.extracts import audience_extracts, employee_details
 from tallyhouse.plans.workforce.maintenance import raise_and_promote
+from tallyhouse.plans.workforce.pay import high_earners
+from tallyhouse.scratch import workspace
 from tallyhouse.sources import views
-from tallyhouse.sources.warehouse import NotPopulatedError
-from tests.support.rows import department, employee
+from tallyhouse.sources.warehouse import NotPopulatedError, Warehouse
+from tallyhouse.sources.writes import View
+from tests.support.rows import account, customer, department, employee, project, transaction
 from tests.support.world import by_key
 
 
@@ -15,12 +21,12 @@ def office(world):
     return world.add(departments=[department(102, "HR")], employees=[employee(1, dept_id=102)])
 
 
-def test_a_live_view_follows_new_files_and_versions_under_any_name(spark, office):
+def test_a_live_view_follows_new_files_and_versions_under_any_name(office):
     office.run(employee_details, view="details")
-    views.rename_view(spark, "details", "renamed_details")
+    views.rename_view(office.open(), "details", "renamed_details")
 
     def levels():
-        return by_key(spark.table("renamed_details"), "emp_id", "salary_level")
+        return by_key(office.read("renamed_details"), "emp_id", "salary_level")
 
     office.add(employees=[employee(2, salary=45_000, dept_id=102)])
     assert levels() == {1: "Medium", 2: "Low"}
@@ -28,14 +34,58 @@ def test_a_live_view_follows_new_files_and_versions_under_any_name(spark, office
     office.run(raise_and_promote)
     assert levels() == {1: "Medium", 2: "Medium"}
 
-    views.drop_view(spark, "renamed_details")
-    assert not spark.catalog.tableExists("renamed_details")
+    views.drop_view(office.open(), "renamed_details")
+    assert not office.open().views and office.read("employees").count() == 2
 
 
-def test_extracts_expose_no_more_than_their_share(spark, office):
+def test_reports_outlive_their_session_and_workspace_and_stay_current(spark, office):
+    with workspace(spark):
+        standing_reports.publish(office.open(), DEFAULT_AS_OF)
+        office.run(high_earners, above=50_000)
+    office.run(raise_and_promote)
+    office.add(
+        projects=[project(1, 102, 80_000)],
+        bank_customers=[customer("ann", 12_000_000)],
+        bank_accounts=[account("A", "ann")],
+        bank_transactions=[transaction("t", "a", None, 6_000_000)],
+    )
+
+    house = Warehouse(spark.newSession(), office.source, office.store)
+    assert by_key(standing_reports.control_totals(house), "report", "row_count", "total") == {
+        **dict.fromkeys(["employee_details", "high_earners"], (1, 55_000)),
+        "audience_extracts": (2, 110_000),
+        **dict.fromkeys(["dept_statistics", "project_overview"], (1, 1)),
+        **dict.fromkeys(["high_budget_projects", "dept_dashboard"], (1, 80_000)),
+        "customer_balance_summary": (1, 50),
+        **dict.fromkeys(["daily_transaction_report", "suspicious_activity"], (1, 6_000_000)),
+    }
+    assert adhoc.query(house, "SELECT position FROM High_Earners").collect() == [(1,)]
+
+
+def test_views_and_tables_cannot_take_each_others_names(spark, office):
+    office.run(employee_details)
+    attempts = [
+        lambda house: views.rename_view(house, "employee_details", "employees"),
+        lambda house: views.drop_view(house, "employees"),
+        lambda house: views.refresh_report(house, "employee_details", spark.range(1)),
+    ]
+    for attempt in attempts:
+        with pytest.raises(ValueError, match="both a table and a view"):
+            attempt(office.open())
+
+
+@pytest.mark.parametrize(
+    "report", ["os:system", "tallyhouse.scratch:os.system", "tallyhouse.cli:date"]
+)
+def test_a_store_cannot_name_foreign_code(office, report):
+    with pytest.raises(ValueError, match="not a report"):
+        View(report, {}).evaluate(office.open())
+
+
+def test_extracts_expose_no_more_than_their_share(office):
     office.add(employees=[employee(2, dept_id=101)]).run(audience_extracts)
-    assert by_key(spark.table("hr_employees"), "emp_id").keys() == {1}
-    assert spark.table("finance_employees").columns == ["emp_id", "emp_name", "salary"]
+    assert by_key(office.read("hr_employees"), "emp_id").keys() == {1}
+    assert office.read("finance_employees").columns == ["emp_id", "emp_name", "salary"]
 
 
 def test_a_stored_report_is_stale_until_refreshed(office):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import pin, shared_folder, workspace
-from tallyhouse.sources.warehouse import Append, ConcurrentWriteError, Replace
+from tallyhouse.sources.warehouse import ConcurrentWriteError
+from tallyhouse.sources.writes import Append, Replace
 from tests.support.rows import department
 from tests.support.world import by_key
 
@@ -25,6 +26,17 @@ def test_a_file_that_arrives_during_a_job_waits_for_the_next(world):
     assert (house.read("departments").count(), world.read("departments").count()) == (1, 2)
 
 
+def test_files_that_arrive_after_a_rewrite_are_read_and_absorbed_once(world):
+    for number in (1, 2, 3):
+        house = world.add(departments=[department(number, "new")]).open()
+        assert by_key(house.read("departments"), "dept_id", "dept_name") == {
+            **dict.fromkeys(range(1, number), "old"),
+            number: "new",
+        }
+        renamed = house.read("departments").withColumn("dept_name", F.lit("old"))
+        house.publish({"departments": Replace(renamed)})
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, world):
     house = world.open()
     house.publish({"numbers": Replace(spark.range(3))})

@@ -7,7 +7,8 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF
-from tallyhouse.sources.schemas import schema_of
+from tallyhouse.plans.bank.tables import BANK_TABLES
+from tallyhouse.sources.schemas import key_of, schema_of
 from tests.support.world import read_tables
 
 BANK = ("bank_customers", "bank_accounts", "bank_transactions", "exchange_rates")
@@ -204,3 +205,49 @@ def _typed(value, data_type):
         value = rounded(value, data_type.scale)
         require(abs(value) < 10 ** (data_type.precision - data_type.scale), kind)
     return value
+
+
+class CheckedBank:
+    """Holds the four bank tables, and takes one write after another under all their rules."""
+
+    def __init__(self, source: str):
+        tables = read_tables(source, *BANK, "row_changes")
+        self.tables = {name: {row[key_of(name)]: row for row in tables[name]} for name in BANK}
+        self.outcomes = Counter()
+        for change in in_order(tables["row_changes"], "change_id"):
+            try:
+                self._apply(change["table_name"], change["record_id"], change)
+                self.outcomes["applied"] += 1
+            except (Refused, ValueError) as refusal:
+                self.outcomes[str(refusal)] += 1
+
+    def _apply(self, table: str, record: str | None, change: dict) -> None:
+        require(table in BANK and record is not None, "no target")
+        rows, (key, *fields) = self.tables[table], schema_of(table).fields
+        require((change["action"] == "INSERT") != (record in rows), "presence")
+        if change["action"] == "DELETE":
+            return self._delete(table, record)
+        stamps = dict.fromkeys(["created_at", "opened_at"], change["changed_at"])
+        start = rows.get(record) or {key.name: record, **stamps, **INSERT_DEFAULTS[table]}
+        written = start | _typed_values(parse(change["new_values"]), fields)
+        new = {field.name: written.get(field.name) for field in (key, *fields)}
+
+        rules = BANK_TABLES[table]
+        require(all(new[name] is not None for name in rules.required), "required")
+        require(all(len(new[name]) <= most for name, most in rules.lengths.items()), "length")
+        require(all(new[name] in allowed for name, allowed in rules.allowed.items()), "value")
+        require(new.get("amount", 0) >= 0 and new.get("rate", 1) > 0, "value")
+        for name in rules.unique:
+            require(all(row[name] != new[name] or n == record for n, row in rows.items()), "unique")
+        for name, parent in rules.parents.items():
+            require(new[name] is None or new[name] in self.tables[parent], "parent")
+        rows[record] = new
+
+    def _delete(self, table: str, record: str) -> None:
+        accounts = self.tables["bank_accounts"]
+        gone = {name for name, row in accounts.items() if row.get(key_of(table)) == record}
+        for row in self.tables["bank_transactions"].values():
+            require(gone.isdisjoint([row["from_account_id"], row["to_account_id"]]), "referenced")
+        for name in gone:
+            del accounts[name]
+        self.tables[table].pop(record, None)

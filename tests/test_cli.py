@@ -24,6 +24,11 @@ def test_a_job_takes_its_options_and_never_overwrites_its_output(spark, world, t
 
 def test_sql_sees_what_a_job_has_published(world, capsys):
     folders = ["--source", world.add(employees=[employee(1)]).source, "--store", world.store]
+    with pytest.raises(SystemExit):
+        main(["raise_and_promote", *folders])
+    assert "--store needs --as-of" in capsys.readouterr().err
+
+    folders += ["--as-of", "2024-07-01T09:00:00Z"]
     main(["raise_and_promote", *folders])
     capsys.readouterr()
     main(["sql", *folders, "--query", "SELECT salary FROM employees NATURAL JOIN promotions"])

@@ -1,6 +1,7 @@
 """Every job must agree with its plain SQL statement, and every job must survive empty tables."""
 
-from threading import Lock
+import re
+from pathlib import Path
 
 import pytest
 
@@ -9,19 +10,21 @@ from tests.support.parallel import run_together, selected_cases
 from tests.support.world import bag, run_sql
 
 JOBS, SQL = jobs(), equivalent_sql()
+GUIDE = (Path(__file__).parents[1] / "docs" / "columns.md").read_text()
+COLUMNS = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", GUIDE, re.MULTILINE))
 
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Results by job and source. Runs of one job take turns, as they share their views' names."""
+    """Results by job and source. Each is first held to its documented columns and types."""
     cases = [(case["job"], case["source"]) for case in selected_cases(request)]
     folders = {source: request.getfixturevalue(f"{source}_source") for _, source in cases}
-    turns = {job: Lock() for job in JOBS}
 
     def run(case: tuple[str, str]):
         job, source = case
-        with turns[job]:
-            return JOBS[job](spark, folders[source]).toArrow()
+        rows = JOBS[job](spark, folders[source])
+        assert ", ".join(map(" ".join, rows.dtypes)) == COLUMNS[job]
+        return rows.toArrow()
 
     # The jobs without SQL take longest, so they start first.
     return run_together(run, sorted(cases, key=lambda case: (case[0] in SQL, case[1])))

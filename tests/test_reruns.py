@@ -13,6 +13,7 @@ CHANGING_JOBS = [
     "archive_inactive_employees",
     "audit_row_changes",
     "clean_incomplete_employees",
+    "customer_history",
     "delete_customers_cascade",
     "delete_ended_projects",
     "delete_unstaffed_departments",

@@ -1,8 +1,11 @@
 from datetime import date
 
+import pytest
+
 from tallyhouse.plans.workforce import maintenance
 from tallyhouse.plans.workforce.corrections import apply_employee_corrections, write_through_it_view
 from tallyhouse.plans.workforce.hiring import hire_employees, hire_if_absent
+from tallyhouse.plans.workforce.pay import salary_totals
 from tests.support.rows import at, change, department, employee, money, project
 from tests.support.world import by_key
 
@@ -76,6 +79,22 @@ def test_writes_through_the_view_reach_only_its_rows_and_columns(world):
     refused = by_key(world.read("refused_view_writes"), "change_id", "outcome")
     assert refused == {3: "check_failed", 4: "not_visible"}
 
+    world.add(row_changes=[correct(0, 1, salary=300, last_name="Late")]).run(write_through_it_view)
+    assert by_key(world.read("employees"), "emp_id", "last_name", "salary")[1] == ("Late", 2)
+
+
+@pytest.mark.parametrize("salary", [100, 99_000_000])
+def test_types_do_not_depend_on_the_size_of_a_raise(world, salary):
+    world.add(employees=[employee(1, "Sales", salary)]).run(maintenance.raise_and_promote)
+    assert dict(world.read("employees").dtypes)["salary"] == "decimal(18,2)"
+    totals = world.run(salary_totals)
+    assert dict(totals.dtypes)["max_salary"] == "decimal(10,2)"
+    if salary == 100:
+        assert totals.first().max_salary == 115
+    else:
+        with pytest.raises(Exception, match="113850000.00 cannot be represented"):
+            totals.first()
+
 
 def test_a_raise_is_given_once_per_business_day(world):
     world.add(employees=[employee(1, "IT", 100), employee(2, "HR", 100)])
