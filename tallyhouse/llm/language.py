@@ -162,7 +162,7 @@ def _features(texts: pa.Array) -> SparseRows:
 
 
 def _count_grams(letters: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted cells, of row and feature, that n-grams with a letter fall in, and their counts."""
+    """The sorted cells, of row and feature, that n-grams with a letter fall in, with counts."""
     grams, has_letter, cells = np.zeros(len(owners), np.uint32), np.zeros(len(owners), bool), []
     for step in range(LONGEST_GRAM):
         following = letters[step : step + len(owners)]

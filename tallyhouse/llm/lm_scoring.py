@@ -114,7 +114,8 @@ def _count_bits(texts: DataFrame, contexts: Contexts) -> dict[int, bytes]:
     """The compressed counts of the whole corpus, by the first cell of each segment that has any."""
 
     def as_segments(counts: np.ndarray) -> pa.RecordBatch:
-        parts = ((at, counts[at : at + SEGMENT_CELLS]) for at in range(0, len(counts), SEGMENT_CELLS))
+        starts = range(0, len(counts), SEGMENT_CELLS)
+        parts = zip(starts, np.split(counts, starts[1:]))
         return _segment_batch((at, part) for at, part in parts if part.any())
 
     def count(batches: Batches) -> Batches:

@@ -71,7 +71,7 @@ def assemble_sequences(pieces: DataFrame, tokens: DataFrame, pad_id: int) -> Dat
     pieces, from which attention masks are made. ``tokens`` must have one row per id. A group is
     one sequence, so its size is bounded.
     """
-    own = F.slice("token_ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    own = F.slice("token_ids", F.expr("int(token_start + 1)"), F.col("n_tokens").cast("int"))
     parts = F.sort_array(F.collect_list(F.struct("position", "doc_id", own.alias("ids"))))
     padding = F.array_repeat(F.lit(pad_id), F.col("sequence_length") - F.col("sequence_tokens"))
     known = tokens.select(F.col("doc_id").alias("owner"), "token_ids")

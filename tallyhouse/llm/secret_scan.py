@@ -21,7 +21,10 @@ from tallyhouse.llm.batches import annotate, unused_name, whole_text
 
 # By kind: a pattern whose last group is the secret, and the fewest characters that this must have.
 PATTERNS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
+        6,
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -39,7 +42,7 @@ NAME_WEIGHTS = {
 }
 # Last words that make a name one *about* a credential, and words that mark it as public.
 HARMLESS_ENDINGS = frozenset(
-    "count dir env field file header hint id label length name path prompt size type uri url".split()
+    "count dir env field file header hint id label length name path prompt size type url".split()
 )
 PUBLIC_WORDS = frozenset("cache foreign primary public sort".split())
 

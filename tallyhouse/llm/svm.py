@@ -33,7 +33,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class OneVersusOne:
-    """A row of ``weights`` per pair of ``classes``, which gives the log odds of the pair's first."""
+    """A row of ``weights`` per pair of ``classes``, giving the log odds of the pair's first."""
 
     classes: np.ndarray
     weights: list[np.ndarray]

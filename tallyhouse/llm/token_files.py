@@ -31,6 +31,7 @@ from tallyhouse.llm.seekable import FrameReader, FrameWriter, checksum_of
 from tallyhouse.llm.tokenizing import BatchEncoder
 from tallyhouse.scratch import pin
 
+_FRAME_COLUMNS = "frame binary, n_tokens bigint, checksum bigint"
 _FILE_COLUMNS = "shard bigint, file string, from_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENT_COLUMNS = "doc_id bigint, start bigint, token_ids array<int>, packed_ids binary"
 
@@ -63,7 +64,7 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     starts = range_starts(texts, documents_per_file)
     compress = partial(_compress, BatchEncoder(tokenizer), end_id, id_bytes, level)
-    frames = annotate(texts, whole_text(), compress, "frame binary, n_tokens bigint, checksum bigint")
+    frames = annotate(texts, whole_text(), compress, _FRAME_COLUMNS)
     written = (
         with_range(frames.drop("text"), starts, "shard")
         .repartition(len(starts) + 1, "shard")
@@ -144,7 +145,7 @@ def _read_requests(folder: str, batches: Batches) -> Batches:
 
 
 def _requested_documents(folder: str, requests: Iterable[dict]) -> Iterator[tuple]:
-    """The id, start and tokens of each request's document, or of its whole file if it names none."""
+    """The id, start and tokens of each request's document or, if it names none, whole file."""
     for name, of_file in groupby(requests, key=itemgetter("file")):
         file_system, path = _locate(folder)
         with file_system.open_input_file(f"{path}/{name}") as stream:

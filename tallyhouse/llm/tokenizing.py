@@ -109,7 +109,8 @@ class BatchEncoder:
         marks = np.flatnonzero(self._marked[ids])
         if len(marks) != len(words):
             return self._encode_each(words)
-        return as_lists(ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids)))
+        bounds = np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids))
+        return as_lists(ids, bounds)
 
     def _encode_each(self, pieces: pa.Array) -> pa.Array:
         texts = pieces.to_numpy(zero_copy_only=False).tolist()

@@ -86,8 +86,8 @@ def count_unigrams(documents: DataFrame) -> Unigrams:
     """Count every token of every text. Tasks sum their own counts before the shuffle."""
     counts = documents.select(whole_text()).mapInArrow(_count_words, "word string, count bigint")
     counts = pin(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
-    tokens, distinct, ends = (n or 0 for n in counts.agg(F.sum("count"), F.count("*"), ends).first())
+    ends = F.sum(F.when(F.col("word") == _END, F.col("count"))).alias("ends")
+    tokens, distinct, ends = counts.agg(F.sum("count"), F.count("*"), ends).fillna(0).first()
     is_frequent = (F.col("count") >= tokens * FREQUENT_SHARE) & (
         F.octet_length("word") <= MAX_FREQUENT_BYTES
     )
