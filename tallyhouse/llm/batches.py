@@ -15,6 +15,8 @@ from tallyhouse.llm.arrays import bounds_of
 
 SLICE_BYTES = 2**21
 SLICE_ROWS = 2**11
+# Spark's default is 64 MB, which every Python step of a task holds several times over.
+ARROW_BATCH_BYTES = 2**23 - 2**18
 
 Kernel = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray | list]]
 
@@ -29,7 +31,9 @@ def annotate(rows: DataFrame, source: Column, kernel: Kernel, columns: str) -> D
 
     Only the source reaches Python, so other columns may have any type. Those of the same names
     are replaced. Each task gets its own copy of the kernel, which may therefore keep a cache.
+    The session's Arrow batches are limited to ``ARROW_BATCH_BYTES`` from here on.
     """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
