@@ -1,4 +1,4 @@
-"""Calendar arithmetic in UTC. Jobs take their time as an argument and never read the clock."""
+"""Calendar arithmetic in UTC. Jobs take their business time as an argument."""
 
 from datetime import date, datetime, time, timedelta, timezone
 

@@ -41,6 +41,7 @@ def merge_customer_changes(
         decoded = decode_writes(changes, "bank_customers", CUSTOMER_FIELDS)
         merged = replay(customers, decoded, "customer_id", house.read_if_stored(history))
         outcomes = merged.verdicts.select("change_id", "record_id", "reason")
+        skipped = set_aside(merged.verdicts)
         audited = AuditedWrites(house, "merge_customer_changes", as_of)
         return audited.change("bank_customers", merged.changes).writes() | {
             "skipped_customer_changes": Append(skipped, withdrawn=merged.revised),
