@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.assignments import Assignment, assignments_in
 from tallyhouse.llm.batches import annotate, unused_name, whole_text
 
-# By kind: a pattern whose last group is the secret, and the fewest characters that this must have.
+# By kind: a pattern whose group is the secret value, and the fewest characters that this must have.
 PATTERNS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
@@ -53,13 +53,14 @@ _PLACEHOLDER = re.compile(
     r"(?i)\$?\{.*\}|\$[A-Z_]+|<.*>|\[.*\]|%\(?\w+\)?[s%]|your[ _-].*"
     r"|change[ _-]?me|example|placeholder|redacted|required|optional|string|undefined"
 )
-_SPAN = "struct<kind: string, start: bigint, end: bigint, target: string, score: double>"
+_SPAN = "kind string, start bigint, end bigint, value_start bigint, target string, score double"
 
 
 class Secret(NamedTuple):
     kind: str
     start: int
     end: int
+    value_start: int
     target: str | None = None
     score: float = 1.0
 
@@ -67,9 +68,10 @@ class Secret(NamedTuple):
 def find_secrets(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
-    They are ordered by start, then by kind as in ``KINDS``, and kinds may overlap. One of kind
-    ``literal`` is a span that no pattern covers; it has the ``target`` name that it reaches and a
-    ``score`` of at least ``min_score``.
+    They are ordered by start, then by kind as in ``KINDS``, and kinds may overlap. An ``assign``
+    begins with its keyword, and the secret itself at ``value_start``. A ``literal`` is a span that
+    no pattern covers; it has the ``target`` name that it reaches and a ``score`` of at least
+    ``min_score``.
 
     A null or empty text has none, and long texts are scanned whole. Rows are scanned alone and
     without a shuffle, so repeated rows get equal results and no rows give no rows.
@@ -79,13 +81,13 @@ def find_secrets(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFram
         found = dict(_secrets_by_row(texts, min_score))
         return {"secrets": [list(map(tuple, found.get(row, []))) for row in range(len(texts))]}
 
-    return annotate(documents, whole_text(), kernel, f"secrets array<{_SPAN}>")
+    return annotate(documents, whole_text(), kernel, f"secrets array<struct<{_SPAN}>>")
 
 
 def redact_secrets(
     documents: DataFrame, mask: str = "[SECRET]", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Put ``mask`` in the place of all that ``find_secrets`` finds in each ``text``.
+    """Put ``mask`` in the place of every value that ``find_secrets`` finds in each ``text``.
 
     Overlapping secrets get one mask. Every row stays, and so do null texts and other columns.
     """
@@ -103,7 +105,7 @@ def redact_secrets(
 
 def secrets_in(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
     found = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(), match.start(1))
         for kind, (pattern, least) in _COMPILED.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -134,7 +136,7 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Secret]:
                 reached[source] = max(verdict, reached.get(source, verdict))
             for start, end in assignment.literals:
                 if not _PLACEHOLDER.fullmatch(text, start, end):
-                    yield Secret(LITERAL, start, end, target, score)
+                    yield Secret(LITERAL, start, end, start, target, score)
 
 
 def _sensitivity(name: str) -> float:
@@ -157,8 +159,8 @@ def _plausibility(value: Assignment) -> float:
 
 def _masked(text: str, secrets: list[Secret], mask: str) -> str:
     parts, copied_to = [], 0
-    for secret in secrets:
-        if secret.start >= copied_to:
-            parts += [text[copied_to : secret.start], mask]
-        copied_to = max(copied_to, secret.end)
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start >= copied_to:
+            parts += [text[copied_to:start], mask]
+        copied_to = max(copied_to, end)
     return "".join([*parts, text[copied_to:]])

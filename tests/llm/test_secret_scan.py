@@ -34,7 +34,7 @@ def test_the_fixed_patterns_find_what_plain_searches_find(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     expected = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in searches
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -114,6 +114,6 @@ def test_odd_rows_are_scanned_and_redacted(spark, small_slices):
 def test_the_report_lists_places_in_code_points(spark, tmp_path):
     documents = table(spark, [f"é token={HEX}\npwd='Zx9!kQ2w'"], [None])
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    report, base = secret_findings(spark, str(tmp_path)), "assign:8:40,hex:8:40"
+    report, base = secret_findings(spark, str(tmp_path)), "assign:2:40,hex:8:40"
     digest = hashlib.sha256(base.encode()).hexdigest()
     assert by_key(report, *report.columns) == {None: (1, 0, 1, digest, f"{base},literal:46:54")}
