@@ -61,7 +61,8 @@ def distinct_codes(values: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.nd
     All values are thrown into a hash table, and the few that lose their slot to another try again
     in a new one. That is several times faster than sorting where most values are repeats.
     """
-    bits = min(len(values).bit_length() + 1, 20)
+    # The first table is small enough for the processor's cache, and settles the frequent values.
+    bits = min(len(values).bit_length() + 1, 21 if seed else 18)
     slots = slots_of(values, bits, seed)
     table, used = np.empty(2**bits, np.uint64), np.zeros(2**bits, bool)
     table[slots], used[slots] = values, True

@@ -81,11 +81,9 @@ class Contexts:
             yield (paths + (start + 2 * slots)).ravel()
 
     def count(self, counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> None:
-        for start in range(0, len(windows), WINDOWS_AT_ONCE):
-            part = slice(start, start + WINDOWS_AT_ONCE)
-            repeats = np.tile(times[part].astype(counts.dtype), 8)
-            for cells in self.cells(windows[part]):
-                np.add.at(counts, cells, repeats)
+        repeats = np.tile(times.astype(counts.dtype), 8)
+        for cells in self.cells(windows):
+            np.add.at(counts, cells, repeats)
 
 
 def prediction_table(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
@@ -137,10 +135,8 @@ class Network:
         ]
 
     def learn(self, table: np.ndarray, windows: np.ndarray, times: np.ndarray) -> None:
-        """Go once through the windows, in small lots that are predicted and then learned from."""
-        lots = max(len(windows) // WINDOWS_AT_ONCE, min(len(windows), 64))
-        for lot in range(lots):
-            self.predict(table, windows[lot::lots], np.tile(times[lot::lots], 8))
+        """Predict a lot of windows that occurred so many times, and learn from the errors."""
+        self.predict(table, windows, np.tile(times, 8))
 
     def predict(
         self, table: np.ndarray, windows: np.ndarray, times: np.ndarray | None = None
@@ -183,7 +179,7 @@ class Coder:
         self._network, self._table = network, table
         # No window is all ones, as UTF-8 has no such byte.
         self._windows = np.full(2**REMEMBERED_WINDOW_BITS, np.iinfo(np.uint64).max)
-        self._inputs = np.zeros((len(self._windows), 8, len(_FIRST_BLEND)), np.float32)
+        self._inputs = np.zeros((len(_FIRST_BLEND), len(self._windows), 8), np.float32)
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text takes to code, and the number of its coded bytes."""
@@ -191,31 +187,33 @@ class Coder:
         blends, bits = np.tile(np.float32(_FIRST_BLEND), (len(texts), 1)), np.zeros(len(texts))
         for owners, turns, sizes, windows in stream.blocks():
             distinct, codes = distinct_codes(windows)
-            # A row of zeros pads each text's last block. It teaches nothing, and takes 8 bits.
-            support = np.pad(self._support(distinct), ((0, 1), (0, 0), (0, 0)))
+            support = self._support(distinct)
+            # The row of zeros pads each text's last block. It teaches nothing, and takes 8 bits.
             rows = np.full((len(sizes), BLOCK_BYTES), len(distinct), np.int32)
             rows[np.arange(BLOCK_BYTES) < sizes[:, None]] = codes
             np.subtract.at(bits, owners, 8.0 * (BLOCK_BYTES - sizes))
             for first, last in pairwise([*np.flatnonzero(starts_run(turns)), len(turns)]):
                 now = owners[first:last]
-                inputs = support.take(rows[first:last], axis=0).reshape(len(now), -1, 2)
-                right = _squash(inputs[..., 0] * blends[now, :1] + inputs[..., 1] * blends[now, 1:])
-                products = right.reshape(len(now), 8, -1).prod(axis=1, dtype=float)
+                inputs = support.take(rows[first:last], axis=1).reshape(len(support), len(now), -1)
+                right = _squash(np.einsum("itb,ti->tb", inputs, blends[now]))
+                # A double holds the product of 32 probabilities, which saves most logarithms.
+                products = right.reshape(len(now), 32, -1).prod(axis=1, dtype=float)
                 bits[now] -= np.log2(products).sum(axis=1)
-                blends[now] += ADAPTATION_RATE * np.matmul((1 - right)[:, None], inputs)[:, 0]
+                blends[now] += ADAPTATION_RATE * np.vecdot(inputs, 1 - right).T
         return bits, stream.sizes
 
     def _support(self, windows: np.ndarray) -> np.ndarray:
-        """By window and bit, the last mixer's inputs as log odds of the bit that occurred."""
+        """By input, window and bit, the log odds of the bit that occurred; then a row of zeros."""
         slots = slots_of(windows, REMEMBERED_WINDOW_BITS)
-        support = self._inputs.take(slots, axis=0)
+        support = self._inputs.take(np.append(slots, 0), axis=1)
+        support[:, -1] = 0
         new = np.flatnonzero(self._windows[slots] != windows)
         for start in range(0, len(new), WINDOWS_AT_ONCE):
             part = new[start : start + WINDOWS_AT_ONCE]
             signs = np.float32([-1, 1]).take(_paths(windows[part]) & 1)
             odds = self._network.predict(self._table, windows[part]).reshape(-1, 8, len(part))
-            support[part] = (odds * signs).T
-        self._windows[slots[new]], self._inputs[slots[new]] = windows[new], support[new]
+            support[:, part] = self._inputs[:, slots[part]] = (odds * signs).swapaxes(1, 2)
+            self._windows[slots[part]] = windows[part]
         return support
 
 

@@ -1,9 +1,10 @@
 """Training a context-mixing language model on a whole corpus, and scoring texts with it.
 
-Texts are never shuffled. One pass counts bits by context in every task, and the tasks' tables are
-added up segment by segment. In a second pass every task trains the mixers online against these
-counts, and their weights are averaged by the evidence behind them. What reaches the driver and
-is broadcast is the model, whose size ``table_bits`` fixes.
+Texts are never shuffled. Every task first reduces its texts to their distinct windows of bytes,
+which are stored. From these, tasks count bits by context, and their tables are added up segment by
+segment. Then every task trains the mixers online against these counts, and the tasks' weights are
+averaged by the evidence behind them. All that is collected and broadcast is the model, whose
+size ``table_bits`` fixes.
 """
 
 import math
@@ -21,15 +22,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import distinct_codes
 from tallyhouse.llm.batches import annotate, slices, whole_text
-from tallyhouse.llm.context_mixing import CodedTexts, Coder, Contexts, Network, prediction_table
+from tallyhouse.llm.context_mixing import (
+    WINDOWS_AT_ONCE,
+    CodedTexts,
+    Coder,
+    Contexts,
+    Network,
+    prediction_table,
+)
 from tallyhouse.llm.unigrams import PARTIAL_SCORES, FrequentWords, Unigrams, count_unigrams
+from tallyhouse.scratch import pin
 
 # Slots of the orders 1 to 5, as powers of two: 24 MB to broadcast.
 TABLE_BITS = (18, 19, 20, 21, 21)
 SEGMENT_CELLS = 2**13
-# A task gathers this many distinct windows before it counts them or learns from them.
+# A task gathers this many distinct windows before it stores them, in at least so many lots.
 HELD_WINDOWS = 2**20
+MIN_LOTS = 64
 
+_LOTS = pa.schema({"windows": pa.binary(), "times": pa.binary()})
 _SEGMENTS = pa.schema({"segment": pa.int64(), "counts": pa.binary()})
 _SEGMENT_COLUMNS = "segment bigint, counts binary"
 
@@ -51,12 +62,13 @@ def fit_text_model(documents: DataFrame, table_bits: Sequence[int] = TABLE_BITS)
     There is one predictor for each entry of ``table_bits``. The counts do not depend on how the
     rows are partitioned, the mixers' weights slightly. Without rows, all bits get even odds.
     """
-    texts, contexts = documents.select(whole_text()), Contexts(tuple(table_bits))
+    contexts = Contexts(tuple(table_bits))
+    lots = pin(_window_lots(documents, order=len(table_bits)))
     broadcast = documents.sparkSession.sparkContext.broadcast
-    segments = _count_bits(texts, contexts)
+    segments = _count_bits(lots, contexts)
     network = Network(contexts)
     training_table = broadcast(_prediction_table(segments, contexts, leave_out=1))
-    _train_mixers(texts, network, training_table)
+    _train_mixers(lots, network, training_table)
     training_table.unpersist()
     table = broadcast(_prediction_table(segments, contexts, leave_out=0))
     return TextModel(network, table, count_unigrams(documents))
@@ -95,8 +107,29 @@ class _Scorer:
         return self.frequent_words(texts) | scores
 
 
+def _window_lots(documents: DataFrame, order: int) -> DataFrame:
+    """All windows of all texts with their counts, in rows that each make one step of learning."""
+
+    def in_lots(batches: Batches) -> Batches:
+        for counted in _counted_windows(batches, order):
+            lots = max(len(counted[0]) // WINDOWS_AT_ONCE, min(len(counted[0]), MIN_LOTS))
+            packed = ([values[lot::lots].tobytes() for lot in range(lots)] for values in counted)
+            yield pa.record_batch(list(packed), _LOTS)
+
+    return documents.select(whole_text()).mapInArrow(in_lots, "windows binary, times binary")
+
+
+def _unpacked_lots(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for windows, times in _rows_of(batches):
+        yield np.frombuffer(windows, np.uint64), np.frombuffer(times, np.int64)
+
+
+def _rows_of(batches: Batches) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
 def _counted_windows(batches: Batches, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A task's distinct windows with their counts, in lots of bounded size."""
+    """A task's distinct windows with their counts, whenever it holds enough of them."""
     held, times = none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for texts in slices(batch[0] for batch in batches):
         for *_, windows in CodedTexts(texts, order).blocks():
@@ -110,7 +143,7 @@ def _counted_windows(batches: Batches, order: int) -> Iterator[tuple[np.ndarray,
     yield held, times
 
 
-def _count_bits(texts: DataFrame, contexts: Contexts) -> dict[int, bytes]:
+def _count_bits(lots: DataFrame, contexts: Contexts) -> dict[int, bytes]:
     """The compressed counts of the whole corpus, by the first cell of each segment that has any."""
 
     def as_segments(counts: np.ndarray) -> pa.RecordBatch:
@@ -120,7 +153,7 @@ def _count_bits(texts: DataFrame, contexts: Contexts) -> dict[int, bytes]:
 
     def count(batches: Batches) -> Batches:
         counts, total = np.zeros(contexts.starts[-1], np.uint32), 0
-        for windows, times in _counted_windows(batches, len(contexts.bits)):
+        for windows, times in _unpacked_lots(batches):
             total += 8 * int(times.sum())
             if total > np.iinfo(counts.dtype).max:
                 counts = counts.astype(np.uint64)
@@ -128,11 +161,10 @@ def _count_bits(texts: DataFrame, contexts: Contexts) -> dict[int, bytes]:
         yield as_segments(counts)
 
     def add_up(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for segment, parts in groupby(rows, key=itemgetter(0)):
+        for segment, parts in groupby(_rows_of(batches), key=itemgetter(0)):
             yield _segment_batch([(segment, sum(_unpacked(counts) for _, counts in parts))])
 
-    partial = texts.mapInArrow(count, _SEGMENT_COLUMNS)
+    partial = lots.mapInArrow(count, _SEGMENT_COLUMNS)
     grouped = partial.repartition("segment").sortWithinPartitions("segment")
     return dict(grouped.mapInArrow(add_up, _SEGMENT_COLUMNS).collect())
 
@@ -154,9 +186,9 @@ def _prediction_table(segments: dict[int, bytes], contexts: Contexts, leave_out:
     return table
 
 
-def _train_mixers(texts: DataFrame, network: Network, table: Broadcast) -> None:
+def _train_mixers(lots: DataFrame, network: Network, table: Broadcast) -> None:
     def train(batches: Batches) -> Batches:
-        for windows, times in _counted_windows(batches, len(network.contexts.bits)):
+        for windows, times in _unpacked_lots(batches):
             network.learn(table.value, windows, times)
         for number, mixer in enumerate(network.mixers):
             inputs, gates = np.nonzero(np.broadcast_to(mixer.evidence, mixer.weights.shape))
@@ -172,6 +204,6 @@ def _train_mixers(texts: DataFrame, network: Network, table: Broadcast) -> None:
 
     columns = "mixer bigint, input bigint, gate bigint, weight float, evidence double"
     mean = F.sum(F.col("weight") * F.col("evidence")) / F.sum("evidence")
-    learned = texts.mapInArrow(train, columns).groupBy("mixer", "input", "gate").agg(mean)
+    learned = lots.mapInArrow(train, columns).groupBy("mixer", "input", "gate").agg(mean)
     for mixer, source, gate, weight in learned.collect():
         network.mixers[mixer].weights[source, gate] = weight
