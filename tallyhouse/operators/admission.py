@@ -92,7 +92,7 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     legs = legs.withColumns(
         {"accepted": F.when(~F.col("eligible"), False), "settled": F.col("opening")}
     ).drop("eligible")
-    legs, size = pin_counting(legs, accepted.isNull())
+    legs, size = pin_counting(legs)
     passes, open_before, open_legs = [legs], size, size
     while open_legs:
         bounded = _bound_open_legs(passes[-1], open_before)
@@ -113,7 +113,7 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
         *_TURN, "counter", "opening", accepted, F.when(accepted, delta).otherwise(0).alias("delta")
     )
     level = (F.col("opening") + F.col("moved")).alias("level")
-    return look_back(final, ["counter"], _TURN, Earlier(sums={"moved": delta})).select(
+    return look_back(final, ["counter"], _TURN, Earlier(sums={"moved": delta}), size=size).select(
         *_TURN, "counter", accepted, level, delta
     )
 

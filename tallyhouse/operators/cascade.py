@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.mutations import Mutation, delete_matching
 from tallyhouse.scratch import pin
 
@@ -73,18 +73,19 @@ def delete_with_dependants(
 
 def _descend(table: Deletable, keys: DataFrame) -> Iterator[tuple[Deletable, DataFrame]]:
     """Each table that a cascade reaches, with its affected keys and the target behind each."""
+    # With the keys' true size known, a few targets become filters on the scans that follow.
+    keys = pin(keys)
     yield table, keys
     for child in table.dependants:
         if isinstance(child, Deletable):
             parents = keys.withColumnRenamed("_key", child.parent)
-            children = lookup(child.rows, parents, child.parent, "inner")
+            children = child.rows.join(parents, child.parent)
             yield from _descend(child, children.select(F.col(child.key).alias("_key"), "_target"))
 
 
 def _blockers(restrict: Restrict, keys: DataFrame) -> DataFrame:
     """Count rows against their targets, once even if several columns lead to the same one."""
-    # With the keys' true size known, few targets become a filter on the scan and nothing is moved.
-    links, keys = restrict.rows.select(*restrict.columns), pin(keys)
+    links = restrict.rows.select(*restrict.columns)
     targets = [f"_target_of_{column}" for column in restrict.columns]
     for column, target in zip(restrict.columns, targets):
         renamed = keys.withColumnsRenamed({"_key": column, "_target": target})

@@ -37,6 +37,12 @@ def lookup(
     return rows.join(keyed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup`` in a table that comes straight from its files, which keeps their bucketing."""
+    joined = rows.join(table, key, how)
+    return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
+
+
 def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """An inner join on every column name that the two sides share, of which there must be one."""
     shared = [name for name in left.columns if name in right.columns]
@@ -57,7 +63,7 @@ def with_children(
     Spark cannot split a hot key on the optional side of an outer join. So the children look up
     their parents, and the childless parents are added afterwards.
     """
-    families = lookup(children, parents, key, "left" if keep_orphans else "inner")
+    families = attach(children, parents, key, "left" if keep_orphans else "inner")
     return union_all([childless(parents, children, key), families])
 
 
@@ -101,7 +107,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         bands = {axis: F.coalesce(F.ceil(F.col(axis) / TILE_ROWS), F.lit(1)) for axis in axes}
-        banded = lookup(side, grids, key).select(
+        banded = attach(side, grids, key).select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), bands[own]).alias(own),
             _count_up_to(bands[other]).alias(other),

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.documents import to_document
 from tallyhouse.operators.joins import lookup
-from tallyhouse.scratch import pin
+from tallyhouse.scratch import pin_counting
 
 SLICE_ROWS = 100_000
 MIN_SLICES, MAX_SLICES = 16, 2**16
@@ -76,10 +76,10 @@ def rank_rows(
 ) -> DataFrame:
     """Add 1 plus the number, or total weight, of the key's rows with a lower value."""
     valued = rows.withColumn("_value", value)
-    ties = pin(valued.groupBy(*keys, "_value").agg(F.sum(F.lit(weight)).alias("_weight")))
-    ranks = look_back(ties, keys, ["_value"], Earlier(sums={name: F.col("_weight")})).select(
-        *keys, "_value", (F.col(name) + 1).alias(name)
-    )
+    weights = valued.groupBy(*keys, "_value").agg(F.sum(F.lit(weight)).alias("_weight"))
+    ties, size = pin_counting(weights)
+    below = look_back(ties, keys, ["_value"], Earlier(sums={name: F.col("_weight")}), size=size)
+    ranks = below.select(*keys, "_value", (F.col(name) + 1).alias(name))
     return lookup(valued, ranks, [*keys, "_value"], match_nulls=True).drop("_value")
 
 

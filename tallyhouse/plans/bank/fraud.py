@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import repeat_rows, union_all
+from tallyhouse.operators.joins import lookup, repeat_rows, union_all
 from tallyhouse.operators.temporal import close_followers, close_pairs, with_earlier_count
 from tallyhouse.plans.bank.ledger import with_owner
 from tallyhouse.sources.views import publish_view
@@ -61,16 +61,21 @@ def fraud_flags(house: Warehouse) -> DataFrame:
     one that it follows.
     """
     ledger = house.read("bank_transactions").select(*_EVIDENCE)
-    flagged = {
-        "big_amount": ledger.where(is_large()),
-        "many_in_hour": busy_hours(ledger).select(
-            "from_account_id", F.col("hour_start").alias("created_at")
-        ),
-        "rapid_seq": repeat_rows(rapid_followers(ledger), "earlier_count"),
-    }
-    return union_all(
-        rows.select(F.lit(reason).alias("reason"), "*") for reason, rows in flagged.items()
+    # Only one scan reads whole rows; those that find hours and sequences read two columns.
+    moment = ["from_account_id", "created_at"]
+    followers = close_followers(ledger, *moment, RAPID_GAP).drop("row_count")
+    flags = F.stack(
+        F.lit(2),
+        *(F.lit("big_amount"), is_large().cast("bigint")),
+        *(F.lit("rapid_seq"), F.col("earlier_count")),
     )
+    transactions = (
+        lookup(ledger, followers, moment)
+        .where(is_large() | F.isnotnull("earlier_count"))
+        .select(flags.alias("reason", "times"), *_EVIDENCE)
+    )
+    hours = busy_hours(ledger).select(F.lit("many_in_hour"), "from_account_id", "hour_start")
+    return union_all([repeat_rows(transactions, "times"), hours.toDF("reason", *moment)])
 
 
 def flag_large_amount(

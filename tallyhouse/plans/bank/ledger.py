@@ -121,14 +121,17 @@ def account_statements(spark: SparkSession, source: str, store: str | None = Non
         *(F.col("from_account_id"), F.lit("debit"), -amount),
         *(F.col("to_account_id"), F.lit("credit"), amount),
     )
+    house = Warehouse(spark, source, store)
+    # Parquet's footers give this bound, where counting the lines would take a scan.
+    most_lines = 2 * house.read("bank_transactions").count()
     lines = (
-        completed(Warehouse(spark, source, store))
+        completed(house)
         .select("transaction_id", "created_at", sides.alias("account_id", "side", "signed_kzt"))
         .where("account_id IS NOT NULL")
     )
     order = [F.isnull("created_at"), "created_at", "transaction_id", F.col("side") == "credit"]
     sums = {"lines_before": F.lit(1), "flow_before": F.col("signed_kzt")}
-    return look_back(lines, ["account_id"], order, Earlier(sums)).select(
+    return look_back(lines, ["account_id"], order, Earlier(sums), size=most_lines).select(
         "account_id",
         (F.col("lines_before") + 1).alias("line_no"),
         "transaction_id",

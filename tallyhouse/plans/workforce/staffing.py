@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import full_name
-from tallyhouse.operators.joins import childless, flag_matches, lookup, union_all, with_children
+from tallyhouse.operators.joins import attach, childless, flag_matches, union_all, with_children
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def employee_placements(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """List every employee with the name and location of their department, if it exists."""
     house = Warehouse(spark, source, store)
-    return lookup(_staff(house), _units(house), "dept_id")
+    return attach(_staff(house), _units(house), "dept_id")
 
 
 def department_staff(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def staff_in_building(
     """
     house = Warehouse(spark, source, store)
     housed = _units(house).where(F.col("location") == building)
-    return lookup(_staff(house), housed, "dept_id").select(
+    return attach(_staff(house), housed, "dept_id").select(
         "emp_id", "salary", "dept_name", F.isnotnull("location").alias("in_building")
     )
 
@@ -45,7 +45,7 @@ def staffing_orphans(spark: SparkSession, source: str, store: str | None = None)
     """List the loose ends of the organisation: unplaced employees and empty departments."""
     house = Warehouse(spark, source, store)
     staff, units = _staff(house), _units(house)
-    unplaced = lookup(staff, units, "dept_id", "left_anti").select(
+    unplaced = attach(staff, units, "dept_id", "left_anti").select(
         F.lit("Employee without department").alias("record_status"), "emp_id", "emp_name"
     )
     unstaffed = childless(units, staff, "dept_id").select(

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import attach, lookup
 from tallyhouse.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.writes import View
@@ -36,7 +36,7 @@ def in_shares(
     crowded = pin(children.groupBy(key).agg(needed.alias("parts")).where("parts > 1"))
     parts, parent_key = F.coalesce("parts", F.lit(1)), parents.columns[0]
     parents = (
-        lookup(parents, crowded.withColumnRenamed(key, parent_key), parent_key)
+        attach(parents, crowded.withColumnRenamed(key, parent_key), parent_key)
         .withColumn("parts", parts)
         .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumn("share", share_of(F.col(parent_key), F.col("part")))

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,8 @@ class Warehouse:
         self._tables: Mapping[str, _Table] = {}
         self._runs: Mapping[str, int] = {}
         self._inputs: dict[str, Input] = {}
+        # Folders never change, so a job that reads a table again need not list them again.
+        self._listed = lru_cache(maxsize=32)(self._list)
         self.views: Mapping[str, View] = {}
         if store:
             self._catch_up()
@@ -220,9 +223,11 @@ class Warehouse:
         if not folders:
             nothing = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
             return nothing.select("row.*", F.lit("").alias("_file"))
-        paths = [f"{self.store}/{name}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        return rows.select("*", F.col("_metadata.file_path").alias("_file"))
+        paths = tuple(f"{self.store}/{name}/{folder}" for folder in folders)
+        return self._listed(paths, schema).select("*", F.col("_metadata.file_path").alias("_file"))
+
+    def _list(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _views_after(self, writes: Mapping[str, Write]) -> dict[str, View]:
         views = dict(self.views)
@@ -241,29 +246,38 @@ class Warehouse:
         number = self.write_count(name) + 1
         if isinstance(write, Declare):
             return _Table(_stored_form(write.schema), number, readable=write.readable)
-        rows, is_append = _retyped(write.rows, stored_types(name)), isinstance(write, Append)
+        rows = _retyped(write.rows, stored_types(name))
         table = _Table(_stored_form(rows.schema), day_of=write.day_of)
-        if is_append and self.stores(name):
+        if isinstance(write, Replace):
+            table = self._absorbing(name, table)
+        elif self.stores(name):
             table = self._tables[name]
-        elif is_append and name in DECLARED:
+        elif name in DECLARED:
             table = _Table(_stored_form(stored_schema_of(name)))
         rows = rows.to(StructType.fromJson(table.schema))
 
-        if is_append and (gone := write.replaced_days):
-            # Newly arrived files are absorbed whole, so their other days are written as well.
-            rows = rows.union(self._rows(name, [], ~day_name(table.day_of).isin(list(gone))))
-            kept = {folder: day for folder, day in table.folders.items() if day not in gone}
-            table = replace(table, folders=kept)
-        if self._has_input(name) and (not is_append or write.replaced_days):
-            table = replace(table, absorbed=self._input(name).absorb())
-        if is_append and write.withdrawn is not None and not write.withdrawn.isEmpty():
-            # This name sorts before that of the rows written with it, which it therefore spares.
-            folder, [key] = _new_folder(number, "keys"), write.withdrawn.columns
-            write.withdrawn.write.parquet(f"{self.store}/{name}/{folder}")
-            table = replace(table, withdrawals=[*table.withdrawals, folder], withdrawn_by=key)
+        if isinstance(write, Append):
+            table = self._withdrawing(name, table, write.withdrawn, number)
+            if gone := list(write.replaced_days):
+                # Newly arrived files are absorbed whole, so their other days are written as well.
+                rows = rows.union(self._rows(name, [], ~day_name(table.day_of).isin(gone)))
+                kept = {folder: day for folder, day in table.folders.items() if day not in gone}
+                table = self._absorbing(name, replace(table, folders=kept))
         added = self._write_folders(name, _new_folder(number, "rows"), rows, table.day_of)
         return replace(table, writes=number, folders={**table.folders, **added})
 
+    def _absorbing(self, name: str, table: _Table) -> _Table:
+        absorbed = self._input(name).absorb() if self._has_input(name) else None
+        return replace(table, absorbed=absorbed)
+
+    def _withdrawing(self, name: str, table: _Table, keys: DataFrame | None, number: int) -> _Table:
+        if keys is None or keys.isEmpty():
+            return table
+        # This name sorts before that of the rows written with it, which it therefore spares.
+        folder, [key] = _new_folder(number, "keys"), keys.columns
+        keys.write.parquet(f"{self.store}/{name}/{folder}")
+        return replace(table, withdrawals=[*table.withdrawals, folder], withdrawn_by=key)
+
     def _write_folders(self, name: str, folder: str, rows: DataFrame, day_of: str | None) -> dict:
         path = f"{self.store}/{name}/{folder}"
         if day_of is None:
