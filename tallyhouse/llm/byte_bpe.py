@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from tallyhouse.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, elements_of
+from tallyhouse.llm.arrays import as_binary, as_lists, bounds_of, bytes_of
 from tallyhouse.llm.batches import annotate, whole_text
 from tallyhouse.llm.tokenizing import BatchEncoder
 
@@ -61,24 +61,8 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = Tru
     A null or empty text has no tokens. Rows are encoded alone, so repeated rows get equal results
     and no rows give no rows.
     """
-    encoder = BatchEncoder(tokenizer)
-    begun, continues = _character_counts(_token_bytes(tokenizer))
-
-    def kernel(texts: pa.Array) -> dict:
-        ids, bounds = encoder.encode(texts)
-        packed = as_binary(ids.astype("<u4"), bounds)
-        encoded = {"token_ids": as_lists(ids, bounds), "packed_ids": packed}
-        if offsets:
-            passed = bounds_of(begun[ids])
-            before_text = np.repeat(passed[bounds[:-1]], np.diff(bounds))
-            encoded["token_starts"] = as_lists(passed[:-1] - before_text - continues[ids], bounds)
-            encoded["token_ends"] = as_lists(passed[1:] - before_text, bounds)
-        return encoded
-
-    columns = "token_ids array<int>, packed_ids binary"
-    if offsets:
-        columns += ", token_starts array<int>, token_ends array<int>"
-    return annotate(documents, whole_text(), kernel, columns)
+    encoder = _Encoder(tokenizer, offsets)
+    return annotate(documents, whole_text(), encoder, encoder.columns)
 
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -88,19 +72,59 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     character, the text has U+FFFD, while the bytes of consecutive pieces still join up exactly.
     A null or empty list gives an empty text, and a null or unknown id gives U+FFFD.
     """
-    spellings = _token_bytes(tokenizer)
-    unknown = len(spellings) - 1
+    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
+    return _with_decoded_text(annotate(rows, ids, _Decoder(tokenizer), _Decoder.columns))
 
-    def kernel(lists: pa.Array) -> dict:
-        filled = pa.ListArray.from_arrays(lists.offsets, lists.values.fill_null(unknown))
-        ids, bounds = elements_of(filled)
-        data, token_bounds = bytes_of(spellings.take(np.minimum(ids.view(np.uint32), unknown)))
-        return {"decoded_bytes": as_binary(data, token_bounds[bounds])}
 
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    decoded = annotate(rows, ids, kernel, "decoded_bytes binary")
-    text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
-    return decoded.withColumn("decoded_text", text)
+def round_trip(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
+    """``decode_ids`` of ``encode_texts`` in one Python step, to show that nothing is lost."""
+    encoder, decoder = _Encoder(tokenizer, offsets), _Decoder(tokenizer)
+
+    def both(texts: pa.Array) -> dict:
+        encoded = encoder(texts)
+        return encoded | decoder(encoded["token_ids"])
+
+    columns = f"{encoder.columns}, {decoder.columns}"
+    return _with_decoded_text(annotate(documents, whole_text(), both, columns))
+
+
+class _Encoder:
+    def __init__(self, tokenizer: Tokenizer, offsets: bool):
+        self._encoder, self._offsets = BatchEncoder(tokenizer), offsets
+        self._begun, self._continues = _character_counts(_token_bytes(tokenizer))
+        self.columns = "token_ids array<int>, packed_ids binary"
+        if offsets:
+            self.columns += ", token_starts array<int>, token_ends array<int>"
+
+    def __call__(self, texts: pa.Array) -> dict:
+        ids, bounds = self._encoder.encode(texts)
+        packed = as_binary(ids.astype("<u4"), bounds)
+        encoded = {"token_ids": as_lists(ids, bounds), "packed_ids": packed}
+        if self._offsets:
+            passed = bounds_of(self._begun[ids])
+            ends = passed[1:] - np.repeat(passed[bounds[:-1]], np.diff(bounds))
+            starts = ends - self._begun[ids] - self._continues[ids]
+            encoded["token_starts"] = as_lists(starts, bounds)
+            encoded["token_ends"] = as_lists(ends, bounds)
+        return encoded
+
+
+class _Decoder:
+    columns = "decoded_bytes binary"
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._spellings = _token_bytes(tokenizer)
+
+    def __call__(self, lists: pa.Array) -> dict:
+        unknown = len(self._spellings) - 1
+        ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
+        data, token_bounds = bytes_of(self._spellings.take(ids))
+        bounds = token_bounds[bounds_of(lists.value_lengths().to_numpy())]
+        return {"decoded_bytes": as_binary(data, bounds)}
+
+
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:

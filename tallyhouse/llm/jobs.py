@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import secret_scan
-from tallyhouse.llm.byte_bpe import decode_ids, encode_texts, tokenizer_from_ranks
+from tallyhouse.llm.byte_bpe import round_trip, tokenizer_from_ranks
 from tallyhouse.llm.language import fit_language_model, identify_languages
 from tallyhouse.llm.lm_scoring import fit_text_model, score_texts
 from tallyhouse.llm.near_duplicates import find_near_duplicates
@@ -77,7 +77,7 @@ def encoding_round_trip(
 ) -> DataFrame:
     """Encode every document into byte-level ids, decode them again, and digest both results."""
     tokenizer = tokenizer_from_ranks(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return decode_ids(encode_texts(read_table(spark, source), tokenizer), tokenizer).select(
+    return round_trip(read_table(spark, source), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),

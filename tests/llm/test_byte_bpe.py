@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyhouse.llm import tokenizing
-from tallyhouse.llm.byte_bpe import decode_ids, encode_texts
+from tallyhouse.llm.byte_bpe import decode_ids, encode_texts, round_trip
 from tallyhouse.llm.jobs import BYTE_RANKS, encoding_round_trip
 from tallyhouse.llm.tokenizing import BatchEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
@@ -45,6 +45,7 @@ def encoded(encoder: BatchEncoder, texts: list[str]) -> list[list[int]]:
 def test_ids_follow_the_ranks_and_decode_to_the_text(spark, byte_tokenizer, by_ranks, small_slices):
     documents = with_clashes(table(spark, TEXTS), "token_ids", "decoded_text")
     found = in_order(decode_ids(encode_texts(documents, byte_tokenizer), byte_tokenizer))
+    assert in_order(round_trip(documents, byte_tokenizer)) == found
     for row, text in zip(found, (text or "" for text in TEXTS), strict=True):
         assert row["token_ids"] == by_ranks.encode_ordinary(text)
         assert (row["decoded_text"], row["decoded_bytes"]) == (text, text.encode())
@@ -60,7 +61,7 @@ def test_cutting_around_words_changes_no_id(encoders, by_ranks, word_tokenizer,
 
 
 def test_a_full_cache_changes_no_id(byte_tokenizer, by_ranks, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 5_000)
     encoder = BatchEncoder(byte_tokenizer)
     for text in map(prose, [1, 2, 3, 1, 2]):
         assert encoded(encoder, [text]) == [by_ranks.encode_ordinary(text)]
