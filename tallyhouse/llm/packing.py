@@ -1,7 +1,7 @@
 """Packing documents into training sequences of several permitted lengths, with little padding.
 
 The packing is global: it is the same for any partitioning, and as tight as best-fit decreasing
-over the whole corpus. Only the histogram of piece lengths reaches the driver, with at most one
+over the whole corpus. Only the histogram of piece lengths is collected, with at most one
 row per token of the longest sequence. The pieces are then numbered across the cluster, and each
 looks up its place in the plan.
 """

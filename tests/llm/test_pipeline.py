@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -64,3 +67,12 @@ def test_no_documents_give_no_sequences(spark, results, tmp_path):
 def test_a_report_runs_from_the_command_line(spark, sample_source, tmp_path):
     main(["quality_verdicts", "--source", sample_source, "--output", f"{tmp_path}/verdicts"])
     assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 1_000
+
+
+def test_the_documented_example_builds_full_sequences(spark):
+    guide = (Path(__file__).parents[2] / "docs" / "corpus.md").read_text()
+    names = {"documents": table(spark, [text for _, text, _ in CLEAN])}
+    exec(re.findall(r"```python\n(.*?)```", guide, re.DOTALL)[-1], names)
+    sequences = names["sequences"].collect()
+    assert sorted(n for row in sequences for n in row.doc_ids) == list(range(len(CLEAN)))
+    assert {len(row.token_ids) for row in sequences} <= {1024, 2048}
