@@ -1,21 +1,31 @@
 """The order-dependent jobs must agree with loops that take one row at a time."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from tallyhouse import Warehouse
+from tallyhouse.plans.bank.history import TRACKED, customer_history
+from tallyhouse.plans.bank.integrity import check_bank_integrity
 from tallyhouse.plans.bank.loads import CUSTOMER_FIELDS
 from tallyhouse.plans.bank.merges import merge_customer_changes
 from tallyhouse.plans.bank.payroll import run_payroll
 from tallyhouse.plans.bank.row_writes import audit_row_changes
+from tallyhouse.plans.bank.tables import BANK_TABLES
 from tallyhouse.plans.bank.transfers import settle_transfers
 from tests.support import one_by_one
 from tests.support.parallel import run_together
 from tests.support.plans import shrink_partitions
 from tests.support.world import bag, by_key, records
 
-JOBS = [settle_transfers, run_payroll, audit_row_changes, merge_customer_changes]
+JOBS = [
+    settle_transfers,
+    run_payroll,
+    audit_row_changes,
+    merge_customer_changes,
+    check_bank_integrity,
+    customer_history,
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -83,3 +93,60 @@ def test_merged_customers(finished):
     assert by_key(merged, "customer_id", *CUSTOMER_FIELDS, "applied_changes") == {
         key: (*[row[name] for name in CUSTOMER_FIELDS], applied[key]) for key, row in final.items()
     }
+
+
+def test_customer_versions(finished):
+    house, history = finished(customer_history)
+    times = {row["change_id"]: row["changed_at"] for row in records(house.read("row_changes"))}
+    _, images = one_by_one.replay(house.source, "bank_customers", CUSTOMER_FIELDS)
+    given = [(None, (None, row)) for row in records(house.read("bank_customers"))]
+    versions, clocks = defaultdict(list), {}
+    for number, (old, new) in [*given, *images.items()]:
+        key = (old or new)["customer_id"]
+        now = clocks[key] = max(filter(None, [clocks.get(key), times.get(number)]), default=None)
+        before, after = (row and {name: row[name] for name in TRACKED} for row in (old, new))
+        if old and before != after:
+            versions[key][-1] |= {"to_change_id": number, "valid_to": now, "is_current": False}
+        if new and before != after:
+            start = {"from_change_id": number, "valid_from": now, "version": len(versions[key]) + 1}
+            no_end = {"to_change_id": None, "valid_to": None, "is_current": True}
+            versions[key].append({"customer_id": key} | after | start | no_end)
+    assert bag(history) == bag([row for own in versions.values() for row in own])
+
+
+def test_broken_rules(finished):
+    house, found = finished(check_bank_integrity)
+    tables = {name: one_by_one.replay(house.source, name)[0] for name in one_by_one.BANK}
+    accounts, customers = tables["bank_accounts"], tables["bank_customers"]
+
+    def held_once(rows: dict, column: str):
+        holders = Counter(row[column] for row in rows.values())
+        return lambda value: holders[value] == 1
+
+    def among(words: str):
+        return words.split().__contains__
+
+    rules = {
+        "bank_customers": {"unique_iin": ("iin", held_once(customers, "iin"))},
+        "bank_accounts": {
+            "unique_account_number": ("account_number", held_once(accounts, "account_number")),
+            "account_currency": ("currency", among("KZT USD EUR RUB")),
+            "customer_exists": ("customer_id", customers.get),
+        },
+        "exchange_rates": {"rate_positive": ("rate", lambda rate: rate > 0)},
+        "bank_transactions": {
+            "amount_not_negative": ("amount", lambda amount: amount >= 0),
+            "transaction_type": ("type", among("transfer deposit withdrawal salary")),
+            "transaction_status": ("status", among("pending completed failed reversed")),
+            "from_account_exists": ("from_account_id", accounts.get),
+            "to_account_exists": ("to_account_id", accounts.get),
+        },
+    }
+    expected = Counter()
+    for table, rows in tables.items():
+        for key, row in rows.items():
+            lacks_a_value = any(row[name] is None for name in BANK_TABLES[table].required)
+            expected[table, key, "required"] += lacks_a_value
+            for rule, (column, holds) in rules[table].items():
+                expected[table, key, rule] += row[column] is not None and not holds(row[column])
+    assert Counter(row[:3] for row in found.collect()) == +expected
