@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import bounds_of
+from tallyhouse.llm.memory import release_freed_memory
 
 SLICE_BYTES = 2**21
 SLICE_ROWS = 2**11
@@ -38,10 +39,12 @@ def annotate(rows: DataFrame, source: Column, kernel: Kernel, columns: str) -> D
     fields = list(to_arrow_schema(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
         for piece in slices(batches):
             values = kernel(piece)
             arrays = [_as_array(values[field.name], field.type) for field in fields]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_freed_memory()
 
     result = unused_name()
     # Filters are not pushed below a generator, where they would run the kernel a second time.

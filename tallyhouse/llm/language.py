@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, bytes_of, elements_of, starts_run, sum_each
+from tallyhouse.llm.arrays import bytes_of, starts_run, sum_each
 from tallyhouse.llm.batches import SLICE_BYTES, annotate, whole_text
-from tallyhouse.llm.svm import OneVersusOne, SparseRows
+from tallyhouse.llm.svm import OneVersusOne, Row, SparseRows
 from tallyhouse.operators.ordered import top_per_key
 
 UNDETERMINED = "und"
@@ -58,11 +58,11 @@ class LanguageModel:
         language, score = family.copy(), np.zeros(len(texts))
         if self.languages:
             rows = _features(texts)
-            written = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
-            family[written], score[written] = self.families.predict(rows.take(written))
+            written = np.asarray(pc.match_substring_regex(texts, _LETTER))
+            family[written], score[written] = self.families.predict(rows.select(written))
             for name, machines in self.languages.items():
-                chosen = written[family[written] == name]
-                language[chosen], within = machines.predict(rows.take(chosen))
+                chosen = written & (family == name)
+                language[chosen], within = machines.predict(rows.select(chosen))
                 score[chosen] *= within
         return {"lang_family": family, "lang_pred": language, "lang_score": score}
 
@@ -80,21 +80,21 @@ def fit_language_model(
     sample = _balanced_sample(labelled, max_rows)
 
     def vectors(texts: pa.Array) -> dict:
-        rows = _features(texts)
-        return {name: as_lists(getattr(rows, name), rows.bounds) for name in ("columns", "values")}
-
-    table = annotate(sample, F.col("text"), vectors, "columns array<int>, values array<float>")
-    table = table.drop("text").toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
-    columns, bounds = elements_of(table["columns"].combine_chunks())
-    values, _ = elements_of(table["values"].combine_chunks())
-    rows = SparseRows(columns, values, bounds, 2**FEATURE_BITS)
-    labels = np.array(table["lang"].to_pylist(), object)
-    families = np.array([family_of.get(label, label) for label in labels], object)
-    within = {name: np.flatnonzero(families == name) for name in np.unique(families)}
-    return LanguageModel(
-        OneVersusOne.fit(rows, families),
-        {name: OneVersusOne.fit(rows.take(own), labels[own]) for name, own in within.items()},
-    )
+        columns, values = ([*map(bytes, side)] for side in zip(*_features(texts).each()))
+        return {"columns": columns, "values": values}
+
+    examples = annotate(sample, F.col("text"), vectors, "columns binary, values binary")
+    by_family: dict[str, list[tuple[Row, str]]] = {}
+    for label, _, columns, values in sorted(examples.drop("text").collect()):
+        row = np.frombuffer(columns, np.uint16), np.frombuffer(values, np.float32)
+        by_family.setdefault(family_of.get(label, label), []).append((row, label))
+
+    def fit(cases: list[tuple[Row, str]]) -> OneVersusOne:
+        rows, labels = [row for row, _ in cases], [label for _, label in cases]
+        return OneVersusOne.fit(rows, labels, 2**FEATURE_BITS)
+
+    families = fit([(row, family) for family, cases in by_family.items() for row, _ in cases])
+    return LanguageModel(families, {family: fit(cases) for family, cases in by_family.items()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -157,8 +157,8 @@ def _features(texts: pa.Array) -> SparseRows:
 
     bounds = np.searchsorted(cells, row_starts)
     shares = counts / np.repeat(sum_each(counts, bounds), np.diff(bounds))
-    columns = (cells % 2**FEATURE_BITS).astype(np.int32)
-    return SparseRows(columns, np.sqrt(shares, dtype=np.float32), bounds, 2**FEATURE_BITS)
+    columns = (cells % 2**FEATURE_BITS).astype(np.uint16)
+    return SparseRows(columns, np.sqrt(shares, dtype=np.float32), bounds)
 
 
 def _count_grams(letters: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,35 +1,42 @@
 """Linear support vector machines on sparse rows, one for each pair of classes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 
-from tallyhouse.llm.arrays import bounds_of, ranges, sum_each
+from tallyhouse.llm.arrays import bounds_of, sum_each
 
 EPOCHS = 8
 # The weight of the squared hinge loss against that of the margin.
 PENALTY = 4.0
 
+# The columns of a sparse row, and its values in them.
+Row = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SparseRows:
     columns: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
-    width: int
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def take(self, rows: np.ndarray) -> "SparseRows":
-        sizes = np.diff(self.bounds)[rows]
-        places = ranges(self.bounds[rows], sizes)
-        return SparseRows(self.columns[places], self.values[places], bounds_of(sizes), self.width)
+    def each(self) -> list[Row]:
+        return [(self.columns[a:b], self.values[a:b]) for a, b in pairwise(self.bounds)]
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return sum_each(weights[self.columns] * self.values, self.bounds)
 
+    def select(self, chosen: np.ndarray) -> "SparseRows":
+        """The rows for which a flag is set."""
+        sizes = np.diff(self.bounds)
+        entries = np.repeat(chosen, sizes)
+        return SparseRows(self.columns[entries], self.values[entries], bounds_of(sizes[chosen]))
+
 
 @dataclass(frozen=True)
 class OneVersusOne:
@@ -39,13 +46,15 @@ class OneVersusOne:
     weights: list[np.ndarray]
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray) -> "OneVersusOne":
+    def fit(cls, rows: Sequence[Row], labels: Sequence[str], width: int) -> "OneVersusOne":
+        labels = np.array(labels, object)
         classes, weights = np.unique(labels), []
         for first, second in combinations(classes, 2):
             chosen = np.flatnonzero((labels == first) | (labels == second))
-            pair, signs = rows.take(chosen), np.where(labels[chosen] == first, 1.0, -1.0)
-            machine = _separate(pair, signs)
-            weights.append(machine * _odds_per_margin(signs * pair.dot(machine)))
+            pair, signs = [rows[n] for n in chosen], np.where(labels[chosen] == first, 1.0, -1.0)
+            machine = _separate(pair, signs, width)
+            margins = signs * [machine[columns] @ values for columns, values in pair]
+            weights.append(machine * _odds_per_margin(margins))
         return cls(classes, weights)
 
     def predict(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
@@ -58,17 +67,16 @@ class OneVersusOne:
         return self.classes[against.argmin(axis=0)], 1 / (1 + against.min(axis=0))
 
 
-def _separate(rows: SparseRows, signs: np.ndarray) -> np.ndarray:
+def _separate(rows: Sequence[Row], signs: np.ndarray, width: int) -> np.ndarray:
     """Dual coordinate descent (Hsieh et al., 2008), with both classes weighing the same in all."""
-    weights, duals = np.zeros(rows.width, np.float32), np.zeros(len(rows))
+    weights, duals = np.zeros(width, np.float32), np.zeros(len(rows))
     share_of_class = np.where(signs > 0, np.mean(signs > 0), np.mean(signs < 0))
     ridge = share_of_class / PENALTY
-    curvature = sum_each(rows.values**2, rows.bounds) + ridge
+    curvature = ridge + [values @ values for _, values in rows]
     shuffler = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for row in shuffler.permutation(len(rows)):
-            span = slice(rows.bounds[row], rows.bounds[row + 1])
-            columns, values = rows.columns[span], rows.values[span]
+            columns, values = rows[row]
             slope = signs[row] * (weights[columns] @ values) - 1 + ridge[row] * duals[row]
             step = max(-slope / curvature[row], -duals[row])
             if step:

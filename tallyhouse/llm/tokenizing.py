@@ -1,23 +1,22 @@
 """Encoding Arrow batches of text with the ``tokenizers`` library, each distinct word only once."""
 
 import os
-from itertools import count, islice, repeat
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, elements_of
 from tallyhouse.llm.batches import annotate, slices, whole_text
-from tallyhouse.llm.words import is_space
+from tallyhouse.llm.words import hashes_of, is_space
 
-# What a task may hold of pieces and their ids, reckoning this much overhead for each.
-CACHE_BYTES = 2**26 + 2**25
-ENTRY_BYTES = 120
+# What an encoder may hold of pieces and their ids: about 800,000 words.
+CACHE_BYTES = 40 * 2**20
 
 _BYTES = np.arange(256)
 # White space beyond ASCII begins, in UTF-8, with one of the four bytes listed.
@@ -29,7 +28,7 @@ _PROBE = "It's  one of the\n\nBest.\nOf 1 234,\t5 (é ß\r\n中 文) a.b, c... t
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """A vocabulary file on the driver's machine, by default in the folder ``$TOKENIZER_DIR``."""
+    """A vocabulary file on this machine, by default in the folder ``$TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
@@ -37,7 +36,7 @@ class BatchEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without padding or truncation.
 
     Nearly all of the library's time goes into words that it has seen before. So texts are cut
-    around words, and only the pieces that are new to the task go to the library. That is sound for
+    around words, and only the pieces that are not in a cache go to the library. That is sound for
     tokenizers that split at white space and punctuation, as byte-level and word-level ones do. Any
     that encodes a probe text differently when it is cut gets whole texts instead.
     """
@@ -53,13 +52,11 @@ class BatchEncoder:
         for token, number in vocabulary.items():
             self._marked[number] = token.endswith(self._suffix) if self._suffix else token[0] == "Ġ"
 
-        self._places: dict[bytes, int] = {}
-        self._ids, self._cached_bytes = pa.array([], pa.large_list(pa.int32())), 0
         probe = " ".join([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
-        self._cuts_words = True
+        self._cache, self._cuts_words = _Cache(), True
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._cuts_words = self.encode(pa.array([probe]))[0].tolist() == whole
-        self._keep_first(0)
+        self._cache = _Cache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
@@ -69,9 +66,6 @@ class BatchEncoder:
         cuts = self._cuts(data, bounds)
         pieces = as_binary(data, cuts).dictionary_encode()
         ids, piece_bounds = elements_of(self._look_up(pieces.dictionary).take(pieces.indices))
-        # Frequent words are met early, so it is the later half of a full cache that goes.
-        while self._cached_bytes + self._ids.nbytes > CACHE_BYTES:
-            self._keep_first(len(self._places) // 2)
         return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -89,17 +83,18 @@ class BatchEncoder:
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, from the cache once the library has filled its gaps."""
-        keys = pieces.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
+        hashes = hashes_of(pieces)
+        places = self._cache.find(pieces, hashes)
         new = np.flatnonzero(places < 0)
-        texts = pieces.take(new).cast(pa.large_string())
+        texts = pieces.take(new).cast(pa.string())
         plain = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD)) & self._cuts_words
-        for chosen, encode in ((plain, self._encode_joined), (~plain, self._encode_each)):
-            places[new[chosen]] = len(self._places) + np.arange(chosen.sum())
-            self._places.update(zip(keys[new[chosen]], count(len(self._places))))
-            self._ids = pa.concat_arrays([self._ids, *map(encode, slices([texts.filter(chosen)]))])
-        self._cached_bytes += texts.nbytes + ENTRY_BYTES * len(texts)
-        return self._ids.take(places)
+        ids = [
+            *map(self._encode_joined, slices([texts.filter(plain)])),
+            *map(self._encode_each, slices([texts.filter(~plain)])),
+        ]
+        new = np.concatenate([new[plain], new[~plain]])
+        places[new] = self._cache.add(pieces.take(new), hashes[new], ids)
+        return self._cache.ids.take(places)
 
     def _encode_joined(self, words: pa.Array) -> pa.Array:
         """Plain words take half the time as one text, and the marked tokens part them again."""
@@ -118,16 +113,65 @@ class BatchEncoder:
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
         return as_lists(np.array(encoding.ids, np.int32), bounds_of(sizes))
 
-    def _keep_first(self, pieces: int) -> None:
-        self._places, self._ids = dict(islice(self._places.items(), pieces)), self._ids[:pieces]
-        self._cached_bytes = sum(map(len, self._places)) + ENTRY_BYTES * pieces
+
+class _Cache:
+    """Pieces and their ``ids``, in flat arrays that take a third of a dictionary's memory."""
+
+    def __init__(self):
+        self._pieces = pa.array([], pa.binary())
+        self.ids = pa.array([], pa.list_(pa.int32()))
+        self._sorted_hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def find(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each piece's place, or -1. Places hold until the next call, which may make room."""
+        self._make_room()
+        if not len(self._pieces):
+            return np.full(len(pieces), -1)
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        nearest = np.searchsorted(self._sorted_hashes, hashes[order])
+        places[order] = self._places.take(nearest, mode="clip")
+        return np.where(pc.equal(self._pieces.take(places), pieces.cast(pa.binary())), places, -1)
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: list[pa.Array]) -> np.ndarray:
+        places, order = len(self._pieces) + np.arange(len(pieces)), np.argsort(hashes)
+        gaps = np.searchsorted(self._sorted_hashes, hashes[order])
+        self._sorted_hashes = np.insert(self._sorted_hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, places[order])
+        self._pieces = pa.concat_arrays([self._pieces, pieces.cast(pa.binary())])
+        self.ids = pa.concat_arrays([self.ids, *(part.cast(self.ids.type) for part in ids)])
+        return places
+
+    def _make_room(self) -> None:
+        """Frequent words are met early, so it is the latest quarter of a full cache that goes."""
+        held = (self._pieces, self.ids, self._sorted_hashes, self._places)
+        if sum(part.nbytes for part in held) > CACHE_BYTES:
+            count = len(self._pieces) * 3 // 4
+            kept = self._places < count
+            self._pieces, self.ids = self._pieces[:count], self.ids[:count]
+            self._sorted_hashes, self._places = self._sorted_hashes[kept], self._places[kept]
+            self._make_room()
+
+
+def shared_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Broadcast:
+    """An encoder that each Python worker loads once, so that its cache serves task after task."""
+    return spark.sparkContext.broadcast(_WithItsCode(BatchEncoder(tokenizer)))
 
 
 def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``n_tokens``, the length of each whole text in ids. A null or empty text has none."""
-    encoder = BatchEncoder(tokenizer)
+    encoder = shared_encoder(documents.sparkSession, tokenizer)
 
     def kernel(texts: pa.Array) -> dict:
-        return {"n_tokens": np.diff(encoder.encode(texts)[1])}
+        return {"n_tokens": np.diff(encoder.value.encode(texts)[1])}
 
     return annotate(documents, whole_text(), kernel, "n_tokens bigint")
+
+
+class _WithItsCode:
+    """Unpickles as its value, also where this package is not installed, which a broadcast needs."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._pickled,)

@@ -29,8 +29,12 @@ class Parts:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each part that, unlike its id, is the same in every slice."""
-        encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)[self.ids]
+        return hashes_of(self.vocabulary)[self.ids]
+
+
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def split_words(texts: pa.Array) -> Parts:
