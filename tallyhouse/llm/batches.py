@@ -16,7 +16,7 @@ from tallyhouse.llm.memory import release_freed_memory
 
 SLICE_BYTES = 2**21
 SLICE_ROWS = 2**11
-# Spark's default is 64 MB, which every Python step of a task holds several times over.
+# Just under four slices. Spark's default is 64 MB, which a Python step holds several times over.
 ARROW_BATCH_BYTES = 2**23 - 2**18
 
 Kernel = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray | list]]
@@ -27,7 +27,9 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def annotate(rows: DataFrame, source: Column, kernel: Kernel, columns: str) -> DataFrame:
+def annotate(
+    rows: DataFrame, source: Column, kernel: Kernel, columns: str, slice_scale: int = 1
+) -> DataFrame:
     """Add the ``columns``, given as DDL, that a kernel computes by name from slices of ``source``.
 
     Only the source reaches Python, so other columns may have any type. Those of the same names
@@ -40,7 +42,7 @@ def annotate(rows: DataFrame, source: Column, kernel: Kernel, columns: str) -> D
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         release_freed_memory()
-        for piece in slices(batches):
+        for piece in slices(batches, slice_scale):
             values = kernel(piece)
             arrays = [_as_array(values[field.name], field.type) for field in fields]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -58,13 +60,17 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut arrays into pieces of bounded rows and bytes. A longer value is a piece by itself."""
+def slices(arrays: Iterable[pa.Array], scale: int = 1) -> Iterator[pa.Array]:
+    """Cut arrays into pieces of bounded rows and bytes. A longer value is a piece by itself.
+
+    Work that needs little memory for each byte may ``scale`` the bounds up.
+    """
+    most_bytes, most_rows = scale * SLICE_BYTES, scale * SLICE_ROWS
     for array in arrays:
         ends, start = bounds_of(_sizes(array)), 0
         while start < len(array):
-            fitting = np.searchsorted(ends, ends[start] + SLICE_BYTES, "right") - 1 - start
-            count = int(np.clip(fitting, 1, SLICE_ROWS))
+            fitting = np.searchsorted(ends, ends[start] + most_bytes, "right") - 1 - start
+            count = int(np.clip(fitting, 1, most_rows))
             yield array.slice(start, count)
             start += count
 

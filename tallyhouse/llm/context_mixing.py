@@ -40,12 +40,12 @@ MAX_ORDER = 7
 PRIOR_COUNT = 0.2
 MAX_LOG_ODDS = 12
 TRAINING_RATE = 0.08
-# A text's own mixer takes a step of this rate after every block of this many bytes.
-ADAPTATION_RATE = 0.001
-BLOCK_BYTES = 64
-BLOCKS_AT_ONCE = 2**15 + 2**12
+# A text's own mixer takes an AdaGrad step after each block, damped as if by an earlier gradient.
+ADAPTATION_RATE, ADAPTATION_DAMPING = 0.15, 200
+BLOCK_BYTES = 128
+BLOCKS_AT_ONCE = 2**13
 WINDOWS_AT_ONCE = 2**11
-REMEMBERED_WINDOW_BITS = 19
+REMEMBERED_WINDOW_BITS = 20
 
 # A table cell holds log odds in 256ths, above three bits for the level of evidence.
 _ODDS_UNIT, _LEVELS = 256, 8
@@ -179,42 +179,63 @@ class Coder:
         self._network, self._table = network, table
         # No window is all ones, as UTF-8 has no such byte.
         self._windows = np.full(2**REMEMBERED_WINDOW_BITS, np.iinfo(np.uint64).max)
-        self._inputs = np.zeros((len(_FIRST_BLEND), len(self._windows), 8), np.float32)
+        # The last mixer's inputs, as log odds of the bits that occurred: a row per remembered
+        # window, a row of zeros, and room for a lot's new windows.
+        rows = len(self._windows) + 1 + BLOCKS_AT_ONCE * BLOCK_BYTES
+        self._inputs = np.zeros((rows, 8, len(_FIRST_BLEND)), np.int16)
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text takes to code, and the number of its coded bytes."""
-        stream = CodedTexts(texts, len(self._network.contexts.bits))
-        blends, bits = np.tile(np.float32(_FIRST_BLEND), (len(texts), 1)), np.zeros(len(texts))
+        stream, zeros = CodedTexts(texts, len(self._network.contexts.bits)), len(self._windows)
+        mixers, bits = _OwnMixers(len(texts)), np.zeros(len(texts))
         for owners, turns, sizes, windows in stream.blocks():
-            distinct, codes = distinct_codes(windows)
-            support = self._support(distinct)
-            # The row of zeros pads each text's last block. It teaches nothing, and takes 8 bits.
-            rows = np.full((len(sizes), BLOCK_BYTES), len(distinct), np.int32)
-            rows[np.arange(BLOCK_BYTES) < sizes[:, None]] = codes
+            places = slots_of(windows, REMEMBERED_WINDOW_BITS)
+            unknown = np.flatnonzero(self._windows.take(places) != windows)
+            new, codes = distinct_codes(windows[unknown])
+            places[unknown] = zeros + 1 + codes
+            new_inputs = self._predict_into(self._inputs[zeros + 1 :], new)
+
+            # Zeros pad each text's last block. They teach nothing, and take 8 bits a byte.
+            rows = np.full((len(sizes), BLOCK_BYTES), zeros)
+            rows[np.arange(BLOCK_BYTES) < sizes[:, None]] = places
             np.subtract.at(bits, owners, 8.0 * (BLOCK_BYTES - sizes))
-            for first, last in pairwise([*np.flatnonzero(starts_run(turns)), len(turns)]):
+            # Blocks go to the mixers in handfuls that fit the processor's cache.
+            cuts = starts_run(turns) | (np.arange(len(turns)) % 64 == 0)
+            for first, last in pairwise([*np.flatnonzero(cuts), len(turns)]):
                 now = owners[first:last]
-                inputs = support.take(rows[first:last], axis=1).reshape(len(support), len(now), -1)
-                right = _squash(np.einsum("itb,ti->tb", inputs, blends[now]))
-                # A double holds the product of 32 probabilities, which saves most logarithms.
-                products = right.reshape(len(now), 32, -1).prod(axis=1, dtype=float)
-                bits[now] -= np.log2(products).sum(axis=1)
-                blends[now] += ADAPTATION_RATE * np.vecdot(inputs, 1 - right).T
+                bits[now] += mixers.code(now, self._inputs.take(rows[first:last], axis=0))
+
+            slots = slots_of(new, REMEMBERED_WINDOW_BITS)
+            self._windows[slots], self._inputs[slots] = new, new_inputs
         return bits, stream.sizes
 
-    def _support(self, windows: np.ndarray) -> np.ndarray:
-        """By input, window and bit, the log odds of the bit that occurred; then a row of zeros."""
-        slots = slots_of(windows, REMEMBERED_WINDOW_BITS)
-        support = self._inputs.take(np.append(slots, 0), axis=1)
-        support[:, -1] = 0
-        new = np.flatnonzero(self._windows[slots] != windows)
-        for start in range(0, len(new), WINDOWS_AT_ONCE):
-            part = new[start : start + WINDOWS_AT_ONCE]
-            signs = np.float32([-1, 1]).take(_paths(windows[part]) & 1)
-            odds = self._network.predict(self._table, windows[part]).reshape(-1, 8, len(part))
-            support[:, part] = self._inputs[:, slots[part]] = (odds * signs).swapaxes(1, 2)
-            self._windows[slots[part]] = windows[part]
-        return support
+    def _predict_into(self, room: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        for start in range(0, len(windows), WINDOWS_AT_ONCE):
+            part = windows[start : start + WINDOWS_AT_ONCE]
+            units = np.float32([-_ODDS_UNIT, _ODDS_UNIT]).take(_paths(part) & 1)
+            odds = self._network.predict(self._table, part).reshape(-1, 8, len(part))
+            room[start : start + len(part)] = np.rint(odds * units).T
+        return room[: len(windows)]
+
+
+class _OwnMixers:
+    """The last mixer of each text of a slice."""
+
+    def __init__(self, texts: int):
+        self._weights = np.tile(np.float32(_FIRST_BLEND), (texts, 1))
+        self._squared_gradients = np.full_like(self._weights, ADAPTATION_DAMPING**2)
+
+    def code(self, texts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Return the bits that the next block of each of some texts takes, and learn from it."""
+        by_bit = blocks.reshape(len(texts), -1, len(_FIRST_BLEND))
+        inputs = by_bit.transpose(2, 0, 1).astype(np.float32, order="C")
+        right = _squash(np.einsum("itb,ti->tb", inputs, self._weights[texts] / _ODDS_UNIT))
+        gradients = np.vecdot(inputs, 1 - right).T / _ODDS_UNIT
+        self._squared_gradients[texts] += gradients**2
+        self._weights[texts] += ADAPTATION_RATE * gradients / self._squared_gradients[texts] ** 0.5
+        # A float holds the product of 4 probabilities and a double of 32, which saves logarithms.
+        products = right.reshape(len(texts), 4, 8, -1).prod(axis=1).prod(axis=1, dtype=float)
+        return -np.log2(products).sum(axis=1)
 
 
 class CodedTexts:
@@ -233,16 +254,16 @@ class CodedTexts:
         self._windows = np.ndarray(len(data) - 7, ">u8", data, strides=1)
         self._mask = np.uint64(256 ** (order + 1) - 1)
 
-    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def blocks(self, scale: int = 1) -> Iterator[tuple[np.ndarray, ...]]:
         """Bounded lots of blocks: every text's first, then every text's second, and so on.
 
-        Each lot gives its blocks' texts, turns and sizes, and the windows of all their bytes.
+        Each lot gives its blocks' texts, turns and sizes, and the windows of all their bytes. It
+        has at most ``scale`` times ``BLOCKS_AT_ONCE`` blocks.
         """
         counts = -(-self.sizes // BLOCK_BYTES)
         all_owners, all_turns = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
         order = np.argsort(all_turns, kind="stable")
-        for start in range(0, len(order), BLOCKS_AT_ONCE):
-            lot = order[start : start + BLOCKS_AT_ONCE]
+        for lot in np.array_split(order, -(-len(order) // (scale * BLOCKS_AT_ONCE))):
             owners, turns = all_owners[lot], all_turns[lot]
             sizes = np.minimum(self.sizes[owners] - turns * BLOCK_BYTES, BLOCK_BYTES)
             places = ranges(self._starts[owners] + turns * BLOCK_BYTES, sizes)

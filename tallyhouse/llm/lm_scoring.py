@@ -89,7 +89,8 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     """
     kernel = _Scorer(model.network, model.table, model.baseline.frequent)
     columns = f"{PARTIAL_SCORES}, score double, bits_per_byte double"
-    partial = annotate(documents.select("doc_id", "text"), whole_text(), kernel, columns)
+    texts = documents.select("doc_id", "text")
+    partial = annotate(texts, whole_text(), kernel, columns, slice_scale=4)
     return model.baseline.complete(partial.drop("text"))
 
 
@@ -132,7 +133,7 @@ def _counted_windows(batches: Batches, order: int) -> Iterator[tuple[np.ndarray,
     """A task's distinct windows with their counts, whenever it holds enough of them."""
     held, times = none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for texts in slices(batch[0] for batch in batches):
-        for *_, windows in CodedTexts(texts, order).blocks():
+        for *_, windows in CodedTexts(texts, order).blocks(scale=3):
             known = len(held)
             held, codes = distinct_codes(np.concatenate([held, windows]))
             times, earlier = np.bincount(codes[known:], minlength=len(held)), times

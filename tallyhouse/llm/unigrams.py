@@ -97,7 +97,7 @@ def count_unigrams(documents: DataFrame) -> Unigrams:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in slices(batch[0] for batch in batches):
+    for texts in slices((batch[0] for batch in batches), scale=4):
         words = split_words(pc.ascii_lower(texts))
         counts = np.bincount(words.ids, minlength=len(words.vocabulary))
         yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)

@@ -69,14 +69,16 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
 def test_scoring_equals_coding_block_after_block(model):
     text = prose(7, 80, "de")
     ((*_, windows),) = CodedTexts(pa.array([text]), 4).blocks()
-    blend, bits = np.array([1.0, 0.0]), 0
+    blend, bits, squares = np.array([1.0, 0.0]), 0, context_mixing.ADAPTATION_DAMPING**2
     for start in range(0, len(windows), context_mixing.BLOCK_BYTES):
         block = windows[start : start + context_mixing.BLOCK_BYTES]
         inputs = model.network.predict(model.table.value, block)
         actual = np.unpackbits(block.astype(np.uint8)[None], axis=0).ravel()
         ones = 1 / (1 + np.exp(-blend @ inputs))
         bits -= np.log2(np.where(actual, ones, 1 - ones)).sum()
-        blend += context_mixing.ADAPTATION_RATE * inputs @ (actual - ones)
+        gradient = inputs @ (actual - ones)
+        squares += gradient**2
+        blend += context_mixing.ADAPTATION_RATE * gradient / squares**0.5
     assert coded_bits(model, text)[0] == pytest.approx(bits, rel=0.005)
 
 
