@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,7 +29,7 @@ from tallyhouse.llm.arrays import as_binary, as_lists, bounds_of
 from tallyhouse.llm.batches import SLICE_BYTES, annotate, whole_text
 from tallyhouse.llm.id_sets import range_starts, with_range
 from tallyhouse.llm.seekable import FrameReader, FrameWriter, checksum_of
-from tallyhouse.llm.tokenizing import BatchEncoder
+from tallyhouse.llm.tokenizing import shared_encoder
 from tallyhouse.scratch import pin
 
 _FRAME_COLUMNS = "frame binary, n_tokens bigint, checksum bigint"
@@ -63,7 +64,7 @@ def write_token_files(
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     starts = range_starts(texts, documents_per_file)
-    compress = partial(_compress, BatchEncoder(tokenizer), end_id, id_bytes, level)
+    compress = partial(_compress, shared_encoder(spark, tokenizer), end_id, id_bytes, level)
     frames = annotate(texts, whole_text(), compress, _FRAME_COLUMNS)
     written = (
         with_range(frames.drop("text"), starts, "shard")
@@ -103,8 +104,8 @@ def read_token_files(spark: SparkSession, folder: str, ids: DataFrame | None = N
     return requests.mapInArrow(partial(_read_requests, folder), _DOCUMENT_COLUMNS)
 
 
-def _compress(encoder: BatchEncoder, end_id: int, id_bytes: int, level: int, texts: pa.Array):
-    ids, bounds = encoder.encode(texts)
+def _compress(encoder: Broadcast, end_id: int, id_bytes: int, level: int, texts: pa.Array) -> dict:
+    ids, bounds = encoder.value.encode(texts)
     ids = np.insert(ids.astype(f"<u{id_bytes}"), bounds[1:], end_id)
     bounds = bounds + np.arange(len(bounds))
     contents = [ids[start:end].tobytes() for start, end in pairwise(bounds)]
