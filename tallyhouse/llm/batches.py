@@ -78,6 +78,8 @@ def slices(arrays: Iterable[pa.Array], scale: int = 1) -> Iterator[pa.Array]:
 def _sizes(array: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(array.type):
         return np.full(len(array), array.type.byte_width)
+    if pa.types.is_struct(array.type):
+        return sum(map(_sizes, array.flatten()))
     if pa.types.is_nested(array.type):
         return array.value_lengths().to_numpy() * array.type.value_type.byte_width
     return pc.binary_length(array).to_numpy()

@@ -3,7 +3,7 @@
 A text is coded as its words, with A to Z lowered, one space between them and a line feed at the
 end. Each bit of each byte is predicted in four steps:
 
-1. A predictor per order looks up the counts of the bit's hashed context: that many bytes before
+1. A predictor per order looks up the exact counts of the bit's context: that many bytes before
    it, and the earlier bits of its own byte.
 2. Two logistic mixers weigh the predictors' log odds. One picks its weights by how much evidence
    the longest contexts have, the other by the place within the word and the byte.
@@ -16,7 +16,7 @@ byte is the one predicted. They are therefore computed once for each distinct wi
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from copy import copy
 from itertools import pairwise
 
 import numpy as np
@@ -55,49 +55,83 @@ _FIRST_BLEND = (1.0, 0.0)
 _PATHS = (np.arange(256) + 256) >> np.arange(7, -1, -1)[:, None]
 
 
-@dataclass(frozen=True)
-class Contexts:
-    """The layout of all orders' hash tables in one array: order k has ``2**bits[k - 1]`` slots.
+def gram_keys(windows: np.ndarray, order: int) -> np.ndarray:
+    """Each window's *gram*: its last byte, and the context of ``order`` bytes before that.
 
-    A slot is two neighbouring cells, one for each value of the bit.
+    The bytes above are all ones, which UTF-8 never has, so grams of different orders differ.
     """
+    return windows | ~np.uint64(256 ** (order + 1) - 1)
 
-    bits: Sequence[int]
 
-    def __post_init__(self):
-        if not 3 <= len(self.bits) <= MAX_ORDER:
-            raise ValueError(f"The model needs between 3 and {MAX_ORDER} orders")
-
-    @property
-    def starts(self) -> np.ndarray:
-        """Each order's first cell, followed by the number of all cells."""
-        return bounds_of(np.array([2 * (2**bits + 256) for bits in self.bits]))
-
-    def cells(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the cells of all windows' first bits, then of their second, and so on."""
-        paths = _paths(windows)
-        for order, (bits, start) in enumerate(zip(self.bits, self.starts), 1):
-            slots = slots_of(windows >> 8 & 256**order - 1, bits, seed=order)
-            yield (paths + (start + 2 * slots)).ravel()
+class PredictionTable:
+    """For each bit of each gram, the log odds of a 1 and level of evidence, packed into 16 bits.
 
-    def count(self, counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> None:
-        repeats = np.tile(times.astype(counts.dtype), 8)
-        for cells in self.cells(windows):
-            np.add.at(counts, cells, repeats)
-
-
-def prediction_table(counts: np.ndarray, leave_out: int = 0) -> np.ndarray:
-    """For each cell, its context's log odds of a 1 and level of evidence, packed into 16 bits.
+    ``grams`` has a row of key and count for every byte that was seen after any of its contexts.
+    The table grows with them and compares whole keys, so no two contexts share their counts.
 
     Mixers learn from bits that the counts include. ``leave_out=1`` takes each bit out of its own
     prediction, or they would come to trust a context that was seen only once.
     """
-    slots = counts.reshape(-1, 2).astype(np.float32)
-    own, other = np.maximum(slots - leave_out, 0), slots[:, ::-1]
-    odds = np.log((own + PRIOR_COUNT) / (other + PRIOR_COUNT)) * np.float32([-1, 1])
+
+    def __init__(self, grams: np.ndarray, leave_out: int = 0):
+        self._keys, firsts = np.unique(grams[:, 0], return_index=True)
+        self._leave_out, self._extension = leave_out, None
+        self._cells = np.empty((len(firsts), 8), np.int16)
+        counts = own = grams[firsts, 1]
+        for shift in range(8):
+            starts = np.flatnonzero(starts_run(self._keys >> shift + 1))
+            both = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(counts)))
+            bits = (self._keys >> shift & 1).astype(np.uint8)
+            self._cells[:, 7 - shift] = _packed_odds(bits, own - leave_out, both - own)
+            own = both
+        # A hash slot leads straight to its most frequent gram. The others are searched for.
+        self._bits = max(len(counts) - 1, 1).bit_length()
+        self._places, rising = np.zeros(2**self._bits, np.int32), np.argsort(counts)
+        self._places[slots_of(self._keys[rising], self._bits)] = rising
+
+    def extended(self, grams: np.ndarray) -> "PredictionTable":
+        """This table together with the grams, which may be repeated, of contexts that it lacks."""
+        if not len(grams):
+            return self
+        table = copy(self)
+        table._extension = PredictionTable(grams, self._leave_out)
+        return table
+
+    def lacks_context(self, keys: np.ndarray) -> np.ndarray:
+        return self._nearest(keys)[1] > 255 if len(self._keys) else np.ones(len(keys), bool)
+
+    def cells(self, keys: np.ndarray) -> np.ndarray:
+        """A row of eight cells for each gram. That of a bit whose context is unseen is 0."""
+        if len(self._keys):
+            places, differences = self._nearest(keys)
+            cells, unseen = self._cells.take(places, axis=0), np.flatnonzero(differences)
+            # Two grams have the same contexts up to and including the first bit that differs.
+            cells[unseen] *= differences[unseen, None] < np.uint64(256 >> np.arange(8))
+        else:
+            cells = np.zeros((len(keys), 8), np.int16)
+        return cells + self._extension.cells(keys) if self._extension else cells
+
+    def _nearest(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the gram that shares the most leading bits with each key, and their XOR."""
+        places = self._places.take(slots_of(keys, self._bits))
+        differences = self._keys.take(places) ^ keys
+        missed = np.flatnonzero(differences)
+        sought = keys[missed]
+        above = np.minimum(np.searchsorted(self._keys, sought), len(self._keys) - 1)
+        below = np.maximum(above - 1, 0)
+        to_above, to_below = self._keys[above] ^ sought, self._keys[below] ^ sought
+        places[missed] = np.where(to_above < to_below, above, below)
+        differences[missed] = np.minimum(to_above, to_below)
+        return places, differences
+
+
+def _packed_odds(bits: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The cells of bits whose contexts were followed so often by their own and the other value."""
+    own, other = own.astype(np.float32), other.astype(np.float32)
+    odds = np.log((own + PRIOR_COUNT) / (other + PRIOR_COUNT)) * np.float32([-1, 1])[bits]
     units = np.rint(np.clip(odds, -MAX_LOG_ODDS, MAX_LOG_ODDS) * _ODDS_UNIT)
     level = np.minimum(np.ceil(np.log1p(own + other)), _LEVELS - 1)
-    return (units * _LEVELS + level).astype(np.int16).ravel()
+    return (units * _LEVELS + level).astype(np.int16)
 
 
 class GatedMixer:
@@ -123,9 +157,10 @@ class GatedMixer:
 class Network:
     """The mixers and the probability map, which turn a prediction table into predictions."""
 
-    def __init__(self, contexts: Contexts):
-        self.contexts = contexts
-        orders = len(contexts.bits)
+    def __init__(self, orders: int):
+        if not 3 <= orders <= MAX_ORDER:
+            raise ValueError(f"The model needs between 3 and {MAX_ORDER} orders")
+        self.orders = orders
         rising = 2 * np.arange(1, orders + 1) / (orders * (orders + 1))
         self.mixers = [
             GatedMixer(_LEVELS**3, rising),
@@ -134,16 +169,21 @@ class Network:
             GatedMixer(256 * _MAP_INTERVALS, (1, 0)),
         ]
 
-    def learn(self, table: np.ndarray, windows: np.ndarray, times: np.ndarray) -> None:
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """All windows' grams of order 1, then those of order 2, and so on."""
+        return np.concatenate([gram_keys(windows, order + 1) for order in range(self.orders)])
+
+    def learn(self, table: PredictionTable, windows: np.ndarray, times: np.ndarray) -> None:
         """Predict a lot of windows that occurred so many times, and learn from the errors."""
         self.predict(table, windows, np.tile(times, 8))
 
     def predict(
-        self, table: np.ndarray, windows: np.ndarray, times: np.ndarray | None = None
+        self, table: PredictionTable, windows: np.ndarray, times: np.ndarray | None = None
     ) -> np.ndarray:
         """The last mixer's inputs for every bit. Given each bit's ``times``, learn as well."""
         paths = _paths(windows).ravel()
-        packed = np.stack([table.take(cells) for cells in self.contexts.cells(windows)])
+        cells = table.cells(self.keys(windows)).reshape(self.orders, len(windows), 8)
+        packed = cells.transpose(0, 2, 1).reshape(self.orders, len(paths))
         levels = (packed[-3:] & _LEVELS - 1).astype(np.int64)
         predictors = (packed >> 3).astype(np.float32) / _ODDS_UNIT
 
@@ -166,7 +206,7 @@ class Network:
 
     def _place_in_word(self, windows: np.ndarray) -> np.ndarray:
         place, within = np.zeros(len(windows), np.int64), np.ones(len(windows), bool)
-        for order in range(1, len(self.contexts.bits) + 1):
+        for order in range(1, self.orders + 1):
             within &= windows >> 8 * order & 255 > ord(" ")
             place += within
         return place
@@ -175,7 +215,7 @@ class Network:
 class Coder:
     """Measures texts with a trained network, remembering what it predicted for recent windows."""
 
-    def __init__(self, network: Network, table: np.ndarray):
+    def __init__(self, network: Network, table: PredictionTable):
         self._network, self._table = network, table
         # No window is all ones, as UTF-8 has no such byte.
         self._windows = np.full(2**REMEMBERED_WINDOW_BITS, np.iinfo(np.uint64).max)
@@ -184,16 +224,22 @@ class Coder:
         rows = len(self._windows) + 1 + BLOCKS_AT_ONCE * BLOCK_BYTES
         self._inputs = np.zeros((rows, 8, len(_FIRST_BLEND)), np.int16)
 
-    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text takes to code, and the number of its coded bytes."""
-        stream, zeros = CodedTexts(texts, len(self._network.contexts.bits)), len(self._windows)
+    def code_lengths(
+        self, texts: pa.Array, grams: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text takes to code, and the number of its coded bytes.
+
+        ``grams`` has the counts of those of the texts' contexts that the table lacks.
+        """
+        table = self._table if grams is None else self._table.extended(grams)
+        stream, zeros = CodedTexts(texts, self._network.orders), len(self._windows)
         mixers, bits = _OwnMixers(len(texts)), np.zeros(len(texts))
         for owners, turns, sizes, windows in stream.blocks():
             places = slots_of(windows, REMEMBERED_WINDOW_BITS)
             unknown = np.flatnonzero(self._windows.take(places) != windows)
             new, codes = distinct_codes(windows[unknown])
             places[unknown] = zeros + 1 + codes
-            new_inputs = self._predict_into(self._inputs[zeros + 1 :], new)
+            new_inputs = self._predict_into(self._inputs[zeros + 1 :], table, new)
 
             # Zeros pad each text's last block. They teach nothing, and take 8 bits a byte.
             rows = np.full((len(sizes), BLOCK_BYTES), zeros)
@@ -209,11 +255,13 @@ class Coder:
             self._windows[slots], self._inputs[slots] = new, new_inputs
         return bits, stream.sizes
 
-    def _predict_into(self, room: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def _predict_into(
+        self, room: np.ndarray, table: PredictionTable, windows: np.ndarray
+    ) -> np.ndarray:
         for start in range(0, len(windows), WINDOWS_AT_ONCE):
             part = windows[start : start + WINDOWS_AT_ONCE]
             units = np.float32([-_ODDS_UNIT, _ODDS_UNIT]).take(_paths(part) & 1)
-            odds = self._network.predict(self._table, part).reshape(-1, 8, len(part))
+            odds = self._network.predict(table, part).reshape(-1, 8, len(part))
             room[start : start + len(part)] = np.rint(odds * units).T
         return room[: len(windows)]
 

@@ -1,41 +1,53 @@
 """Training a context-mixing language model on a whole corpus, and scoring texts with it.
 
-Texts are never shuffled. Every task first reduces its texts to their distinct windows of bytes,
-which are stored. From these, tasks count bits by context, and their tables are added up segment by
-segment. Then every task trains the mixers online against these counts, and the tasks' weights are
-averaged by the evidence behind them. All that is collected and broadcast is the model, whose
-size ``table_bits`` fixes.
+Every task first reduces its texts to their distinct windows of bytes, which are stored. From these,
+tasks count the bytes that follow each context, and their counts are added up segment by segment.
+Then every task trains the mixers online against these counts, and the tasks' weights are averaged
+by the evidence behind them.
+
+The counts are exact and grow with the corpus. Those of the most frequent contexts are broadcast, up
+to ``MAX_BROADCAST_GRAMS``. Any others stay a table, which is joined to the windows and texts that
+need them. Only in that case are the scored texts shuffled, once.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import distinct_codes
+from tallyhouse.llm.arrays import (
+    as_lists,
+    bytes_of,
+    distinct_codes,
+    owners_of,
+    slots_of,
+    starts_run,
+)
 from tallyhouse.llm.batches import annotate, slices, whole_text
 from tallyhouse.llm.context_mixing import (
     WINDOWS_AT_ONCE,
     CodedTexts,
     Coder,
-    Contexts,
     Network,
-    prediction_table,
+    PredictionTable,
+    gram_keys,
 )
+from tallyhouse.llm.memory import release_freed_memory
 from tallyhouse.llm.unigrams import PARTIAL_SCORES, FrequentWords, Unigrams, count_unigrams
-from tallyhouse.scratch import pin
+from tallyhouse.scratch import pin, pin_counting
 
-# Slots of the orders 1 to 5, as powers of two: 24 MB to broadcast.
-TABLE_BITS = (18, 19, 20, 21, 21)
-SEGMENT_CELLS = 2**13
+ORDERS = 5
+# A gram takes 24 bytes and a hash slot 4, so at most 112 MiB are broadcast.
+MAX_BROADCAST_GRAMS = 2**22
 # A task gathers this many distinct windows before it stores them, in at least so many lots.
 HELD_WINDOWS = 2**20
 MIN_LOTS = 64
@@ -43,35 +55,46 @@ MIN_LOTS = 64
 _LOTS = pa.schema({"windows": pa.binary(), "times": pa.binary()})
 _SEGMENTS = pa.schema({"segment": pa.int64(), "counts": pa.binary()})
 _SEGMENT_COLUMNS = "segment bigint, counts binary"
+# A list of grams holds each one's key followed by its count.
+_CONTEXTS = pa.schema({"context": pa.int64(), "total": pa.int64(), "grams": pa.list_(pa.int64())})
+_CONTEXT_COLUMNS = "context bigint, total bigint, grams array<bigint>"
 
 Batches = Iterator[pa.RecordBatch]
+ArrayPairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """The context-mixing ``network`` with its prediction ``table``, and a word ``baseline``."""
+    """The context-mixing ``network`` with its prediction ``table``, and a word ``baseline``.
+
+    ``rare`` has the contexts that the table has no room for, if there are any.
+    """
 
     network: Network
     table: Broadcast
+    rare: DataFrame | None
     baseline: Unigrams
 
 
-def fit_text_model(documents: DataFrame, table_bits: Sequence[int] = TABLE_BITS) -> TextModel:
+def fit_text_model(documents: DataFrame, orders: int = ORDERS) -> TextModel:
     """Learn from every byte of every ``text``. A null is an empty text, and repeats count again.
 
-    There is one predictor for each entry of ``table_bits``. The counts do not depend on how the
-    rows are partitioned, the mixers' weights slightly. Without rows, all bits get even odds.
+    There is one predictor for each context length up to ``orders``. The counts do not depend on how
+    the rows are partitioned, the mixers' weights slightly. Without rows, all bits get even odds.
     """
-    contexts = Contexts(tuple(table_bits))
-    lots = pin(_window_lots(documents, order=len(table_bits)))
+    network = Network(orders)
+    lots, lot_count = pin_counting(_window_lots(documents, orders))
     broadcast = documents.sparkSession.sparkContext.broadcast
-    segments = _count_bits(lots, contexts)
-    network = Network(contexts)
-    training_table = broadcast(_prediction_table(segments, contexts, leave_out=1))
+    frequent, rare = _split_by_frequency(pin(_count_contexts(lots, lot_count, orders)))
+    training_table = broadcast(PredictionTable(frequent, leave_out=1))
+    lots = _with_rare_grams(lots, F.col("windows"), _windows_of_lots, network, training_table, rare)
+    if rare is not None:
+        # Mixers learn online, so the lots that the join scattered return to their task and turn.
+        lots = lots.repartition(F.shiftright("place", 33)).sortWithinPartitions("place")
     _train_mixers(lots, network, training_table)
     training_table.unpersist()
-    table = broadcast(_prediction_table(segments, contexts, leave_out=0))
-    return TextModel(network, table, count_unigrams(documents))
+    table = broadcast(PredictionTable(frequent))
+    return TextModel(network, table, rare, count_unigrams(documents))
 
 
 def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
@@ -90,8 +113,10 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     kernel = _Scorer(model.network, model.table, model.baseline.frequent)
     columns = f"{PARTIAL_SCORES}, score double, bits_per_byte double"
     texts = documents.select("doc_id", "text")
-    partial = annotate(texts, whole_text(), kernel, columns, slice_scale=4)
-    return model.baseline.complete(partial.drop("text"))
+    text = whole_text().alias("text")
+    texts = _with_rare_grams(texts, text, _windows_of_texts, model.network, model.table, model.rare)
+    partial = annotate(texts, F.struct(text, "grams"), kernel, columns, slice_scale=4)
+    return model.baseline.complete(partial.drop("text", "grams"))
 
 
 @dataclass
@@ -101,9 +126,10 @@ class _Scorer:
     frequent_words: FrequentWords
     coder: Coder | None = None
 
-    def __call__(self, texts: pa.Array) -> dict:
+    def __call__(self, rows: pa.StructArray) -> dict:
+        texts, grams = rows.flatten()
         self.coder = self.coder or Coder(self.network, self.table.value)
-        bits, sizes = self.coder.code_lengths(texts)
+        bits, sizes = self.coder.code_lengths(texts, _gram_rows(grams))
         scores = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
         return self.frequent_words(texts) | scores
 
@@ -120,8 +146,8 @@ def _window_lots(documents: DataFrame, order: int) -> DataFrame:
     return documents.select(whole_text()).mapInArrow(in_lots, "windows binary, times binary")
 
 
-def _unpacked_lots(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for windows, times in _rows_of(batches):
+def _unpacked_lots(batches: Batches) -> ArrayPairs:
+    for windows, times in _rows_of(batch.select(_LOTS.names) for batch in batches):
         yield np.frombuffer(windows, np.uint64), np.frombuffer(times, np.int64)
 
 
@@ -129,7 +155,7 @@ def _rows_of(batches: Batches) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
 
-def _counted_windows(batches: Batches, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _counted_windows(batches: Batches, order: int) -> ArrayPairs:
     """A task's distinct windows with their counts, whenever it holds enough of them."""
     held, times = none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for texts in slices(batch[0] for batch in batches):
@@ -144,53 +170,149 @@ def _counted_windows(batches: Batches, order: int) -> Iterator[tuple[np.ndarray,
     yield held, times
 
 
-def _count_bits(lots: DataFrame, contexts: Contexts) -> dict[int, bytes]:
-    """The compressed counts of the whole corpus, by the first cell of each segment that has any."""
-
-    def as_segments(counts: np.ndarray) -> pa.RecordBatch:
-        starts = range(0, len(counts), SEGMENT_CELLS)
-        parts = zip(starts, np.split(counts, starts[1:]))
-        return _segment_batch((at, part) for at, part in parts if part.any())
+def _count_contexts(lots: DataFrame, lot_count: int, orders: int) -> DataFrame:
+    """Every ``context`` of the corpus with its ``total`` count and its at most 256 ``grams``."""
+    # There are enough segments for each to get about as many windows as a task holds.
+    segment_bits = (lot_count * WINDOWS_AT_ONCE // HELD_WINDOWS).bit_length() + 1
 
     def count(batches: Batches) -> Batches:
-        counts, total = np.zeros(contexts.starts[-1], np.uint32), 0
-        for windows, times in _unpacked_lots(batches):
-            total += 8 * int(times.sum())
-            if total > np.iinfo(counts.dtype).max:
-                counts = counts.astype(np.uint64)
-            contexts.count(counts, windows, times)
-        yield as_segments(counts)
+        for keys, counts in _gathered(_unpacked_lots(batches)):
+            for order in range(orders, 0, -1):
+                keys, counts = _summed(gram_keys(keys, order), counts)
+                yield _segment_batch(keys, counts, segment_bits)
+        release_freed_memory()
 
     def add_up(batches: Batches) -> Batches:
-        for segment, parts in groupby(_rows_of(batches), key=itemgetter(0)):
-            yield _segment_batch([(segment, sum(_unpacked(counts) for _, counts in parts))])
+        for _, parts in groupby(_rows_of(batches), key=itemgetter(0)):
+            keys, counts = _summed(*np.hstack([_unpacked(part) for _, part in parts]))
+            starts = np.flatnonzero(starts_run(keys >> 8))
+            pairs = np.column_stack([keys, counts]).view(np.int64).ravel()
+            grams = as_lists(pairs, 2 * np.append(starts, len(keys)))
+            columns = [keys[starts] >> 8, np.add.reduceat(counts, starts), grams]
+            yield pa.record_batch(columns, _CONTEXTS.names).cast(_CONTEXTS)
+        release_freed_memory()
 
     partial = lots.mapInArrow(count, _SEGMENT_COLUMNS)
     grouped = partial.repartition("segment").sortWithinPartitions("segment")
-    return dict(grouped.mapInArrow(add_up, _SEGMENT_COLUMNS).collect())
+    return grouped.mapInArrow(add_up, _CONTEXT_COLUMNS)
+
+
+def _gathered(lots: ArrayPairs) -> ArrayPairs:
+    """Lots put together until they have as many windows as a task holds."""
+    held, size = [], 0
+    for lot in lots:
+        held.append(lot)
+        size += len(lot[0])
+        if size > HELD_WINDOWS:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, each with the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(starts_run(keys))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def _segment_batch(keys: np.ndarray, counts: np.ndarray, segment_bits: int) -> pa.RecordBatch:
+    """Sorted grams, dealt out by context. Keys are stored as differences, which compress well."""
+    compress, rows = zstandard.ZstdCompressor(level=1).compress, []
+    segments = slots_of(keys >> 8, segment_bits)
+    order = np.argsort(segments, kind="stable")
+    for part in np.split(order, np.flatnonzero(starts_run(segments[order]))[1:]):
+        values = np.stack([np.diff(keys[part], prepend=np.uint64(0)), counts[part].view(np.uint64)])
+        rows.append({"segment": segments[part[0]], "counts": compress(values.astype("<u8"))})
+    return pa.RecordBatch.from_pylist(rows, _SEGMENTS)
 
 
-def _segment_batch(segments) -> pa.RecordBatch:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    rows = [{"segment": at, "counts": compress(part.astype("<u8"))} for at, part in segments]
-    return pa.RecordBatch.from_pylist(rows, _SEGMENTS)
+def _unpacked(segment: bytes) -> np.ndarray:
+    steps, counts = np.frombuffer(zstandard.decompress(segment), "<u8").reshape(2, -1)
+    return np.stack([np.cumsum(steps), counts])
+
+
+def _gram_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().view(np.uint64).reshape(-1, 2)
+
+
+def _split_by_frequency(contexts: DataFrame) -> tuple[np.ndarray, DataFrame | None]:
+    """The grams of the most frequent contexts, as far as they may be broadcast, and the rest."""
+    # A hash breaks ties, so that many equally frequent contexts do not leave the room unused.
+    magnitude = 64 * F.floor(F.log2("total")) + F.pmod(F.xxhash64("context"), 64)
+    room, rare = MAX_BROADCAST_GRAMS, None
+    sizes = contexts.groupBy(magnitude).agg(F.sum(F.size("grams") / 2)).collect()
+    for level, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            contexts, rare = contexts.where(magnitude > level), contexts.where(magnitude <= level)
+            break
+    return _gram_rows(contexts.select("grams").toArrow()["grams"]), rare
+
+
+def _with_rare_grams(
+    rows: DataFrame,
+    source: Column,
+    windows_of: Callable[[pa.Array, int], ArrayPairs],
+    network: Network,
+    table: Broadcast,
+    rare: DataFrame | None,
+) -> DataFrame:
+    """Add the ``grams`` of the rare contexts that the windows of each row's ``source`` have.
+
+    If there are rare contexts, the rows are shuffled, and ``place`` says where each came from.
+    """
+    none = F.array().cast("array<bigint>")
+    if rare is None:
+        return rows.withColumn("grams", none)
+
+    def lacking(values: pa.Array) -> dict:
+        found = []
+        for owners, windows in windows_of(values, network.orders):
+            distinct, codes = distinct_codes(windows)
+            for keys in network.keys(distinct).reshape(network.orders, -1):
+                places = np.flatnonzero(table.value.lacks_context(keys)[codes])
+                found.append(_distinct_pairs(owners[places], keys[codes[places]] >> 8))
+        owners, contexts = _distinct_pairs(*map(np.concatenate, zip(*found)))
+        bounds = np.searchsorted(owners, np.arange(len(values) + 1))
+        return {"contexts": as_lists(contexts, bounds)}
+
+    asking = annotate(rows, source, lacking, "contexts array<bigint>")
+    asking = pin(asking.withColumn("place", F.monotonically_increasing_id()))
+    answers = (
+        asking.select("place", F.explode("contexts").alias("context"))
+        .join(rare, "context")
+        .groupBy("place")
+        .agg(F.flatten(F.collect_list("grams")).alias("grams"))
+    )
+    answered = asking.join(answers, "place", "left")
+    return answered.drop("contexts").withColumn("grams", F.coalesce("grams", none))
+
+
+def _distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort([values, owners])
+    firsts = order[starts_run(owners[order]) | starts_run(values[order])]
+    return owners[firsts], values[firsts]
 
 
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(counts), "<u8")
+def _windows_of_lots(lots: pa.Array, order: int) -> ArrayPairs:
+    data, bounds = bytes_of(lots)
+    yield owners_of(bounds // 8), data.view(np.uint64)
 
 
-def _prediction_table(segments: dict[int, bytes], contexts: Contexts, leave_out: int) -> np.ndarray:
-    table = np.zeros(contexts.starts[-1], np.int16)
-    for start, counts in segments.items():
-        table[start : start + SEGMENT_CELLS] = prediction_table(_unpacked(counts), leave_out)
-    return table
+def _windows_of_texts(texts: pa.Array, order: int) -> ArrayPairs:
+    for owners, _, sizes, windows in CodedTexts(texts, order).blocks():
+        yield np.repeat(owners, sizes), windows
 
 
 def _train_mixers(lots: DataFrame, network: Network, table: Broadcast) -> None:
     def train(batches: Batches) -> Batches:
-        for windows, times in _unpacked_lots(batches):
-            network.learn(table.value, windows, times)
+        for batch in batches:
+            for row, (windows, times) in enumerate(_unpacked_lots([batch])):
+                grams = _gram_rows(batch["grams"].slice(row, 1))
+                network.learn(table.value.extended(grams), windows, times)
         for number, mixer in enumerate(network.mixers):
             inputs, gates = np.nonzero(np.broadcast_to(mixer.evidence, mixer.weights.shape))
             yield pa.record_batch(

@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import context_mixing, lm_scoring, unigrams
-from tallyhouse.llm.context_mixing import CodedTexts, Coder, Network, prediction_table
+from tallyhouse.llm.context_mixing import CodedTexts, Coder, Network, gram_keys
 from tallyhouse.llm.lm_scoring import fit_text_model, score_texts
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
 
-TABLE_BITS = (14, 15, 16, 16)
+ORDERS = 4
 TRAINING = [*ODD_TEXTS, "x" * 50, "x" * 50, *[prose(n, 300) for n in range(60)]]
 
 
@@ -29,7 +29,7 @@ def model(spark):
         monkeypatch.setattr(unigrams, "FREQUENT_SHARE", 0.001)
         monkeypatch.setattr(lm_scoring, "HELD_WINDOWS", 5_000)
         monkeypatch.setattr(context_mixing, "BLOCKS_AT_ONCE", 200)
-        return fit_text_model(table(spark, TRAINING), TABLE_BITS)
+        return fit_text_model(table(spark, TRAINING), ORDERS)
 
 
 def test_the_baseline_equals_counting_by_hand(spark, model, small_slices):
@@ -48,15 +48,46 @@ def test_the_baseline_equals_counting_by_hand(spark, model, small_slices):
         assert row["score"] < 0
 
 
-def test_the_table_holds_every_bit_of_every_text(model):
-    contexts = model.network.contexts
-    counts = np.zeros(contexts.starts[-1], np.int64)
-    for text in TRAINING:
-        stream = b"\n" * 4 + b" ".join(tokens(text)[:-1]) + b"\n"
-        windows = [int.from_bytes(stream[n : n + 5]) for n in range(len(stream) - 4)]
-        for cells in contexts.cells(np.array(windows, np.uint64)):
-            np.add.at(counts, cells, 1)
-    assert np.array_equal(model.table.value, prediction_table(counts))
+def windows_of(*texts: str | None) -> list[int]:
+    streams = [b"\n" * ORDERS + b" ".join(tokens(text)[:-1]) + b"\n" for text in texts]
+    return [int.from_bytes(s[n : n + ORDERS + 1]) for s in streams for n in range(len(s) - ORDERS)]
+
+
+@pytest.mark.parametrize("order", range(1, ORDERS + 1))
+def test_the_table_holds_every_bit_of_every_text(model, order):
+    trained, counts, size = Counter(windows_of(*TRAINING)), Counter(), 256 ** (order + 1)
+    for window, times in trained.items():
+        for shift in range(8):
+            counts[shift, window % size >> shift] += times
+    windows = [*trained, *windows_of(prose(300, lang="fr"), prose(301))]
+    contexts = [(shift, w % size >> shift & ~1) for w in windows for shift in range(7, -1, -1)]
+    zeros, ones = (np.array([counts[at, path | bit] for at, path in contexts]) for bit in (0, 1))
+
+    cells = model.table.value.cells(gram_keys(np.array(windows, np.uint64), order)).ravel()
+    odds = np.log((ones + context_mixing.PRIOR_COUNT) / (zeros + context_mixing.PRIOR_COUNT))
+    assert np.abs((cells >> 3) - 256 * odds.clip(-12, 12)).max() < 0.501
+    assert np.array_equal(cells & 7, np.minimum(np.ceil(np.log1p(zeros + ones)), 7))
+
+
+def test_contexts_that_training_never_saw_predict_nothing(model):
+    capitals = np.random.default_rng(0).integers(ord("A"), ord("Z"), (2_000, ORDERS + 1), np.uint8)
+    windows = np.array([int.from_bytes(row.tobytes()) for row in capitals], np.uint64)
+    assert not model.network.predict(model.table.value, windows).any()
+
+
+@pytest.mark.parametrize("room", [0, 2_000])
+def test_contexts_beyond_the_broadcast_count_in_training_and_scoring(spark, monkeypatch, room):
+    training = table(spark, TRAINING).coalesce(1)
+    texts = table(spark, [*TRAINING[:13], prose(100, 2_000), prose(101, lang="de")])
+    whole = fit_text_model(training, ORDERS)
+    monkeypatch.setattr(lm_scoring, "MAX_BROADCAST_GRAMS", room)
+    split = fit_text_model(training, ORDERS)
+
+    keys = np.unique(split.network.keys(np.array(windows_of(*TRAINING), np.uint64)))
+    assert whole.rare is None
+    assert room / 2 <= np.sum(~split.table.value.lacks_context(keys)) <= room < len(keys)
+    expected = [row["score"] for row in in_order(score_texts(texts, whole))]
+    assert [row["score"] for row in in_order(score_texts(texts, split))] == pytest.approx(expected)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
@@ -93,7 +124,7 @@ def test_held_out_prose_is_cheaper_than_other_languages_and_noise(spark, model):
 def test_training_the_mixers_and_adapting_to_a_text_both_save_bits(model, monkeypatch):
     own, foreign = prose(201, 2_000), prose(202, 2_000, "es")
     trained = coded_bits(model, own, foreign)
-    assert trained[0] < coded_bits(model, own, network=Network(model.network.contexts))[0]
+    assert trained[0] < coded_bits(model, own, network=Network(ORDERS))[0]
     monkeypatch.setattr(context_mixing, "ADAPTATION_RATE", 0)
     assert trained[1] < 0.9 * coded_bits(model, foreign)[0]
 
@@ -114,7 +145,7 @@ def test_rows_with_null_or_repeated_ids_each_get_their_score(spark, model):
 
 
 def test_without_training_every_bit_has_even_odds(spark):
-    model = fit_text_model(table(spark, []), TABLE_BITS)
+    model = fit_text_model(table(spark, []), ORDERS)
     (row,) = score_texts(table(spark, ["a b"]), model).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
     assert row.bits_per_byte == pytest.approx(8)
