@@ -42,8 +42,8 @@ MAX_LOG_ODDS = 12
 TRAINING_RATE = 0.08
 # A text's own mixer takes an AdaGrad step after each block, damped as if by an earlier gradient.
 ADAPTATION_RATE, ADAPTATION_DAMPING = 0.15, 200
-BLOCK_BYTES = 128
-BLOCKS_AT_ONCE = 2**13
+BLOCK_BYTES = 64
+BLOCKS_AT_ONCE = 2**14
 WINDOWS_AT_ONCE = 2**11
 REMEMBERED_WINDOW_BITS = 20
 

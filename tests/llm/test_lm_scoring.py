@@ -129,6 +129,13 @@ def test_training_the_mixers_and_adapting_to_a_text_both_save_bits(model, monkey
     assert trained[1] < 0.9 * coded_bits(model, foreign)[0]
 
 
+def test_a_short_text_is_adapted_to_after_64_bytes(model, monkeypatch):
+    text = prose(202, 100, "es").encode()[:120].decode(errors="ignore")
+    adapted = coded_bits(model, text)[0]
+    monkeypatch.setattr(context_mixing, "ADAPTATION_RATE", 0)
+    assert adapted < coded_bits(model, text)[0]
+
+
 def test_a_score_depends_on_nothing_but_the_words(model, monkeypatch):
     text = prose(5, 3_000)
     alone = coded_bits(model, text)[0]
