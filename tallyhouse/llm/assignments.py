@@ -4,7 +4,8 @@ One lexer covers the forms that most languages share: ``name = value`` with an o
 ``name: value``, ``"name": value``, ``name := value``, ``name => value``, ``name += value``,
 ``map["name"] = value`` and ``<name>value</name>``. A value is a literal, the name of an earlier
 assignment, or several of these joined by ``+``. A string may also draw in ``$name``, ``${name}``
-or ``{name}``. The text around assignments may be anything, and the work is linear in its length.
+or ``{name}``, be in triple quotes, and run over several lines. The text around assignments may be
+anything, and the work is linear in its length.
 """
 
 import re
@@ -22,7 +23,8 @@ _TARGET = re.compile(
 )
 _TERM = re.compile(
     r"""
-    [bfru]{0,2} (?P<quote>["'`]) (?P<string> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
+    [bfru]{0,2} (?P<quote> "{3} | '{3} | ["'`] )
+      (?P<string> (?: \\[\s\S] | (?!(?P=quote))[^\\] )*+ ) (?P=quote)
     | \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
     | (?P<bare> [^\s"'`,;:&=(){}\[\]<>]++ =*+ ) (?![(\[])
     """,
@@ -66,7 +68,7 @@ class Assignment:
 def assignments_in(text: str) -> Iterator[Assignment]:
     """The text's assignments of constants, in order. A name means what it was last given."""
     bound: dict[str, Assignment] = {}
-    read_to = 0
+    read_to = lines_to = 0
     for target in _TARGET.finditer(text):
         assignment = Assignment(target["tag"] or target["name"])
         if target["operator"] == "+=" and assignment.name in bound:
@@ -80,6 +82,9 @@ def assignments_in(text: str) -> Iterator[Assignment]:
             read_to = _read_term(text, target.end(), bound, assignment)
             while joiner := _JOINER.match(text, read_to):
                 read_to = _read_term(text, joiner.end(), bound, assignment)
+            # The further lines of a value may be a script, whose assignments are read whole too.
+            if target.end() >= lines_to and (line := text.find("\n", target.end(), read_to)) >= 0:
+                read_to, lines_to = line, read_to
         if assignment.size:
             bound[assignment.name] = assignment
             yield assignment
@@ -90,7 +95,7 @@ def assignments_in(text: str) -> Iterator[Assignment]:
 def _read_term(text: str, place: int, bound: dict[str, Assignment], into: Assignment) -> int:
     """Fold the term at a place, if there is one, into an assignment, and return where it ends."""
     term = _TERM.match(text, place)
-    if not term:
+    if not term or _is_stray_quote(text, term):
         return place
     if source := bound.get(term["variable"] or term["bare"]):
         into.add_source(source)
@@ -101,6 +106,13 @@ def _read_term(text: str, place: int, bound: dict[str, Assignment], into: Assign
     return term.end()
 
 
+def _is_stray_quote(text: str, term: re.Match) -> bool:
+    """Whether a plain quote is only closed on a later line, and there in the middle of a phrase."""
+    if term["quote"] not in ('"', "'") or "\n" not in term["string"]:
+        return False
+    return not (_STATEMENT_END.match(text, term.end()) or _JOINER.match(text, term.end()))
+
+
 def _read_string(text: str, span: Span, bound: dict[str, Assignment], into: Assignment) -> None:
     into.quoted = True
     start, end = span

@@ -129,7 +129,8 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Secret]:
     reached: dict[Assignment, tuple[float, str]] = {}
     # Constants flow forwards, so one walk backwards hands each verdict on to all its sources.
     for assignment in reversed(list(assignments_in(text))):
-        own = _sensitivity(assignment.name) * _plausibility(assignment), assignment.name
+        sensitivity = _sensitivity(assignment.name)
+        own = sensitivity * _plausibility(assignment, sensitivity), assignment.name
         score, target = verdict = max(own, reached.get(assignment, own))
         if score >= min_score:
             for source in assignment.sources:
@@ -147,13 +148,17 @@ def _sensitivity(name: str) -> float:
     return max(NAME_WEIGHTS.get(word, 0.0) for word in (*words, *compounds))
 
 
-def _plausibility(value: Assignment) -> float:
-    """From 0 to 1: higher for a quoted, long or mixed value, and lower for one like a sentence."""
+def _plausibility(value: Assignment, sensitivity: float) -> float:
+    """From 0 to 1: higher for a quoted, long or mixed value, and lower for one like a sentence.
+
+    Words in quotes under a name that surely holds a credential are a passphrase, not a sentence.
+    """
     if value.size < MIN_LITERAL_CHARS or len(value.alphabet) < 4:
         return 0.0
     tests = (str.islower, str.isupper, str.isdigit, lambda char: char in "!#$%&*+/=?@^~")
     classes = sum(any(map(test, value.alphabet)) for test in tests)
-    points = 2 + 2 * value.quoted + 2 * classes + (value.size >= 20) - 4 * (" " in value.alphabet)
+    sentence = " " in value.alphabet and not (value.quoted and sensitivity == 1)
+    points = 2 + 2 * value.quoted + 2 * classes + (value.size >= 20) - 4 * sentence
     return min(max(points, 0), 10) / 10
 
 

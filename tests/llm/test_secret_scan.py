@@ -75,6 +75,8 @@ def test_literals_are_found_where_they_were_written(text, expected):
         "pwd = read_from_vault(name)",
         'v = "Old1value"\nv = ask()\npwd = v',
         "The key: patience\nMy secret: a good night of sleep.",
+        'token = "a small gift"',
+        'pwd = "unclosed\nThey said "hello" and left.',
         "See https://example.com/a?page=2 at 10:30.",
         prose(1),
     ],
@@ -83,12 +85,26 @@ def test_harmless_text_is_left_alone(text):
     assert secrets_in(text) == []
 
 
+@pytest.mark.parametrize("name", ["passphrase", "password"])
+@pytest.mark.parametrize("quote", ['"', "'", "`", '"' * 3, "'" * 3])
+@pytest.mark.parametrize("value", ["correct horse battery staple", "Zx9!kQ2w", "\nmade up\nkey\n"])
+def test_passphrases_and_strings_of_several_lines_are_found_whole(name, quote, value):
+    assert literals(f"{name} = {quote}{value}{quote}\nuser = 'someone'") == [value]
+
+
+def test_a_script_within_a_string_is_read_as_well():
+    assert literals("script = `\npwd = 'Ab1' + 'Cd2!'\n`") == ["Ab1", "Cd2!"]
+
+
 def test_a_literal_names_the_target_that_it_reaches():
     (found,) = secrets_in('x = "Zx9!kQ2w"\ndb.pwd = x')
     assert (found.target, found.score) == ("db.pwd", 1)
 
 
-@pytest.mark.parametrize("unit", ["a=", "a='x'+", "a = a + a\n", 'a="', "<a>", "a:", "a", "${"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", "a='x'+", "a = a + a\n", 'a="', "<a>", "a:", "a", "${", 'a="""\n', "'\na='+", "a=`\\"],
+)
 def test_the_work_is_linear_in_a_hostile_text(unit):
     start = time.process_time()
     secrets_in('a = "seed"\npwd=' + unit * 30_000)
