@@ -5,8 +5,10 @@ n-grams. A machine for two close languages is trained on those two alone, so it
 weight on what tells them apart.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,8 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 
 FEATURE_BITS = 16
 LONGEST_GRAM = 4
+# A language's usual n-grams are its most frequent ones, which make up this share of its texts.
+USUAL_SHARE = 0.99
 
 _LETTER = r"\p{L}"
 # ASCII digits, punctuation and white space all just end a word.
@@ -48,14 +52,18 @@ _LETTER_BYTES = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in rang
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The machines between ``families``, and those between each family's ``languages``."""
+    """The machines between ``families``, and those between each family's ``languages``.
+
+    ``usual`` flags the features that are usual in any of the languages.
+    """
 
     families: OneVersusOne
     languages: Mapping[str, OneVersusOne]
+    usual: np.ndarray
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
         family = np.full(len(texts), UNDETERMINED, object)
-        language, score = family.copy(), np.zeros(len(texts))
+        language, score, familiar = family.copy(), np.zeros(len(texts)), np.zeros(len(texts))
         if self.languages:
             rows = _features(texts)
             written = np.asarray(pc.match_substring_regex(texts, _LETTER))
@@ -64,7 +72,18 @@ class LanguageModel:
                 chosen = written & (family == name)
                 language[chosen], within = machines.predict(rows.select(chosen))
                 score[chosen] *= within
-        return {"lang_family": family, "lang_pred": language, "lang_score": score}
+            familiar = self._familiar_share(rows)
+        return {
+            "lang_family": family,
+            "lang_pred": language,
+            "lang_score": score,
+            "familiar": familiar,
+        }
+
+    def _familiar_share(self, rows: SparseRows) -> np.ndarray:
+        """The share of each text's n-grams that are usual, less those that only hash like one."""
+        unusual = sum_each(~self.usual[rows.columns] * rows.values**2, rows.bounds)
+        return 1 - unusual * len(self.usual) / max(np.count_nonzero(~self.usual), 1)
 
 
 def fit_language_model(
@@ -94,7 +113,8 @@ def fit_language_model(
         return OneVersusOne.fit(rows, labels, 2**FEATURE_BITS)
 
     families = fit([(row, family) for family, cases in by_family.items() for row, _ in cases])
-    return LanguageModel(families, {family: fit(cases) for family, cases in by_family.items()})
+    languages = {family: fit(cases) for family, cases in by_family.items()}
+    return LanguageModel(families, languages, _usual_features(chain(*by_family.values())))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,18 +129,35 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.4
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4, min_familiar: float = 0.5
 ) -> DataFrame:
     """The documents, unchanged, whose language has a probability of at least ``min_score``.
 
-    The default spares a text that is half in one known language and half in another. Texts
+    That probability only compares the known languages, so ``min_familiar`` of a text's n-grams must
+    also be usual in them. This drops other languages and scripts, however few the model knows.
+
+    The defaults spare a text that is half in one known language and half in another. Texts
     without a letter always go. A model that knows no language cannot judge others, and keeps them.
     """
     written = documents.where(whole_text().rlike(_LETTER))
     if not model.languages:
         return written
-    judged = identify_languages(written.select("text", F.struct("*").alias("row")), model)
-    return judged.where(F.col("lang_score") >= min_score).select("row.*")
+    rows = written.select("text", F.struct("*").alias("row"))
+    judged = annotate(rows, whole_text(), model, "lang_score double, familiar double")
+    identified = (F.col("lang_score") >= min_score) & (F.col("familiar") >= min_familiar)
+    return judged.where(identified).select("row.*")
+
+
+def _usual_features(cases: Iterable[tuple[Row, str]]) -> np.ndarray:
+    usual = np.zeros(2**FEATURE_BITS, bool)
+    for _, own in groupby(sorted(cases, key=itemgetter(1)), key=itemgetter(1)):
+        shares = np.zeros(len(usual))
+        for (columns, values), _ in own:
+            shares[columns] += values**2
+        order = np.argsort(-shares, kind="stable")
+        covered = np.cumsum(shares[order])
+        usual[order[: np.searchsorted(covered, USUAL_SHARE * covered[-1]) + 1]] = True
+    return usual
 
 
 def _balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:

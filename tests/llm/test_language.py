@@ -80,6 +80,17 @@ def test_only_texts_in_no_known_language_are_dropped(spark, model):
     assert by_key(kept, "doc_id", "lang_score") == dict.fromkeys([4, 5, 6], "stale")
 
 
+@pytest.mark.parametrize("known", [["en"], ["en", "de"]])
+def test_other_languages_and_scripts_are_dropped_with_few_labels(spark, known):
+    labels = known * 12
+    training = table(spark, [prose(n, 60, label) for n, label in enumerate(labels)], lang=labels)
+    own = [prose(500, 60, label) for label in known]
+    others = ["日本語のテキストです", "это совсем другой язык", prose(1, lang="fr"), prose(2, lang="es")]
+    documents = table(spark, [*own, " ".join(own), *others])
+    kept = drop_unidentified(documents, fit_language_model(training))
+    assert [row["text"] for row in in_order(kept)] == [*own, " ".join(own)]
+
+
 def test_without_labels_nothing_is_learned_or_judged(spark):
     nothing = table(spark, [], lang=[])
     model, documents = fit_language_model(nothing), table(spark, ["words", "12"])
