@@ -13,8 +13,9 @@ narrows the bounds for the rest of the block. Decisions are final, so the next p
 what stayed open. Even a counter that holds most of the legs is never gathered in one task.
 
 Passes go on for as long as each halves the open legs. What is left then consists of orders that
-each depend on those before, which no method can decide in parallel. They are cut by time into
-blocks that are walked one after the other, each starting from the levels that the last one left.
+depend on earlier ones. If they exceed a block, they are split into groups that share no counter.
+Groups that fit a block are all walked in parallel. Larger ones are cut by time into blocks that are
+walked one after the other, group beside group, each starting from the levels that the last one left.
 So on average a leg is walked at most three times, however the orders depend on each other.
 """
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyhouse import files
 from tallyhouse.functions.money import TOTAL, ends_in_half_cent, posting
 from tallyhouse.operators.admission_block import decide_block
+from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import Earlier, count_cuts_passed, look_back
 from tallyhouse.scratch import pin, pin_counting, scratch_path
@@ -97,7 +99,7 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     while open_legs:
         bounded = _bound_open_legs(passes[-1], open_before)
         if len(passes) > 1 and 2 * open_legs > open_before:
-            passes.append(_walk_in_turn(bounded, open_legs))
+            passes += _walk_by_group(bounded, open_legs)
             break
         blocks = math.ceil(open_legs / BLOCK_LEGS)
         if len(passes) == 1:
@@ -123,6 +125,34 @@ def _decide(blocks: DataFrame) -> DataFrame:
     return in_turn.mapInArrow(decide_block, blocks.schema.toNullable()).drop("low", "high")
 
 
+def _walk_by_group(legs: DataFrame, count: int) -> list[DataFrame]:
+    """Decide all open legs, with orders that no counter connects in different tasks."""
+    if count <= BLOCK_LEGS:
+        logger.info("Walking %d legs in one block", count)
+        return [pin(_decide(legs.repartition(1)))]
+    fits = F.col("component_legs") <= BLOCK_LEGS
+    legs, fitting = pin_counting(_with_components(pin(legs)), fits)
+    decided = []
+    if fitting:
+        blocks = math.ceil(fitting / BLOCK_LEGS)
+        logger.info("Walking %d legs in %d independent blocks", fitting, blocks)
+        decided.append(pin(_decide(legs.where(fits).repartitionByRange(blocks, "component"))))
+    if fitting < count:
+        decided.append(_walk_in_turn(legs.where(~fits), count - fitting))
+    return [each.drop("component", "component_legs") for each in decided]
+
+
+def _with_components(legs: DataFrame) -> DataFrame:
+    """Add the ``component`` of all orders that counters connect, and its ``component_legs``."""
+    # Counters with the same hash only make a group larger than it need be.
+    legs = legs.withColumn("node", F.xxhash64("counter"))
+    orders = legs.groupBy("order_id").agg(F.collect_set("node").alias("nodes"))
+    components = connected_components(orders.select(F.array_min("nodes"), F.explode("nodes")))
+    legs = lookup(legs, components, "node").withColumn("component", F.coalesce("component", "node"))
+    sizes = legs.groupBy("component").agg(F.count("*").alias("component_legs"))
+    return lookup(legs.drop("node"), sizes, "component")
+
+
 def _walk_in_turn(legs: DataFrame, count: int) -> DataFrame:
     """Decide all open legs, block after block in the order of time.
 
@@ -144,7 +174,8 @@ def _walk_in_turn(legs: DataFrame, count: int) -> DataFrame:
         own = union_all([reader.parquet(f"{folder}/open/block={block}"), *carried])
         # A block is small enough for one task, so it needs no slicing.
         bounded = _bound_open_legs(own, size=0)
-        _decide(bounded.repartition(1)).write.parquet(f"{folder}/decided/{block}")
+        by_group = bounded.repartition(spark.sparkContext.defaultParallelism, "component")
+        _decide(by_group).write.parquet(f"{folder}/decided/{block}")
         moves = union_all([reader.parquet(f"{folder}/decided/{block}"), *carried])
         needed = moves.where(F.col("accepted") & (F.col("last_block") > block))
         net = needed.groupBy("counter", "last_block", "accepted").agg(F.sum("delta").alias("delta"))

@@ -32,6 +32,22 @@ def test_a_chain_of_funding_longer_than_a_block_is_followed_to_its_end(spark, mo
     assert admitted(spark, {"a0": 10}, orders) == [False, *[True] * 40, False]
 
 
+def test_only_a_chain_longer_than_a_block_is_walked_in_turn(spark, monkeypatch, caplog):
+    monkeypatch.setattr(admission, "BLOCK_LEGS", 30)
+    lengths = {"w": 8, "x": 8, "y": 8, "z": 20}
+    orders = [
+        (f"{step % 2}{chain}", f"{1 - step % 2}{chain}", 10 + (step == length - 1))
+        for step in range(20)
+        for chain, length in lengths.items()
+        if step < length
+    ]
+    with caplog.at_level("INFO", admission.logger.name):
+        verdicts = admitted(spark, {f"0{chain}": 10 for chain in lengths}, orders)
+    assert verdicts == [amount == 10 for *_, amount in orders]
+    (in_turn,) = [record.args[0] for record in caplog.records if "consecutive" in record.msg]
+    assert in_turn <= 2 * lengths["z"]
+
+
 def test_a_payer_spread_over_blocks_runs_dry_at_the_right_order(spark, monkeypatch):
     monkeypatch.setattr(admission, "BLOCK_LEGS", 30)
     orders = [("hub", f"a{n}", 10) for n in range(60)] + [("hub", "last", 5)]
