@@ -12,28 +12,54 @@ from pyspark import cloudpickle
 from tallyhouse.functions.money import MAX_MONEY
 
 CENT = Decimal("0.01")
+# As Python objects a leg takes about a kilobyte, so only this many are unpacked at a time.
+STEP_LEGS = 2_000
 
 _FIELDS = ["order_id", "counter", "delta", "low", "high", "needs", "capped", "half_cent"]
 _UNMOVED = (0, 0)
 
 
 def decide_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill in ``accepted`` where the bounds settle it, and ``delta`` as it is posted."""
-    batches = list(batches)
-    if not batches:
-        return
-    block = pa.Table.from_batches(batches)
-    legs = zip(*(block[name].to_numpy().tolist() for name in _FIELDS))
-    verdicts, deltas, shifts = [], [], {}
+    """Fill in ``accepted`` where the bounds settle it, and ``delta`` as it is posted.
+
+    Legs are handed back as they are decided. All that stays in memory is two figures per counter.
+    """
+    shifts = {}
+    for step in _whole_orders(batches):
+        yield from _decide_step(step, shifts).to_batches()
+
+
+def _whole_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut the legs into steps of about ``STEP_LEGS``, without splitting an order."""
+    pieces = (
+        batch.slice(at, STEP_LEGS) for batch in batches for at in range(0, len(batch), STEP_LEGS)
+    )
+    held = []
+    for piece in pieces:
+        orders = piece["order_id"].to_pylist()
+        begins = orders.index(orders[-1])
+        if begins:
+            held.append(piece.slice(0, begins))
+        if held and held[-1]["order_id"][-1].as_py() != orders[-1]:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(piece.slice(begins))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _decide_step(step: pa.Table, shifts: dict) -> pa.Table:
+    legs = zip(*(step[name].to_numpy().tolist() for name in _FIELDS))
+    verdicts, deltas = [], []
     with localcontext(Context(prec=60)):
         for _, order in groupby(legs, key=itemgetter(0)):
             verdict, posted = _decide_order(list(order), shifts)
             verdicts += [verdict] * len(posted)
             deltas += posted
     for name, values in (("accepted", verdicts), ("delta", deltas)):
-        column = pa.array(values, block.schema.field(name).type)
-        block = block.set_column(block.schema.get_field_index(name), name, column)
-    yield from block.to_batches()
+        column = pa.array(values, step.schema.field(name).type)
+        step = step.set_column(step.schema.get_field_index(name), name, column)
+    return step
 
 
 def _decide_order(legs: list[tuple], shifts: dict) -> tuple[bool | None, list[Decimal]]:

@@ -1,5 +1,6 @@
 """However open orders are cut into blocks, a block's verdicts must be the one-by-one verdicts."""
 
+import tracemalloc
 from collections import Counter
 from decimal import ROUND_FLOOR, Decimal
 
@@ -70,3 +71,39 @@ def test_verdicts_are_never_wrong_and_a_leading_run_is_always_decided(opening, o
             assert not all(in_block for *_, in_block in orders[:turn])
         else:
             assert truth[turn] == ([debit["delta"], credit["delta"]] if debit["accepted"] else None)
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(
+    opening=st.lists(balances, min_size=3, max_size=3),
+    orders=st.lists(st.tuples(accounts, accounts, amounts, st.just(True)), max_size=15),
+    payments_per_order=st.integers(1, 4),
+    batch_rows=st.integers(1, 7),
+)
+def test_an_order_may_span_any_number_of_batches(opening, orders, payments_per_order, batch_rows):
+    legs = bounded_legs(opening, orders)
+    legs = [leg | {"order_id": leg["order_id"] // payments_per_order} for leg in legs]
+    block = pa.Table.from_pylist(legs, SCHEMA)
+    whole, cut = (
+        pa.Table.from_batches(decide_block(iter(block.to_batches(rows))), SCHEMA)
+        for rows in (None, batch_rows)
+    )
+    assert len(cut) == len(legs)
+    assert cut.equals(whole)
+
+
+def test_memory_does_not_grow_with_the_legs_of_a_block():
+    def peak(count: int) -> int:
+        orders = [(turn % 2, 1 - turn % 2, CENT, True) for turn in range(count)]
+        block = pa.RecordBatch.from_pylist(list(bounded_legs([CENT, 0 * CENT], orders)), SCHEMA)
+        tracemalloc.start()
+        try:
+            accepted = sum(batch["accepted"].true_count for batch in decide_block(iter([block])))
+            assert accepted == 2 * count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    # The first walk also loads modules.
+    _, small, large = peak(1), peak(2_000), peak(20_000)
+    assert large < 1.5 * small
