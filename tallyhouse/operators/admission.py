@@ -91,10 +91,13 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
     the leg, and ``delta``, what the leg moved it by.
     """
     accepted, delta = F.col("accepted"), F.col("delta")
-    legs = legs.withColumns(
-        {"accepted": F.when(~F.col("eligible"), False), "settled": F.col("opening")}
-    ).drop("eligible")
-    legs, size = pin_counting(legs)
+    start = {
+        "accepted": F.when(~F.col("eligible"), False),
+        "settled": F.col("opening"),
+        # The payer only places an order in a block, for which a short hash does as well.
+        "payer": F.hash("payer"),
+    }
+    legs, size = pin_counting(legs.withColumns(start).drop("eligible"))
     passes, open_before, open_legs = [legs], size, size
     while open_legs:
         bounded = _bound_open_legs(passes[-1], open_before)

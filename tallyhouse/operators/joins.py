@@ -11,6 +11,8 @@ from tallyhouse.scratch import pin
 # Rows of each side in one tile of a many-to-many join, so about a million pairs per tile.
 TILE_ROWS = 1_000
 MAX_TILE_TASKS = 100_000
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+FILTER_WORDS = 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,6 +45,35 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])
 
 
+def sift(
+    rows: DataFrame, others: DataFrame, keys: str | Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose keys ``others`` may have and the rest.
+
+    Only the first part then needs an exact join. It comes from a Bloom filter, so it has every
+    match and some other rows, whose share stays small up to about ten million keys.
+    In a session that has turned broadcasts off, it has all rows.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows, rows.limit(0)
+    keys = _listed(keys)
+    others = others.select([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    places = [F.shiftright(digest, by).bitwiseAND(63).cast("int") for by in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(FILTER_WORDS))
+    words = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An anti join for when most rows stay, which it leaves where they are."""
+    candidates, rest = sift(rows, others, key)
+    return candidates.join(others, key, "left_anti").unionByName(rest)
+
+
 def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """An inner join on every column name that the two sides share, of which there must be one."""
     shared = [name for name in left.columns if name in right.columns]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.change_feed import cell
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, sift, union_all
 from tallyhouse.operators.mutations import as_changes
 from tallyhouse.operators.ordered import Earlier, look_back
 from tallyhouse.scratch import pin
@@ -52,7 +52,8 @@ def replay(
     usable = changes.where(unusable.isNull()).drop("flaw")
     touched = usable.groupBy("record_id").agg(F.min("change_id").alias("_since"))
     records = table.select(F.col(key).alias("record_id"), F.struct(key, *columns).alias("_now"))
-    records = pin(records.join(touched, "record_id", "left_semi"))
+    candidates, _ = sift(records, usable, "record_id")
+    records = pin(candidates.join(touched, "record_id", "left_semi"))
 
     if history is None:
         past = []

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, daily_run
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import repeat_rows, union_all
 from tallyhouse.operators.keys import KeyedTable, enforce_keys
 from tallyhouse.plans.bank import fraud, payroll, reports, row_writes, transfers
 from tallyhouse.plans.bank.tables import BANK_TABLES
-from tallyhouse.scratch import workspace
+from tallyhouse.scratch import compressed_by, workspace
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import key_of
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,7 +34,8 @@ def close_banking_day(
         draft = house.draft(run)
         for number, step in enumerate(_steps(draft, as_of)):
             if not draft.finished(run, number):
-                with workspace(spark):
+                # Most bytes are ids in hexadecimal, which Spark's default codec hardly shrinks.
+                with workspace(spark), compressed_by("zstd"):
                     draft.publish(step(), run, number)
         house.adopt(draft)
     return house.read("day_close_summary")
@@ -68,6 +69,14 @@ def checked_writes(house: Warehouse) -> dict[str, Write]:
     return row_writes.apply_writes(house, "close_banking_day", judged.get, revising=False)
 
 
+def closing_fraud_flags(house: Warehouse) -> DataFrame:
+    """The fraud report as it stood at the last close.
+
+    Its repeats grow with the square of an account's traffic, so only their number is stored.
+    """
+    return repeat_rows(house.read("closing_flag_counts"), "times")
+
+
 def _reports(house: Warehouse, as_of: datetime) -> dict[str, Write]:
     """The reports as they stand at the close, and under their usual names as live views."""
     # A rate that the day's writes have ended must not hold back the books.
@@ -75,11 +84,17 @@ def _reports(house: Warehouse, as_of: datetime) -> dict[str, Write]:
     views = {
         "customer_balance_summary": balances,
         "daily_transaction_report": View.of(reports.daily_volumes),
-        "suspicious_activity": View.of(fraud.fraud_flags),
     }
+    flags, closing_flags = fraud.counted_flags(house), View.of(closing_fraud_flags)
+    if house.stores("closing_suspicious_activity"):
+        # A store that holds this report as a table must keep it one.
+        closing_flags = Replace(repeat_rows(flags, "times"))
     return {
         **views,
         **{f"closing_{name}": Replace(view.evaluate(house)) for name, view in views.items()},
+        "suspicious_activity": View.of(fraud.fraud_flags),
+        "closing_flag_counts": Replace(flags),
+        "closing_suspicious_activity": closing_flags,
         "salary_summary": Replace(reports.monthly_salaries(house)),
         "day_close_summary": Replace(_summary(house)),
     }

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import lookup, repeat_rows, union_all
+from tallyhouse.operators.joins import lookup, repeat_rows, sift, union_all
 from tallyhouse.operators.temporal import close_followers, close_pairs, with_earlier_count
 from tallyhouse.plans.bank.ledger import with_owner
+from tallyhouse.scratch import pin
 from tallyhouse.sources.views import publish_view
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -60,22 +61,44 @@ def fraud_flags(house: Warehouse) -> DataFrame:
     A busy hour shows only the account and the hour. A rapid transaction is listed once for each
     one that it follows.
     """
+    return repeat_rows(counted_flags(house), "times")
+
+
+def counted_flags(house: Warehouse) -> DataFrame:
+    """Each of the ``fraud_flags`` once, with how many ``times`` it is listed."""
     ledger = house.read("bank_transactions").select(*_EVIDENCE)
-    # Only one scan reads whole rows; those that find hours and sequences read two columns.
     moment = ["from_account_id", "created_at"]
-    followers = close_followers(ledger, *moment, RAPID_GAP).drop("row_count")
+    moments = _without_lone_moments(ledger.select(*moment))
+    followers = pin(close_followers(moments, *moment, RAPID_GAP).drop("row_count"))
+    candidates, others = sift(ledger, followers, moment)
     flags = F.stack(
         F.lit(2),
         *(F.lit("big_amount"), is_large().cast("bigint")),
         *(F.lit("rapid_seq"), F.col("earlier_count")),
     )
     transactions = (
-        lookup(ledger, followers, moment)
+        union_all([lookup(candidates, followers, moment), others])
         .where(is_large() | F.isnotnull("earlier_count"))
         .select(flags.alias("reason", "times"), *_EVIDENCE)
+        .where("times > 0")
+    )
+    hours = busy_hours(moments).select(F.lit("many_in_hour"), "from_account_id", "hour_start")
+    return union_all([transactions, hours.toDF("reason", *moment).withColumn("times", F.lit(1))])
+
+
+def _without_lone_moments(moments: DataFrame) -> DataFrame:
+    """Leave out most rows that can be in no busy hour or sequence, by shuffling only hashes.
+
+    A row within ``RAPID_GAP`` of the next hour counts in that one too, and is always kept.
+    """
+    own, reached = (
+        F.xxhash64("from_account_id", F.date_trunc("hour", time))
+        for time in (F.col("created_at"), F.col("created_at") + RAPID_GAP)
     )
-    hours = busy_hours(ledger).select(F.lit("many_in_hour"), "from_account_id", "hour_start")
-    return union_all([repeat_rows(transactions, "times"), hours.toDF("reason", *moment)])
+    hours = moments.select(F.explode(F.array_distinct(F.array(own, reached))).alias("hour"))
+    shared = pin(hours.groupBy("hour").count().where("count > 1").select("hour"))
+    in_company, _ = sift(moments.where(own == reached).withColumn("hour", own), shared, "hour")
+    return union_all([in_company.drop("hour"), moments.where(own != reached)])
 
 
 def flag_large_amount(

@@ -58,7 +58,9 @@ def require_unambiguous_parties(house: Warehouse) -> None:
         return house.read(table).unpivot([], names, "column", "value")
 
     keys = keys_of("bank_customers").union(keys_of("bank_accounts"))
-    constraints.require_unique(keys, keys.columns)
+    # Keys with different hashes differ, so the keys themselves need rarely be shuffled.
+    if not keys.groupBy(F.xxhash64(*keys.columns)).count().where("count > 1").isEmpty():
+        constraints.require_unique(keys, keys.columns)
 
 
 def _rules(house: Warehouse, table: str) -> list[Rule]:

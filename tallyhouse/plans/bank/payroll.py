@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import DEFAULT_AS_OF
 from tallyhouse.functions.ids import derived_uuid, hash_key64
 from tallyhouse.functions.money import MONEY, TOTAL, or_zero, to_cents, total
 from tallyhouse.operators.admission import admit_in_order, credit, debit
+from tallyhouse.operators.joins import sift, without_keys
 from tallyhouse.plans.bank.audit import AuditedWrites
 from tallyhouse.plans.bank.integrity import require_unambiguous_parties
 from tallyhouse.plans.bank.postings import book
@@ -119,7 +120,7 @@ def payout(
     legs = pin(admit_in_order(_legs(summaries, routed)))
     results = pin(_results(summaries, legs))
 
-    paid = routed.join(results.where("code = 'OK'"), "batch_id", "left_semi").withColumns(
+    paid = _of_batches(routed, results, F.col("code") == "OK").withColumns(
         {
             "transaction_id": derived_uuid("salary", "batch_id", "position"),
             "type": F.lit("salary"),
@@ -252,6 +253,13 @@ def _summarise(batches: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _of_batches(payments: DataFrame, batches: DataFrame, passes: Column) -> DataFrame:
+    """The payments of the batches that pass. Most do, so only the others' payments are shuffled."""
+    verdicts = batches.groupBy("batch_id").agg(F.count_if(passes).alias("passed"))
+    refused = verdicts.where("passed = 0")
+    return without_keys(payments.where("batch_id IS NOT NULL"), refused, "batch_id")
+
+
 def _legs(summaries: DataFrame, routed: DataFrame) -> DataFrame:
     """A batch debits the company once, then credits its payees in list order."""
     order = [F.col("batch_id").alias("order_id"), F.col("from_account_id").alias("payer")]
@@ -262,7 +270,7 @@ def _legs(summaries: DataFrame, routed: DataFrame) -> DataFrame:
         F.col("position"), F.col("to_account_id"), F.col("to_opening"), F.col("credit")
     )
     debits = summaries.where("refusal IS NULL").select(*order, "eligible", company_leg.alias("leg"))
-    credits = routed.join(summaries.where("eligible"), "batch_id", "left_semi").select(
+    credits = _of_batches(routed, summaries, F.col("eligible")).select(
         *order, F.lit(True).alias("eligible"), payee_leg.alias("leg")
     )
     return debits.unionByName(credits).select("order_id", "payer", "eligible", "leg.*")
@@ -270,8 +278,10 @@ def _legs(summaries: DataFrame, routed: DataFrame) -> DataFrame:
 
 def _results(summaries: DataFrame, legs: DataFrame) -> DataFrame:
     """Each batch's code and, if it was paid, its figures. A company may be its own payee."""
-    per_account = F.col("order_id").alias("batch_id"), F.col("counter").alias("from_account_id")
-    company_turns = legs.groupBy(*per_account).agg(
+    company = ["batch_id", "from_account_id"]
+    legs = legs.withColumnsRenamed({"order_id": "batch_id", "counter": "from_account_id"})
+    company_legs, _ = sift(legs, summaries, company)
+    company_turns = company_legs.groupBy(company).agg(
         F.bool_and("accepted").alias("accepted"),
         F.min_by("level", "leg").alias("available"),
         F.sum("delta").alias("moved"),
@@ -284,7 +294,7 @@ def _results(summaries: DataFrame, legs: DataFrame) -> DataFrame:
     }
     return (
         summaries.drop("available")
-        .join(company_turns, ["batch_id", "from_account_id"], "left")
+        .join(company_turns, company, "left")
         .withColumn("code", _code(posts=F.col("accepted")))
         .select(
             "batch_id",

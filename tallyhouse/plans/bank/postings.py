@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DEFAULT_AS_OF, instant
 from tallyhouse.functions.money import MONEY, TOTAL, or_zero, posting
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.mutations import update_from
 from tallyhouse.plans.bank.audit import AuditedWrites
 from tallyhouse.plans.bank.rates import rate_to, with_quotes
@@ -69,7 +70,8 @@ def _net(movements: DataFrame) -> DataFrame:
 
 def _moved_accounts(house: Warehouse, movements: DataFrame) -> DataFrame:
     sets = {"balance": F.expr("balance + delta")}
-    return update_from(house.read("bank_accounts"), _net(movements), "account_id", sets).changes
+    accounts, _ = sift(house.read("bank_accounts"), movements, "account_id")
+    return update_from(accounts, _net(movements), "account_id", sets).changes
 
 
 def _priced_pending_transfers(house: Warehouse, as_of: datetime) -> DataFrame:

@@ -28,7 +28,6 @@ from tallyhouse.functions.documents import document
 from tallyhouse.functions.ids import derived_uuid
 from tallyhouse.functions.money import MAX_MONEY, MONEY, or_zero, posting, to_cents
 from tallyhouse.operators.admission import admit_in_order, credit, debit
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.bank.audit import AUDIT_LOG, AuditedWrites, audit_rows, log_entries, stamped
 from tallyhouse.plans.bank.integrity import require_unambiguous_parties
 from tallyhouse.plans.bank.ledger import spent_today
@@ -128,12 +127,19 @@ def settlement_after(
     }
 
 
-def screen_parties(house: Warehouse, requests: DataFrame) -> DataFrame:
-    """Add both accounts and the sender, and as ``refusal`` any code that they alone decide."""
+def screen_parties(
+    house: Warehouse, requests: DataFrame, per_customer: DataFrame | None = None
+) -> DataFrame:
+    """Add both accounts and the sender, and as ``refusal`` any code that they alone decide.
+
+    Further columns ``per_customer`` come along with the sender, sparing the requests a shuffle.
+    """
     accounts = house.read("bank_accounts")
     senders = house.read("bank_customers").select(
         "customer_id", F.col("status").alias("customer_status"), "daily_limit_kzt"
     )
+    if per_customer is not None:
+        senders = senders.join(per_customer, "customer_id", "full")
 
     def side(prefix: str) -> list[Column]:
         names = {"balance": "opening", "is_active": "active"}
@@ -184,7 +190,7 @@ def audit_refusals(
 
 def _priced(house: Warehouse, requests: DataFrame, spent: DataFrame, as_of: datetime) -> DataFrame:
     """Everything that can be known about a request without regard to the others."""
-    parties = lookup(screen_parties(house, requests), spent, "customer_id")
+    parties = screen_parties(house, requests, spent)
     amount = F.col("amount")
     from_rate, to_rate = rate_to(F.col("from_currency")), rate_to(F.col("to_currency"))
     home_rate = rate_to(HOME_CURRENCY)

@@ -13,6 +13,7 @@ from tallyhouse.files import OwnFolder
 LOCAL_FOLDER_VARIABLE = "TALLYHOUSE_LOCAL_SCRATCH"
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+_codec: ContextVar[str | None] = ContextVar("codec", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +44,21 @@ def workspace(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def compressed_by(codec: str) -> Iterator[None]:
+    """Write the tables pinned or published inside the block with this codec, not the session's."""
+    token = _codec.set(codec)
+    try:
+        yield
+    finally:
+        _codec.reset(token)
+
+
+def write_parquet(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
+    """Write a new table with the codec in force."""
+    rows.write.parquet(path, partitionBy=folder_per, compression=_codec.get())
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the current workspace or, outside any, in the shared folder."""
     return OwnFolder(spark, _workspace.get() or shared_folder(spark), label).path
@@ -56,7 +72,7 @@ def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "pinned")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

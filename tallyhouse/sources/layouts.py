@@ -6,10 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import sift
 from tallyhouse.sources.schemas import DAY_COLUMNS, key_of
 from tallyhouse.sources.warehouse import Warehouse, day_name
 from tallyhouse.sources.writes import Append, Replace, Write
 
+# Rows are gathered by day if the files would otherwise hold fewer than this on average.
+MIN_FILE_ROWS = 2_000
+
 
 def clustered(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Arrange rows so that each written file holds one narrow, sorted range of the keys.
@@ -80,8 +84,15 @@ def rewrite(house: Warehouse, name: str, changes: DataFrame) -> Write:
     old, new = _images(changes)
     stored_by = house.day_column(name)
     days = days_of(old.union(new), stored_by) if stored_by else None
-    rows = house.read(name, days).join(old, key_of(name), "left_anti").unionByName(new)
-    return Append(rows, replaced_days=days) if stored_by else Replace(rows, DAY_COLUMNS.get(name))
+    present, day_of = house.read(name, days), stored_by or DAY_COLUMNS.get(name)
+    candidates, untouched = sift(present, old, key_of(name))
+    moved = candidates.join(old, key_of(name), "left_anti").unionByName(new)
+    if arranged := bool(day_of) and _fills_files(present, day_of):
+        moved = moved.withColumn("_day", day_name(day_of)).hint("rebalance", "_day").drop("_day")
+    rows = moved.unionByName(untouched)
+    if stored_by:
+        return Append(rows, replaced_days=days, arranged=arranged)
+    return Replace(rows, day_of, arranged)
 
 
 def amend(house: Warehouse, name: str, changes: DataFrame) -> Write:
@@ -99,5 +110,12 @@ def compact(house: Warehouse, name: str, day_of: str | None = None) -> None:
     house.publish({name: Replace(rows if day_of else rows.hint("rebalance"), day_of)})
 
 
+def _fills_files(rows: DataFrame, day_of: str) -> bool:
+    """Whether the rows make files of a fair size if each task writes its own share of each day."""
+    files = rows.select(F.spark_partition_id().alias("task"), F.to_date(day_of).alias("day"))
+    [mean] = files.groupBy("task", "day").count().agg(F.avg("count")).first()
+    return (mean or 0) >= MIN_FILE_ROWS
+
+
 def _images(changes: DataFrame) -> list[DataFrame]:
     return [changes.where(F.isnotnull(side)).select(f"{side}.*") for side in ("old", "new")]

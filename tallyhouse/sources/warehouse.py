@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import files
-from tallyhouse.scratch import scratch_path, workspace
+from tallyhouse.scratch import scratch_path, workspace, write_parquet
 from tallyhouse.session import prepare, side_by_side
 from tallyhouse.sources.inputs import Input
 from tallyhouse.sources.schemas import DECLARED, declared_types, stored_schema_of, stored_types
@@ -263,7 +263,8 @@ class Warehouse:
                 rows = rows.union(self._rows(name, [], ~day_name(table.day_of).isin(gone)))
                 kept = {folder: day for folder, day in table.folders.items() if day not in gone}
                 table = self._absorbing(name, replace(table, folders=kept))
-        added = self._write_folders(name, _new_folder(number, "rows"), rows, table.day_of)
+        folder = _new_folder(number, "rows")
+        added = self._write_folders(name, folder, rows, table.day_of, write.arranged)
         return replace(table, writes=number, folders={**table.folders, **added})
 
     def _absorbing(self, name: str, table: _Table) -> _Table:
@@ -278,14 +279,16 @@ class Warehouse:
         keys.write.parquet(f"{self.store}/{name}/{folder}")
         return replace(table, withdrawals=[*table.withdrawals, folder], withdrawn_by=key)
 
-    def _write_folders(self, name: str, folder: str, rows: DataFrame, day_of: str | None) -> dict:
+    def _write_folders(
+        self, name: str, folder: str, rows: DataFrame, day_of: str | None, arranged: bool
+    ) -> dict:
         path = f"{self.store}/{name}/{folder}"
         if day_of is None:
-            rows.write.parquet(path)
+            write_parquet(rows, path)
             return {folder: None}
+        dated = rows.withColumn("day", day_name(day_of))
         # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
-        dated = rows.withColumn("day", day_name(day_of)).hint("rebalance", "day")
-        dated.write.partitionBy("day").parquet(path)
+        write_parquet(dated if arranged else dated.hint("rebalance", "day"), path, folder_per="day")
         days = files.names_matching(self.spark, f"{path}/day=*")
         return {f"{folder}/{day}": day.removeprefix("day=") for day in days}
 

@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Replace:
-    """Store the rows as the whole table, in a folder per day of the column ``day_of`` if given."""
+    """Store the rows as the whole table, in a folder per day of the column ``day_of`` if given.
+
+    Rows are first gathered by day, unless they are already ``arranged`` to make good files.
+    """
 
     rows: DataFrame
     day_of: str | None = None
+    arranged: bool = False
 
 
 @dataclass(frozen=True)
@@ -29,6 +33,7 @@ class Append:
     day_of: str | None = None
     replaced_days: Collection[str] = ()
     withdrawn: DataFrame | None = None
+    arranged: bool = False
 
 
 @dataclass(frozen=True)

@@ -61,6 +61,7 @@ def test_a_stopped_day_shows_nothing_and_resumes_to_the_whole_result(day, monkey
     }
     report = day.read("closing_customer_balance_summary")
     assert bag(day.read("customer_balance_summary")) == bag(report)
+    assert bag(day.read("suspicious_activity")) == bag(day.read("closing_suspicious_activity"))
     assert by_key(report, "account_number", "balance", "balance_rank") == {
         "BO": (250, 1),
         "ANN": (200, 2),

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tallyhouse.plans.bank.fraud import suspicious_activity
+from tallyhouse.plans.bank.fraud import counted_flags, suspicious_activity
 from tallyhouse.plans.bank.postings import post_pending_transfers
 from tallyhouse.plans.bank.reports import customer_balance_summary
 from tests.support.rows import account, at, customer, money, rate, transaction
@@ -70,3 +70,11 @@ def test_only_transfers_with_both_rates_are_posted_and_completed(world):
     assert balances == {"a": money("-5.43"), "b": money("5.44")}
     statuses = by_key(world.read("bank_transactions"), "currency", "status")
     assert statuses == {"EUR": "completed", "GBP": "pending"}
+
+
+def test_a_sequence_across_the_hour_is_counted_without_repeating_its_rows(world):
+    sent = {"lone": -7_200, "first": -20, "second": -10, "third": 5, "late": 3_000}
+    ledger = [transaction(name, "a", "b", created_at=at(seconds=s)) for name, s in sent.items()]
+    ledger += [transaction(f"c{s}", "c", "b", created_at=at(seconds=s)) for s in (-59, 0)]
+    flags = counted_flags(world.add(bank_transactions=ledger).open())
+    assert by_key(flags, "transaction_id", "times") == {"second": 1, "third": 2, "c0": 1}

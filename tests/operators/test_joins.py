@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import flag_not_in, lookup, repeat_rows, tiled_join
 from tests.support.plans import plan_of, settings
 from tests.support.world import bag, by_key
@@ -56,3 +57,14 @@ def test_rows_are_repeated_exactly(spark, tiny_partitions):
     rows = column(spark, "key", [0, 1, 3, 7]).withColumn("times", F.col("key"))
     counts = repeat_rows(rows, "times").groupBy("key").count()
     assert by_key(counts, "key", "count") == {1: 1, 3: 3, 7: 7}
+
+
+@pytest.mark.parametrize(("words", "most_candidates"), [(1, 1_001), (joins.FILTER_WORDS, 110)])
+def test_sifting_loses_no_row_however_full_the_filter(spark, monkeypatch, words, most_candidates):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows, others = column(spark, "k", [None, *range(1_000)]), spark.range(100).toDF("k")
+    candidates, rest = map(bag, joins.sift(rows, others, "k"))
+    assert candidates + rest == bag(rows)
+    assert bag(rows.where("k < 100")) <= candidates
+    assert candidates.total() <= most_candidates
+    assert bag(joins.without_keys(rows, others, "k")) == bag(rows.join(others, "k", "left_anti"))

@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import mutations
+from tallyhouse.scratch import pin
 from tallyhouse.sources import layouts
 from tallyhouse.sources.writes import Append
+from tests.support.plans import settings
 from tests.support.rows import NOON, at, transaction
 from tests.support.world import bag, by_key
 
@@ -62,3 +64,30 @@ def test_amending_writes_only_changed_rows_until_the_table_is_compacted(world):
     layouts.compact(house, LEDGER)
     assert not house.has_withdrawals(LEDGER)
     assert by_key(world.read(LEDGER), "transaction_id", "amount") == {"x": 3, "y": 1, "z": 1}
+
+
+def shuffled_rows(spark, group: str) -> int:
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(figures.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_changing_one_row_does_not_shuffle_the_ledger(world, spark):
+    rows = [transaction(f"t{n}", "a", "b", created_at=at(days=n % 2)) for n in range(6_000)]
+    house = world.add(bank_transactions=rows).open()
+    ledger, is_first = house.read(LEDGER), F.col("transaction_id") == "t0"
+    changes = pin(mutations.update(ledger, {"status": F.lit("failed")}, is_first).changes)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "rewrite")
+    try:
+        with settings(spark, {"autoBroadcastJoinThreshold": 1}):
+            house.publish({LEDGER: layouts.rewrite(house, LEDGER, changes)})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert 0 < shuffled_rows(spark, "rewrite") < 100
+    expected = ledger.withColumn("status", F.when(is_first, "failed").otherwise("completed"))
+    assert bag(house.read(LEDGER)) == bag(expected)
+    assert house.read(LEDGER, {"2024-06-30"}).count() == 3_000
