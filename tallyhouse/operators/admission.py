@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import files
-from tallyhouse.functions.money import TOTAL, ends_in_half_cent, posting
+from tallyhouse.functions.money import MAX_MONEY, TOTAL, ends_in_half_cent, posting
 from tallyhouse.operators.admission_block import decide_block
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup, union_all
@@ -38,6 +38,7 @@ BLOCK_LEGS = 200_000
 MIN_BLOCK_LEGS = 5_000
 
 _TURN = ["order_id", "leg"]
+_BOUNDS = ["low", "high", "doubt_ahead"]
 
 logger = logging.getLogger(__name__)
 
@@ -125,7 +126,7 @@ def admit_in_order(legs: DataFrame) -> DataFrame:
 
 def _decide(blocks: DataFrame) -> DataFrame:
     in_turn = blocks.sortWithinPartitions(*_TURN)
-    return in_turn.mapInArrow(decide_block, blocks.schema.toNullable()).drop("low", "high")
+    return in_turn.mapInArrow(decide_block, blocks.schema.toNullable()).drop(*_BOUNDS)
 
 
 def _walk_by_group(legs: DataFrame, count: int) -> list[DataFrame]:
@@ -162,7 +163,7 @@ def _walk_in_turn(legs: DataFrame, count: int) -> DataFrame:
     What a block has moved is handed on, for the counters that later blocks still use, as one
     accepted leg each.
     """
-    spark, legs = legs.sparkSession, pin(legs.drop("low", "high"))
+    spark, legs = legs.sparkSession, pin(legs.drop(*_BOUNDS))
     blocks = math.ceil(count / BLOCK_LEGS)
     logger.info("Walking %d legs in %d consecutive blocks", count, blocks)
     cuts = legs.approxQuantile("order_id", [n / blocks for n in range(blocks)], 0.1 / blocks)
@@ -187,20 +188,26 @@ def _walk_in_turn(legs: DataFrame, count: int) -> DataFrame:
 
 
 def _bound_open_legs(legs: DataFrame, size: int) -> DataFrame:
-    """Add the newly accepted legs to each open leg's ``settled`` level, and bound what is open."""
-    accepted, delta = F.col("accepted"), F.col("delta")
+    """Add the newly accepted legs to each open leg's ``settled`` level, and bound what is open.
+
+    A leg is in doubt if its outcome depends on where between its bounds the counter lies. Where
+    ``doubt_ahead`` is false no such leg follows, so a walk need not remember the counter.
+    """
+    accepted, delta, needs = F.col("accepted"), F.col("delta"), F.col("needs")
     sums = {
         "newly": F.when(accepted, delta),
         "low": F.when(accepted.isNull() & (delta < 0), delta),
         "high": F.when(accepted.isNull() & (delta > 0), delta),
     }
     settled = F.col("settled") + F.col("newly")
+    low, high = settled + F.col("low"), settled + F.col("high")
+    may_overflow = F.col("capped") & (high + delta > F.lit(MAX_MONEY))
+    in_doubt = ((low < needs) & (needs <= high)) | may_overflow | F.col("half_cent")
+    ahead = {"doubt_ahead": accepted.isNull() & in_doubt}
     possible = legs.where(~accepted.eqNullSafe(False))
     return (
-        look_back(possible, ["counter"], _TURN, Earlier(sums), size=size)
+        look_back(possible, ["counter"], _TURN, Earlier(sums), size=size, may_follow=ahead)
         .where(accepted.isNull())
-        .withColumns(
-            {"settled": settled, "low": settled + F.col("low"), "high": settled + F.col("high")}
-        )
+        .withColumns({"settled": settled, "low": low, "high": high})
         .drop("newly")
     )

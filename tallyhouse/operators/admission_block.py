@@ -22,11 +22,20 @@ _UNMOVED = (0, 0)
 def decide_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill in ``accepted`` where the bounds settle it, and ``delta`` as it is posted.
 
-    Legs are handed back as they are decided. All that stays in memory is two figures per counter.
+    Legs are handed back as they are decided. All that stays in memory is two figures per counter,
+    and if the legs have the flag ``doubt_ahead``, only for as long as that is true.
     """
     shifts = {}
     for step in _whole_orders(batches):
         yield from _decide_step(step, shifts).to_batches()
+        if "doubt_ahead" in step.column_names:
+            _forget_finished(step, shifts)
+
+
+def _forget_finished(step: pa.Table, shifts: dict) -> None:
+    for counter, doubt_ahead in zip(step["counter"].to_pylist(), step["doubt_ahead"].to_pylist()):
+        if not doubt_ahead:
+            shifts.pop(counter, None)
 
 
 def _whole_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

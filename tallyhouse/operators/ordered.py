@@ -45,11 +45,15 @@ def look_back(
     order: Sequence[Column | str],
     *steps: Earlier,
     size: int | None = None,
+    may_follow: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add running figures. A step may use the columns that the steps before it have added.
 
     The order must leave no ties within a key. Null keys form a group of their own, and without
     keys all rows are one sequence. Giving the rows' ``size``, even roughly, saves counting them.
+
+    Each condition in ``may_follow``, which may use the figures, becomes a flag that is false if no
+    later row of the key meets it. In a sequence long enough to be sliced, it is always true.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     turn = {f"_turn_{i}": part for i, part in enumerate(parts)}
@@ -60,6 +64,9 @@ def look_back(
         rows = _within(inputs, [*keys, "_slice"], list(turn), step)
         if is_sliced is not None:
             rows = _carry_across_cuts(rows, inputs.where(is_sliced), keys, list(turn), step)
+    for name, condition in (may_follow or {}).items():
+        follows = _follows(condition, [*keys, "_slice"], list(turn))
+        rows = rows.withColumn(name, follows if is_sliced is None else follows | is_sliced)
     return rows.drop("_slice", *turn)
 
 
@@ -123,6 +130,11 @@ def _within(rows: DataFrame, groups: Sequence[str], order: list[str], step: Earl
     )
 
 
+def _follows(condition: Column, groups: Sequence[str], order: list[str]) -> Column:
+    last = F.max(F.when(condition, F.struct(order))).over(Window.partitionBy(*groups))
+    return F.coalesce(F.struct(order) < last, F.lit(False))
+
+
 def _carry_across_cuts(
     rows: DataFrame, sliced: DataFrame, keys: Sequence[str], turn: list[str], step: Earlier
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import HALF_CENT, MAX_MONEY
 from tallyhouse.operators import admission
 from tallyhouse.operators.admission import admit_in_order, credit, debit
+from tests.support.plans import settings
 from tests.support.world import by_key
 
 
@@ -54,6 +57,26 @@ def test_a_payer_spread_over_blocks_runs_dry_at_the_right_order(spark, monkeypat
     assert admitted(spark, {"hub": 335}, orders) == [*[True] * 33, *[False] * 27, True]
 
 
+def test_a_counter_is_remembered_while_funds_overflow_or_rounding_depend_on_it(spark, caplog):
+    one = Decimal(1)
+    opening = {"rich": 100 * one, "empty": 0 * one, "full": MAX_MONEY - 1, "owing": -one}
+    rows = [
+        ("rich", "empty", one, True),
+        ("rich", "full", one, True),
+        ("rich", "owing", one, True),
+        *[("rich", "rich", one, True)] * 3,
+        ("empty", "rich", one, True),
+        ("rich", "full", one, False),
+        ("rich", "owing", HALF_CENT, True),
+    ]
+    caplog.set_level("INFO", admission.logger.name)
+    with settings(spark, {"execution.arrow.maxRecordsPerBatch": 1}):
+        verdicts = admitted(spark, opening, [row[:3] for row in rows])
+    assert verdicts == [accepted for *_, accepted in rows]
+    walked = [record.args[0] for record in caplog.records if record.name == admission.logger.name]
+    assert walked == [2 * len(rows)]
+
+
 @pytest.mark.parametrize("count", [400, 800])
 def test_a_busy_account_near_zero_takes_work_in_proportion(spark, monkeypatch, caplog, count):
     monkeypatch.setattr(admission, "BLOCK_LEGS", 300)

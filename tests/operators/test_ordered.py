@@ -36,6 +36,13 @@ def test_sliced_running_figures_equal_a_plain_window(rows, keys, tiny_partitions
     assert bag(look_back(rows, keys, ["value", "id"], first, second)) == bag(expected)
 
 
+def test_a_later_match_is_never_missed_across_slices(spark, tiny_partitions):
+    rows = spark.range(400).withColumn("key", F.expr("IF(id < 396, 'long', 'short')"))
+    flagged = look_back(rows, ["key"], ["id"], may_follow={"more": F.col("id").isin(395, 398)})
+    flags = by_key(flagged.where("id != 395"), "id", "more")
+    assert flags == {n: n < 398 for n in range(400) if n != 395}
+
+
 def test_numbers_have_no_gaps(rows):
     numbers = by_key(number_rows(rows, [-F.col("id")], "number", first=10), "id", "number")
     assert numbers == {n: 409 - n for n in range(400)}
