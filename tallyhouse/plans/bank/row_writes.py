@@ -112,7 +112,7 @@ def apply_writes(
             entries.append(change_entries(house, job, table, replayed.restored))
         changes, count = pin_counting(replayed.changes)
         if count:
-            writes[table] = rewrite(house, table, changes)
+            writes[table] = rewrite(house, table, changes, replayed.nearby)
         if revising:
             writes[f"{table}_history"] = Append(replayed.history)
         return replayed

@@ -75,17 +75,27 @@ def merge_by_day(
     return Append(untouched.unionByName(kept), replaced_days=days)
 
 
-def rewrite(house: Warehouse, name: str, changes: DataFrame) -> Write:
+def rewrite(
+    house: Warehouse, name: str, changes: DataFrame, nearby: DataFrame | None = None
+) -> Write:
     """Store the ``old`` and ``new`` images of changed records, which are read several times.
 
     Of a table stored by day, only the touched days are written. Any other is written whole, and
     by day from then on if ``DAY_COLUMNS`` says so.
+
+    ``nearby`` saves searching the table again. It must be all that ``sift`` has found in the table
+    for some keys that include the changed ones.
     """
     old, new = _images(changes)
     stored_by = house.day_column(name)
     days = days_of(old.union(new), stored_by) if stored_by else None
     present, day_of = house.read(name, days), stored_by or DAY_COLUMNS.get(name)
-    candidates, untouched = sift(present, old, key_of(name))
+    if nearby is None:
+        candidates, untouched = sift(present, old, key_of(name))
+    else:
+        candidates = nearby.where(day_name(stored_by).isin(days)) if stored_by else nearby
+        # Rows that passed a Bloom filter add no bit to it, so their own keys find just them again.
+        _, untouched = sift(present, nearby, key_of(name))
     moved = candidates.join(old, key_of(name), "left_anti").unionByName(new)
     if arranged := bool(day_of) and _fills_files(present, day_of):
         moved = moved.withColumn("_day", day_name(day_of)).hint("rebalance", "_day").drop("_day")

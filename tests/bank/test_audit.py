@@ -1,5 +1,6 @@
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.plans.bank import payroll, transfers
 from tallyhouse.plans.bank.audit import rebuilt_from_log
@@ -11,6 +12,7 @@ from tallyhouse.plans.bank.postings import post_pending_transfers
 from tallyhouse.plans.bank.row_writes import audit_row_changes
 from tests.support.awkward import awkward_tables
 from tests.support.one_by_one import BANK
+from tests.support.plans import record_writes, scans_of
 from tests.support.rows import account, at, batch, change, customer, request, transaction
 from tests.support.world import bag, by_key, records
 
@@ -28,6 +30,47 @@ def test_the_log_of_the_bulk_jobs_rebuilds_their_tables_and_is_written_once(worl
     assert by_key(world.read("audit_log"), "log_id") == logged
 
 
+def test_the_check_searches_a_changed_table_once_and_copies_it_once(world, monkeypatch):
+    world.add(
+        bank_transactions=[transaction(name, None, None) for name in "ab"],
+        row_changes=[change(1, "bank_transactions", "UPDATE", "a", {"amount": -1})],
+    )
+    written = record_writes(monkeypatch)
+    found = world.run(check_bank_integrity)
+    assert by_key(found, "record_id", "rule") == {"a": "amount_not_negative"}
+    assert scans_of("bank_transactions", *written) == 2
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_row_changes_spare_all_other_rows_however_full_the_filter(world, monkeypatch, words):
+    def write(turn: int, action: str, record: str | None, values=None) -> dict:
+        return change(turn, "bank_transactions", action, record, values)
+
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    ids = [None, None, "twice", "twice", *map(str, range(40))]
+    others = [transaction(key, None, None, created_at=at(days=n % 3)) for n, key in enumerate(ids)]
+    world.add(bank_transactions=[*others, transaction("undated", None, None, created_at=None)])
+    spared = bag(world.read("bank_transactions"))
+
+    absent = [write(turn, "DELETE", f"absent {turn}") for turn in range(10, 70)]
+    unusable = [write(1, "DELETE", None), write(2, "UPDATE", "0", "{")]
+    world.add(
+        bank_transactions=[transaction(name, None, None) for name in ("a", "a", "b")],
+        row_changes=[*unusable, write(3, "DELETE", "a"), *absent[:30]],
+    ).run(audit_row_changes)
+    world.add(row_changes=[write(4, "DELETE", "b"), *absent[30:]]).run(audit_row_changes)
+
+    assert bag(world.read("bank_transactions")) == spared
+    assert by_key(world.read("audit_log"), "change_id", "record_id") == {3: "a", 4: "b"}
+    assert by_key(world.read("skipped_row_changes"), "change_id", "reason") == {
+        1: "no_record_id",
+        2: "malformed",
+        **dict.fromkeys(range(10, 70), "record_not_found"),
+    }
+    remembered = {row["record_id"] for row in records(world.read("bank_transactions_history"))}
+    assert remembered.isdisjoint(ids)
+
+
 def test_a_late_change_undoes_neither_newer_changes_nor_postings(world):
     world.add(
         bank_accounts=[account("A", "ann", 100), account("B", "bo")],

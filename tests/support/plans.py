@@ -3,6 +3,8 @@
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
+from pyspark.sql import DataFrameWriter
+
 from tallyhouse.operators import admission, joins, ordered
 
 
@@ -32,3 +34,21 @@ def plan_of(rows, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def record_writes(monkeypatch) -> list:
+    """A list that receives every DataFrame that is pinned or published from now on."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return written
+
+
+def scans_of(table: str, *frames) -> int:
+    """How many scans of an input table the plans hold in all."""
+    with settings(frames[0].sparkSession, {"maxMetadataStringLength": "2000"}):
+        return sum(plan_of(rows).count(f"/{table}.parquet]") for rows in frames)
