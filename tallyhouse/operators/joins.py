publish_live_reports: scan the ledger three times for the fraud report, not seven

Symptom: Every read of the suspicious_activity view scanned the whole ledger seven times.
Evidence: With a ledger of 100,000 rows the job read 2,271,375 rows in 96 scans. The rows that may lie in a busy hour or a rapid sequence came from two scans and were computed once for each of those rules; the flagged transactions took two more.
Fix: sift can also keep the rows that meet a condition, so each of these pairs is one scan. The account and time of the candidate rows are stored once per read and serve both rules.
Effect: at 1 GB of input CPU 973 -> 871 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 6.20 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 2715 -> 2550 s, shuffle 10.91 -> 10.94 GB, spill 0.00 -> 0.00 GB, read 60.33 -> 37.02 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 345 -> 345 MB; with hot keys, at 1 GB of input CPU 977 -> 881 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 5.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 140 -> 140 MB.

@@ -46,13 +46,16 @@ def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
 
 def sift(
-    rows: DataFrame, others: DataFrame, keys: str | Sequence[str]
+    rows: DataFrame, others: DataFrame, keys: str | Sequence[str], also: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those whose keys ``others`` may have and the rest.
 
     Only the first part then needs an exact join. It comes from a Bloom filter, so it has every
     match and some other rows, whose share stays small up to about ten million keys.
     In a session that has turned broadcasts off, it has all rows.
+
+    Rows for which ``also`` holds are in the first part whatever their keys. Each part is a scan of
+    its own, so this saves one where nothing else is wanted from the rest.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return rows, rows.limit(0)
@@ -65,7 +68,11 @@ def sift(
     word = F.pmod(F.shiftright(digest, 18), F.lit(FILTER_WORDS))
     words = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+    if also is None:
+        return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+    tested = rows.join(words, passes, "left")
+    chosen = F.isnotnull("_word") | also.eqNullSafe(True)
+    return tested.where(chosen).select(rows.columns), tested.where(~chosen).select(rows.columns)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -68,16 +68,16 @@ def counted_flags(house: Warehouse) -> DataFrame:
     """Each of the ``fraud_flags`` once, with how many ``times`` it is listed."""
     ledger = house.read("bank_transactions").select(*_EVIDENCE)
     moment = ["from_account_id", "created_at"]
-    moments = _without_lone_moments(ledger.select(*moment))
+    moments = pin(_without_lone_moments(ledger.select(*moment)))
     followers = pin(close_followers(moments, *moment, RAPID_GAP).drop("row_count"))
-    candidates, others = sift(ledger, followers, moment)
+    candidates, _ = sift(ledger, followers, moment, also=is_large())
     flags = F.stack(
         F.lit(2),
         *(F.lit("big_amount"), is_large().cast("bigint")),
         *(F.lit("rapid_seq"), F.col("earlier_count")),
     )
     transactions = (
-        union_all([lookup(candidates, followers, moment), others])
+        lookup(candidates, followers, moment)
         .where(is_large() | F.isnotnull("earlier_count"))
         .select(flags.alias("reason", "times"), *_EVIDENCE)
         .where("times > 0")
@@ -97,8 +97,8 @@ def _without_lone_moments(moments: DataFrame) -> DataFrame:
     )
     hours = moments.select(F.explode(F.array_distinct(F.array(own, reached))).alias("hour"))
     shared = pin(hours.groupBy("hour").count().where("count > 1").select("hour"))
-    in_company, _ = sift(moments.where(own == reached).withColumn("hour", own), shared, "hour")
-    return union_all([in_company.drop("hour"), moments.where(own != reached)])
+    kept, _ = sift(moments.withColumn("hour", own), shared, "hour", also=own != reached)
+    return kept.drop("hour")
 
 
 def flag_large_amount(

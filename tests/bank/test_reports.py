@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.plans.bank.fraud import counted_flags, suspicious_activity
 from tallyhouse.plans.bank.postings import post_pending_transfers
 from tallyhouse.plans.bank.reports import customer_balance_summary
+from tests.support.plans import record_writes, scans_of
 from tests.support.rows import account, at, customer, money, rate, transaction
 from tests.support.world import by_key, records
 
@@ -78,3 +79,29 @@ def test_a_sequence_across_the_hour_is_counted_without_repeating_its_rows(world)
     ledger += [transaction(f"c{s}", "c", "b", created_at=at(seconds=s)) for s in (-59, 0)]
     flags = counted_flags(world.add(bank_transactions=ledger).open())
     assert by_key(flags, "transaction_id", "times") == {"second": 1, "third": 2, "c0": 1}
+
+
+def test_the_fraud_flags_take_three_scans_of_the_ledger_and_miss_no_odd_row(world, monkeypatch):
+    large = 6_000_000
+    world.add(
+        bank_transactions=[
+            transaction("lone", "a", None, large),
+            transaction("unknown", None, None, large, created_at=None),
+            transaction("first", "b", None, created_at=at(seconds=-10)),
+            *[transaction("twice", "b", None, large, created_at=at(seconds=10))] * 2,
+            transaction("unvalued", "b", None, None, created_at=at(seconds=20)),
+            transaction("late", "c", None, created_at=at(seconds=-10)),
+            *[transaction(f"undated {n}", None, None, created_at=None) for n in range(10)],
+        ]
+    )
+    written = record_writes(monkeypatch)
+    flags = counted_flags(world.open())
+    assert Counter(map(tuple, flags.select("reason", "transaction_id", "times").collect())) == {
+        ("big_amount", "lone", 1): 1,
+        ("big_amount", "unknown", 1): 1,
+        ("big_amount", "twice", 1): 2,
+        ("rapid_seq", "twice", 1): 2,
+        ("rapid_seq", "unvalued", 3): 1,
+        ("many_in_hour", None, 1): 1,
+    }
+    assert scans_of("bank_transactions", *written, flags) == 3

@@ -68,3 +68,10 @@ def test_sifting_loses_no_row_however_full_the_filter(spark, monkeypatch, words,
     assert bag(rows.where("k < 100")) <= candidates
     assert candidates.total() <= most_candidates
     assert bag(joins.without_keys(rows, others, "k")) == bag(rows.join(others, "k", "left_anti"))
+
+
+def test_sifting_also_takes_the_rows_that_meet_a_condition_and_none_twice(spark):
+    rows, others = column(spark, "k", [None, 1, 1, 2, 3, 4, 4, 5]), column(spark, "k", [1, 2, 2])
+    candidates, rest = joins.sift(rows, others, "k", also=F.col("k") % 2 == 0)
+    assert bag(candidates) == bag(column(spark, "k", [1, 1, 2, 4, 4]))
+    assert bag(rest) == bag(column(spark, "k", [None, 3, 5]))
