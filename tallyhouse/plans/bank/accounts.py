audit_bulk_writes: find changed rows once, and run shared joins once

Symptom: The seven jobs scanned the ledger eleven times, and ran the same join again for every table that they published from it.
Evidence: With a ledger of 1,000,000 rows the run read 15,742,821 rows and shuffled 396 to 400 MB. The status merge searched the ledger three times for the same ids, and the posting shuffled all of it (157 MB) to complete 12,276 transfers.
Fix: The merges and the posting keep the rows they found, derive their changes from them and hand them to the rewrite. The refused statements and the new accounts are joined once and stored for the tables that need them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1434 -> 1286 s, shuffle 1.83 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 10.44 -> 8.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 306 -> 308 MB; at 6 GB of input CPU 5227 -> 3761 s, shuffle 34.71 -> 12.74 GB, spill 0.00 -> 0.00 GB, read 61.98 -> 49.97 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 422 -> 423 MB; with hot keys, at 1 GB of input CPU 1315 -> 1334 s, shuffle 1.83 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 8.09 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 306 -> 308 MB.

@@ -42,7 +42,7 @@ def open_customer_accounts(
     def open_for(customers: DataFrame) -> dict[str, Write]:
         served = house.read(log).count() if house.stores(log) else 0
         opened = pin(_starter_accounts(customers, first_ordinal=served + 1))
-        absent = opened.join(house.read("bank_accounts"), "account_number", "left_anti")
+        absent = pin(opened.join(house.read("bank_accounts"), "account_number", "left_anti"))
         audited = AuditedWrites(house, "open_customer_accounts", as_of)
         audited.insert("bank_accounts", absent, opened_at=instant(as_of))
         return audited.writes() | {log: Append(opened)}

@@ -67,7 +67,8 @@ def load_transactions_atomic(
         given = ledger if booked is None else ledger.join(booked, "transaction_id", "left_anti")
         judged = pin(check_inserts(house, decoded, _LEDGER, given, refused_rows_claim=True))
         rows = judged if earlier is None else pin(_first_claims_win(union_all([judged, earlier])))
-        rows = flag_matches(rows, rows.where("sqlstate IS NOT NULL"), "statement_id", "refused")
+        failed = rows.where("sqlstate IS NOT NULL")
+        rows = pin(flag_matches(rows, failed, "statement_id", "refused"))
 
         audited = AuditedWrites(house, "load_transactions_atomic", as_of)
         added = rows.where("NOT refused AND transaction_id IS NOT NULL").select(ledger.columns)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,15 @@ def post_pending_transfers(
     legs = F.stack(F.lit(2), "from_account_id", "debit", "to_account_id", "credit")
     movements = postable.select(legs.alias("account_id", "delta"))
     completed = {"status": F.lit("completed"), "completed_at": instant(as_of)}
-    completion = update_from(ledger, postable.select("transaction_id"), "transaction_id", completed)
+    posted = postable.select("transaction_id")
     with workspace(spark):
+        candidates, _ = sift(ledger, posted, "transaction_id")
+        nearby = pin(candidates)
+        completion = update_from(nearby, posted, "transaction_id", completed)
         audited = AuditedWrites(house, "post_pending_transfers", as_of)
         audited.change("bank_accounts", _moved_accounts(house, movements))
-        house.publish(audited.change("bank_transactions", completion.changes).writes())
+        audited.change("bank_transactions", completion.changes, partial(rewrite, nearby=nearby))
+        house.publish(audited.writes())
     return accounts.join(_net(movements), "account_id", "left").select(
         "account_id",
         or_zero("legs", "bigint").alias("legs"),

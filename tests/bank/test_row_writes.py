@@ -1,11 +1,16 @@
 from pathlib import Path
 
+import pytest
+
+from tallyhouse.operators import joins
+from tallyhouse.plans.bank.accounts import open_customer_accounts
 from tallyhouse.plans.bank.fraud import flag_large_amount
 from tallyhouse.plans.bank.loads import load_customers, load_transactions_atomic
 from tallyhouse.plans.bank.merges import merge_transaction_status
 from tallyhouse.plans.bank.postings import post_pending_transfers
+from tests.support.plans import plan_of, record_writes, scans_of
 from tests.support.rows import NOON, account, at, change, customer, transaction
-from tests.support.world import by_key
+from tests.support.world import bag, by_key
 
 
 def test_a_load_stores_good_rows_and_quarantines_the_rest_with_their_rule(world):
@@ -122,3 +127,52 @@ def test_status_merges_rewrite_only_touched_days_and_ignore_arrival_order(world)
     assert by_key(world.read("skipped_status_updates"), "change_id", "reason") == {
         6: "record_not_found"
     }
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+@pytest.mark.parametrize(
+    ("job", "scans"), [(merge_transaction_status, 2), (post_pending_transfers, 3)]
+)
+def test_completing_transfers_searches_the_ledger_by_id_once(world, monkeypatch, job, scans, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    ids = [None, None, "twice", "twice", *map(str, range(40))]
+    others = [transaction(key, None, None, created_at=at(days=n % 3)) for n, key in enumerate(ids)]
+    world.add(bank_transactions=others, bank_accounts=[account("A", "ann"), account("B", "bo")])
+    spared = bag(world.read("bank_transactions"))
+
+    def complete(turns: range) -> None:
+        done = {"status": "completed"}
+        world.add(
+            bank_transactions=[
+                *[transaction(f"new {n}", "a", "b", status="pending") for n in turns],
+                transaction(f"new {turns[0]}", "a", "b", status="failed", created_at=None),
+            ],
+            row_changes=[change(n, "bank_transactions", "UPDATE", f"new {n}", done) for n in turns],
+        ).run(job)
+
+    written = record_writes(monkeypatch)
+    complete(range(30))
+    assert scans_of("bank_transactions", *written) == scans
+    complete(range(30, 60))
+
+    ledger = world.read("bank_transactions")
+    assert bag(ledger.where("from_account_id IS NULL")) == spared
+    transfers = ledger.where("from_account_id IS NOT NULL").groupBy("status").count()
+    assert by_key(transfers, "status", "count") == {"completed": 62}
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [(open_customer_accounts, "account_number"), (load_transactions_atomic, "statement_id")],
+)
+def test_a_join_that_feeds_several_tables_runs_once(world, monkeypatch, job, key):
+    deposit = {"amount": 7, "currency": "KZT", "type": "deposit"}
+    world.add(
+        bank_customers=[customer("ann")],
+        row_changes=[change(1, "bank_transactions", "INSERT", "t", deposit)],
+    )
+    written = record_writes(monkeypatch)
+    world.run(job)
+    steps = [step for rows in written for step in plan_of(rows).splitlines()]
+    assert sum("Join" in step and key in step for step in steps) == 1
+    assert world.read("audit_log").count() == 1
